@@ -1,0 +1,131 @@
+"""Strict and lossless reading of JSON text with `from_json`.
+
+On its own, `from_json` cannot tell "0.5" from 0.5 or a null from an absent key, rewrites 0.50 as
+0.5, and accepts trailing junk. Event ids and validation depend on all of these. So `tag` first turns
+every scalar into a string that remembers what it was:
+
+    "abc" -> "|abc"        0.50 -> "0.50|"        true -> "true|"        null -> "null|"
+
+`members`, `entries` and `items` then open one level of a tagged document. They give *tagged values*:
+one of the strings above, the tagged text of a nested object or array, or SQL null for an absent key.
+`kind`, `text`, `number` and `source_text` interpret a tagged value.
+"""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from oddsguard.functions.binding import let
+
+# The quantifiers on groups are possessive, so that matching needs no stack however long a text is.
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
+_BARE_VALUE = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+|true|false|null"
+_PUNCTUATION_AND_KEYS = rf'\G((?:[\s,\[\]{{}}]+(?:"{_STRING_BODY}"\s*+:\s*+)?)*+)'
+_NEXT_SCALAR = rf'{_PUNCTUATION_AND_KEYS}(?:"({_STRING_BODY})"|({_BARE_VALUE})(?!\s*+:))'
+_NEXT_TAGGED_SCALAR = rf'{_PUNCTUATION_AND_KEYS}(?:(")\|({_STRING_BODY}")|"([^"|]++)\|")'
+
+_WHITE_SPACE = " \t\r\n"
+_NULL = "null|"
+_KIND_BY_INITIAL = {"|": "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+
+
+def tag(document: Column) -> Column:
+    """Tag the scalars of a JSON document. Malformed text stays malformed."""
+    return F.regexp_replace(F.ltrim(document, F.lit(_WHITE_SPACE)), _NEXT_SCALAR, '$1"$3|$2"')
+
+
+def _read(tagged: Column, shape: T.DataType) -> Column:
+    # Tagged text holds no bare null. If it stands alone between two of them, it was exactly one value.
+    fenced = F.concat(F.lit('{"values":[null,'), tagged, F.lit(",null]}"))
+    schema = T.StructType().add("values", T.ArrayType(shape)).add("corrupt", T.StringType())
+
+    def unfence(parsed: Column) -> Column:
+        values = parsed["values"]
+        alone = (F.size(values) == 3) & F.get(values, 0).isNull() & F.get(values, 2).isNull()
+        return F.when(parsed["corrupt"].isNull() & alone, F.get(values, 1))
+
+    return let(F.from_json(fenced, schema, _STANDARD_JSON), unfence)
+
+
+def value(tagged: Column) -> Column:
+    """A whole tagged document as one tagged value; null if it is malformed."""
+    return _read(tagged, T.StringType())
+
+
+def members(tagged: Column, names: Iterable[str]) -> Column:
+    """A struct of an object's named members; null for anything else. A repeated key's last value wins."""
+    shape = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    return F.when(tagged.startswith("{"), _read(tagged, shape))
+
+
+def entries(tagged: Column) -> Column:
+    """All of an object's (key, value) pairs, one per key; null for anything else."""
+
+    def last_of_each_key(pairs: Column) -> Column:
+        keys = pairs["key"]
+        return F.filter(pairs, lambda pair, index: F.array_position(keys, pair["key"]) == index + 1)
+
+    parsed = _read(tagged, T.MapType(T.StringType(), T.StringType()))
+    return F.when(tagged.startswith("{"), let(F.reverse(F.map_entries(parsed)), last_of_each_key))
+
+
+def items(tagged: Column) -> Column:
+    """An array's elements; null for anything else."""
+    return F.when(tagged.startswith("["), _read(tagged, T.ArrayType(T.StringType())))
+
+
+def kind(tagged: Column) -> Column:
+    """One of string, object, array, null, boolean and number."""
+    result = F.when(tagged.isNull(), None)
+    for initial, name in _KIND_BY_INITIAL.items():
+        result = result.when(tagged.startswith(initial), name)
+    return result.otherwise("number")
+
+
+def is_string(tagged: Column) -> Column:
+    return tagged.startswith("|")
+
+
+def is_filled_array(tagged: Column) -> Column:
+    return tagged.startswith("[") & (tagged != "[]")
+
+
+def is_missing(tagged: Column) -> Column:
+    """Whether the value is absent or a JSON null."""
+    return tagged.isNull() | (tagged == _NULL)
+
+
+def string(tagged: Column) -> Column:
+    """The content of a JSON string; null for other kinds."""
+    return F.when(is_string(tagged), F.substr(tagged, F.lit(2)))
+
+
+def number(tagged: Column) -> Column:
+    """A JSON number as a double; null for other kinds, quoted numbers included."""
+    return F.when(~is_string(tagged) & ~is_missing(tagged), _bare(tagged).try_cast("double"))
+
+
+def text(tagged: Column) -> Column:
+    """A string's content, null for a null, and otherwise compact JSON with numbers as written."""
+    return F.coalesce(string(tagged), F.when(tagged != _NULL, _untag(tagged)))
+
+
+def source_text(tagged: Column) -> Column:
+    """The value as compact JSON text."""
+    in_brackets = F.to_json(F.array(string(tagged)))
+    return F.when(is_string(tagged), F.btrim(in_brackets, F.lit("[]"))).otherwise(_untag(tagged))
+
+
+def _bare(tagged: Column) -> Column:
+    return F.rtrim(tagged, F.lit("|"))
+
+
+def _untag(tagged: Column) -> Column:
+    return F.regexp_replace(_bare(tagged), _NEXT_TAGGED_SCALAR, "$1$2$3$4")
