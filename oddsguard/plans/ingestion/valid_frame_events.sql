@@ -1,0 +1,5 @@
+-- uses: normalize_feed
+SELECT *
+FROM normalize_feed
+WHERE event_ts IS NOT NULL AND trim(market_id, ' ') <> '' AND trim(asset_id, ' ') <> ''
+  AND price BETWEEN 0 AND 1 AND coalesce(size, 0) >= 0
