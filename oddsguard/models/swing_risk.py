@@ -11,31 +11,49 @@ from oddsguard.operators.bars import is_swing
 from oddsguard.schemas import BAR_KEY
 from oddsguard.settings import SWING_RANGE
 
-FEATURES = ("log_range", "log_previous_range", "log_usual_range", "log_ticks", "log_volume")
+FEATURES = (
+    "price_range",
+    "log_range",
+    "is_flat",
+    "is_swing",
+    "log_previous_range",
+    "log_usual_range",
+    "log_move",
+    "log_silence",
+    "log_ticks",
+    "log_volume",
+)
 
 # About one price step, so that a minute without any move has a logarithm.
-_SMALLEST_RANGE = 0.005
+_SMALLEST_MOVE = 0.005
 _PENALTY = 1e-3
 
 
 def swing_examples(bars: DataFrame, threshold: float = SWING_RANGE) -> DataFrame:
     """The bars that have a successor one minute later, with FEATURES and whether that one `swung`.
 
-    Features use the bar itself and earlier ones, never a later one.
+    Features use the bar itself and earlier ones, never a later one. Risk does not simply rise with the
+    range: a lone tick after a silence and a move that has only begun both come before many swings.
     """
     series = Window.partitionBy("market_id", "asset_id").orderBy("minute")
+    price_range = F.col("price_range")
 
-    def log_of(price_range: Column) -> Column:
-        return F.log(price_range + _SMALLEST_RANGE)
+    def log_of(price_move: Column) -> Column:
+        return F.log(F.coalesce(price_move, F.lit(0.0)) + _SMALLEST_MOVE)
 
     has_successor = F.lead("minute").over(series) == shifted("minute", MINUTE)
+    silence = F.coalesce(seconds_between(F.lag("minute").over(series), "minute"), F.lit(DAY))
     return bars.select(
         *BAR_KEY.names,
-        "price_range",
         F.when(has_successor, F.lead(is_swing(threshold)).over(series)).alias("swung"),
-        log_of(F.col("price_range")).alias("log_range"),
-        log_of(F.lag("price_range", default=0.0).over(series)).alias("log_previous_range"),
-        log_of(F.avg("price_range").over(series)).alias("log_usual_range"),
+        price_range,
+        log_of(price_range).alias("log_range"),
+        (price_range == 0).cast("double").alias("is_flat"),
+        is_swing(threshold).cast("double").alias("is_swing"),
+        log_of(F.lag(price_range).over(series)).alias("log_previous_range"),
+        log_of(F.avg(price_range).over(series)).alias("log_usual_range"),
+        log_of(F.abs(F.col("last_price") - F.lag("last_price").over(series))).alias("log_move"),
+        F.log(silence).alias("log_silence"),
         F.log("ticks").alias("log_ticks"),
         F.coalesce(finite(F.log1p("volume")), F.lit(0.0)).alias("log_volume"),
     ).where(F.col("swung").isNotNull())

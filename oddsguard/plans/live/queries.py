@@ -1,6 +1,7 @@
 """The streaming jobs, each run to the end of a capture."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from oddsguard.sources.workspace import new_folder
 from oddsguard.streaming import landing, monitors
 from oddsguard.streaming.replay import in_arrival_order, last_arrival
 from oddsguard.streaming.runner import Runner, await_all
-from oddsguard.streaming.windows import late_rows_dropped
+from oddsguard.streaming.windows import LateRows
 
 log = logging.getLogger(__name__)
 
@@ -57,14 +58,13 @@ def stream_watermark_windows(spark: SparkSession, data_dir: str, deliveries: int
     """
     captures, folder, runner = _new_run(spark, data_dir)
     lake, windows, inbox = Lake(spark, folder), landing.window_table(spark, f"{folder}/windows"), f"{folder}/inbox"
-    dropped = 0
+    late_rows = LateRows()
     for delivery in in_arrival_order(captures.events(), deliveries):
         delivery.write.mode("append").parquet(inbox)
         events = stream_capture(spark, inbox, "market_events")
         windowing, landed = landing.start_watermarked_windows(events, lake, windows, runner)
-        await_all([windowing, landed])
-        dropped += late_rows_dropped(windowing)
-    log.warning("%d late rows were dropped from windows; their events are in the valid zone", dropped)
+        await_all([windowing, landed], meanwhile=partial(late_rows.note, windowing))
+    log.info("%d late rows were dropped from windows; their events are in the valid zone", late_rows.total)
     return windows.rows()
 
 

@@ -67,17 +67,30 @@ class Journal:
         in_order = filesystem.globStatus(pattern)
         if not in_order:
             return 0, None
-        newest = in_order[len(in_order) - 1].getPath()
-        stream = filesystem.open(newest)
+        number = _number(in_order[len(in_order) - 1].getPath().getName())
+        return number, self.read(number)
+
+    def numbers_since(self, millis: float) -> list[int]:
+        """The numbers of the documents that have been current at any time since this one."""
+        entries = list_folder(self._spark, self.path)
+        older = sum(entry.modified_millis <= millis for entry in entries)
+        return [_number(entry.name) for entry in entries[max(older - 1, 0) :]]
+
+    def path_of(self, number: int) -> str:
+        return f"{self.path}/{number:012d}.json"
+
+    def read(self, number: int) -> Any:
+        filesystem, location = _locate(self._spark, self.path_of(number))
+        stream = filesystem.open(location)
         try:
-            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+            return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
     def add(self, number: int, document: Any) -> bool:
         """Publish a document under this number. False if another writer took the number first."""
         filesystem, draft = _locate(self._spark, f"{self.path}/.draft-{uuid.uuid4().hex}")
-        _, target = _locate(self._spark, f"{self.path}/{number:012d}.json")
+        _, target = _locate(self._spark, self.path_of(number))
         stream = filesystem.create(draft, False)
         try:
             stream.write(json.dumps(document).encode())
@@ -90,5 +103,9 @@ class Journal:
         return published
 
 
+def _number(name: str) -> int:
+    return int(name.removesuffix(".json"))
+
+
 def _escape_glob(path: str) -> str:
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

@@ -1,5 +1,7 @@
 """The zones of a lake and the folders that hold marts."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 from oddsguard import schemas
@@ -16,6 +18,9 @@ class Marts:
     def __getitem__(self, name: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}", schemas.MARTS[name])
 
+    def __iter__(self) -> Iterator[Table]:
+        return (self[name] for name in schemas.MARTS)
+
 
 class Lake:
     """The tables under one lake path. A zone that is absent or empty reads as a table without rows.

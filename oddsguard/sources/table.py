@@ -181,24 +181,26 @@ class Table:
                 return
 
     def unused_paths(self, min_age_seconds: int) -> list[str]:
-        """Data and commits that the current version does not need, for the storage owner to remove.
+        """Data and commits that no version of the last `min_age_seconds` needs, for their owner to remove.
 
-        Younger paths are left out, because a running job may be about to commit them.
+        The age protects jobs that are still reading an earlier version, or are about to commit.
         """
-        version = self.current()
-        live = set(version.folders) | {f"_commits/{version.number:012d}.json"}
-        born_by = (time.time() - min_age_seconds) * 1000
-        parents = ["data/", "_commits/"]
+        since = (time.time() - min_age_seconds) * 1000
+        recent = self._commits.numbers_since(since)
+        needed = set(map(self._commits.path_of, recent))
+        for number in recent:
+            commit = self._commits.read(number)
+            needed.update(self._paths(commit["folders"]))
+
+        def aged(parent: str) -> list[str]:
+            entries = list_folder(self.spark, parent)
+            return [f"{parent}/{entry.name}" for entry in entries if entry.modified_millis <= since]
+
+        commits, writes = aged(self._commits.path), aged(f"{self.path}/data")
         if self.partitioning:
-            writes = list_folder(self.spark, f"{self.path}/data")
-            parents = [f"data/{write.name}/" for write in writes] + ["_commits/"]
-        aged = [
-            parent + entry.name
-            for parent in parents
-            for entry in list_folder(self.spark, f"{self.path}/{parent}")
-            if entry.modified_millis <= born_by
-        ]
-        return self._paths(path for path in self._plain_layout() + aged if path not in live)
+            writes = [partition for write in writes for partition in aged(write)]
+        taken_over = self._paths(self._plain_layout()) if commits else []
+        return [path for path in taken_over + writes + commits if path not in needed]
 
     def _plain_layout(self) -> list[str]:
         entries = list_folder(self.spark, self.path)

@@ -41,6 +41,8 @@ class FolderTopic:
 
     @staticmethod
     def _stored(records: DataFrame) -> DataFrame:
+        if "received_at" not in records.columns:
+            records = records.withColumn("received_at", F.current_timestamp())
         return records.select(*(name for name in CAPTURES["event_topic"].names if name in records.columns))
 
 

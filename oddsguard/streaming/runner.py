@@ -54,12 +54,16 @@ class Runner:
         return self.for_each_batch(name, rows, append)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+def await_all(queries: Sequence[StreamingQuery], meanwhile: Callable[[], None] = lambda: None) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+
+    `meanwhile` is called every few seconds, and once more at the end.
+    """
     running = list(queries)
     try:
         while running:
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+            meanwhile()
     finally:
         for query in running:
             query.stop()

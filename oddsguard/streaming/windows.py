@@ -1,5 +1,7 @@
 """Event-time windows on a stream. Each is emitted once, when it closes, and its state is then dropped."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,6 +11,8 @@ from oddsguard.operators.relational import union_all
 from oddsguard.operators.windows import SLIDING, Windowing, swing_flags, window_stats
 from oddsguard.settings import SWING_RANGE
 
+log = logging.getLogger(__name__)
+
 
 def timely_windows(
     events: DataFrame,
@@ -53,13 +57,21 @@ def watermarked_window_stats(events: DataFrame, windowing: Windowing = SLIDING)
     return window_stats(windowing.assign(events.withWatermark("event_ts", delay)))
 
 
-def late_rows_dropped(query: StreamingQuery) -> int:
-    """The rows that the watermark dropped in the query's recent batches.
+class LateRows:
+    """Adds up and logs the rows that a watermark drops.
 
     Spark counts them after partial aggregation: one for each window that late events missed in a batch.
     """
-    return sum(
-        operator.numRowsDroppedByWatermark
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
+
+    def __init__(self) -> None:
+        self.total = 0
+        self._last_batch = -1
+
+    def note(self, query: StreamingQuery) -> None:
+        """Take in the batches that the query has finished since the last call."""
+        for progress in query.recentProgress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if dropped and progress.batchId > self._last_batch:
+                self.total += dropped
+                self._last_batch = progress.batchId
+                log.warning("batch %d dropped %d late rows from windows", progress.batchId, dropped)
