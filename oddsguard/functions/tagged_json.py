@@ -11,7 +11,7 @@ one of the strings above, the tagged text of a nested object or array, or SQL nu
 `kind`, `text`, `number` and `source_text` interpret a tagged value.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,7 +28,15 @@ _NEXT_TAGGED_SCALAR = rf'{_PUNCTUATION_AND_KEYS}(?:(")\|({_STRING_BODY}")|"([^"|
 
 _WHITE_SPACE = " \t\r\n"
 _NULL = "null|"
-_KIND_BY_INITIAL = {"|": "string", "{": "object", "[": "array", "n": "null", "t": "boolean", "f": "boolean"}
+_KIND_BY_INITIAL = {
+    "|": "string",
+    '"': "string",
+    "{": "object",
+    "[": "array",
+    "n": "null",
+    "t": "boolean",
+    "f": "boolean",
+}
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -36,33 +44,39 @@ _STANDARD_JSON = {
 }
 
 
+def trimmed(document: Column) -> Column:
+    """JSON text without leading white space, so that its first character tells its kind."""
+    return F.ltrim(document, F.lit(_WHITE_SPACE))
+
+
 def tag(document: Column) -> Column:
     """Tag the scalars of a JSON document. Malformed text stays malformed."""
-    return F.regexp_replace(F.ltrim(document, F.lit(_WHITE_SPACE)), _NEXT_SCALAR, '$1"$3|$2"')
+    return F.regexp_replace(trimmed(document), _NEXT_SCALAR, '$1"$3|$2"')
 
 
-def _read(tagged: Column, shape: T.DataType) -> Column:
-    # Tagged text holds no bare null. If it stands alone between two of them, it was exactly one value.
-    fenced = F.concat(F.lit('{"values":[null,'), tagged, F.lit(",null]}"))
+def fenced(
+    document: Column, shape: T.DataType, then: Callable[[Column], Column] = lambda value: value, **options: str
+) -> Column:
+    """Parse standard JSON and apply `then`; null unless the text is exactly one value that fits the shape.
+
+    The text is parsed between two nulls and must end up alone between them. It could fake that only with
+    a bare null and a closing bracket of its own, and tagged text has no bare null.
+    """
+    wrapped = F.concat(F.lit('{"values":[null,'), document, F.lit(",null]}"))
     schema = T.StructType().add("values", T.ArrayType(shape)).add("corrupt", T.StringType())
 
-    def unfence(parsed: Column) -> Column:
+    def unwrap(parsed: Column) -> Column:
         values = parsed["values"]
         alone = (F.size(values) == 3) & F.get(values, 0).isNull() & F.get(values, 2).isNull()
-        return F.when(parsed["corrupt"].isNull() & alone, F.get(values, 1))
-
-    return let(F.from_json(fenced, schema, _STANDARD_JSON), unfence)
+        return F.when(parsed["corrupt"].isNull() & alone, then(F.get(values, 1)))
 
-
-def value(tagged: Column) -> Column:
-    """A whole tagged document as one tagged value; null if it is malformed."""
-    return _read(tagged, T.StringType())
+    return let(F.from_json(wrapped, schema, _STANDARD_JSON | options), unwrap)
 
 
 def members(tagged: Column, names: Iterable[str]) -> Column:
     """A struct of an object's named members; null for anything else. A repeated key's last value wins."""
     shape = T.StructType([T.StructField(name, T.StringType()) for name in names])
-    return F.when(tagged.startswith("{"), _read(tagged, shape))
+    return F.when(tagged.startswith("{"), fenced(tagged, shape))
 
 
 def entries(tagged: Column) -> Column:
@@ -72,17 +86,22 @@ def entries(tagged: Column) -> Column:
         keys = pairs["key"]
         return F.filter(pairs, lambda pair, index: F.array_position(keys, pair["key"]) == index + 1)
 
-    parsed = _read(tagged, T.MapType(T.StringType(), T.StringType()))
+    parsed = fenced(tagged, T.MapType(T.StringType(), T.StringType()))
     return F.when(tagged.startswith("{"), let(F.reverse(F.map_entries(parsed)), last_of_each_key))
 
 
 def items(tagged: Column) -> Column:
     """An array's elements; null for anything else."""
-    return F.when(tagged.startswith("["), _read(tagged, T.ArrayType(T.StringType())))
+    return F.when(tagged.startswith("["), fenced(tagged, T.ArrayType(T.StringType())))
+
+
+def one_or_many(tagged: Column) -> Column:
+    """The elements of a tagged document that is an array, or else its one value; null if it is malformed."""
+    return F.when(tagged.startswith("["), items(tagged)).otherwise(fenced(tagged, T.StringType(), F.array))
 
 
 def kind(tagged: Column) -> Column:
-    """One of string, object, array, null, boolean and number."""
+    """One of string, object, array, null, boolean and number. Also works on trimmed, untagged JSON text."""
     result = F.when(tagged.isNull(), None)
     for initial, name in _KIND_BY_INITIAL.items():
         result = result.when(tagged.startswith(initial), name)
@@ -93,10 +112,6 @@ def is_string(tagged: Column) -> Column:
     return tagged.startswith("|")
 
 
-def is_filled_array(tagged: Column) -> Column:
-    return tagged.startswith("[") & (tagged != "[]")
-
-
 def is_missing(tagged: Column) -> Column:
     """Whether the value is absent or a JSON null."""
     return tagged.isNull() | (tagged == _NULL)

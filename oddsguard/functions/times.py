@@ -65,6 +65,10 @@ def from_epoch(text: Column, per_second: int) -> Column:
     return let(count, lambda n: F.when(n.between(first, last), F.timestamp_micros(n * (MICROS // per_second))))
 
 
+def _in_range(instant: Column) -> Column:
+    return F.when(F.unix_seconds(instant).between(FIRST_SECOND, LAST_SECOND), instant)
+
+
 def _iso_instant(text: Column) -> Column:
     def part(group: int) -> Column:
         return F.regexp_extract(text, _ISO_8601, group)
@@ -84,9 +88,7 @@ def _iso_instant(text: Column) -> Column:
 
 def from_iso(text: Column, needs_time: bool = False) -> Column:
     """An ISO-8601 date or date-time in years 1 to 9999, in UTC unless it has an offset; else null."""
-    instant = let(
-        _iso_instant(text), lambda at: F.when(F.unix_seconds(at).between(FIRST_SECOND, LAST_SECOND), at)
-    )
+    instant = let(_iso_instant(text), _in_range)
     return F.when(F.length(text) > len("yyyy-mm-dd"), instant) if needs_time else instant
 
 

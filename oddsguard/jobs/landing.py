@@ -12,6 +12,7 @@ from oddsguard.operators.checking import accepted, check_events, reject_reason,
 from oddsguard.operators.coherence import market_coherence
 from oddsguard.operators.encoding import encode_events
 from oddsguard.operators.frames import DEFAULT_SOURCE, dead_letters_of, decode, events_of
+from oddsguard.operators.relational import narrowed_to
 from oddsguard.operators.windows import replayed_flags
 from oddsguard.schemas import EVENT_FIELDS
 from oddsguard.settings import COHERENCE_TOLERANCE, SWING_RANGE
@@ -48,25 +49,19 @@ def land_capture(lake: Lake, records: DataFrame, name: str, threshold: float = S
         _append_together(lake, Batch(f"capture:{name}"), additions)
 
 
-def _add_missing(
-    zone: Table, offered: DataFrame, time: str, lookup: Sequence[str], batch: Batch | None = None
-) -> None:
+def _add_missing(zone: Table, offered: DataFrame, time: str, batch: Batch | None = None) -> None:
     """Append one copy of each offered row that the zone lacks. Rows are equal if all their columns are.
 
-    Only the dates and times that are offered are read. Of those stored rows, only the ones that match
-    on the narrow, never-null `lookup` columns go on to the comparison of whole rows.
+    Only the dates and times that are offered are read, and of those stored rows only the ones that look
+    like an offered row go on to the exact comparison.
     """
     names = zone.schema.names
     missing = offered.select(*names).distinct()
     if folders := zone.folders_touched_by(offered):
         first, last = offered.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-        stored = (
-            zone.read(folders)
-            .where(F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
-            .join(offered.select(*lookup).distinct(), list(lookup), "left_semi")
-            .select(*(F.col(name).alias(f"stored_{name}") for name in names))
-            .distinct()
-        )
+        in_span = F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+        alike = narrowed_to(zone.read(folders).where(in_span), offered, names)
+        stored = alike.select(*(F.col(name).alias(f"stored_{name}") for name in names)).distinct()
         same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in names))
         missing = missing.join(stored, same, "left_anti")
     zone.append(missing, batch)
@@ -74,7 +69,7 @@ def _add_missing(
 
 def add_missing_events(valid: Table, events: DataFrame, batch: Batch | None = None) -> None:
     """Add the events that a zone does not hold yet. An equal event_id alone does not make a repeat."""
-    _add_missing(valid, events, "event_ts", ["event_id", "event_ts"], batch)
+    _add_missing(valid, events, "event_ts", batch)
 
 
 def backfill_topic(lake: Lake, checked: DataFrame) -> None:
@@ -82,7 +77,7 @@ def backfill_topic(lake: Lake, checked: DataFrame) -> None:
     with cached(_slim(checked)) as records:
         steps = [
             lambda: add_missing_events(lake.valid, accepted(records)),
-            lambda: _add_missing(lake.dlq, rejected(records), "rejected_at", ["rejected_at"]),
+            lambda: _add_missing(lake.dlq, rejected(records), "rejected_at"),
         ]
         run_together(lake.spark, steps)
 

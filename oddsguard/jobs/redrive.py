@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsguard.operators.checking import LENIENT, accepted, check_events, rejected
+from oddsguard.operators.checking import accepted, check_events, rejected
 from oddsguard.sources.lake import Lake
 from oddsguard.sources.table import Batch
 from oddsguard.sources.workspace import materialize, run_together
@@ -30,7 +30,7 @@ def redrive_dead_letters(lake: Lake) -> DataFrame:
     letters = lake.dlq.read(version.folders).withColumnsRenamed(
         {"raw_json": "payload", "rejected_at": "received_at", "reject_reason": "old_reason"}
     )
-    reread = materialize(check_events(letters, LENIENT))
+    reread = materialize(check_events(letters, lenient=True))
     recovered, remaining = run_together(
         lake.spark, [partial(lake.valid.stage, accepted(reread)), partial(lake.dlq.stage, rejected(reread))]
     )

@@ -5,9 +5,10 @@ in decimals. So the groups are never worse than those bands, and they do not dep
 the rows are partitioned, neither of which MLlib's k-means can promise.
 """
 
+import json
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsguard.functions.ticks import is_trade
@@ -18,7 +19,9 @@ from oddsguard.sources.workspace import cached
 FEATURES = ("log_events", "trade_share", "mean_range")
 
 # Training stops once no more than this share of the assets would still change groups.
-_SETTLED_SHARE = 0.005
+_SETTLED_SHARE = 0.01
+
+Centres = list[list[float]]
 
 
 def _exact_mean(values: Column) -> Column:
@@ -43,62 +46,80 @@ class PeerGroups:
 
     means: list[float]
     deviations: list[float]
-    centres: list[list[float]]
+    centres: Centres
 
     def point(self) -> Column:
         scaling = zip(FEATURES, self.means, self.deviations, strict=True)
         return F.array(*((F.col(name) - mean) / sd if sd else F.lit(0.0) for name, mean, sd in scaling))
 
     def assign(self, profiles: DataFrame) -> DataFrame:
-        return profiles.withColumn("peer_group", _nearest(self.point(), self.centres)["group"])
+        return profiles.withColumn("peer_group", _nearest(self.point(), _constant(self.centres))["group"])
+
+
+def _constant(centres: Centres) -> Column:
+    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+
 
+def _nearest(point: Column, centres: Column) -> Column:
+    """The squared `distance` to the nearest centre, and its number as `group`."""
 
-def _nearest(point: Column, centres: list[list[float]]) -> Column:
     def candidate(centre: Column, group: Column) -> Column:
-        squares = F.zip_with(point, centre, lambda a, b: (a - b) * (a - b))
-        distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(distance.alias("distance"), group.alias("group"))
+        gaps = [point[axis] - centre[axis] for axis in range(len(FEATURES))]
+        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), group.alias("group"))
 
-    return F.array_min(F.transform(F.lit(centres).cast("array<array<double>>"), candidate))
+    return F.array_min(F.transform(centres, candidate))
 
 
 def _scaling(profiles: DataFrame) -> tuple[int, PeerGroups]:
     n_assets, *means = profiles.agg(F.count("*"), *(_exact_mean(F.col(name)) for name in FEATURES)).first()
-    spreads = (F.sqrt(_exact_mean((F.col(name) - mean) ** 2)) for name, mean in zip(FEATURES, means, strict=True))
-    return n_assets, PeerGroups(means, list(profiles.agg(*spreads).first()), [])
+    squares = ((F.col(name) - mean) ** 2 for name, mean in zip(FEATURES, means, strict=True))
+    deviations = profiles.agg(*(F.sqrt(_exact_mean(square)) for square in squares)).first()
+    return n_assets, PeerGroups(means, list(deviations), centres=[])
 
 
-def _summaries(points: DataFrame, group: Column, *extra: Column) -> list[Row]:
-    mean = F.array(*(_exact_mean(F.col("point")[axis]) for axis in range(len(FEATURES))))
-    return sorted(points.groupBy(group.alias("group")).agg(mean.alias("mean"), *extra).collect())
+def _mean_point() -> Column:
+    return F.array(*(_exact_mean(F.col("point")[axis]) for axis in range(len(FEATURES)))).alias("mean")
 
 
-def _activity_band(n_assets: int, groups: int) -> Column:
+def _band_means(points: DataFrame, n_assets: int, groups: int) -> Centres:
     size, larger = divmod(n_assets, groups)
-    starts = [band * size + min(band, larger) for band in range(1, groups)]
-    return sum(((F.col("position") >= start).cast("int") for start in starts), F.lit(0) * F.col("position"))
+    starts = [band * size + min(band, larger) for band in range(groups)]
+    band = sum((F.col("position") >= start).cast("int") for start in starts)
+    return [mean for _, mean in sorted(points.groupBy(band).agg(_mean_point()).collect())]
+
+
+def _settle(points: DataFrame, centres: Centres, groups: int, tolerated_moves: float) -> Centres:
+    """Lloyd's iteration. Each pass is one aggregation that returns one row per group.
+
+    It gives the centres whose groups would lose at most `tolerated_moves` assets to one more pass.
+    """
+    point = F.col("point")
+    fits = {"fit": _nearest(point, F.col("centres")), "earlier_fit": _nearest(point, F.col("earlier"))}
+    figures = [
+        _mean_point(),
+        F.max(F.struct("fit.distance", point)).alias("farthest"),
+        F.count_if(~F.col("fit.group").eqNullSafe(F.col("earlier_fit.group"))).alias("moves"),
+    ]
+    earlier: Centres = []
+    while True:
+        fitted = points.withColumns({"centres": _constant(centres), "earlier": _constant(earlier)}).withColumns(fits)
+        found = sorted(fitted.groupBy("fit.group").agg(*figures).collect())
+        in_use = [centres[row.group] for row in found]
+        distance, farthest = max(row.farthest for row in found)
+        if len(in_use) < groups and distance > 0:
+            earlier, centres = [], [*in_use, farthest]
+        elif sum(row.moves for row in found) > tolerated_moves:
+            earlier, centres = in_use, [row.mean for row in found]
+        else:
+            return earlier
 
 
 def fit_peer_groups(profiles: DataFrame, groups: int = 4) -> PeerGroups:
     """Learn `groups` groups, none of them empty, or one per distinct profile if there are fewer."""
     n_assets, scaling = _scaling(profiles)
+    if not n_assets:
+        return scaling
     ordered = with_positions(profiles, "log_events", "asset_id")
-    point, fit = F.col("point"), F.col("fit")
     with cached(ordered.select("position", scaling.point().alias("point"))) as points:
-        centres = [band.mean for band in _summaries(points, _activity_band(n_assets, groups))]
-        complete = []
-        while centres:
-            found = _summaries(
-                points.withColumns({"fit": _nearest(point, centres), "before": _nearest(point, complete)}),
-                fit["group"],
-                F.max(F.struct(fit["distance"].alias("distance"), point)).alias("farthest"),
-                F.count_if(~fit["group"].eqNullSafe(F.col("before.group"))).alias("moved"),
-            )
-            distance, farthest = max(group.farthest for group in found)
-            if len(found) < groups and distance > 0:
-                complete, centres = [], [centres[group.group] for group in found] + [farthest]
-            elif sum(group.moved for group in found) <= _SETTLED_SHARE * n_assets:
-                break
-            else:
-                complete, centres = [centres[group.group] for group in found], [group.mean for group in found]
-    return replace(scaling, centres=complete)
+        start = _band_means(points, n_assets, groups)
+        return replace(scaling, centres=_settle(points, start, groups, _SETTLED_SHARE * n_assets))

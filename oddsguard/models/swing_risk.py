@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsguard.functions.numbers import finite
-from oddsguard.functions.times import MINUTE, shifted
+from oddsguard.functions.times import DAY, MINUTE, seconds_between, shifted
 from oddsguard.models.logistic import Logistic, fit_logistic
 from oddsguard.operators.bars import is_swing
 from oddsguard.schemas import BAR_KEY

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsguard.functions.times import floor_to, minute_of, seconds_between, shifted
-from oddsguard.operators.relational import salted_join
+from oddsguard.operators.relational import narrowed_to, salted_join
 from oddsguard.schemas import EVENT_FIELDS
 from oddsguard.settings import SLIDE_SECONDS, WINDOW_SECONDS
 
@@ -43,8 +43,13 @@ def feed_outages(events: DataFrame, gap_seconds: int = OUTAGE_SECONDS) -> DataFr
 
 
 def repeated_ids(events: DataFrame) -> DataFrame:
-    """Event ids that occur more than once: a replay of one event, a collision of several, or mixed."""
-    variants = events.groupBy(*EVENT_FIELDS).agg(
+    """Event ids that occur more than once: a replay of one event, a collision of several, or mixed.
+
+    Ids are counted on their own first, so that only the rows of repeated ones are compared in full.
+    """
+    repeated = events.groupBy("event_id").count().where(F.col("count") >= 2)
+    suspects = narrowed_to(events, repeated, ["event_id"])
+    variants = suspects.groupBy(*EVENT_FIELDS).agg(
         F.count("*").alias("n_rows"),
         F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),

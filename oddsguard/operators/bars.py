@@ -18,7 +18,8 @@ PARTIAL_BAR = columns(BAR_KEY, ticks=LONG, low=DOUBLE, high=DOUBLE, volume=DOUBL
 
 def partial_bars(events: DataFrame, *extra: Column) -> DataFrame:
     """PARTIAL_BAR rows of these events, with any `extra` aggregates."""
-    return events.groupBy("market_id", "asset_id", minute_of("event_ts").alias("minute")).agg(
+    # The tie-break on event_id makes Spark sort by these keys. The minute is far cheaper to compare than ids.
+    return events.groupBy(minute_of("event_ts").alias("minute"), "asset_id", "market_id").agg(
         F.count("*").alias("ticks"),
         F.min("price").alias("low"),
         F.max("price").alias("high"),
@@ -30,7 +31,7 @@ def partial_bars(events: DataFrame, *extra: Column) -> DataFrame:
 
 def combine_partial_bars(parts: DataFrame, *extra: Column) -> DataFrame:
     """Merge partial bars of the same minute, as if their events had come together."""
-    return parts.groupBy(*BAR_KEY.names).agg(
+    return parts.groupBy("minute", "asset_id", "market_id").agg(
         F.sum("ticks").alias("ticks"),
         F.min("low").alias("low"),
         F.max("high").alias("high"),

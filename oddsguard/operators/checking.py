@@ -1,54 +1,71 @@
 """The check that every topic record passes on its way into the lake."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsguard.functions import json_text
+from oddsguard.functions import tagged_json, typed_json
 from oddsguard.functions.binding import let
 from oddsguard.functions.numbers import lenient_double
 from oddsguard.functions.text import strip
 from oddsguard.functions.times import from_epoch, from_iso
-from oddsguard.schemas import EVENT, EVENT_FIELDS, EVENT_TYPES, MIN_EVENT_ID_LENGTH
+from oddsguard.schemas import EVENT, EVENT_FIELDS, EVENT_TYPES, MIN_EVENT_ID_LENGTH, TEXT, WIRE_EVENT
 
-Reading = Mapping[str, Callable[[Column], Column]]
+_TEXT_FIELDS = [field.name for field in EVENT if field.dataType == TEXT]
 
 
 def _event_time(tagged: Column) -> Column:
-    return F.when(json_text.is_string(tagged), let(json_text.string(tagged), from_iso)).otherwise(
-        from_epoch(json_text.text(tagged), per_second=1)
-    )
+    stated = let(tagged_json.string(tagged), from_iso)
+    counted = from_epoch(tagged_json.text(tagged), per_second=1)
+    return F.when(tagged_json.is_string(tagged), stated).otherwise(counted)
+
+
+def _field_by_field(**readers: Callable[[Column], Column]) -> Column:
+    """The payload's event, with each field read from its tagged value: as text, unless named here."""
+
+    def event(members: Column) -> Column:
+        return F.struct(*(readers.get(name, tagged_json.text)(members[name]).alias(name) for name in EVENT_FIELDS))
 
+    tagged = tagged_json.tag(F.col("payload"))
+    return let(let(tagged, lambda document: tagged_json.members(document, EVENT_FIELDS)), event)
 
-def _quoted_or_plain_number(tagged: Column) -> Column:
-    return lenient_double(json_text.text(tagged))
 
+@cache
+def _strict_event() -> Column:
+    return _field_by_field(event_ts=_event_time, price=tagged_json.number, size=tagged_json.number)
 
-# How each event field is read from its tagged JSON value.
-STRICT: Reading = dict.fromkeys(EVENT_FIELDS, json_text.text) | {
-    "event_ts": _event_time,
-    "price": json_text.number,
-    "size": json_text.number,
-}
 
-# A second reading for dead letters, which forgives formatting but corrects no value.
-LENIENT: Reading = {
-    **STRICT,
-    "event_type": lambda tagged: F.lower(strip(json_text.text(tagged))),
-    "price": _quoted_or_plain_number,
-    "size": _quoted_or_plain_number,
-}
+@cache
+def _lenient_event() -> Column:
+    def event_type(tagged: Column) -> Column:
+        return F.lower(strip(tagged_json.text(tagged)))
 
+    def number(tagged: Column) -> Column:
+        return F.coalesce(tagged_json.number(tagged), lenient_double(tagged_json.string(tagged)))
 
-def parse_events(records: DataFrame, reading: Reading = STRICT) -> DataFrame:
-    """Add the ten event fields of each `payload`. A field that cannot be read is null on its own."""
+    return _field_by_field(event_type=event_type, event_ts=_event_time, price=number, size=number)
 
-    def event(fields: Column) -> Column:
-        return F.struct(*(reading[name](fields[name]).alias(name) for name in EVENT_FIELDS))
 
-    fields = let(json_text.tag(F.col("payload")), lambda tagged: json_text.members(tagged, EVENT_FIELDS))
-    return records.select("*", F.inline(F.transform(F.array(fields), event)))
+def parse_events(records: DataFrame, lenient: bool = False) -> DataFrame:
+    """Add the ten event fields of each `payload`. A field that cannot be read is null on its own.
+
+    A `lenient` reading forgives formatting, but corrects no value: it takes an event_type in any case
+    and with white space around it, and a price or size in quotes.
+
+    The fields come out of a generator, so that a later filter on them cannot repeat the parsing.
+    """
+    if lenient:
+        return records.select("*", F.inline(F.array(_lenient_event())))
+    ordinary, instant = F.col("ordinary"), F.col("instant")
+    quickly = F.when(instant.isNotNull(), ordinary.withField("event_ts", instant))
+    return (
+        records.withColumn("ordinary", typed_json.ordinary_object(F.col("payload"), WIRE_EVENT, _TEXT_FIELDS))
+        .withColumn("instant", from_iso(ordinary["event_ts"]))
+        .withColumn("event", quickly.otherwise(_strict_event()))
+        .select(*records.columns, F.inline(F.array("event")))
+    )
 
 
 def reject_reason() -> Column:
@@ -70,9 +87,9 @@ def reject_reason() -> Column:
     return F.coalesce(*(F.when(met, None).otherwise(reason) for reason, met in requirements.items()))
 
 
-def check_events(records: DataFrame, reading: Reading = STRICT) -> DataFrame:
+def check_events(records: DataFrame, lenient: bool = False) -> DataFrame:
     """Parse each `payload` and add its `reject_reason`. Works on batches and streams alike."""
-    return parse_events(records, reading).withColumn("reject_reason", reject_reason())
+    return parse_events(records, lenient).withColumn("reject_reason", reject_reason())
 
 
 def accepted(checked: DataFrame) -> DataFrame:

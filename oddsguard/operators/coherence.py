@@ -92,7 +92,7 @@ def current_ticks(events: DataFrame) -> DataFrame:
 
 
 def combine_current_ticks(ticks: DataFrame) -> DataFrame:
-    return ticks.groupBy("market_id", "asset_id").agg(F.min("tick").alias("tick"))
+    return ticks.groupBy("asset_id", "market_id").agg(F.min("tick").alias("tick"))
 
 
 def _current_totals(ticks: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsguard.functions.numbers import finite
-from oddsguard.functions.times import iso_text
-from oddsguard.schemas import EVENT_FIELDS
+from oddsguard.functions.times import from_iso, iso_text
+from oddsguard.schemas import EVENT_FIELDS, WIRE_EVENT
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
@@ -28,6 +28,12 @@ def encode_events(events: DataFrame, unreadable_time: Column | None = None) -> D
     )
 
 
+def decode_events(records: DataFrame) -> DataFrame:
+    """The keys and events of records that `encode_events` wrote. A time passed on as unreadable is null."""
+    fields = records.select("record_key", F.inline(F.array(F.from_json("payload", WIRE_EVENT))))
+    return fields.withColumn("event_ts", from_iso(F.col("event_ts"), needs_time=True))
+
+
 def encode_dead_letters(dead_letters: DataFrame) -> DataFrame:
     """Add each dead letter's record: its raw text and reason, without a key."""
     return dead_letters.withColumns(

@@ -1,149 +1,142 @@
 """From raw socket frames to canonical events and ingest dead letters, without a shuffle.
 
-This is the only module that knows the venue's message format. Input rows have `frame` and
-`received_at`; other columns, such as `frame_id`, are carried along.
+This is the module that knows the venue's message format. Input rows have `frame` and `received_at`;
+other columns, such as `frame_id`, are carried along.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from oddsguard.functions import json_text
+from oddsguard.functions import tagged_json, typed_json
 from oddsguard.functions.binding import let, once
 from oddsguard.functions.numbers import lenient_double
 from oddsguard.functions.text import content_id, first_present, normalize_side, or_none
 from oddsguard.functions.times import from_epoch, from_iso
+from oddsguard.schemas import TEXT, columns
 
 DEFAULT_SOURCE = "venue"
 
-# The venue's field names: those of every message, and those of one trade or one price change.
-_ENVELOPE_FIELDS = ("event_type", "market", "condition_id", "timestamp")
-_TICK_FIELDS = ("asset_id", "outcome", "price", "size", "side")
+# The venue's field names: those of every message, of one trade or price change, and of a book's levels.
+_ENVELOPE = columns(event_type=TEXT, market=TEXT, condition_id=TEXT, timestamp=TEXT)
+RAW_TICK = columns(asset_id=TEXT, outcome=TEXT, price=TEXT, size=TEXT, side=TEXT)
+LEVELS = T.ArrayType(columns(price=TEXT))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class MessageType:
-    """How one type of venue message becomes events.
+    """How the venue's messages of one `name` become events of one `event_type`.
 
-    `ticks` takes the message's `fields` as a struct of tagged JSON values and gives an array with one
-    struct of asset_id, outcome, price, size and side per event. `id_parts` takes one of these, as
-    text, and gives what follows the asset and the timestamp in the event's id.
+    `ticks` takes a message with these `fields` and gives an array of one RAW_TICK per event. `id_parts`
+    takes a tick and gives what follows the asset and the timestamp in the event's id.
     """
 
+    name: str
     event_type: str
-    fields: tuple[str, ...]
+    fields: T.StructType
     ticks: Callable[[Column], Column]
     id_parts: Callable[[Column], list[Column]]
 
 
-def book_side(fields: Column, name: str, alias: str) -> Column:
-    """The levels of one side of an order book, under the first of two names that has any."""
-    return json_text.items(F.when(json_text.is_filled_array(fields[name]), fields[name]).otherwise(fields[alias]))
+def one_tick(**texts: Column) -> Column:
+    """An array of a single RAW_TICK, null in the fields that are not given."""
+    absent = F.lit(None).cast(TEXT)
+    return F.array(F.struct(*(texts.get(name, absent).alias(name) for name in RAW_TICK.names)))
+
+
+def book_side(message: Column, name: str, alias: str) -> Column:
+    """The level prices of one side of an order book, under the first of two names that has any."""
+    return F.when(F.size(message[name]) > 0, message[name]).otherwise(message[alias])["price"]
+
+
+TRADES = MessageType(
+    name="last_trade_price",
+    event_type="trade",
+    fields=RAW_TICK,
+    ticks=lambda message: one_tick(**{name: message[name] for name in RAW_TICK.names}),
+    id_parts=lambda tick: [tick["price"], tick["size"]],
+)
+QUOTES = MessageType(
+    name="price_change",
+    event_type="quote",
+    fields=columns(price_changes=T.ArrayType(RAW_TICK), changes=T.ArrayType(RAW_TICK)),
+    ticks=lambda message: F.coalesce(message["price_changes"], message["changes"]),
+    id_parts=lambda tick: [tick["price"]],
+)
+BOOKS = MessageType(
+    name="book",
+    event_type="book",
+    fields=columns(asset_id=TEXT, outcome=TEXT, bids=LEVELS, buys=LEVELS),
+    ticks=lambda message: one_tick(
+        asset_id=message["asset_id"],
+        outcome=message["outcome"],
+        price=F.get(book_side(message, "bids", "buys"), 0),
+    ),
+    id_parts=lambda tick: [F.lit("book")],
+)
+
+MessageTypes = tuple[MessageType, ...]
+MESSAGE_TYPES = (TRADES, QUOTES, BOOKS)
 
 
-def level_price(level: Column) -> Column:
-    """The tagged price of one order-book level."""
-    return json_text.members(level, ["price"])["price"]
+def split_frames(frames: DataFrame) -> DataFrame:
+    """One row per message of each readable frame, as JSON text with its kind and type."""
+    frame = F.col("frame")
+    types = typed_json.objects(frame, columns(event_type=TEXT))["event_type"]
+    messages = F.arrays_zip(types.alias("message_type"), typed_json.source_texts(frame).alias("message"))
+    return frames.select("frame_id", F.posexplode(messages).alias("message_pos", "part")).select(
+        "frame_id", "message_pos", tagged_json.kind(F.col("part.message")).alias("json_kind"), "part.*"
+    )
 
 
-def _one_tick(**tagged: Column) -> Column:
-    absent = F.lit(None).cast("string")
-    return F.array(F.struct(*(tagged.get(name, absent).alias(name) for name in _TICK_FIELDS)))
+def _by_type(name: Column, types: MessageTypes, value: Callable[[MessageType], Column]) -> Column:
+    return F.coalesce(*(F.when(name == kind.name, value(kind)) for kind in types))
 
 
-def _trade(fields: Column) -> Column:
-    return _one_tick(**{name: fields[name] for name in _TICK_FIELDS})
+@cache
+def _decoded_messages(types: MessageTypes) -> Column:
+    frame = F.col("frame")
+    fields = {field.name: field for part in (_ENVELOPE, *(kind.fields for kind in types)) for field in part}
 
+    def content(message: Column) -> Column:
+        ticks = _by_type(message["event_type"], types, lambda kind: kind.ticks(message))
+        return F.struct(
+            message["event_type"].alias("message_type"),
+            message["timestamp"].alias("raw_timestamp"),
+            first_present(message["market"], message["condition_id"]).alias("market_id"),
+            F.coalesce(ticks, F.array()).alias("ticks"),
+        )
 
-def _quotes(fields: Column) -> Column:
-    # A JSON null is a tagged value, so `changes` stands in only where the other key is absent.
-    changes = json_text.items(F.coalesce(fields["price_changes"], fields["changes"]))
-    return F.transform(changes, lambda change: json_text.members(change, _TICK_FIELDS))
+    def entry(message: Column, raw: Column, reason: Column) -> Column:
+        return F.struct(message.alias("content"), raw.alias("raw"), reason.alias("reject_reason"))
 
+    def is_dead(message: Column) -> Column:
+        return F.size(message["ticks"]) == 0
 
-def _first_bid(fields: Column) -> Column:
-    price = let(F.get(book_side(fields, "bids", "buys"), 0), level_price)
-    return _one_tick(asset_id=fields["asset_id"], outcome=fields["outcome"], price=price)
+    def judged(message: Column, text: Column) -> Column:
+        reason = F.concat(F.lit("unknown event_type="), or_none(message["message_type"]))
+        return entry(message, F.when(is_dead(message), text), F.when(is_dead(message), reason))
 
+    def entries(messages: Column) -> Column:
+        texts = F.when(F.exists(messages, is_dead), typed_json.source_texts(frame)).otherwise(F.array())
+        unreadable = entry(F.lit(None), frame, F.lit("non-json frame"))
+        return F.coalesce(F.zip_with(messages, texts, judged), F.array(unreadable))
 
-# The venue's message types.
-TRADES = {"last_trade_price": MessageType("trade", _TICK_FIELDS, _trade, lambda t: [t["price"], t["size"]])}
-QUOTES = {"price_change": MessageType("quote", ("price_changes", "changes"), _quotes, lambda t: [t["price"]])}
-BOOKS = {
-    "book": MessageType("book", ("asset_id", "outcome", "bids", "buys"), _first_bid, lambda t: [F.lit("book")])
-}
-MESSAGE_TYPES = TRADES | QUOTES | BOOKS
+    return let(F.transform(typed_json.objects(frame, T.StructType([*fields.values()])), content), entries)
 
 
-def read_messages(frames: DataFrame, field_names: tuple[str, ...] = ()) -> DataFrame:
-    """One row per message, and one for each frame that is not JSON.
+def decode(frames: DataFrame, types: MessageTypes = MESSAGE_TYPES) -> DataFrame:
+    """One row per message or unreadable frame: with `ticks`, or with `raw` text and a `reject_reason`.
 
-    Adds `message_pos`; `message`, a tagged JSON value that is null for an unreadable frame; `fields`,
-    the envelope and the named members if the message is an object; and `message_type`.
+    This is all the parsing, and what `events_of` and `dead_letters_of` share.
     """
-    names = tuple(dict.fromkeys(_ENVELOPE_FIELDS + field_names))
-
-    def parts(frame: Column) -> Column:
-        elements = F.coalesce(json_text.items(frame), F.array(json_text.value(frame)))
-        return F.when(frame.startswith("{"), F.array(frame)).otherwise(elements)
-
-    # A frame that is one object is parsed only once, for its fields, and proves malformed there.
-    part = F.col("part")
-    malformed = part.startswith("{") & F.col("fields").isNull()
-    return (
-        frames.select("*", F.posexplode(let(json_text.tag(F.col("frame")), parts)).alias("message_pos", "part"))
-        .select("*", once(fields=json_text.members(part, names)))
-        .withColumns(
-            {"message": F.when(~malformed, part), "message_type": json_text.text(F.col("fields.event_type"))}
-        )
-        .drop("part")
-    )
-
-
-def split_frames(frames: DataFrame) -> DataFrame:
-    """One row per message of each readable frame, as JSON text with its kind and type."""
-    message = F.col("message")
-    return (
-        read_messages(frames)
-        .where(message.isNotNull())
-        .select(
-            "frame_id",
-            "message_pos",
-            json_text.kind(message).alias("json_kind"),
-            "message_type",
-            json_text.source_text(message).alias("message"),
-        )
-    )
-
-
-def _by_type(types: Mapping[str, MessageType], value: Callable[[MessageType], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("message_type") == name, value(kind)) for name, kind in types.items()))
-
-
-def decode(frames: DataFrame, types: Mapping[str, MessageType] = MESSAGE_TYPES) -> DataFrame:
-    """`read_messages` with `ticks`, the raw events of each message: what events and dead letters share."""
-    messages = read_messages(frames, tuple(name for kind in types.values() for name in kind.fields))
-    fields = F.col("fields")
-    gives_events = F.size("ticks") > 0
-    return (
-        messages.select("*", once(ticks=_by_type(types, lambda kind: kind.ticks(fields))))
-        .withColumns(
-            {
-                "raw_timestamp": json_text.text(fields["timestamp"]),
-                "market_id": first_present(
-                    json_text.text(fields["market"]), json_text.text(fields["condition_id"])
-                ),
-                "raw": F.when(gives_events, None).otherwise(
-                    F.coalesce(json_text.source_text(F.col("message")), "frame")
-                ),
-                "reject_reason": F.when(gives_events, None)
-                .when(F.col("message").isNull(), "non-json frame")
-                .otherwise(F.concat(F.lit("unknown event_type="), or_none(F.col("message_type")))),
-            }
-        )
-        .drop("frame", "message", "fields")
+    carried = [name for name in frames.columns if name != "frame"]
+    return frames.select(*carried, F.posexplode(_decoded_messages(types)).alias("message_pos", "entry")).select(
+        *carried, "message_pos", "entry.content.*", "entry.raw", "entry.reject_reason"
     )
 
 
@@ -153,47 +146,44 @@ def event_time(raw: Column, received_at: Column) -> Column:
     return F.when(raw != "", stated).otherwise(received_at)
 
 
+@cache
+def _event_fields(types: MessageTypes) -> Column:
+    tick, name, stamp = F.col("tick"), F.col("message_type"), F.col("raw_timestamp")
+    id_parts = _by_type(name, types, lambda kind: F.array(tick["asset_id"], stamp, *kind.id_parts(tick)))
+    return once(
+        event_type=_by_type(name, types, lambda kind: F.lit(kind.event_type)),
+        event_id=content_id(id_parts),
+        event_ts=event_time(stamp, F.col("received_at")),
+        asset_id=tick["asset_id"],
+        outcome=tick["outcome"],
+        price=lenient_double(tick["price"]),
+        size=lenient_double(tick["size"]),
+        side=normalize_side(tick["side"]),
+    )
+
+
 def events_of(
-    decoded: DataFrame, source: str = DEFAULT_SOURCE, types: Mapping[str, MessageType] = MESSAGE_TYPES
+    decoded: DataFrame, source: str = DEFAULT_SOURCE, types: MessageTypes = MESSAGE_TYPES
 ) -> DataFrame:
     """The ten event fields of decoded messages, with `message_pos`, `change_pos` and `raw_timestamp`.
 
     Nothing is validated or deduplicated. Ids hash the raw text, so '0.5' and '0.50' give different ids.
     """
-    tick, raw_timestamp = F.col("tick"), F.col("raw_timestamp")
-    as_text = F.transform(
-        "ticks", lambda tagged: F.struct(*(json_text.text(tagged[name]).alias(name) for name in _TICK_FIELDS))
-    )
-    id_parts = _by_type(types, lambda kind: F.array(tick["asset_id"], raw_timestamp, *kind.id_parts(tick)))
     return (
-        decoded.select("*", F.posexplode(as_text).alias("change_pos", "tick"))
-        .select(
-            "*",
-            F.lit(source).alias("source"),
-            once(
-                event_type=_by_type(types, lambda kind: F.lit(kind.event_type)),
-                event_id=content_id(id_parts),
-                event_ts=event_time(raw_timestamp, F.col("received_at")),
-                asset_id=tick["asset_id"],
-                outcome=tick["outcome"],
-                price=lenient_double(tick["price"]),
-                size=lenient_double(tick["size"]),
-                side=normalize_side(tick["side"]),
-            ),
-        )
+        decoded.select("*", F.posexplode("ticks").alias("change_pos", "tick"))
+        .select("*", F.lit(source).alias("source"), _event_fields(types))
         .drop("message_type", "ticks", "tick", "raw", "reject_reason")
     )
 
 
 def dead_letters_of(decoded: DataFrame) -> DataFrame:
     """The frames and messages that give no event, as `raw` text with a `reject_reason`."""
-    return decoded.where(F.col("reject_reason").isNotNull()).drop(
-        "message_type", "ticks", "raw_timestamp", "market_id"
-    )
+    letters = decoded.where(F.col("reject_reason").isNotNull())
+    return letters.drop("message_type", "ticks", "raw_timestamp", "market_id")
 
 
 def normalize(
-    frames: DataFrame, source: str = DEFAULT_SOURCE, types: Mapping[str, MessageType] = MESSAGE_TYPES
+    frames: DataFrame, source: str = DEFAULT_SOURCE, types: MessageTypes = MESSAGE_TYPES
 ) -> DataFrame:
-    """The canonical events in these frames. Pass other `types` to select message types or add some."""
+    """The canonical events in these frames. Add to `types` to teach it a new kind of message."""
     return events_of(decode(frames, types), source, types)

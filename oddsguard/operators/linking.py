@@ -32,7 +32,7 @@ def _market_minutes(bars: DataFrame, threshold: float) -> DataFrame:
     The list holds at most one small integer per minute of the calendar.
     """
     minute = F.floor(F.unix_seconds("minute") / MINUTE).alias("minute")
-    swings = bars.where(is_swing(threshold)).select("market_id", minute).distinct()
+    swings = materialize(bars.where(is_swing(threshold)).select("market_id", minute).distinct())
     crowds = swings.groupBy("minute").agg(F.count("*").alias("crowd"))
     shared = F.sort_array(F.collect_list(F.when(F.col("crowd") > 1, F.struct("crowd", "minute"))))
     return (

@@ -1,10 +1,12 @@
 """The venue's catalogue: which outcome tokens exist, which are trading, and which won."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsguard.functions import json_text
-from oddsguard.functions.binding import let, once
+from oddsguard.functions import tagged_json
+from oddsguard.functions.binding import let
 from oddsguard.functions.numbers import lenient_double
 from oddsguard.functions.text import first_present
 from oddsguard.operators.relational import union_all
@@ -28,30 +30,36 @@ SETTLEMENT = columns(
 
 def json_list(tagged: Column) -> Column:
     """The entries, as text, of a JSON array or of a string holding one. Anything else is empty."""
-    array = F.coalesce(json_text.tag(json_text.string(tagged)), tagged)
-    return F.coalesce(F.transform(let(array, json_text.items), json_text.text), F.array())
+    array = F.coalesce(tagged_json.tag(tagged_json.string(tagged)), tagged)
+    return F.coalesce(F.transform(let(array, tagged_json.items), tagged_json.text), F.array())
+
+
+@cache
+def _listing() -> Column:
+    """A payload's market_id and its parallel lists, zipped into `tokens`."""
+
+    def read(fields: Column) -> Column:
+        preferred = fields["clobTokenIds"]
+        is_given = (tagged_json.text(preferred) != "") & (preferred != "[]")
+        token_ids = F.when(is_given, preferred).otherwise(fields["clob_token_ids"])
+        lists = F.transform(F.array(token_ids, fields["outcomes"], fields["outcomePrices"]), json_list)
+        names = ("asset_id", "outcome", "price")
+        tokens = let(lists, lambda parallel: F.arrays_zip(*(parallel[i].alias(n) for i, n in enumerate(names))))
+        market_id = first_present(*(tagged_json.text(fields[name]) for name in ("conditionId", "condition_id")))
+        return F.struct(market_id.alias("market_id"), tokens.alias("tokens"))
+
+    return let(let(tagged_json.tag(F.col("payload")), lambda tagged: tagged_json.members(tagged, _FIELDS)), read)
 
 
 def listed_tokens(listings: DataFrame, winning_price: float = WINNING_PRICE) -> DataFrame:
     """One row per listing and token: its market_id, position, outcome and whether its price says it won."""
-    fields = F.col("fields")
-    preferred = fields["clobTokenIds"]
-    is_given = (json_text.text(preferred) != "") & (preferred != "[]")
-    tokens = F.arrays_zip(
-        json_list(F.when(is_given, preferred).otherwise(fields["clob_token_ids"])).alias("asset_id"),
-        json_list(fields["outcomes"]).alias("outcome"),
-        json_list(fields["outcomePrices"]).alias("price"),
-    )
-    parsed = let(json_text.tag(F.col("payload")), lambda tagged: json_text.members(tagged, _FIELDS))
-    market_id = first_present(json_text.text(fields["conditionId"]), json_text.text(fields["condition_id"]))
     won = F.when(lenient_double(F.col("token.price")) >= winning_price, 1).otherwise(0)
     return (
-        listings.select("*", once(fields=parsed))
-        .withColumn("market_id", market_id)
-        .select("*", F.posexplode(tokens).alias("position", "token"))
+        listings.select("*", F.inline(F.array(_listing())))
+        .select("*", F.posexplode("tokens").alias("position", "token"))
         .where(F.col("token.asset_id").isNotNull())
         .select("*", "token.asset_id", "token.outcome", won.cast("long").alias("won"))
-        .drop("payload", "fields", "token")
+        .drop("payload", "tokens", "token")
     )
 
 

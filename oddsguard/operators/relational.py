@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from oddsguard.sources.workspace import materialize
 
 SALTS = 8
+# This many 64-bit hashes make a broadcast table of about 100 MB.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -31,6 +33,21 @@ def salted_join(
     return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
+def narrowed_to(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_broadcast_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """Every row whose keys occur in `wanted`, and rarely another: a filter ahead of an exact, costly step.
+
+    Keys are compared by a 64-bit hash, so counting them bounds their size. Few enough are broadcast, and
+    `rows` is then filtered where it is read. More are joined through a shuffle, where adaptive execution
+    splits hot keys.
+    """
+    hashes = materialize(wanted.select(F.xxhash64(*keys).alias("wanted_hash")).distinct())
+    if hashes.count() <= max_broadcast_keys:
+        hashes = F.broadcast(hashes)
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+
+
 def ranked(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Number a short list from 1 in a new first column, `place`."""
     return rows.select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")

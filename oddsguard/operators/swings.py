@@ -1,5 +1,7 @@
 """Price swings within a trailing window, and the incidents that overlapping swings form."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from oddsguard.functions.numbers import fixed_point, rounded
 from oddsguard.functions.ticks import newest_first, oldest_first, price_range
 from oddsguard.functions.times import floor_to, shifted
 from oddsguard.operators.bars import is_swing
+from oddsguard.operators.relational import narrowed_to
 from oddsguard.operators.windows import RULE, SLIDING, Windowing
 from oddsguard.settings import SWING_RANGE, WINDOW_SECONDS
 
@@ -49,6 +52,23 @@ def trailing_range_flags(
     return _flag(ranges, threshold).withColumn("detail", detail).drop("price_range")
 
 
+def near_swings(events: DataFrame, keys: list[str], seconds: int, threshold: float) -> DataFrame:
+    """The events that can be part of a move of `threshold` within `seconds`, with their `block` of time.
+
+    Such a move lies within two successive blocks of that length. Most pairs of blocks are calm, and a
+    small aggregation finds the others, so that the bulk of the events is never shuffled or sorted.
+    """
+    blocked = events.withColumn("block", floor_to("event_ts", seconds))
+    restless = (
+        blocked.withColumn("pair", F.explode(F.array(shifted("block", -seconds), "block")))
+        .groupBy(*keys, "pair")
+        .agg(price_range().alias("price_range"))
+        .where(is_swing(threshold))
+        .withColumn("block", F.explode(F.array("pair", shifted("pair", seconds))))
+    )
+    return narrowed_to(blocked, restless, [*keys, "block"])
+
+
 def rolling_range_flags(
     events: DataFrame, threshold: float = SWING_RANGE, seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
@@ -59,28 +79,25 @@ def rolling_range_flags(
     the tail of the block before (van Herk, 1992). Each instant is echoed one window length later, into
     the next block, and two running aggregates give the head and the tail.
     """
-    instants = events.groupBy("asset_id", "event_ts").agg(*_extremes())
+    candidates = near_swings(events, ["asset_id"], seconds, threshold)
+    instants = candidates.groupBy("asset_id", "event_ts").agg(*_extremes())
     is_echo, at = F.col("is_echo"), F.col("at")
     placed = (
         instants.withColumn("is_echo", F.explode(F.lit([False, True])))
         .withColumn("at", F.when(is_echo, shifted("event_ts", seconds)).otherwise(F.col("event_ts")))
         .withColumn("block", floor_to(at, seconds))
     )
-    block = Window.partitionBy("asset_id", "block")
+    block = Window.partitionBy("block", "asset_id")
 
-    def head_and_tail(aggregate, name: str) -> list[Column]:
+    def head_and_tail(aggregate: Callable[[Column], Column], name: str) -> list[Column]:
         return [
             aggregate(F.when(~is_echo, F.col(name))).over(block.orderBy(at)),
             aggregate(F.when(is_echo, F.col(name))).over(block.orderBy(at.desc())),
         ]
 
-    # Most blocks are calm as a whole and are dropped before the running aggregates.
-    restless = placed.withColumn("price_range", F.max("high").over(block) - F.min("low").over(block)).where(
-        is_swing(threshold)
-    )
     in_head, in_tail = head_and_tail(F.sum, "n")
     highest, lowest = F.greatest(*head_and_tail(F.max, "high")), F.least(*head_and_tail(F.min, "low"))
-    ranges = restless.withColumns(
+    ranges = placed.withColumns(
         {"n_ticks": in_head + F.coalesce(in_tail, F.lit(0)), "price_range": highest - lowest}
     ).where(~is_echo)
     return _flag(ranges, threshold).select("asset_id", "event_ts", "n_ticks", "rule", "score")
@@ -98,7 +115,7 @@ def swing_incidents(
         raise ValueError("the window length must be a multiple of the slide")
     keys = ["market_id", "asset_id"]
     panes = (
-        events.groupBy(*keys, floor_to("event_ts", windowing.slide_seconds).alias("pane"))
+        events.groupBy(floor_to("event_ts", windowing.slide_seconds).alias("pane"), *keys)
         .agg(*_extremes(), F.min(oldest_first()).alias("first"), F.min(newest_first()).alias("last"))
         .withColumn("event_ts", F.col("pane"))
     )

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from oddsguard.functions.numbers import is_finite
 from oddsguard.functions.ticks import is_trade, newest_first, time_of_newest
-from oddsguard.functions.times import MINUTE, floor_to, minute_of, shifted
-from oddsguard.operators.relational import salted_join
+from oddsguard.functions.times import MINUTE, minute_of, shifted
+from oddsguard.operators.relational import narrowed_to, salted_join
+from oddsguard.operators.swings import near_swings
 from oddsguard.schemas import BAR_KEY
 from oddsguard.settings import SWING_RANGE
+from oddsguard.sources.workspace import materialize
 
 _ASSET = ("market_id", "asset_id")
 _TRADE = ("event_id", "market_id", "asset_id", "event_ts", "price", "size")
@@ -17,18 +19,20 @@ _TRADE = ("event_id", "market_id", "asset_id", "event_ts", "price", "size")
 def off_quote_trades(events: DataFrame, min_gap: float = SWING_RANGE, max_quote_age: int = 60) -> DataFrame:
     """Trades priced `min_gap` or more away from the latest quote of the `max_quote_age` seconds before.
 
-    This is an as-of join. Events are reduced to one row per instant and sorted in blocks as long as a
-    quote lives, each of which starts with the last quote of the block before. So neither a busy asset
-    nor a flood of copies fills one task. Only the few suspect instants are joined back to the trades.
+    This is an as-of join. Events near a large enough move are reduced to one row per instant and sorted
+    in blocks as long as a quote lives, each of which starts with the last quote of the block before. So
+    neither a busy asset nor a flood of copies fills one task. Only suspect instants are joined back.
     """
     is_quote = F.col("event_type") == "quote"
-    block = floor_to("event_ts", max_quote_age)
+    priced = events.where(is_trade() | is_quote).select(*_TRADE, "event_type")
+    candidates = materialize(near_swings(priced, [*_ASSET], max_quote_age, min_gap))
+    block = F.col("block")
     here = F.struct(block.alias("block"), F.col("event_ts").alias("at"))
     handed_on = F.struct(shifted(block, max_quote_age).alias("block"), F.lit(None).cast("timestamp").alias("at"))
+    places = F.when(is_quote, F.array(here, handed_on)).otherwise(F.array(here))
     trade_price = F.when(is_trade(), F.col("price"))
     instants = (
-        events.where(is_trade() | is_quote)
-        .select("*", F.inline(F.when(is_quote, F.array(here, handed_on)).otherwise(F.array(here))))
+        candidates.select(*priced.columns, F.inline(places))
         .groupBy("block", *_ASSET, "at")
         .agg(
             F.min(F.when(is_quote, newest_first())).alias("quote"),
@@ -48,7 +52,7 @@ def off_quote_trades(events: DataFrame, min_gap: float = SWING_RANGE, max_quote_
         .select(*_ASSET, F.col("at").alias("event_ts"), "quote_ts", "quote_price")
     )
     return (
-        events.where(is_trade())
+        candidates.where(is_trade())
         .join(suspects, [*_ASSET, "event_ts"])
         .where(is_far("price"))
         .select(*_TRADE, "quote_ts", "quote_price", (F.col("price") - F.col("quote_price")).alias("price_gap"))
@@ -67,12 +71,17 @@ def wash_trade_share(events: DataFrame, anomalies: DataFrame, within_seconds: in
     minutes_in_reach = F.sequence(
         F.unix_seconds(minute_of(earliest)), F.unix_seconds(minute_of(latest)), F.lit(MINUTE)
     )
-    trades = (
+    anomalies = materialize(anomalies.select(*bar, "volume"))
+    offered = (
         events.where(is_trade())
         .withColumn("minute", F.explode(minutes_in_reach))
-        .groupBy(*_ASSET, F.timestamp_seconds("minute").alias("minute"), "price", "size", "side", "event_ts")
+        .withColumn("minute", F.timestamp_seconds("minute"))
+    )
+    trades = (
+        narrowed_to(offered, anomalies, bar)
+        .groupBy(*bar, "price", "size", "side", "event_ts")
         .agg(F.count("*").alias("n"))
-        .join(anomalies.select(*bar, "volume"), bar)
+        .join(anomalies, bar)
     )
     alike = Window.partitionBy(*bar, "price", "size")
 

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsguard.functions import json_text
+from oddsguard.functions import tagged_json
 from oddsguard.functions.binding import let, once
 from oddsguard.functions.text import is_blank
 from oddsguard.functions.times import is_iso_datetime, is_rfc3339
@@ -33,17 +33,17 @@ def _is_one_of(tagged: Column, values: list[Any]) -> Column:
     unsupported = [value for value in values if value is not None and not isinstance(value, str)]
     if unsupported:
         raise ValueError(f"an enum may list only strings and null, not {unsupported}")
-    named = F.coalesce(json_text.string(tagged).isin([v for v in values if v is not None]), F.lit(False))
-    return named | json_text.is_missing(tagged) if None in values else named
+    named = F.coalesce(tagged_json.string(tagged).isin([v for v in values if v is not None]), F.lit(False))
+    return named | tagged_json.is_missing(tagged) if None in values else named
 
 
 def _record_errors(fields: Column) -> Column:
     def text(name: str) -> Column:
-        return json_text.text(fields[name])
+        return tagged_json.text(fields[name])
 
-    price, size = json_text.number(fields["price"]), json_text.number(fields["size"])
+    price, size = tagged_json.number(fields["price"]), tagged_json.number(fields["size"])
     missing = _those_that_hold(
-        {f"missing required field: {name}": json_text.is_missing(fields[name]) for name in REQUIRED_FIELDS}
+        {f"missing required field: {name}": tagged_json.is_missing(fields[name]) for name in REQUIRED_FIELDS}
     )
     # Error messages in the order in which they are reported, and when each applies.
     faults = _those_that_hold(
@@ -52,13 +52,13 @@ def _record_errors(fields: Column) -> Column:
             "event_type not in ['book', 'quote', 'trade']": ~_is_one_of(fields["event_type"], [*EVENT_TYPES]),
             "event_id too short": F.length(text("event_id")) < MIN_EVENT_ID_LENGTH,
             "event_ts is not a valid ISO-8601 datetime": ~let(
-                json_text.string(fields["event_ts"]), is_iso_datetime
+                tagged_json.string(fields["event_ts"]), is_iso_datetime
             ),
             "market_id is blank": is_blank(text("market_id")),
             "asset_id is blank": is_blank(text("asset_id")),
             "price is not numeric": price.isNull(),
             "price outside [0, 1]": ~price.between(0.0, 1.0),
-            "size is not numeric": size.isNull() & ~json_text.is_missing(fields["size"]),
+            "size is not numeric": size.isNull() & ~tagged_json.is_missing(fields["size"]),
             "size is negative": size < 0.0,
             "side not in ['buy', 'sell']": ~_is_one_of(fields["side"], [*SIDES, None]),
         }
@@ -70,7 +70,7 @@ def _record_errors(fields: Column) -> Column:
 
 def strict_errors(payload: Column) -> Column:
     """All errors of a payload. Missing fields are reported alone, as their values cannot be judged."""
-    fields = let(json_text.tag(payload), lambda tagged: json_text.members(tagged, EVENT_FIELDS))
+    fields = let(tagged_json.tag(payload), lambda tagged: tagged_json.members(tagged, EVENT_FIELDS))
     return let(fields, _record_errors)
 
 
@@ -83,24 +83,24 @@ def validate_records(records: DataFrame) -> DataFrame:
 
 def _has_type(tagged: Column, types: str | list[str]) -> Column:
     types = [types] if isinstance(types, str) else types
-    whole = F.coalesce(json_text.number(tagged) % 1 == 0, F.lit(False))
-    return json_text.kind(tagged).isin(types) | (whole if "integer" in types else F.lit(False))
+    whole = F.coalesce(tagged_json.number(tagged) % 1 == 0, F.lit(False))
+    return tagged_json.kind(tagged).isin(types) | (whole if "integer" in types else F.lit(False))
 
 
 def _has_format(tagged: Column, name: str) -> Column:
     if name != "date-time":
         raise ValueError(f"unsupported format: {name}")
-    return F.when(json_text.is_string(tagged), is_rfc3339(json_text.string(tagged)))
+    return F.when(tagged_json.is_string(tagged), is_rfc3339(tagged_json.string(tagged)))
 
 
 # Whether a value satisfies each supported keyword. Null means that the keyword does not apply to its type.
 _KEYWORDS: Mapping[str, Callable[[Column, Any], Column]] = {
     "type": _has_type,
     "enum": _is_one_of,
-    "minLength": lambda tagged, length: F.length(json_text.string(tagged)) >= length,
+    "minLength": lambda tagged, length: F.length(tagged_json.string(tagged)) >= length,
     "format": _has_format,
-    "minimum": lambda tagged, bound: json_text.number(tagged) >= float(bound),
-    "maximum": lambda tagged, bound: json_text.number(tagged) <= float(bound),
+    "minimum": lambda tagged, bound: tagged_json.number(tagged) >= float(bound),
+    "maximum": lambda tagged, bound: tagged_json.number(tagged) <= float(bound),
 }
 _ANNOTATIONS = ("title", "description", "$comment", "examples", "default")
 
@@ -130,7 +130,7 @@ def violations(payload: Column, document: Mapping[str, Any] = EVENT_DOCUMENT) ->
         found = F.concat(absent, F.flatten(F.transform(members, of_member)))
         return F.when(members.isNull(), F.array(violation("$", "type"))).otherwise(found)
 
-    return let(let(json_text.tag(payload), json_text.entries), of_record)
+    return let(let(tagged_json.tag(payload), tagged_json.entries), of_record)
 
 
 def schema_violations(records: DataFrame, document: Mapping[str, Any] = EVENT_DOCUMENT) -> DataFrame:

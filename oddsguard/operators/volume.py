@@ -76,9 +76,9 @@ def volume_baseline(bars: DataFrame) -> DataFrame:
 
 def score_bars(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
     """Add each bar's `z` against all bars of its asset; null where the asset has no usable baseline."""
-    usable = _baselines(bars).where(F.col("n_bars") >= min_bars).drop("n_bars")
-    joined = salted_join(bars, usable, "asset_id", spread_by=["market_id", "minute"], how="left")
-    return joined.select(*bars.columns, _z_score(F.col("volume"), F.col("baseline")).alias("z"))
+    z = F.when(F.col("n_bars") >= min_bars, _z_score(F.col("volume"), F.col("baseline")))
+    joined = salted_join(bars, _baselines(bars), "asset_id", spread_by=["market_id", "minute"])
+    return joined.select(*bars.columns, z.alias("z"))
 
 
 def volume_anomalies(bars: DataFrame, threshold: float = VOLUME_Z, min_bars: int = MIN_BARS) -> DataFrame:

@@ -3,27 +3,34 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsguard.functions import json_text
-from oddsguard.functions.binding import once
+from oddsguard.functions import tagged_json, typed_json
+from oddsguard.functions.binding import let, once
 from oddsguard.functions.numbers import lenient_double
 from oddsguard.functions.text import or_none
-from oddsguard.operators.frames import BOOKS, book_side, level_price, read_messages
+from oddsguard.operators.frames import BOOKS, LEVELS, book_side
 from oddsguard.operators.relational import salted_join
+from oddsguard.schemas import TEXT, columns
 from oddsguard.sources.workspace import materialize
 
+_BOOK = columns(event_type=TEXT, asset_id=TEXT, bids=LEVELS, buys=LEVELS, asks=LEVELS, sells=LEVELS)
+
 
 def field_census(frames: DataFrame) -> DataFrame:
     """Which top-level fields each message type carries, in which JSON kind, how often and when."""
 
     def described(entry: Column) -> Column:
-        return F.struct(entry["key"].alias("field"), json_text.kind(entry["value"]).alias("json_kind"))
+        return F.struct(entry["key"].alias("field"), tagged_json.kind(entry["value"]).alias("json_kind"))
+
+    def messages(frame: Column) -> Column:
+        return F.transform(F.coalesce(tagged_json.items(frame), F.array(frame)), tagged_json.entries)
 
+    stated_type = F.get(F.filter("entries", lambda entry: entry["key"] == "event_type"), 0)["value"]
     # One extra row without a field per message counts the messages of each type in the same pass.
-    fields = F.array_append(F.transform(json_text.entries(F.col("message")), described), F.lit(None))
+    fields = F.array_append(F.transform("entries", described), F.lit(None))
     counts = materialize(
-        read_messages(frames)
-        .where(F.col("fields").isNotNull())
-        .select(or_none(F.col("message_type")).alias("message_type"), "received_at", F.inline(fields))
+        frames.withColumn("entries", F.explode(let(tagged_json.tag(F.col("frame")), messages)))
+        .withColumn("message_type", or_none(let(stated_type, tagged_json.text)))
+        .select("message_type", "received_at", F.inline(fields))
         .groupBy("message_type", "field", "json_kind")
         .agg(
             F.count("*").alias("n_messages"),
@@ -45,23 +52,22 @@ def field_census(frames: DataFrame) -> DataFrame:
 
 
 def book_tops(frames: DataFrame) -> DataFrame:
-    """For each order book, whether its first bid, which prices the event, is the best, and if it is crossed."""
-    fields = F.col("fields")
+    """Per order book, whether the first bid, which prices its event, is the best, and whether it is crossed."""
+    book = F.col("book")
 
     def prices(name: str, alias: str) -> Column:
-        tagged = F.transform(book_side(fields, name, alias), level_price)
-        numbers = F.transform(tagged, lambda price: lenient_double(json_text.text(price)))
-        return F.coalesce(numbers, F.array())
+        return F.coalesce(F.transform(book_side(book, name, alias), lenient_double), F.array())
 
     first_bid, best_bid, best_ask = F.get("bids", 0), F.array_max("bids"), F.array_min("asks")
+    messages = F.posexplode(typed_json.objects(F.col("frame"), _BOOK)).alias("message_pos", "book")
     return (
-        read_messages(frames, ("asset_id", "bids", "buys", "asks", "sells"))
-        .where(F.col("message_type").isin(*BOOKS))
+        frames.select("frame_id", messages)
+        .where(book["event_type"] == BOOKS.name)
         .select("*", once(bids=prices("bids", "buys"), asks=prices("asks", "sells")))
         .select(
             "frame_id",
             "message_pos",
-            json_text.text(fields["asset_id"]).alias("asset_id"),
+            "book.asset_id",
             F.size(F.array_compact("bids")).alias("n_bids"),
             F.size(F.array_compact("asks")).alias("n_asks"),
             first_bid.alias("first_bid"),

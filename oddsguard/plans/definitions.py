@@ -34,6 +34,10 @@ def _statement(name: str, relations: dict[str, str]) -> str:
     return statement
 
 
+def has_plain_sql(name: str) -> bool:
+    return name in _texts()
+
+
 def plain_sql(name: str) -> str:
     """One self-contained SELECT for the result of this name."""
     relations: dict[str, str] = {}

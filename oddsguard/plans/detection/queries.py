@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsguard.operators import bars, coherence, linking, reports, scorecards, swings, trades, volume, windows
 from oddsguard.operators.listings import resolutions
 from oddsguard.sources.captures import Captures
+from oddsguard.sources.workspace import materialize
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,7 @@ def market_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coherence_carried_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute-by-minute coherence on every outcome's latest known price, silent outcomes included."""
-    return coherence.carried_forward_coherence(minute_bars(spark, data_dir))
+    return coherence.carried_forward_coherence(materialize(minute_bars(spark, data_dir)))
 
 
 def latest_coherence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,7 @@ def wash_trade_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market-minutes in which at least two of the three detectors fired."""
-    return scorecards.multi_rule_alerts(minute_bars(spark, data_dir))
+    return scorecards.multi_rule_alerts(materialize(minute_bars(spark, data_dir)))
 
 
 def market_trust_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def market_trust_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many flags and markets five candidate thresholds of each detector would give."""
-    return scorecards.threshold_sweep(minute_bars(spark, data_dir))
+    return scorecards.threshold_sweep(materialize(minute_bars(spark, data_dir)))
 
 
 def linked_market_groups(spark: SparkSession, data_dir: str) -> DataFrame:

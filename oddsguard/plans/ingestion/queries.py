@@ -1,13 +1,10 @@
 """From the venue's frames to canonical events."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from oddsguard.functions import json_text
-from oddsguard.functions.times import from_iso
 from oddsguard.jobs.landing import backfill_frames
-from oddsguard.operators import checking, encoding, frames, wire_audits
+from oddsguard.operators import encoding, frames, wire_audits
 from oddsguard.schemas import EVENT_FIELDS
 from oddsguard.sources.captures import Captures
 from oddsguard.sources.lake import Lake
@@ -19,11 +16,9 @@ from oddsguard.streaming.runner import Runner, await_all
 _PRICED = ("event_id", "event_ts", "market_id", "asset_id", "outcome", "price")
 
 
-def _normalized(
-    spark: SparkSession, data_dir: str, types: Mapping[str, frames.MessageType], *columns: str
-) -> DataFrame:
-    events = frames.normalize(Captures(spark, data_dir).frames(), types=types)
-    return events.select("frame_id", "message_pos", *columns)
+def _normalized(spark: SparkSession, data_dir: str, kind: frames.MessageType, *columns: str) -> DataFrame:
+    messages = frames.decode(Captures(spark, data_dir).frames()).where(F.col("message_type") == kind.name)
+    return frames.events_of(messages).select("frame_id", "message_pos", *columns)
 
 
 def split_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +43,8 @@ def normalize_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades, quotes and books from one pass over the frames, each traceable to its message."""
-    return _normalized(spark, data_dir, frames.MESSAGE_TYPES, "change_pos", *EVENT_FIELDS)
+    events = frames.normalize(Captures(spark, data_dir).frames())
+    return events.select("frame_id", "message_pos", "change_pos", *EVENT_FIELDS)
 
 
 def ingest_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +60,7 @@ def ingest_venue_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     events, dead_letters = FolderTopic(f"{folder}/events"), FolderTopic(f"{folder}/dead_letters")
     runner = Runner(f"{folder}/checkpoints", trigger_seconds=None)
     await_all(start_ingest(Captures(spark, data_dir).stream("venue_frames"), events, dead_letters, runner))
-    # Ingestion passes a bare date on as unreadable, so it does not count as a time here either.
-    reading = {**checking.STRICT, "event_ts": lambda tagged: from_iso(json_text.string(tagged), needs_time=True)}
-    return checking.parse_events(events.read(spark), reading).select("record_key", *EVENT_FIELDS)
+    return encoding.decode_events(events.read(spark))
 
 
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:

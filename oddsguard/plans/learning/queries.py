@@ -54,7 +54,8 @@ def learn_asset_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most unusual market-minutes among those that no detector flags."""
-    minutes = materialize(unusual_minutes.unflagged_minutes(minute_bars(Captures(spark, data_dir).events())))
+    bars = materialize(minute_bars(Captures(spark, data_dir).events()))
+    minutes = materialize(unusual_minutes.unflagged_minutes(bars))
     model = unusual_minutes.fit_normal_minutes(minutes)
     save_model(spark, new_folder(spark, "normal-minutes"), model)
     return unusual_minutes.most_unusual(minutes, model)

@@ -13,7 +13,7 @@ from oddsguard.operators.relational import union_all
 from oddsguard.sources.captures import Captures
 from oddsguard.sources.lake import Lake, Marts
 from oddsguard.sources.table import Batch
-from oddsguard.sources.workspace import new_folder, run_together
+from oddsguard.sources.workspace import materialize, new_folder, run_together
 from oddsguard.streaming.replay import day_by_day
 
 # What is summed over each mart, so that two builds can be compared at a glance.
@@ -114,8 +114,9 @@ def backfill_valid_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a replay of the topic into a valid zone of the captured events, and count the rows by date."""
     captures = Captures(spark, data_dir)
     lake = _new_lake(spark)
-    lake.valid.append(captures.events())
-    before, replay = lake.valid.current(), check_events(captures.topic())
+    prepare = [partial(lake.valid.append, captures.events()), partial(materialize, check_events(captures.topic()))]
+    _, replay = run_together(spark, prepare)
+    before = lake.valid.current()
     landing.backfill_topic(lake, replay)
     return _tally(
         ["event_date"],

@@ -30,6 +30,7 @@ EVENT = columns(
     size=DOUBLE,
     side=TEXT,
 )
+WIRE_EVENT = columns(**{field.name: field.dataType for field in EVENT} | {"event_ts": TEXT})
 EVENT_FIELDS = tuple(EVENT.names)
 OPTIONAL_FIELDS = ("outcome", "size", "side")
 REQUIRED_FIELDS = tuple(name for name in EVENT_FIELDS if name not in OPTIONAL_FIELDS)

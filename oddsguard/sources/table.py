@@ -13,6 +13,7 @@ A plain Parquet folder without commits is read as it is and taken over by its fi
 import time
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -137,9 +138,11 @@ class Table:
         batch: Batch | None = None,
     ) -> None:
         """Replace the partitions that `changes` touches by `combine(stored rows, changes)`."""
-        if self.current().includes(batch):
+        version = self.current()
+        if version.includes(batch):
             return
-        with cached(changes):
+        is_read_twice = self.partitioning and version.folders
+        with cached(changes) if is_read_twice else nullcontext():
             touched = self.folders_touched_by(changes)
             merged = combine(self.read(touched).select(*self.schema.names), changes)
             self.commit(add=self.stage(merged), retire=touched, batch=batch)
