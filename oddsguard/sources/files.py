@@ -22,8 +22,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless something is already there."""
     filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
+    if not filesystem.exists(location):
+        filesystem.mkdirs(location)
 
 
 def size_up_to(spark: SparkSession, path: str, limit: int) -> int:

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from oddsguard.jobs.landing import add_missing_events, land_checked
 from oddsguard.operators.checking import accepted, check_events
-from oddsguard.operators.windows import SLIDING, Windowing
+from oddsguard.operators.windows import SLIDING, Windowing, swing_flags, window_stats
 from oddsguard.schemas import SWING_FLAG
 from oddsguard.settings import SWING_RANGE
 from oddsguard.sources.lake import Lake
 from oddsguard.sources.table import Partitioning, Table
 from oddsguard.streaming.runner import Runner
-from oddsguard.streaming.windows import live_swing_flags, watermarked_window_stats
+from oddsguard.streaming.windows import timely_windows, watermarked_window_stats
 
 
 def start_lake_stream(
@@ -30,10 +30,9 @@ def start_lake_stream(
     Late and repeated events stay in valid.
     """
     checked = check_events(records)
-    flags = live_swing_flags(accepted(checked), threshold, arrivals=records, last_arrival=last_arrival)
     return [
         runner.for_each_batch("records", checked, partial(land_checked, lake)),
-        runner.append_to("flagged", flags, lake.flagged),
+        start_price_flags(accepted(checked), lake, runner, threshold, last_arrival, arrivals=records),
     ]
 
 
@@ -43,9 +42,11 @@ def start_price_flags(
     runner: Runner,
     threshold: float = SWING_RANGE,
     last_arrival: Column | None = None,
+    arrivals: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Fill the flagged zone alone, from events that are already checked."""
-    return runner.append_to("flagged", live_swing_flags(events, threshold, last_arrival=last_arrival), lake.flagged)
+    """Append each closed window of checked events that is a price swing to the flagged zone."""
+    windows = timely_windows(events, SLIDING, runner.checkpoint("flagged"), arrivals, last_arrival)
+    return runner.append_to("flagged", swing_flags(window_stats(windows), threshold), lake.flagged)
 
 
 def start_deduplication(events: DataFrame, lake: Lake, runner: Runner) -> StreamingQuery:

@@ -40,14 +40,15 @@ class VolumeBursts:
         )
 
     def start(self, events: DataFrame, runner: Runner, last_arrival: Column | None = None) -> StreamingQuery:
+        name = "volume_bursts"
         closed_minutes = (
-            timely_windows(events, Windowing(MINUTE, MINUTE), last_arrival=last_arrival)
+            timely_windows(events, Windowing(MINUTE, MINUTE), runner.checkpoint(name), last_arrival=last_arrival)
             .groupBy("window", "asset_id")
             .agg(traded_volume().alias("volume"))
             .where(F.col("volume").isNotNull())
             .select("asset_id", F.col("window.start").alias("minute"), "volume")
         )
-        return runner.for_each_batch("volume_bursts", closed_minutes, self.absorb)
+        return runner.for_each_batch(name, closed_minutes, self.absorb)
 
     def absorb(self, buckets: DataFrame, batch: Batch) -> None:
         # Flags go first. A batch that is repeated before the history took it is scored against the same past.

@@ -22,12 +22,15 @@ class Runner:
     checkpoints: str
     trigger_seconds: int | None = TRIGGER_SECONDS
 
+    def checkpoint(self, name: str) -> str:
+        return f"{self.checkpoints}/{name}"
+
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         if self.trigger_seconds is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        return writer.option("checkpointLocation", f"{self.checkpoints}/{name}").start()
+        return writer.option("checkpointLocation", self.checkpoint(name)).start()
 
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], mode: str = "append"

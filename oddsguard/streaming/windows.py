@@ -8,15 +8,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from oddsguard.functions.times import LAST_SECOND
 from oddsguard.operators.relational import union_all
-from oddsguard.operators.windows import SLIDING, Windowing, swing_flags, window_stats
-from oddsguard.settings import SWING_RANGE
+from oddsguard.operators.windows import SLIDING, Windowing, window_stats
+from oddsguard.sources.files import list_folder
 
 log = logging.getLogger(__name__)
 
 
+def _beat(time: Column) -> list[Column]:
+    """The times of a row that only moves a watermark, because it arrives too late for any window."""
+    return [time.alias("event_ts"), F.timestamp_seconds(F.lit(2 * LAST_SECOND)).alias("received_at")]
+
+
+def _resumed(events: DataFrame, checkpoint: str) -> DataFrame:
+    """The events, with beats that bring event time back to the newest window in a stopped query's state."""
+    spark = events.sparkSession
+    if not list_folder(spark, f"{checkpoint}/commits"):
+        return events
+    state = spark.read.format("statestore").load(checkpoint)
+    (start,) = state.agg(F.unix_seconds(F.max("key.window.start"))).first()
+    reached = F.timestamp_seconds(F.lit(start).cast("long"))
+    itself = F.struct("event_ts", "received_at")
+    times = F.when(F.col("event_ts") < reached, F.array(itself, F.struct(*_beat(reached)))).otherwise(F.array(itself))
+    return events.select(*events.drop("event_ts", "received_at").columns, F.inline(times))
+
+
 def timely_windows(
     events: DataFrame,
     windowing: Windowing,
+    checkpoint: str,
     arrivals: DataFrame | None = None,
     last_arrival: Column | None = None,
 ) -> DataFrame:
@@ -25,30 +44,18 @@ def timely_windows(
     A watermark on event_ts alone would let one event dated in the future close every open window, and
     the result would depend on where batches happen to end. So the arrival times of `arrivals`, by default
     the events themselves, form a second watermark. Spark follows the slower of the two: a window closes
-    only when no event that counts can still arrive.
+    only when no event that counts can still arrive. It also stores only the slower, so on a restart event
+    time is taken up from the state in the query's `checkpoint`.
 
     A finite input names its `last_arrival`, after which only event time holds windows open.
     """
-    delay = f"{windowing.lateness_seconds} seconds"
-    clock = F.col("received_at")
+    arrival = F.col("received_at")
     if last_arrival is not None:
-        clock = F.when(clock >= last_arrival, F.timestamp_seconds(F.lit(LAST_SECOND))).otherwise(clock)
-    # These rows only move their watermark. They arrive too late for any window.
-    never = F.timestamp_seconds(F.lit(2 * LAST_SECOND))
-    beats = (events if arrivals is None else arrivals).select(clock.alias("event_ts"), never.alias("received_at"))
-    both = union_all([events.withWatermark("event_ts", delay), beats.withWatermark("event_ts", delay)])
-    return windowing.assign_in_time(both)
-
-
-def live_swing_flags(
-    events: DataFrame,
-    threshold: float = SWING_RANGE,
-    windowing: Windowing = SLIDING,
-    arrivals: DataFrame | None = None,
-    last_arrival: Column | None = None,
-) -> DataFrame:
-    """The stream of closed windows that are price swings."""
-    return swing_flags(window_stats(timely_windows(events, windowing, arrivals, last_arrival)), threshold)
+        arrival = F.when(arrival >= last_arrival, F.timestamp_seconds(F.lit(LAST_SECOND))).otherwise(arrival)
+    arrival_beats = (events if arrivals is None else arrivals).select(*_beat(arrival))
+    clocks = [_resumed(events, checkpoint), arrival_beats]
+    delay = f"{windowing.lateness_seconds} seconds"
+    return windowing.assign_in_time(union_all(clock.withWatermark("event_ts", delay) for clock in clocks))
 
 
 def watermarked_window_stats(events: DataFrame, windowing: Windowing = SLIDING) -> DataFrame:
