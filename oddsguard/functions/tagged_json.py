@@ -84,7 +84,8 @@ def entries(tagged: Column) -> Column:
 
     def last_of_each_key(pairs: Column) -> Column:
         keys = pairs["key"]
-        return F.filter(pairs, lambda pair, index: F.array_position(keys, pair["key"]) == index + 1)
+        distinct = F.filter(pairs, lambda pair, index: F.array_position(keys, pair["key"]) == index + 1)
+        return F.when(F.size(F.array_distinct(keys)) == F.size(pairs), pairs).otherwise(distinct)
 
     parsed = fenced(tagged, T.MapType(T.StringType(), T.StringType()))
     return F.when(tagged.startswith("{"), let(F.reverse(F.map_entries(parsed)), last_of_each_key))

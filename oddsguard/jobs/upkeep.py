@@ -32,10 +32,15 @@ def prune_lake(
     This is one commit per zone and reads no rows. `Table.unused_paths` lists the files it leaves behind.
     """
     oldest_kept = (as_of - timedelta(days=days)).isoformat()
+
+    def is_expired(folder: str) -> bool:
+        # Dates sort as text, except that years after 9999 are written with a plus sign.
+        return partition_of(folder) < oldest_kept and not partition_of(folder).startswith("+")
+
     pruned = {}
     for name in zones:
         zone = lake.dated_zones[name]
-        expired = [folder for folder in zone.current().folders if partition_of(folder) < oldest_kept]
+        expired = list(filter(is_expired, zone.current().folders))
         if expired:
             zone.commit(retire=expired)
         pruned[name] = sorted({partition_of(folder) for folder in expired})

@@ -26,7 +26,12 @@ class Logistic:
 
 
 def fit_logistic(
-    rows: DataFrame, features: Sequence[str], label: str, count: str | None = None, penalty: float = 0.0
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    count: str | None = None,
+    penalty: float = 0.0,
+    tolerance: float = 1e-8,
 ) -> Logistic:
     """Fit to rows that each stand for `count` examples, with an L2 `penalty`. The model is always finite."""
     if rows.isEmpty():
@@ -36,6 +41,6 @@ def fit_logistic(
         F.col(label).cast("double").alias("label"),
         (F.col(count) if count else F.lit(1)).cast("double").alias("weight"),
     )
-    fitted = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=500, tol=1e-8).fit(examples)
+    fitted = LogisticRegression(weightCol="weight", regParam=penalty, maxIter=500, tol=tolerance).fit(examples)
     intercept = fitted.intercept if math.isfinite(fitted.intercept) else math.copysign(_CERTAIN, fitted.intercept)
     return Logistic(intercept, dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True)))

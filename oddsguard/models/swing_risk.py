@@ -27,6 +27,7 @@ FEATURES = (
 # About one price step, so that a minute without any move has a logarithm.
 _SMALLEST_MOVE = 0.005
 _PENALTY = 1e-3
+_TOLERANCE = 1e-4
 
 
 def swing_examples(bars: DataFrame, threshold: float = SWING_RANGE) -> DataFrame:
@@ -60,7 +61,7 @@ def swing_examples(bars: DataFrame, threshold: float = SWING_RANGE) -> DataFrame
 
 
 def fit_swing_risk(examples: DataFrame) -> Logistic:
-    return fit_logistic(examples, FEATURES, label="swung", penalty=_PENALTY)
+    return fit_logistic(examples, FEATURES, label="swung", penalty=_PENALTY, tolerance=_TOLERANCE)
 
 
 def risk_quality(examples: DataFrame, model: Logistic) -> dict[str, float | None]:

@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsguard.functions.numbers import rounded, rounded_ratio
-from oddsguard.functions.ticks import newest_first
-from oddsguard.functions.times import HOUR, shifted
-from oddsguard.operators.relational import salted_join
+from oddsguard.functions.ticks import newest_first, time_of_newest
+from oddsguard.functions.times import HOUR, floor_to, shifted
+from oddsguard.operators.relational import narrowed_to, salted_join, union_all
 from oddsguard.schemas import RESOLUTION
+from oddsguard.sources.workspace import materialize
 
 HORIZON_HOURS = (0, 1, 6, 24, 72)
 
@@ -58,18 +59,31 @@ def calibration_curve(scores: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
+def _ticks_that_can_stand(events: DataFrame, closings: DataFrame, horizon_hours: Sequence[int]) -> DataFrame:
+    """Each asset's last tick of every hour, and of every instant in the hours that hold one of its cutoffs."""
+    hourly = events.withColumn("hour", floor_to("event_ts", HOUR))
+    cutoff_hours = F.array(*(shifted(floor_to("closed_at", HOUR), -hours * HOUR) for hours in horizon_hours))
+    near_a_cutoff = narrowed_to(hourly, closings.withColumn("hour", F.explode(cutoff_hours)), ["asset_id", "hour"])
+    return union_all(
+        rows.groupBy(period, "asset_id").agg(F.min(newest_first()).alias("tick")).drop(period)
+        for rows, period in [(hourly, "hour"), (near_a_cutoff, "event_ts")]
+    )
+
+
 def calibration_by_horizon(
     events: DataFrame, closings: DataFrame, horizon_hours: Sequence[int] = HORIZON_HOURS
 ) -> DataFrame:
     """The mean Brier score of the prices that stood a number of hours before each token closed.
 
-    All horizons come from one pass over the events, each as a column of the same aggregation.
+    The events are thinned out before they are joined, and every horizon is a column of one aggregation.
     """
+    closings = materialize(closings)
+    ticks = _ticks_that_can_stand(events, closings, horizon_hours)
     names = {hours: f"price_{position}" for position, hours in enumerate(horizon_hours)}
 
     def price_before(hours: int) -> Column:
-        known = F.col("event_ts") <= shifted("closed_at", -hours * HOUR)
-        return F.min(F.when(known, newest_first()))["price"].alias(names[hours])
+        known = time_of_newest(F.col("tick")) <= shifted("closed_at", -hours * HOUR)
+        return F.min(F.when(known, F.col("tick")))["price"].alias(names[hours])
 
     def summary(hours: int) -> Column:
         price = F.col(names[hours])
@@ -80,7 +94,7 @@ def calibration_by_horizon(
         )
 
     return (
-        salted_join(events, closings, "asset_id", spread_by=["event_ts"])
+        salted_join(ticks, closings, "asset_id", spread_by=["tick"])
         .groupBy("asset_id", "won")
         .agg(*map(price_before, names))
         .agg(F.array(*map(summary, names)).alias("horizons"))

@@ -1,13 +1,17 @@
 """Whether the prices of a market's outcomes sum to 1."""
 
+import sys
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsguard.functions.numbers import fixed_point, rounded
 from oddsguard.functions.ticks import TICK, newest_first, time_of_newest
 from oddsguard.functions.times import MINUTE
+from oddsguard.operators.relational import union_all
 from oddsguard.schemas import TEXT, columns
 from oddsguard.settings import COHERENCE_TOLERANCE
+from oddsguard.sources.workspace import materialize
 
 CURRENT_TICK = columns(market_id=TEXT, asset_id=TEXT, tick=TICK)
 
@@ -54,34 +58,59 @@ def market_coherence(bars: DataFrame, tolerance: float = COHERENCE_TOLERANCE) ->
     return _judge(outcome_totals(bars, ["market_id", "minute"], "last_price"), tolerance)
 
 
+def _running_totals(bars: DataFrame) -> DataFrame:
+    """Per market-minute, the exact sum of all latest prices, kept as a running sum of price changes."""
+    price = F.col("last_price").cast("decimal(19,18)")
+    previous = F.lag(price).over(Window.partitionBy("asset_id", "market_id").orderBy("minute"))
+    timeline = Window.partitionBy("market_id").orderBy("minute")
+    return (
+        bars.withColumns({"change": price - F.coalesce(previous, F.lit(0)), "is_first": previous.isNull()})
+        .groupBy("market_id", "minute")
+        .agg(F.count("*").alias("n_ticking"), F.count_if("is_first").alias("n_new"), F.sum("change").alias("change"))
+        .select(
+            "market_id",
+            "minute",
+            F.sum("n_new").over(timeline).alias("n_outcomes"),
+            "n_ticking",
+            F.sum("change").over(timeline).cast("double").alias("total"),
+        )
+    )
+
+
+def _is_close_call(tolerance: float) -> Column:
+    """Whether the rounding errors of adding doubles one by one could change a verdict or a shown digit."""
+    total = F.col("total")
+    error = (F.col("n_outcomes") + 4) * (total + 1) * sys.float_info.epsilon
+    return (F.abs(F.abs(deviation()) - tolerance) <= error) | (F.abs(total * 1e4 % 1 - 0.5) <= error * 1e4)
+
+
 def carried_forward_coherence(bars: DataFrame, tolerance: float = COHERENCE_TOLERANCE) -> DataFrame:
     """Test each market-minute on every outcome's latest known price, so a silent one raises no alarm.
 
-    A market's active minutes are numbered, and each bar stands for the steps up to its asset's next
-    bar. Only that list of minutes is ever partitioned by market alone.
+    Repeating every price in every later minute would be quadratic in a market with many outcomes. A
+    running total settles nearly all minutes. Only the close calls are numbered and added up again in
+    asset order, as `market_coherence` does, from the bars that stand at each of them.
     """
     timeline = Window.partitionBy("market_id").orderBy("minute")
-    whole_timeline = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    steps = (
-        bars.select("market_id", "minute")
-        .distinct()
-        .withColumns(
-            {"step": F.row_number().over(timeline), "n_steps": F.count("*").over(whole_timeline).cast("int")}
-        )
+    is_close = (F.col("n_outcomes") >= 2) & _is_close_call(tolerance)
+    calls = F.count_if(is_close)
+    minutes = materialize(
+        _running_totals(bars)
+        .withColumn("next_call", calls.over(timeline.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("n_calls", calls.over(timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .withColumn("call", F.when(is_close, F.col("next_call")))
     )
-    next_step = F.lead("step").over(Window.partitionBy("market_id", "asset_id").orderBy("step"))
+    replaced_at = F.lead("next_call").over(Window.partitionBy("asset_id", "market_id").orderBy("minute"))
     standing = (
-        bars.join(steps, ["market_id", "minute"])
-        .withColumn("last_step", F.coalesce(next_step - 1, "n_steps"))
-        .withColumn("at_step", F.explode(F.sequence("step", "last_step")))
-    )
-    totals = outcome_totals(
-        standing,
-        ["market_id", "at_step"],
-        "last_price",
-        F.max("minute").alias("minute"),
-        F.count_if(F.col("step") == F.col("at_step")).alias("n_ticking"),
+        bars.join(minutes.where(F.col("n_calls") > F.col("next_call")), ["market_id", "minute"])
+        .withColumn("last_call", F.coalesce(replaced_at, "n_calls") - 1)
+        .where(F.col("next_call") <= F.col("last_call"))
+        .withColumn("call", F.explode(F.sequence("next_call", "last_call")))
     )
+    recounted = outcome_totals(standing, ["market_id", "call"], "last_price", F.max("minute").alias("minute"))
+    close_calls = minutes.where(F.col("call").isNotNull()).select("market_id", "call", "n_ticking")
+    clear = minutes.where(F.col("call").isNull() & (F.col("n_outcomes") >= 2))
+    totals = union_all([clear, recounted.join(close_calls, ["market_id", "call"])])
     return _judge(totals.select("market_id", "minute", "n_outcomes", "n_ticking", "total"), tolerance)
 
 

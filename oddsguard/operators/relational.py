@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from oddsguard.sources.workspace import materialize
 
-SALTS = 8
+SALTS = 2**3
 # This many 64-bit hashes make a broadcast table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
@@ -19,7 +19,7 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
     """Attach a summary of each key to that key's rows, as an inner or left join.
 
@@ -28,7 +28,8 @@ def salted_join(
     of their own, so that whatever is still skewed can be split further. It is a hash of `spread_by`,
     not a random number, so a retried task places its rows as before.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    # A mask, unlike a remainder, is never null, so Catalyst pushes no needless null check down to the scan.
+    salted = rows.withColumn("salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
     copies = per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [key, "salt"], how).drop("salt")
 

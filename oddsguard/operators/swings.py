@@ -9,9 +9,10 @@ from oddsguard.functions.numbers import fixed_point, rounded
 from oddsguard.functions.ticks import newest_first, oldest_first, price_range
 from oddsguard.functions.times import floor_to, shifted
 from oddsguard.operators.bars import is_swing
-from oddsguard.operators.relational import narrowed_to
+from oddsguard.operators.relational import narrowed_to, salted_join
 from oddsguard.operators.windows import RULE, SLIDING, Windowing
 from oddsguard.settings import SWING_RANGE, WINDOW_SECONDS
+from oddsguard.sources.workspace import materialize
 
 
 def _extremes() -> list[Column]:
@@ -24,17 +25,18 @@ def _flag(ranges: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _since_each_assets_last_tick(events: DataFrame, seconds: int) -> DataFrame:
-    # The window lies in the last tick's block and the one before. Joining on the block as well as the
-    # asset spreads a busy asset over time.
-    cutoffs = events.groupBy("asset_id").agg(shifted(F.max("event_ts"), -seconds).alias("cutoff"))
+def _instants(events: DataFrame) -> DataFrame:
+    return events.groupBy("event_ts", "asset_id").agg(*_extremes())
+
+
+def _closing_instants(events: DataFrame, seconds: int) -> DataFrame:
+    """The instants within `seconds` of each asset's last tick. They lie in two successive blocks of time."""
+    cutoffs = materialize(events.groupBy("asset_id").agg(shifted(F.max("event_ts"), -seconds).alias("cutoff")))
     first_block = floor_to("cutoff", seconds)
     blocks = cutoffs.withColumn("block", F.explode(F.array(first_block, shifted(first_block, seconds))))
-    return (
-        events.withColumn("block", floor_to("event_ts", seconds))
-        .join(blocks, ["asset_id", "block"])
-        .where(F.col("event_ts") >= F.col("cutoff"))
-    )
+    candidates = narrowed_to(events.withColumn("block", floor_to("event_ts", seconds)), blocks, ["asset_id", "block"])
+    joined = salted_join(_instants(candidates), cutoffs, "asset_id", spread_by=["event_ts"])
+    return joined.where(F.col("event_ts") >= F.col("cutoff"))
 
 
 def trailing_range_flags(
@@ -42,11 +44,13 @@ def trailing_range_flags(
 ) -> DataFrame:
     """Flag assets whose price swung since `seconds` before `now`, by default each asset's latest tick."""
     if now is None:
-        recent = _since_each_assets_last_tick(events, seconds)
+        recent = _closing_instants(events, seconds)
     else:
-        recent = events.where(F.col("event_ts") >= shifted(now, -seconds))
+        recent = _instants(events.where(F.col("event_ts") >= shifted(now, -seconds)))
     ranges = recent.groupBy("asset_id").agg(
-        F.max("event_ts").alias("last_ts"), F.count("*").alias("n_ticks"), price_range().alias("price_range")
+        F.max("event_ts").alias("last_ts"),
+        F.sum("n").alias("n_ticks"),
+        (F.max("high") - F.min("low")).alias("price_range"),
     )
     detail = F.format_string(f"price moved %s in {seconds}s", fixed_point(F.col("price_range"), 3))
     return _flag(ranges, threshold).withColumn("detail", detail).drop("price_range")
@@ -79,8 +83,7 @@ def rolling_range_flags(
     the tail of the block before (van Herk, 1992). Each instant is echoed one window length later, into
     the next block, and two running aggregates give the head and the tail.
     """
-    candidates = near_swings(events, ["asset_id"], seconds, threshold)
-    instants = candidates.groupBy("asset_id", "event_ts").agg(*_extremes())
+    instants = _instants(near_swings(events, ["asset_id"], seconds, threshold))
     is_echo, at = F.col("is_echo"), F.col("at")
     placed = (
         instants.withColumn("is_echo", F.explode(F.lit([False, True])))

@@ -10,6 +10,7 @@ from oddsguard.jobs import landing, marts, redrive, upkeep
 from oddsguard.jobs.incremental import BarStore
 from oddsguard.operators.checking import accepted, check_events, rejected
 from oddsguard.operators.relational import union_all
+from oddsguard.settings import RETENTION_DAYS
 from oddsguard.sources.captures import Captures
 from oddsguard.sources.lake import Lake, Marts
 from oddsguard.sources.table import Batch
@@ -152,5 +153,6 @@ def prune_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     (as_of,) = union_all([events, captures.read("event_topic")]).agg(utc_date(F.max("received_at"))).first()
     if as_of:
         upkeep.prune_lake(lake, as_of)
+    is_kept = F.col("zone_date") >= F.date_sub(F.lit(as_of), RETENTION_DAYS)
     counts = _tally(["zone", "zone_date"], rows_before=before, rows_after=dated_rows())
-    return counts.select("zone", "zone_date", "rows_before", (F.col("rows_after") > 0).alias("is_kept"), "rows_after")
+    return counts.select("zone", "zone_date", "rows_before", is_kept.alias("is_kept"), "rows_after")

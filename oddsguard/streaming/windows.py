@@ -6,17 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from oddsguard.functions.times import LAST_SECOND
 from oddsguard.operators.relational import union_all
 from oddsguard.operators.windows import SLIDING, Windowing, window_stats
 from oddsguard.sources.files import list_folder
 
 log = logging.getLogger(__name__)
 
+# Epoch seconds beyond any event, and still further, near the end of Spark's range of timestamps.
+_END_OF_TIME = 8 * 10**12
+_NEVER = 9 * 10**12
+
 
 def _beat(time: Column) -> list[Column]:
     """The times of a row that only moves a watermark, because it arrives too late for any window."""
-    return [time.alias("event_ts"), F.timestamp_seconds(F.lit(2 * LAST_SECOND)).alias("received_at")]
+    return [time.alias("event_ts"), F.timestamp_seconds(F.lit(_NEVER)).alias("received_at")]
 
 
 def _resumed(events: DataFrame, checkpoint: str) -> DataFrame:
@@ -51,7 +54,7 @@ def timely_windows(
     """
     arrival = F.col("received_at")
     if last_arrival is not None:
-        arrival = F.when(arrival >= last_arrival, F.timestamp_seconds(F.lit(LAST_SECOND))).otherwise(arrival)
+        arrival = F.when(arrival >= last_arrival, F.timestamp_seconds(F.lit(_END_OF_TIME))).otherwise(arrival)
     arrival_beats = (events if arrivals is None else arrivals).select(*_beat(arrival))
     clocks = [_resumed(events, checkpoint), arrival_beats]
     delay = f"{windowing.lateness_seconds} seconds"

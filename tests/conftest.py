@@ -14,6 +14,7 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
         "spark.sql.shuffle.partitions": "2",
         "spark.ui.showConsoleProgress": "false",
         # An offset of three and a half hours, with a clock change inside the test data. No result may notice.
