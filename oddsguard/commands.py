@@ -112,9 +112,9 @@ def watch_rejects(spark: SparkSession, topic: Topic, store: str, runner: Runner)
 
 def watch_closed(spark: SparkSession, events: str, listings: str, store: str, runner: Runner) -> None:
     """Raise an alert for every trade dated after its market closed."""
-    arriving = stream_capture(spark, events, "market_events")
-    catalogue = read_capture(spark, listings, "market_listings")
-    await_all([monitors.TradesAfterClose(spark, store).start(arriving, catalogue, runner)])
+    monitor = monitors.TradesAfterClose(spark, store)
+    monitor.refresh_catalogue(read_capture(spark, listings, "market_listings"))
+    await_all([monitor.start(stream_capture(spark, events, "market_events"), runner)])
 
 
 def subscriptions(

@@ -1,6 +1,5 @@
 """Putting records into the lake: the step that the stream repeats, and backfills of whole captures."""
 
-from collections.abc import Sequence
 from functools import partial, reduce
 from operator import and_
 
@@ -27,14 +26,22 @@ def _slim(checked: DataFrame) -> DataFrame:
     return checked.select(*kept, F.when(F.col("reject_reason").isNotNull(), F.col("payload")).alias("payload"))
 
 
-def _append_together(lake: Lake, batch: Batch, additions: Sequence[tuple[Table, DataFrame]]) -> None:
+def _in_few_files(dead_letters: DataFrame) -> DataFrame:
+    """Dead letters are a sliver of every task's input, and would otherwise be a tiny file each."""
+    return dead_letters.hint("rebalance")
+
+
+def _land(lake: Lake, batch: Batch, records: DataFrame, *others: tuple[Table, DataFrame]) -> None:
+    """Write cached records, and any other rows made from them, side by side once the cache is filled."""
+    records.count()
+    additions = [(lake.valid, accepted(records)), (lake.dlq, _in_few_files(rejected(records))), *others]
     run_together(lake.spark, [partial(zone.append, rows, batch) for zone, rows in additions])
 
 
 def land_checked(lake: Lake, checked: DataFrame, batch: Batch) -> None:
     """Append accepted events to the valid zone and quarantine the other records in the dlq zone."""
     with cached(_slim(checked)) as records:
-        _append_together(lake, batch, [(lake.valid, accepted(records)), (lake.dlq, rejected(records))])
+        _land(lake, batch, records)
 
 
 def land_capture(lake: Lake, records: DataFrame, name: str, threshold: float = SWING_RANGE) -> None:
@@ -43,10 +50,8 @@ def land_capture(lake: Lake, records: DataFrame, name: str, threshold: float = S
     A capture is landed once under its `name`, however often the job is run.
     """
     with cached(_slim(check_events(records))) as checked:
-        events = accepted(checked)
-        flags = replayed_flags(events, threshold)
-        additions = [(lake.valid, events), (lake.dlq, rejected(checked)), (lake.flagged, flags)]
-        _append_together(lake, Batch(f"capture:{name}"), additions)
+        flags = replayed_flags(accepted(checked), threshold)
+        _land(lake, Batch(f"capture:{name}"), checked, (lake.flagged, flags))
 
 
 def _add_missing(zone: Table, offered: DataFrame, time: str, batch: Batch | None = None) -> None:
@@ -75,11 +80,10 @@ def add_missing_events(valid: Table, events: DataFrame, batch: Batch | None = No
 def backfill_topic(lake: Lake, checked: DataFrame) -> None:
     """Merge a checked replay of the topic into the lake. Stored rows stay, and a rerun adds nothing."""
     with cached(_slim(checked)) as records:
-        steps = [
-            lambda: add_missing_events(lake.valid, accepted(records)),
-            lambda: _add_missing(lake.dlq, rejected(records), "rejected_at"),
-        ]
-        run_together(lake.spark, steps)
+        records.count()
+        add_events = partial(add_missing_events, lake.valid, accepted(records))
+        quarantine = partial(_add_missing, lake.dlq, rejected(records), "rejected_at")
+        run_together(lake.spark, [add_events, quarantine])
 
 
 def backfill_frames(
@@ -96,10 +100,7 @@ def backfill_frames(
     """
     batch = Batch(f"frames:{name}")
     with cached(decode(frames)) as decoded:
+        lake.ingest_dlq.append(_in_few_files(dead_letters_of(decoded)), batch)
         events = encode_events(events_of(decoded, source), unreadable_time=F.col("raw_timestamp"))
-        steps = [
-            lambda: lake.ingest_dlq.append(dead_letters_of(decoded), batch),
-            lambda: land_checked(lake, events.withColumn("reject_reason", reject_reason()), batch),
-        ]
-        run_together(lake.spark, steps)
+        land_checked(lake, events.withColumn("reject_reason", reject_reason()), batch)
     lake.marts["market_coherence"].replace(market_coherence(minute_bars(lake.valid.read()), tolerance))

@@ -29,7 +29,7 @@ def _signals() -> dict[str, Column]:
 
 def unflagged_minutes(bars: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The market-minutes in which no detector fired, with their widest range, volume, ticks and deviation."""
-    figures = [F.max("price_range").alias("price_range"), F.sum("volume").alias("volume"), F.sum("ticks").alias("ticks")]
+    figures = [F.max("price_range").alias("price_range"), *(F.sum(name).alias(name) for name in ("volume", "ticks"))]
     return (
         minute_verdicts(bars, thresholds, *figures)
         .where((F.col("swing_assets") == 0) & (F.col("volume_assets") == 0) & ~F.col("is_incoherent"))

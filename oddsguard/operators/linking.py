@@ -72,34 +72,38 @@ def _ties_among_short(profiles: DataFrame, min_shared: int, longest: int) -> Dat
 
 
 def _ties_of_long(profiles: DataFrame, min_shared: int, longest_short: int) -> DataFrame:
-    """Ties in both directions between each long profile and every profile that it is linked to."""
+    """Ties in both directions between each long profile and every shorter one that it is linked to.
+
+    Shared minutes are counted by joins, so a long list is never copied to each of its partners.
+    """
     length = F.size("minutes")
-    postings = profiles.select(
-        F.struct(length.alias("length"), "profile").alias("owner"),
-        F.explode(F.slice("minutes", 1, length - min_shared + 1)).alias("minute"),
+    identity = F.struct(length.alias("length"), "profile", "n_markets")
+    n_searched = length - (min_shared - 1)
+    postings = profiles.select(identity.alias("owner"), F.explode("minutes").alias("minute"))
+    searches = profiles.where(length > longest_short).select(
+        identity.alias("seeker"),
+        F.slice("minutes", n_searched + 1, min_shared - 1).alias("skipped"),
+        F.explode(F.slice("minutes", 1, n_searched)).alias("minute"),
     )
-    seekers = postings.where(F.col("owner.length") > longest_short).withColumnRenamed("owner", "seeker")
-    candidates = (
-        salted_join(postings, seekers, "minute", spread_by=["owner"])
+    links = (
+        salted_join(postings, searches, "minute", spread_by=["owner"])
         .where(F.col("owner") < F.col("seeker"))
-        .select("owner.profile", F.col("seeker.profile").alias("partner"))
-        .distinct()
-    )
-    partners = profiles.select(
-        F.col("profile").alias("partner"),
-        F.col("minutes").alias("partner_minutes"),
-        F.col("n_markets").alias("partner_markets"),
-    )
-    described = salted_join(candidates, profiles, "profile", spread_by=["partner"])
-    links = salted_join(described, partners, "partner", spread_by=["profile"]).where(
-        F.size(F.array_intersect("minutes", "partner_minutes")) >= min_shared
+        .groupBy("owner", "seeker", "skipped")
+        .agg(F.count("*").alias("n_found"))
+        .withColumn("minute", F.explode_outer("skipped"))
+        .join(postings.withColumn("also_shared", F.lit(True)), ["owner", "minute"], "left")
+        .groupBy("owner", "seeker")
+        .agg((F.max("n_found") + F.count("also_shared")).alias("n_shared"))
+        .where(F.col("n_shared") >= min_shared)
     )
 
-    def tie(profile: str, partner: str, reach: str) -> Column:
-        return F.struct(F.col(profile).alias("profile"), F.col(partner).alias("partner"), F.col(reach).alias("reach"))
+    def tie(one: Column, other: Column) -> Column:
+        return F.struct(
+            one["profile"].alias("profile"), other["profile"].alias("partner"), other["n_markets"].alias("reach")
+        )
 
-    both_ways = F.array(tie("profile", "partner", "partner_markets"), tie("partner", "profile", "n_markets"))
-    return links.select(F.inline(both_ways))
+    owner, seeker = F.col("owner"), F.col("seeker")
+    return links.select(F.inline(F.array(tie(owner, seeker), tie(seeker, owner))))
 
 
 def linked_market_groups(

@@ -87,7 +87,8 @@ def wash_trade_share(events: DataFrame, anomalies: DataFrame, within_seconds: in
 
     def has_nearby(wanted: str) -> Column:
         time = F.when(side == wanted, event_ts)
-        previous, following = F.max(time).over(alike.orderBy(event_ts)), F.min(time).over(alike.orderBy(event_ts.desc()))
+        previous = F.max(time).over(alike.orderBy(event_ts))
+        following = F.min(time).over(alike.orderBy(event_ts.desc()))
         return (previous >= earliest) | (following <= latest)
 
     opposed = ((side == "buy") & has_nearby("sell")) | ((side == "sell") & has_nearby("buy"))

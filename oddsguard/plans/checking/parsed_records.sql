@@ -5,7 +5,8 @@ SELECT record_id, received_at, payload, object,
        object ->> '$.event_type' AS event_type,
        object ->> '$.event_id' AS event_id,
        CASE WHEN json_type(object, '$.event_ts') IN ('BIGINT', 'UBIGINT')
-                THEN if(stamp::HUGEINT BETWEEN -62135596800 AND 253402300799, make_timestamp(stamp::BIGINT * 1000000), NULL)
+                THEN if(stamp::HUGEINT BETWEEN -62135596800 AND 253402300799,
+                        make_timestamp(stamp::BIGINT * 1000000), NULL)
             WHEN regexp_matches(stamp, '^\d{4}-\d\d-\d\d[T ]\d\d:.*(Z|[+-]\d\d:?\d\d)$')
                 THEN make_timestamp(epoch_us(try_cast(stamp AS TIMESTAMPTZ)))
             WHEN regexp_matches(stamp, '^\d{4}-\d\d-\d\d($|[T ]\d\d:)') THEN try_cast(stamp AS TIMESTAMP)

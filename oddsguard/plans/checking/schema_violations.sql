@@ -20,7 +20,8 @@ WITH members AS (
         if(field = 'event_id' AND length(string) < 6, 'minLength', NULL),
         if(field IN ('source', 'market_id', 'asset_id') AND string = '', 'minLength', NULL),
         if(field = 'event_ts' AND json_kind = 'string'
-           AND (event_ts IS NULL OR NOT regexp_matches(string, 'T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$')), 'format', NULL),
+           AND (event_ts IS NULL OR NOT regexp_matches(string, 'T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d:\d\d)$')),
+           'format', NULL),
         if(field IN ('price', 'size') AND number < 0, 'minimum', NULL),
         if(field = 'price' AND number > 1, 'maximum', NULL),
         if(field NOT IN ('source', 'event_type', 'event_id', 'event_ts', 'market_id', 'asset_id', 'outcome',

@@ -6,7 +6,8 @@ WITH found AS (
             IF (object ->> name) IS NULL] AS missing,
            [fault FOR fault IN [
                if(regexp_full_match(source, '\s*'), 'source is blank', NULL),
-               if(event_type NOT IN ('trade', 'quote', 'book'), 'event_type not in [''book'', ''quote'', ''trade'']', NULL),
+               if(event_type NOT IN ('trade', 'quote', 'book'),
+                  'event_type not in [''book'', ''quote'', ''trade'']', NULL),
                if(length(event_id) < 6, 'event_id too short', NULL),
                if(event_ts IS NULL OR json_type(object, '$.event_ts') <> 'VARCHAR',
                   'event_ts is not a valid ISO-8601 datetime', NULL),
@@ -21,7 +22,8 @@ WITH found AS (
     FROM parsed_records
 ), judged AS (
     SELECT record_id,
-           CASE WHEN object IS NULL THEN ['record is not an object'] WHEN len(missing) > 0 THEN missing ELSE faults END AS errors
+           CASE WHEN object IS NULL THEN ['record is not an object']
+                WHEN len(missing) > 0 THEN missing ELSE faults END AS errors
     FROM found
 )
 SELECT record_id, len(errors) = 0 AS valid, len(errors)::INT AS n_errors,

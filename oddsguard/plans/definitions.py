@@ -1,14 +1,15 @@
 """Query results stated in plain SQL, in DuckDB's dialect, over views named after the captures.
 
 They favour clarity over speed and share no code with the Spark plans, which the tests compare with them.
-A file may select from other files that its first line names, as in `-- uses: minute_bars`. The form
+A file may select from other files that its first lines name, as in `-- uses: minute_bars`. The form
 `-- uses: valid_events as events` puts one file in the place of another for everything that follows.
 """
 
+import re
 from functools import cache
 from importlib.resources import files
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses: (.*)\n", re.MULTILINE)
 
 
 @cache
@@ -24,14 +25,12 @@ def _texts() -> dict[str, str]:
 
 def _statement(name: str, relations: dict[str, str]) -> str:
     """The file's statement. What it uses is added to `relations`, in an order in which it can be defined."""
-    header, _, statement = _texts()[name].partition("\n")
-    if not header.startswith(_USES):
-        return _texts()[name]
-    for use in header.removeprefix(_USES).split(","):
-        file, _, alias = use.strip().partition(" as ")
-        if (alias or file) not in relations:
-            relations[alias or file] = _statement(file, relations)
-    return statement
+    for uses in _USES.findall(_texts()[name]):
+        for use in uses.split(", "):
+            file, _, alias = use.partition(" as ")
+            if (alias or file) not in relations:
+                relations[alias or file] = _statement(file, relations)
+    return _USES.sub("", _texts()[name])
 
 
 def has_plain_sql(name: str) -> bool:

@@ -3,7 +3,8 @@ WITH trades AS (
     SELECT *, isfinite(size) AND EXISTS (
                SELECT 1
                FROM ticks AS other
-               WHERE other.event_type = 'trade' AND other.market_id = trade.market_id AND other.asset_id = trade.asset_id
+               WHERE other.event_type = 'trade'
+                 AND other.market_id = trade.market_id AND other.asset_id = trade.asset_id
                  AND other.price = trade.price AND other.size = trade.size
                  AND other.side = CASE trade.side WHEN 'buy' THEN 'sell' WHEN 'sell' THEN 'buy' END
                  AND abs(epoch_us(other.event_ts) - epoch_us(trade.event_ts)) <= 10000000

@@ -1,8 +1,10 @@
 -- uses: frame_messages, normalize_books
 WITH levels AS (
     SELECT frame_id, message_pos,
-           if(json_array_length(message, '$.bids') > 0, message ->> '$.bids[*].price', message ->> '$.buys[*].price') AS bids,
-           if(json_array_length(message, '$.asks') > 0, message ->> '$.asks[*].price', message ->> '$.sells[*].price') AS asks
+           if(json_array_length(message, '$.bids') > 0,
+              message ->> '$.bids[*].price', message ->> '$.buys[*].price') AS bids,
+           if(json_array_length(message, '$.asks') > 0,
+              message ->> '$.asks[*].price', message ->> '$.sells[*].price') AS asks
     FROM frame_messages
 ), prices AS (
     SELECT frame_id, message_pos,

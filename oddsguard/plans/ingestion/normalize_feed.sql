@@ -10,7 +10,8 @@ SELECT frame_id, message_pos, change_pos, 'venue' AS source, event_type,
                            if(event_type = 'trade', coalesce(size_text, 'None'), NULL))), 16) AS event_id,
        CASE WHEN coalesce(stamp, '') = '' THEN received_at
             WHEN regexp_full_match(stamp, '[+-]?\d+')
-                THEN if(try_cast(stamp AS BIGINT) BETWEEN -62135596800000 AND 253402300799999, epoch_ms(stamp::BIGINT), NULL)
+                THEN if(try_cast(stamp AS BIGINT) BETWEEN -62135596800000 AND 253402300799999,
+                        epoch_ms(stamp::BIGINT), NULL)
             WHEN regexp_matches(stamp, '^\d{4}-\d\d-\d\d[T ]\d\d:.*(Z|[+-]\d\d:?\d\d)$')
                 THEN make_timestamp(epoch_us(try_cast(stamp AS TIMESTAMPTZ)))
             WHEN regexp_matches(stamp, '^\d{4}-\d\d-\d\d[T ]\d\d:') THEN try_cast(stamp AS TIMESTAMP)

@@ -1,4 +1,4 @@
-"""The streaming jobs, each run to the end of a capture."""
+"""The streaming jobs, each run to the end of a capture. A job resumes from its checkpoints for every delivery."""
 
 import logging
 from functools import partial
@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsguard.operators.relational import union_all
-from oddsguard.sources.captures import Captures, stream_capture
+from oddsguard.sources.captures import Captures
 from oddsguard.sources.lake import Lake
 from oddsguard.sources.workspace import new_folder
 from oddsguard.streaming import landing, monitors
-from oddsguard.streaming.replay import in_arrival_order, last_arrival
+from oddsguard.streaming.replay import deliveries_of, last_arrival
 from oddsguard.streaming.runner import Runner, await_all
 from oddsguard.streaming.windows import LateRows
 
@@ -23,13 +23,7 @@ def _new_run(spark: SparkSession, data_dir: str) -> tuple[Captures, str, Runner]
     return Captures(spark, data_dir), folder, Runner(f"{folder}/checkpoints", trigger_seconds=None)
 
 
-def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main stream, and summarise the zones valid, dlq and flagged by date and label."""
-    captures, folder, runner = _new_run(spark, data_dir)
-    lake = Lake(spark, folder)
-    end = last_arrival(captures.read("event_topic"))
-    await_all(landing.start_lake_stream(captures.stream("event_topic"), lake, runner, last_arrival=end))
-
+def _zone_summary(lake: Lake) -> DataFrame:
     shown = {
         "valid": ("event_date", F.coalesce("event_type", F.lit("none")), "price"),
         "dlq": ("rejected_date", "reject_reason", F.lit(None)),
@@ -42,26 +36,29 @@ def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.groupBy("zone", "zone_date", "label").agg(F.count("*").alias("n_rows"), F.sum("value").alias("total"))
 
 
+def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the main stream, and summarise the zones valid, dlq and flagged by date and label."""
+    captures, folder, runner = _new_run(spark, data_dir)
+    lake, end = Lake(spark, folder), last_arrival(captures.read("event_topic"))
+    for records in deliveries_of(captures, "event_topic"):
+        await_all(landing.start_lake_stream(records, lake, runner, last_arrival=end))
+    return _zone_summary(lake)
+
+
 def stream_price_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed sliding windows that the stream flags as price swings."""
     captures, folder, runner = _new_run(spark, data_dir)
-    lake = Lake(spark, folder)
-    end = last_arrival(captures.events())
-    await_all([landing.start_price_flags(captures.stream("market_events"), lake, runner, last_arrival=end)])
+    lake, end = Lake(spark, folder), last_arrival(captures.events())
+    for events in deliveries_of(captures, "market_events"):
+        await_all([landing.start_price_flags(events, lake, runner, last_arrival=end)])
     return lake.flagged.read()
 
 
-def stream_watermark_windows(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
-    """Window figures under a plain event-time watermark.
-
-    The events are delivered in arrival order, and the job resumes from its checkpoints for each delivery.
-    """
+def stream_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Window figures under a plain event-time watermark, which needs two deliveries to drop anything."""
     captures, folder, runner = _new_run(spark, data_dir)
-    lake, windows, inbox = Lake(spark, folder), landing.window_table(spark, f"{folder}/windows"), f"{folder}/inbox"
-    late_rows = LateRows()
-    for delivery in in_arrival_order(captures.events(), deliveries):
-        delivery.write.mode("append").parquet(inbox)
-        events = stream_capture(spark, inbox, "market_events")
+    lake, windows, late_rows = Lake(spark, folder), landing.window_table(spark, f"{folder}/windows"), LateRows()
+    for events in deliveries_of(captures, "market_events", at_least=2):
         windowing, landed = landing.start_watermarked_windows(events, lake, windows, runner)
         await_all([windowing, landed], meanwhile=partial(late_rows.note, windowing))
     log.info("%d late rows were dropped from windows; their events are in the valid zone", late_rows.total)
@@ -72,15 +69,17 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct event once, as the deduplicating stream lands it."""
     captures, folder, runner = _new_run(spark, data_dir)
     lake = Lake(spark, folder)
-    await_all([landing.start_deduplication(captures.stream("market_events"), lake, runner)])
+    for events in deliveries_of(captures, "market_events"):
+        await_all([landing.start_deduplication(events, lake, runner)])
     return lake.valid.rows()
 
 
 def stream_volume_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed minutes that the stream flags as volume outliers against their asset's past."""
     captures, folder, runner = _new_run(spark, data_dir)
-    monitor = monitors.VolumeBursts(spark, folder)
-    await_all([monitor.start(captures.stream("market_events"), runner, last_arrival(captures.events()))])
+    monitor, end = monitors.VolumeBursts(spark, folder), last_arrival(captures.events())
+    for events in deliveries_of(captures, "market_events"):
+        await_all([monitor.start(events, runner, end)])
     return monitor.flags.rows()
 
 
@@ -88,7 +87,8 @@ def stream_live_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every market's current sum of outcome prices."""
     captures, folder, runner = _new_run(spark, data_dir)
     monitor = monitors.LiveCoherence(spark, folder)
-    await_all([monitor.start(captures.stream("market_events"), runner)])
+    for events in deliveries_of(captures, "market_events"):
+        await_all([monitor.start(events, runner)])
     return monitor.markets.rows()
 
 
@@ -96,7 +96,8 @@ def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of the graded reject rate per hour."""
     captures, folder, runner = _new_run(spark, data_dir)
     monitor = monitors.RejectRate(spark, folder)
-    await_all([monitor.start(captures.stream("event_topic"), runner)])
+    for records in deliveries_of(captures, "event_topic"):
+        await_all([monitor.start(records, runner)])
     return monitor.hours.rows()
 
 
@@ -104,5 +105,7 @@ def stream_trades_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's alerts on trades dated after their market was listed as closed."""
     captures, folder, runner = _new_run(spark, data_dir)
     monitor = monitors.TradesAfterClose(spark, folder)
-    await_all([monitor.start(captures.stream("market_events"), captures.listings(), runner)])
+    monitor.refresh_catalogue(captures.listings())
+    for events in deliveries_of(captures, "market_events"):
+        await_all([monitor.start(events, runner)])
     return monitor.alerts.rows()

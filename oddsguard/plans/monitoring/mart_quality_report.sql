@@ -15,13 +15,15 @@ WITH results(model, column_name, check_name, n_rows, failures) AS (
     SELECT 'minute_bars', 'last_price', 'accepted_range', count(*), count(*) FILTER (last_price NOT BETWEEN 0 AND 1)
     FROM minute_bars
     UNION ALL
-    SELECT 'market_coherence', 'is_incoherent', 'not_null', count(*), count(*) - count(is_incoherent) FROM market_coherence
+    SELECT 'market_coherence', 'is_incoherent', 'not_null', count(*), count(*) - count(is_incoherent)
+    FROM market_coherence
     UNION ALL
     SELECT 'reconcile_stream_batch', 'reconciliation_status', 'accepted_values', count(*),
            count(*) FILTER (reconciliation_status NOT IN ('BOTH', 'STREAM_ONLY', 'BATCH_ONLY'))
     FROM reconcile_stream_batch
     UNION ALL
-    SELECT 'calibration_scores', 'brier_score', 'accepted_range', count(*), count(*) FILTER (brier_score NOT BETWEEN 0 AND 1)
+    SELECT 'calibration_scores', 'brier_score', 'accepted_range', count(*),
+           count(*) FILTER (brier_score NOT BETWEEN 0 AND 1)
     FROM calibration_scores
 )
 SELECT *, failures = 0 AS passed FROM results

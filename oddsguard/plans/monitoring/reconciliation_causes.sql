@@ -7,6 +7,7 @@ SELECT DISTINCT asset_id, minute, reconciliation_status,
             ELSE 'across_boundary'
        END AS cause,
        (SELECT count(*) FROM ticks
-        WHERE asset_id = flag.asset_id AND minute = flag.minute AND received_at >= minute + INTERVAL 3 MINUTES) AS late_events
+        WHERE asset_id = flag.asset_id AND minute = flag.minute
+          AND received_at >= minute + INTERVAL 3 MINUTES) AS late_events
 FROM reconcile_stream_batch AS flag
 WHERE reconciliation_status <> 'BOTH'

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsguard.schemas import CAPTURES
-from oddsguard.sources.files import size_up_to
+from oddsguard.sources.files import size_of
 
 # Below this many bytes per core, Spark's own file splits would leave cores idle.
 _SPLIT_BYTES = 4 * 1024 * 1024
@@ -51,14 +51,17 @@ class Captures:
         rows = stream_capture(self.spark, self._path(name), name)
         return rows if name == "market_events" else self._on_every_core(rows, name)
 
+    def size(self, name: str) -> int:
+        """The capture's bytes on disk."""
+        return size_of(self.spark, self._path(name))
+
     def _for_parsing(self, name: str) -> DataFrame:
         return self._on_every_core(self.read(name), name)
 
     def _on_every_core(self, rows: DataFrame, name: str) -> DataFrame:
         # JSON text is small on disk and slow to parse. A large capture is never shuffled for this.
         cores = self.spark.sparkContext.defaultParallelism
-        large = cores * _SPLIT_BYTES
-        if _ONE_TASK_BYTES < size_up_to(self.spark, self._path(name), large) < large:
+        if _ONE_TASK_BYTES < self.size(name) < cores * _SPLIT_BYTES:
             return rows.repartition(cores, rows.columns[0])
         return rows
 

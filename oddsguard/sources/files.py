@@ -28,15 +28,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
         filesystem.mkdirs(location)
 
 
-def size_up_to(spark: SparkSession, path: str, limit: int) -> int:
-    """The bytes in a file or under a folder, or `limit` if there are more. Listing stops at the limit."""
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
     filesystem, location = _locate(spark, path)
-    files, size = filesystem.listStatusIterator(location), 0
-    while size < limit and files.hasNext():
-        status = files.next()
-        nested = status.isDirectory()
-        size += size_up_to(spark, status.getPath().toString(), limit - size) if nested else status.getLen()
-    return min(size, limit)
+    return filesystem.getContentSummary(location).getLength()
 
 
 def list_folder(spark: SparkSession, path: str) -> list[Entry]:

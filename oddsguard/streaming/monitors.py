@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from oddsguard.functions.ticks import traded_volume
+from oddsguard.functions.ticks import is_trade, traded_volume
 from oddsguard.functions.times import MINUTE
 from oddsguard.operators import coherence, volume
 from oddsguard.operators.checking import check_events
@@ -134,8 +134,12 @@ class TradesAfterClose:
         self.closings = Table(spark, f"{path}/closings", self.CLOSING)
         self.alerts = Table(spark, f"{path}/alerts", self.ALERT, Partitioning.by_date("event_date", of="event_ts"))
 
-    def start(self, events: DataFrame, listings: DataFrame, runner: Runner) -> StreamingQuery:
-        """The listings are parsed once, at the start, not again for every batch."""
+    def refresh_catalogue(self, listings: DataFrame) -> None:
+        """Store when each token closed. A running monitor uses this from its next batch on."""
         self.closings.replace(closings(listings))
-        findings = trades_after_close(events, self.closings.read())
-        return runner.append_to("trades_after_close", findings, self.alerts)
+
+    def start(self, events: DataFrame, runner: Runner) -> StreamingQuery:
+        return runner.for_each_batch("trades_after_close", events.where(is_trade()), self.absorb)
+
+    def absorb(self, trades: DataFrame, batch: Batch) -> None:
+        self.alerts.append(trades_after_close(trades, self.closings.read()), batch)

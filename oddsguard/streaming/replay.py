@@ -1,9 +1,16 @@
 """Playing a captured table back in the order in which it arrived."""
 
+from collections.abc import Iterator
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsguard.functions.times import DAY, MICROS, floor_to
+from oddsguard.sources.captures import Captures, stream_capture
+from oddsguard.sources.workspace import new_folder
+
+_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def _arrival_span(rows: DataFrame) -> tuple[int, int]:
@@ -17,19 +24,36 @@ def last_arrival(rows: DataFrame) -> Column:
     return F.timestamp_micros(F.lit(_arrival_span(rows)[1]))
 
 
+def delivery_number(rows: DataFrame, deliveries: int) -> Column:
+    """Which of some equally long spans of these rows' received_at, counted from 0, a row lies in."""
+    first, last = _arrival_span(rows)
+    length = (last - first) // deliveries + 1
+    return F.call_function("div", F.unix_micros("received_at") - first, F.lit(length))
+
+
+def deliveries_of(captures: Captures, name: str, at_least: int = 1) -> Iterator[DataFrame]:
+    """A capture as a stream that grows in arrival order. Run a job to the end of each, from one checkpoint.
+
+    The deliveries are as many as keep a micro-batch, and so the state of its windows, in proportion to the
+    cluster. A capture that fits into one is read where it lies.
+    """
+    spark, rows = captures.spark, captures.read(name)
+    count = max(at_least, ceil(captures.size(name) / (spark.sparkContext.defaultParallelism * _BYTES_PER_CORE)))
+    if count == 1 or rows.isEmpty():
+        yield captures.stream(name)
+        return
+    inbox = new_folder(spark, "deliveries")
+    rows.withColumn("delivery", delivery_number(rows, count)).write.partitionBy("delivery").parquet(inbox)
+    for newest in range(count):
+        so_far = ",".join(map(str, range(newest + 1)))
+        yield stream_capture(spark, f"{inbox}/delivery={{{so_far}}}", name)
+
+
 def _between(rows: DataFrame, time: str, since_micros: int, until_micros: int) -> DataFrame:
     since, until = F.timestamp_micros(F.lit(since_micros)), F.timestamp_micros(F.lit(until_micros))
     return rows.where((F.col(time) >= since) & (F.col(time) < until))
 
 
-def in_arrival_order(rows: DataFrame, deliveries: int) -> list[DataFrame]:
-    """Cut a capture into equally long spans of received_at, oldest first. Every row is in exactly one."""
-    first, last = _arrival_span(rows)
-    length = (last - first) // deliveries + 1
-    starts = range(first, first + deliveries * length, length)
-    return [_between(rows, "received_at", start, start + length) for start in starts]
-
-
 def day_by_day(rows: DataFrame, time: str, last: int | None = None) -> list[DataFrame]:
     """Cut a capture into one load per UTC date that occurs, oldest first.
 

@@ -70,5 +70,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     spark_types = {"int32": "int", "int64": "bigint", "bool": "boolean", "date32": "date"}
     kinds = [str(field.type).partition("[")[0] for field in expected.schema]
-    assert result.dtypes == [(name, spark_types.get(kind, kind)) for name, kind in zip(expected.column_names, kinds, strict=True)]
+    assert result.columns == expected.column_names
+    assert [kind for _, kind in result.dtypes] == [spark_types.get(kind, kind) for kind in kinds]
     assert_rows(result, _tuples(expected))

@@ -117,7 +117,7 @@ def _odd_listings() -> list[dict]:
         listing(1, -2 * DAY, closed=False, conditionId="m1", clobTokenIds=["a", "b"]),
         listing(2, 0, conditionId="m1", clobTokenIds='["a", "b"]', outcomePrices='["0", "1"]'),
         listing(3, DAY, conditionId="m1", clobTokenIds=["a", "b"], outcomePrices=[0.99, "NaN"], outcomes=["Yes"]),
-        listing(4, 12 * 3600, conditionId="", condition_id="m2", clobTokenIds=[], clob_token_ids=["c", None, "é", "c"]),
+        listing(4, DAY / 2, conditionId="", condition_id="m2", clobTokenIds=[], clob_token_ids=["c", None, "é", "c"]),
         listing(5, 12 * 3600, conditionId=None, clobTokenIds=["f", "🌿", "never-traded"], outcomePrices="junk"),
         listing(6, 0, closed=False, conditionId="m4", clobTokenIds=["g", "h"]),
         listing(7, 0, closed=None, conditionId="m4", clobTokenIds=["h"]),

@@ -112,7 +112,8 @@ def test_another_schema_document_can_be_enforced(spark):
 
 
 def test_nulls_fail_only_the_not_null_check(spark):
-    rows = table(spark, [(None, None, None), ("x", 1.5, "Trade"), ("y", 1.0, "book")], "event_id string, price double, event_type string")
+    events = [(None, None, None), ("x", 1.5, "Trade"), ("y", 1.0, "book")]
+    rows = table(spark, events, "event_id string, price double, event_type string")
     assert {row[:2]: row[2:] for row in rows_of(quality.run_checks(rows, quality.EVENT_CHECKS))} == {
         (check.column, check.name): (3, 1, False) for check in quality.EVENT_CHECKS
     }
@@ -125,6 +126,7 @@ def test_the_sample_of_dead_letters_is_repeatable_fair_and_covers_rare_reasons(s
     assert Counter(row[1:] for row in sample) == {("common", "same", 200): 20, ("rare", None, 1): 1}
     assert rows_of(reports.dead_letter_sample(dlq.repartition(3))) == sample
 
-    drawn = [row[0] for seed in range(1, 11) for row in rows_of(reports.dead_letter_sample(dlq, seed=seed)) if row[0] < 200]
+    common = dlq.where("reject_reason = 'common'")
+    drawn = [row[0] for seed in range(1, 11) for row in rows_of(reports.dead_letter_sample(common, seed=seed))]
     assert len(set(drawn)) > 100
     assert all(30 <= count <= 70 for count in Counter(number // 50 for number in drawn).values())

@@ -61,7 +61,12 @@ def test_from_frames_to_the_dashboard(spark, run, odd_dir, tmp_path):
     ids=lambda line: line.split()[0],
 )
 def test_command_writes_rows(spark, run, odd_dir, tmp_path, line):
-    inputs = {"records": "event_topic", "events": "market_events", "listings": "market_listings", "frames": "venue_frames"}
+    inputs = {
+        "records": "event_topic",
+        "events": "market_events",
+        "listings": "market_listings",
+        "frames": "venue_frames",
+    }
     places = {option: f"{odd_dir}/{name}.parquet" for option, name in inputs.items()}
     out, once = tmp_path / "out", f"--once --checkpoints {tmp_path}/checkpoints"
     for command in line.format(**places, data=odd_dir, lake=tmp_path / "lake", out=out, once=once).split(";"):

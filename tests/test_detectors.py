@@ -28,7 +28,8 @@ def test_a_bars_last_price_is_the_latest_then_the_smallest_id_then_the_lowest(sp
 
 
 def test_volume_is_null_only_if_every_event_is_a_trade_of_unknown_size(spark):
-    rows = [trade(0, None), trade(1, math.nan), trade(60, math.inf), event(61, size=9.0), trade(120, 2.0), trade(121, None)]
+    rows = [trade(0, None), trade(1, math.nan), trade(60, math.inf), event(61, size=9.0)]
+    rows += [trade(120, 2.0), trade(121, None)]
     assert rows_of(bars_of(spark, rows), "minute", "volume") == [(at(0), None), (at(60), 0.0), (at(120), 2.0)]
 
 
@@ -41,7 +42,8 @@ def test_coherence_compares_unrounded_doubles(spark):
 
 
 def test_prices_are_added_in_asset_order_however_they_are_partitioned(spark):
-    prices = table(spark, [("m", "c", 0.3), ("m", "b", 0.2), ("m", "a", 0.1)], "market_id string, asset_id string, price double")
+    rows = [("m", "c", 0.3), ("m", "b", 0.2), ("m", "a", 0.1)]
+    prices = table(spark, rows, "market_id string, asset_id string, price double")
     totals = coherence.outcome_totals(prices.repartition(3), ["market_id"], "price")
     assert totals.first().total == 0.1 + 0.2 + 0.3 != 0.3 + 0.2 + 0.1
 
@@ -59,7 +61,9 @@ def test_a_silent_outcome_raises_a_false_alarm_unless_its_price_is_carried_forwa
 def test_coherence_flags_need_two_prices_and_explain_themselves(spark):
     markets = {"high": [0.6, 0.6], "low": [0.25, 0.25, 0.25], "fair": [0.62, 0.38], "lone": [0.62, None]}
     rows = [
-        event(0, price, market_id=market, asset_id=str(n)) for market, prices in markets.items() for n, price in enumerate(prices)
+        event(0, price, market_id=market, asset_id=str(n))
+        for market, prices in markets.items()
+        for n, price in enumerate(prices)
     ]
     assert rows_of(coherence.coherence_flags(coherence.current_ticks(events_table(spark, rows)))) == [
         ("high", 2, "coherence", 0.2, "outcomes sum to 1.200 (off by +0.200)"),
@@ -70,7 +74,8 @@ def test_coherence_flags_need_two_prices_and_explain_themselves(spark):
 def test_the_latest_volume_is_scored_against_earlier_minutes_only(spark):
     usual = [100, 120, 90, 110, 105, 95]
     series = {"burst": [*usual, 1000], "calm": [*usual, 108], "young": [100, 1000], "flat": [0.1] * 6 + [1000]}
-    events = events_table(spark, [row for name, sizes in series.items() for row in one_trade_a_minute(sizes, asset_id=name)])
+    rows = [row for name, sizes in series.items() for row in one_trade_a_minute(sizes, asset_id=name)]
+    events = events_table(spark, rows)
     assert rows_of(volume.latest_volume_flags(volume.volume_buckets(events))) == [
         ("burst", at(360), 1000.0, "volume_zscore", 90.94, "volume 1000 is 90.9σ above mean 103")
     ]
@@ -120,7 +125,7 @@ def test_a_quote_prevails_for_sixty_seconds(spark):
     rows = [event(30, 0.25), event(80, 0.75, event_type="book")]
     rows += [trade(seconds, price=0.75) for seconds in (29, 30, 90, 90, 90.000001)]
     found = trades.off_quote_trades(events_table(spark, rows))
-    assert rows_of(found, "event_ts", "quote_ts", "price_gap") == [(at(seconds), at(30), 0.5) for seconds in (30, 90, 90)]
+    assert rows_of(found, "event_ts", "quote_ts", "price_gap") == [(at(time), at(30), 0.5) for time in (30, 90, 90)]
 
 
 def test_a_mirror_may_lie_in_the_next_minute_and_serve_several_trades(spark):
@@ -158,10 +163,11 @@ def test_a_mean_brier_score_on_a_half_rounds_up(spark):
 
 def test_an_outage_is_strictly_longer_than_the_limit(spark):
     events = events_table(spark, [event(seconds) for seconds in (1, 301, 601.5, 200_000)] + [event(9000, source=None)])
-    assert rows_of(arrivals.feed_outages(events), "gap_start", "gap_seconds") == [(at(301), 300.5), (at(601.5), 199_398.5)]
+    outages = arrivals.feed_outages(events)
+    assert rows_of(outages, "gap_start", "gap_seconds") == [(at(301), 300.5), (at(601.5), 199_398.5)]
 
 
 def test_ages_are_in_whole_seconds_and_stale_only_above_the_limit(spark):
-    events = events_table(spark, [event(seconds, market_id=name) for name, seconds in {"a": -0.1, "b": 0, "c": 1802}.items()])
+    events = events_table(spark, [event(-0.1, market_id="a"), event(0, market_id="b"), event(1802, market_id="c")])
     report = freshness.freshness(events, "market_id", "event_ts", instant_of(at(1800.9)))
-    assert rows_of(report, "market_id", "age_seconds", "is_stale") == [("a", 1801, True), ("b", 1800, False), ("c", -2, False)]
+    assert rows_of(report.drop("last_event_ts")) == [("a", 1801, True), ("b", 1800, False), ("c", -2, False)]

@@ -82,7 +82,8 @@ def test_daily_summaries_outlive_their_events(spark, tmp_path):
 
 def test_busiest_keys_are_found_among_far_more_keys_than_are_tracked(spark):
     slot = F.col("id") % 1000
-    key = F.when(slot < 333, "").when(slot < 338, "borderline").when(slot < 341, "small").otherwise(F.col("id").cast("string"))
+    frequent = F.when(slot < 333, "").when(slot < 338, "borderline").when(slot < 341, "small")
+    key = frequent.otherwise(F.col("id").cast("string"))
     records = spark.range(300_000, numPartitions=5).select(key.alias("record_key"))
     found = rows_of(sketches.busiest_keys(records))
     assert [(name, total) for name, _, total in found] == [("", 300_000), ("borderline", 300_000)]

@@ -119,7 +119,7 @@ def test_a_new_message_type_can_be_added(spark):
 
 def test_the_census_counts_a_repeated_key_once_with_its_last_value(spark):
     census = wire_audits.field_census(frames_table(spark, ['{"a": 1, "a": "x"}', "{}", "5"]))
-    assert rows_of(census, "message_type", "field", "json_kind", "n_messages", "share") == [("None", "a", "string", 1, 0.5)]
+    assert rows_of(census.drop("first_seen", "last_seen")) == [("None", "a", "string", 1, 0.5)]
 
 
 @pytest.mark.parametrize("captures", ["sample_dir", "odd_dir"])
@@ -135,7 +135,8 @@ def test_every_message_gives_events_or_one_dead_letter(spark, request, captures)
             messages |= {(number, n): part for n, part in enumerate(value if isinstance(value, list) else [value])}
 
     kinds = {dict: "object", list: "array", str: "string", int: "number", float: "number", type(None): "null"}
-    split = {(number, n): (kind, name, json.loads(text)) for number, n, kind, name, text in rows_of(queries.split_frames(spark, folder))}
+    found = rows_of(queries.split_frames(spark, folder))
+    split = {(number, n): (kind, name, json.loads(text)) for number, n, kind, name, text in found}
     assert split == {
         place: (kinds[type(part)], part.get("event_type") if isinstance(part, dict) else None, part)
         for place, part in messages.items()

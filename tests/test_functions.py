@@ -86,7 +86,9 @@ def test_epoch_counts_must_be_integers_within_years_1_to_9999(spark):
 
 def test_time_arithmetic_is_in_utc_also_before_1970(spark):
     moments = [datetime(2026, 3, 8, 2, 30, 59, 1), datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(1, 1, 1)]
-    assert applied(spark, times.minute_of, moments, "timestamp") == [m.replace(second=0, microsecond=0) for m in moments]
+    assert applied(spark, times.minute_of, moments, "timestamp") == [
+        moment.replace(second=0, microsecond=0) for moment in moments
+    ]
     assert applied(spark, times.utc_date, moments, "timestamp") == [moment.date() for moment in moments]
     assert applied(spark, times.iso_text, moments, "timestamp") == [
         moment.isoformat(timespec="microseconds") + "Z" for moment in moments

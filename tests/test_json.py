@@ -106,7 +106,8 @@ def test_source_texts_keep_every_value_and_only_standard_json_is_read(documents)
         if value is MALFORMED:
             assert found is None, text
         else:
-            assert comparable(list(map(parse, found))) == comparable(value if isinstance(value, list) else [value]), text
+            values = value if isinstance(value, list) else [value]
+            assert comparable(list(map(parse, found))) == comparable(values), text
 
 
 def test_objects_are_read_as_python_reads_them(documents):

@@ -10,7 +10,8 @@ def resolved(spark, rows, *names):
 def test_only_a_finite_price_of_at_least_99_cents_wins(spark):
     prices = ["0.99", 1, "0.989", "NaN", "Infinity", "x", None]
     rows = [listing(1, clobTokenIds=list("abcdefgh"), outcomePrices=prices, outcomes='["first"]')]
-    assert resolved(spark, rows, "won", "outcome") == [("a", 1, "first"), ("b", 1, None), *((token, 0, None) for token in "cdefgh")]
+    losers = [(token, 0, None) for token in "cdefgh"]
+    assert resolved(spark, rows, "won", "outcome") == [("a", 1, "first"), ("b", 1, None), *losers]
 
 
 def test_the_second_spelling_is_used_only_where_the_first_is_empty(spark):

@@ -65,14 +65,16 @@ def test_a_stored_model_corrects_the_prices_of_open_markets(spark, tmp_path):
         load_model(spark, path, Logistic)
     save_model(spark, path, Logistic(9.0, {"price_log_odds": 1.0}))
     save_model(spark, path, Logistic(0.0, {"price_log_odds": 2.0}))
-    corrected = recalibration.recalibrate(events_table(spark, [event(0, 0.75)]), load_model(spark, path, Logistic), "price")
+    model = load_model(spark, path, Logistic)
+    corrected = recalibration.recalibrate(events_table(spark, [event(0, 0.75)]), model, "price")
     assert corrected.first().win_probability == pytest.approx(0.9)
 
 
 def test_the_monotone_map_pools_prices_whose_win_rates_are_out_of_order(spark):
     scores = scores_table(spark, [("m", 0.1, 0), ("m", 0.3, 1), ("m", 0.5, 0), ("m", 0.5, 0), ("m", 0.9, 1)])
     assert_rows(
-        recalibration.monotone_calibration(scores), [(0.1, 1, 0, 0.0), (0.3, 1, 1, 1 / 3), (0.5, 2, 0, 1 / 3), (0.9, 1, 1, 1.0)]
+        recalibration.monotone_calibration(scores),
+        [(0.1, 1, 0, 0.0), (0.3, 1, 1, 1 / 3), (0.5, 2, 0, 1 / 3), (0.9, 1, 1, 1.0)],
     )
 
 
@@ -127,7 +129,8 @@ def test_peer_groups_of_the_sample(spark, sample_dir):
     profiles = groups.drop("peer_group")
     expected = f"""SELECT asset_id, ln(count(*)), mean((event_type IS NOT DISTINCT FROM 'trade')::INT), max(mean_range)
                    FROM market_events
-                   JOIN (SELECT asset_id, mean(price_range) AS mean_range FROM ({plain_sql("minute_bars")}) GROUP BY ALL)
+                   JOIN (SELECT asset_id, mean(price_range) AS mean_range
+                         FROM ({plain_sql("minute_bars")}) GROUP BY ALL)
                    USING (asset_id)
                    GROUP BY ALL"""
     assert_rows(profiles, sql_rows(expected, sample_dir))
@@ -136,7 +139,11 @@ def test_peer_groups_of_the_sample(spark, sample_dir):
 
 @pytest.mark.parametrize(
     "points",
-    [[(1.0, 0.1, 0.3)] * 7, [(1.0, 0.1, 0.0), (1.0, 0.7, 0.0)] * 4, [(0.0, 0.0, 0.0)] * 40 + [(n, 0.5, 0.1) for n in (1.0, 2.0, 5.0)]],
+    [
+        [(1.0, 0.1, 0.3)] * 7,
+        [(1.0, 0.1, 0.0), (1.0, 0.7, 0.0)] * 4,
+        [(0.0, 0.0, 0.0)] * 40 + [(n, 0.5, 0.1) for n in (1.0, 2.0, 5.0)],
+    ],
     ids=["one point", "two points", "rare points"],
 )
 def test_peer_groups_with_few_distinct_points(spark, points):
@@ -149,7 +156,8 @@ def test_an_unusual_mix_is_ranked_first_and_flagged_minutes_are_left_out(spark):
     bars = []
     for minute in range(300):
         ticks = chance.randint(1, 60)
-        bars.append(("m", "yes", at(60 * minute), ticks, ticks * chance.uniform(0.001, 0.002), ticks * chance.uniform(5, 9), 0.5))
+        price_range, volume = ticks * chance.uniform(0.001, 0.002), ticks * chance.uniform(5, 9)
+        bars.append(("m", "yes", at(60 * minute), ticks, price_range, volume, 0.5))
     bars += [("m", "yes", at(-60), 2, 0.11, 14.0, 0.5), ("m", "yes", at(-120), 2, 0.9, 14.0, 0.5)]
     minutes = unusual_minutes.unflagged_minutes(table(spark, bars, MARTS["minute_bars"]))
     first, second = records_of(unusual_minutes.most_unusual(minutes, unusual_minutes.fit_normal_minutes(minutes), n=2))

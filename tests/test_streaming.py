@@ -2,19 +2,19 @@
 
 import pytest
 
+from oddsguard.jobs.landing import land_capture
 from oddsguard.operators.encoding import decode_events
 from oddsguard.operators.frames import dead_letters_of, decode
 from oddsguard.plans.definitions import plain_sql
+from oddsguard.plans.live.queries import stream_price_flags, stream_watermark_windows
 from oddsguard.sources.captures import Captures, stream_capture
+from oddsguard.sources.lake import Lake
 from oddsguard.sources.topics import FolderTopic, KafkaTopic, from_broker, open_topic, to_broker
 from oddsguard.streaming import landing, monitors
 from oddsguard.streaming.ingest import start_ingest
-from oddsguard.streaming.replay import day_by_day, last_arrival
+from oddsguard.streaming.replay import day_by_day, deliveries_of, last_arrival
 from oddsguard.streaming.runner import await_all
 from oddsguard.streaming.windows import LateRows
-from oddsguard.jobs.landing import land_capture
-from oddsguard.plans.live.queries import stream_watermark_windows
-from oddsguard.sources.lake import Lake
 from tests.builders import NOON, at, deliver, event, events_table, table
 from tests.comparison import assert_matches_sql, assert_rows, records_of, rows_of, sql_rows
 from tests.failures import stopped_at_commit
@@ -110,7 +110,8 @@ def test_the_reject_rate_counts_each_record_once(spark, replay_of, runner, odd_d
 def test_each_trade_after_close_is_reported_once(spark, replay_of, runner, odd_dir, tmp_path):
     replay, monitor = replay_of("market_events"), monitors.TradesAfterClose(spark, str(tmp_path / "store"))
     replay.parts.reverse()
-    replay.play(lambda: [monitor.start(replay.stream, Captures(spark, odd_dir).listings(), runner)], monitor.alerts)
+    monitor.refresh_catalogue(Captures(spark, odd_dir).listings())
+    replay.play(lambda: [monitor.start(replay.stream, runner)], monitor.alerts)
     assert_matches_sql(monitor.alerts.rows(), plain_sql("stream_trades_after_close"), odd_dir)
 
 
@@ -150,6 +151,14 @@ def test_watermarked_windows_miss_only_overdue_events(spark, request, captures):
             assert row[4:] == pytest.approx(complete[tuple(window)][4:])
 
 
+def test_a_capture_too_large_for_one_batch_is_delivered_in_parts(spark, odd_dir, monkeypatch):
+    captures = Captures(spark, odd_dir)
+    three_batches = captures.size("market_events") / spark.sparkContext.defaultParallelism / 2.5
+    monkeypatch.setattr("oddsguard.streaming.replay._BYTES_PER_CORE", three_batches)
+    assert len(list(deliveries_of(captures, "market_events"))) == 3
+    assert_matches_sql(stream_price_flags(spark, odd_dir), plain_sql("stream_price_flags"), odd_dir)
+
+
 def test_loads_by_day_are_padded_at_the_front(spark):
     def sizes(days, last=None):
         events = events_table(spark, [event(day * 86_400) for day in days])
