@@ -17,10 +17,10 @@ from oddsguard.functions.binding import let
 
 
 def _may_be_respelled(text: Column) -> Column:
-    """Whether `from_json` may have made this text from a fraction, an overflowing number or an object."""
+    """Whether `from_json` may have made this text from a fraction, -0, an overflowing number or an object."""
     # Java prints a double with its point among the first nine characters, which spares most texts the pattern.
     is_fraction = text.substr(1, 9).contains(".") & text.rlike(r"^-?\d+\.")
-    return is_fraction | text.startswith('"') | text.startswith("{")
+    return is_fraction | (text == "0") | text.startswith('"') | text.startswith("{")
 
 
 def ordinary_object(document: Column, schema: T.StructType, verbatim: Sequence[str]) -> Column:

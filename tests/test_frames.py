@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oddsguard.operators import frames, wire_audits
 from oddsguard.operators.checking import check_events
-from oddsguard.operators.encoding import encode_dead_letters, encode_events
+from oddsguard.operators.encoding import encode_dead_letters
 from oddsguard.plans.ingestion import queries
 from oddsguard.schemas import EVENT_FIELDS, TEXT, columns
 from oddsguard.sources.captures import Captures

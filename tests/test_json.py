@@ -46,7 +46,7 @@ def is_text_of(found: str | None, value) -> bool:
 
 SPACE = st.sampled_from(["", "", " ", "\n\t"])
 STRINGS = st.builds(json.dumps, st.text('ab1.|"\\/:,{}[] \né🌿', max_size=6), ensure_ascii=st.booleans())
-SCALARS = STRINGS | st.sampled_from(["null", "true", "false", "0", "-12", "0.50", "1e3", "2E-7", "9" * 77, "1e999"])
+SCALARS = STRINGS | st.sampled_from(["null", "true", "false", "-0", "12", "0.50", "1e3", "2E-7", "9" * 77, "1e999"])
 KEYS = st.sampled_from(['"a"', '"a"', '"n"', '"list"', '"A"', '"\\u0061"']) | STRINGS
 
 
