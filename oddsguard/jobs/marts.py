@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from oddsguard.operators import reports
 from oddsguard.operators.bars import minute_bars
-from oddsguard.operators.calibration import calibration_scores
+from oddsguard.operators.calibration import calibration_scores, final_prices
 from oddsguard.operators.checking import staged
 from oddsguard.operators.coherence import market_coherence
 from oddsguard.operators.listings import resolutions
@@ -52,7 +52,7 @@ def _marts_on_bars(lake: Lake, events: DataFrame, bars: DataFrame, limits: Thres
     return {
         "market_coherence": market_coherence(bars, limits.coherence_tolerance),
         "volume_anomalies": volume_anomalies(bars, limits.volume_z),
-        "calibration_scores": calibration_scores(bars, lake.resolutions.read()),
+        "calibration_scores": calibration_scores(final_prices(bars), lake.resolutions.read()),
         "reconcile_stream_batch": reconcile(flagged, bars, limits.swing_range),
         "ingest_summary": reports.ingest_summary(reports.zone_verdicts(events, dlq)),
         "dead_letter_reasons": reports.dead_letter_reasons(dlq),

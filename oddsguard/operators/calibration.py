@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from oddsguard.functions.numbers import rounded, rounded_ratio
 from oddsguard.functions.ticks import newest_first, time_of_newest
-from oddsguard.functions.times import HOUR, floor_to, shifted
+from oddsguard.functions.times import HOUR, floor_to, minute_of, shifted
 from oddsguard.operators.relational import narrowed_to, salted_join, union_all
 from oddsguard.schemas import RESOLUTION
 from oddsguard.sources.workspace import materialize
@@ -33,12 +33,16 @@ def final_prices(bars: DataFrame) -> DataFrame:
     return bars.groupBy("asset_id").agg(F.min(latest_first)["last_price"].alias("final_price"))
 
 
-def calibration_scores(bars: DataFrame, resolutions: DataFrame) -> DataFrame:
-    """The Brier score of the final price of each resolved token that has a bar."""
-    brier_score = rounded(_squared_error(F.col("final_price")), 4)
-    return resolutions.join(final_prices(bars), "asset_id").select(
-        *RESOLUTION.names, "final_price", brier_score.alias("brier_score")
-    )
+def final_prices_of_events(events: DataFrame) -> DataFrame:
+    """The same prices where there are no bars yet, with only one row per asset and task shuffled."""
+    latest_first = F.struct(-F.unix_seconds(minute_of("event_ts")), "market_id", newest_first().alias("tick"))
+    return events.groupBy("asset_id").agg(F.min(latest_first)["tick"]["price"].alias("final_price"))
+
+
+def calibration_scores(prices: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """The Brier score of each resolved token that has a final price."""
+    brier_score = rounded(_squared_error(F.col("final_price")), 4).alias("brier_score")
+    return resolutions.join(prices, "asset_id").select(*RESOLUTION.names, "final_price", brier_score)
 
 
 def brier_summary(scores: DataFrame) -> DataFrame:

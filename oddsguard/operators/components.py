@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsguard.operators.relational import salted_join
-from oddsguard.sources.workspace import materialize
+from oddsguard.sources.workspace import write_aside
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -42,11 +42,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column edge list, each `node` with its `root`, the smallest node of its component.
 
     Roots themselves get no row. The number of passes grows with the logarithm of a component's size,
-    not with its diameter, and each pass is checkpointed.
+    not with its diameter, and each pass is written to the shared folder.
     """
     one, two = edges.columns
     pointing_down = edges.select(F.greatest(one, two).alias("node"), F.least(one, two).alias("other"))
-    forest = materialize(pointing_down.where(F.col("node") != F.col("other")).distinct())
+    forest = write_aside(pointing_down.where(F.col("node") != F.col("other")).distinct())
     while not _is_star_forest(forest):
-        forest = materialize(_small_star(_large_star(forest)))
+        forest = write_aside(_small_star(_large_star(forest)))
     return forest.withColumnRenamed("other", "root")

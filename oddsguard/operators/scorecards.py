@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from oddsguard.functions.numbers import rounded
 from oddsguard.functions.times import shifted
 from oddsguard.operators.bars import is_swing, minute_bars
-from oddsguard.operators.calibration import calibration_scores
+from oddsguard.operators.calibration import calibration_scores, final_prices
 from oddsguard.operators.coherence import deviation, is_incoherent, outcome_totals
 from oddsguard.operators.volume import is_outlier, score_bars
 from oddsguard.settings import DEFAULT_THRESHOLDS, LATENESS_SECONDS, Thresholds
@@ -80,7 +80,7 @@ def trust_scorecard(
             F.count_if("is_incoherent").alias("incoherent_minutes"),
         )
     )
-    calibration = calibration_scores(bars, resolutions).groupBy("market_id")
+    calibration = calibration_scores(final_prices(bars), resolutions).groupBy("market_id")
     return signals.join(calibration.agg(F.avg("brier_score").alias("mean_brier")), "market_id", "left")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from oddsguard.jobs.incremental import SummaryStore
 from oddsguard.operators import arrivals, freshness, quality, reconciliation, reports, sketches
 from oddsguard.operators.bars import minute_bars
-from oddsguard.operators.calibration import calibration_scores
+from oddsguard.operators.calibration import calibration_scores, final_prices
 from oddsguard.operators.checking import staged
 from oddsguard.operators.coherence import market_coherence
 from oddsguard.operators.listings import resolutions
@@ -67,7 +67,7 @@ def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             "minute_bars": bars,
             "market_coherence": market_coherence(bars),
             "reconcile_stream_batch": reconciliation.reconcile(replayed_flags(events), bars),
-            "calibration_scores": calibration_scores(bars, resolutions(captures.listings())),
+            "calibration_scores": calibration_scores(final_prices(bars), resolutions(captures.listings())),
         }
     )
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from oddsguard.jobs import marts
 from oddsguard.jobs.incremental import ResolutionStore
 from oddsguard.operators import bootstrap, calibration, listings, reports
-from oddsguard.operators.bars import minute_bars
 from oddsguard.schemas import RESOLUTION
 from oddsguard.sources.captures import Captures
 from oddsguard.sources.lake import Lake
@@ -48,13 +47,13 @@ def token_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last price ever seen of each asset, resolved or not."""
-    return calibration.final_prices(minute_bars(Captures(spark, data_dir).events()))
+    return calibration.final_prices_of_events(Captures(spark, data_dir).events())
 
 
 def calibration_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Brier score of the final price of each resolved token."""
-    captures = Captures(spark, data_dir)
-    return calibration.calibration_scores(minute_bars(captures.events()), listings.resolutions(captures.listings()))
+    resolutions = listings.resolutions(Captures(spark, data_dir).listings())
+    return calibration.calibration_scores(final_prices(spark, data_dir), resolutions)
 
 
 def brier_summary(spark: SparkSession, data_dir: str) -> DataFrame:

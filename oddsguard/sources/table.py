@@ -13,7 +13,6 @@ A plain Parquet folder without commits is read as it is and taken over by its fi
 import time
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
@@ -141,8 +140,7 @@ class Table:
         version = self.current()
         if version.includes(batch):
             return
-        is_read_twice = self.partitioning and version.folders
-        with cached(changes) if is_read_twice else nullcontext():
+        with cached(changes, needed=bool(self.partitioning and version.folders)):
             touched = self.folders_touched_by(changes)
             merged = combine(self.read(touched).select(*self.schema.names), changes)
             self.commit(add=self.stage(merged), retire=touched, batch=batch)

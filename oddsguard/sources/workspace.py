@@ -39,10 +39,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_aside(rows: DataFrame) -> DataFrame:
+    """Cut the rows' lineage with a Parquet table in the shared folder.
+
+    A loop of joins needs this. A checkpoint keeps Catalyst's size estimate, which every join multiplies, until
+    planning spends all its time on that one number.
+    """
+    path = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows for several actions. Lost blocks are recomputed from their lineage."""
-    if rows.is_cached:
+def cached(rows: DataFrame, needed: bool = True) -> Iterator[DataFrame]:
+    """Keep the rows for several actions, if `needed`. Lost blocks are recomputed from their lineage."""
+    if not needed:
         yield rows
         return
     try:

@@ -12,7 +12,8 @@ from oddsguard.operators.windows import SLIDING, Windowing, swing_flags, window_
 from oddsguard.schemas import SWING_FLAG
 from oddsguard.settings import SWING_RANGE
 from oddsguard.sources.lake import Lake
-from oddsguard.sources.table import Partitioning, Table
+from oddsguard.sources.table import Batch, Partitioning, Table
+from oddsguard.sources.workspace import cached
 from oddsguard.streaming.runner import Runner
 from oddsguard.streaming.windows import timely_windows, watermarked_window_stats
 
@@ -54,7 +55,12 @@ def start_deduplication(events: DataFrame, lake: Lake, runner: Runner) -> Stream
 
     The zone itself is the memory of what was seen, so the query has no state that could grow forever.
     """
-    return runner.for_each_batch("distinct_events", events, partial(add_missing_events, lake.valid))
+
+    def land(arrived: DataFrame, batch: Batch) -> None:
+        with cached(arrived, needed=lake.valid.exists()):
+            add_missing_events(lake.valid, arrived, batch)
+
+    return runner.for_each_batch("distinct_events", events, land)
 
 
 def window_table(spark: SparkSession, path: str) -> Table:

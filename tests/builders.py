@@ -114,6 +114,7 @@ def deliver(folder: Path, name: str, *batches: Iterable[Mapping | Sequence]) ->
     folder.mkdir(exist_ok=True)
     for rows in batches:
         number = len(list(folder.iterdir()))
-        path = folder / f"{number:04d}.parquet"
-        write_capture(path, name, rows)
-        os.utime(path, (1e9 + number, 1e9 + number))
+        hidden = folder / ".being-written"
+        write_capture(hidden, name, rows)
+        os.utime(hidden, (1e9 + number, 1e9 + number))
+        hidden.rename(folder / f"{number:04d}.parquet")

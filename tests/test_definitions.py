@@ -1,16 +1,24 @@
 """Every query that plain SQL can state gives that SQL's rows, columns and types."""
 
+from functools import partial
+
 import pytest
 
 from oddsguard.plans.definitions import has_plain_sql, plain_sql
 from oddsguard.plans.directory import all_queries
+from oddsguard.sources.workspace import run_together
 from tests.comparison import assert_matches_sql
 
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("captures", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", list(filter(has_plain_sql, QUERIES)))
-def test_query_matches_its_sql(spark, request, name, captures):
-    folder = request.getfixturevalue(captures)
-    assert_matches_sql(QUERIES[name](spark, folder), plain_sql(name), folder)
+def test_query_matches_its_sql_on_sample_odd_and_empty_tables(spark, name, sample_dir, odd_dir, empty_dir):
+    def compare(folder: str) -> None:
+        try:
+            assert_matches_sql(QUERIES[name](spark, folder), plain_sql(name), folder)
+        except Exception as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+
+    run_together(spark, [partial(compare, folder) for folder in (sample_dir, odd_dir, empty_dir)])

@@ -152,9 +152,11 @@ def test_every_disagreement_of_stream_and_batch_gets_its_cause(spark):
 
 
 def test_the_final_price_comes_from_the_smallest_market_of_the_latest_minute(spark):
-    bars = bars_of(spark, [event(0, 0.1, market_id="A"), event(61, 0.8, market_id="M"), event(119, 0.3, market_id="m")])
+    rows = [event(0, 0.1, market_id="A"), event(61, 0.8, market_id="M"), event(119, 0.3, market_id="m")]
+    events = events_table(spark, rows)
     resolutions = table(spark, [("listed", "yes", "Yes", 1), ("listed", "unseen", "No", 0)], RESOLUTION)
-    assert rows_of(calibration.calibration_scores(bars, resolutions)) == [("listed", "yes", "Yes", 1, 0.8, 0.04)]
+    for prices in (calibration.final_prices(minute_bars(events)), calibration.final_prices_of_events(events)):
+        assert rows_of(calibration.calibration_scores(prices, resolutions)) == [("listed", "yes", "Yes", 1, 0.8, 0.04)]
 
 
 def test_a_mean_brier_score_on_a_half_rounds_up(spark):

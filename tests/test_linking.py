@@ -44,7 +44,7 @@ def test_news_that_moves_every_market_does_not_pair_them_all(spark):
 
 
 def test_a_long_chain_is_one_component(spark):
-    nodes = list(range(200))
-    random.Random(0).shuffle(nodes)
-    edges = table(spark, [*zip(nodes, nodes[1:], strict=False), (500, 501), (600, 600)], "a int, b int")
-    assert rows_of(connected_components(edges)) == [*((node, 0) for node in range(1, 200)), (501, 500)]
+    length = 20_000
+    chain = [(node, node + 1) for node in range(length)]
+    edges = table(spark, [*chain, (-2, -1), (-5, -5)], "a int, b int")
+    assert rows_of(connected_components(edges)) == [(-1, -2), *((node + 1, 0) for node in range(length))]

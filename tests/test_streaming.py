@@ -1,7 +1,10 @@
 """Streams over several batches, with a crash and a restart, end where one batch over everything ends."""
 
+from unittest.mock import MagicMock
+
 import pytest
 
+from oddsguard.jobs import upkeep
 from oddsguard.jobs.landing import land_capture
 from oddsguard.operators.encoding import decode_events
 from oddsguard.operators.frames import dead_letters_of, decode
@@ -13,9 +16,9 @@ from oddsguard.sources.topics import FolderTopic, KafkaTopic, from_broker, open_
 from oddsguard.streaming import landing, monitors
 from oddsguard.streaming.ingest import start_ingest
 from oddsguard.streaming.replay import day_by_day, deliveries_of, last_arrival
-from oddsguard.streaming.runner import await_all
+from oddsguard.streaming.runner import Runner, await_all
 from oddsguard.streaming.windows import LateRows
-from tests.builders import NOON, at, deliver, event, events_table, table
+from tests.builders import NOON, at, deliver, event, events_table, records_for, table
 from tests.comparison import assert_matches_sql, assert_rows, records_of, rows_of, sql_rows
 from tests.failures import stopped_at_commit
 
@@ -70,6 +73,30 @@ def test_the_main_stream_fills_the_zones_as_one_batch_does(spark, replay_of, lak
         assert_rows(lake.dated_zones[zone].read(), at_once.dated_zones[zone].read())
 
 
+def test_a_running_stream_carries_on_through_compaction_and_retention(spark, lake, tmp_path):
+    inbox = tmp_path / "topic"
+    runner = Runner(str(tmp_path / "checkpoints"), trigger_seconds=1)
+    queries = landing.start_lake_stream(FolderTopic(str(inbox)).subscribe(spark), lake, runner)
+
+    def send(*events):
+        deliver(inbox, "event_topic", records_for(events))
+        for query in queries:
+            query.processAllAvailable()
+
+    try:
+        send(event(-10 * 86_400), event(5, 0.5))
+        send(event(20, 0.7))
+        assert lake.flagged.read().isEmpty()
+        upkeep.compact(lake.valid)
+        upkeep.prune_lake(lake, NOON.date())
+        send(event(150))
+    finally:
+        for query in queries:
+            query.stop()
+    assert rows_of(lake.valid.read(), "event_ts") == [(at(5),), (at(20),), (at(150),)]
+    assert rows_of(lake.flagged.read(), "window_end") == [(at(30),)]
+
+
 def test_price_flags_survive_an_event_dated_far_ahead_and_keep_no_closed_state(replay_of, lake, runner, odd_dir):
     replay = replay_of("market_events")
     assert any(row["asset_id"] == "early" for row in replay.parts[0])
@@ -176,6 +203,17 @@ def test_topics_are_named_by_location():
         open_topic("kafka://one:9092")
 
 
+def test_a_new_subscription_asks_the_broker_for_its_newest_offsets(spark):
+    session = MagicMock()
+    open_topic("kafka://broker:9092/events").subscribe(session)
+    session.readStream.format.assert_called_once_with("kafka")
+    assert session.readStream.format().options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "events",
+        "startingOffsets": "latest",
+    }
+
+
 def test_records_keep_their_text_through_the_brokers_layout(spark):
     records = table(spark, [("山", '{"a":"🌿"}'), ("", None)], "record_key string, payload string")
     sent = rows_of(to_broker(records))
