@@ -48,6 +48,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "swing_range": (float, "smallest price range that is a swing"),
     "coherence_tolerance": (float, "how far outcome prices may sum away from 1"),
     "volume_z": (float, "smallest z-score that is a volume outlier"),
+    "buckets": (int, "number of hash partitions of the monitor's keyed tables"),
     "max_markets": (int, "list only this many of the most recently listed markets"),
     "as_of": (_moment, "ISO-8601 date or time to use instead of now; UTC unless it has an offset"),
     "days": (int, "days to keep"),

@@ -86,10 +86,15 @@ def watch_windows(spark: SparkSession, events: str, lake: Lake, store: str, runn
 
 
 def watch_volume(
-    spark: SparkSession, events: str, store: str, runner: Runner, volume_z: float = settings.VOLUME_Z
+    spark: SparkSession,
+    events: str,
+    store: str,
+    runner: Runner,
+    volume_z: float = settings.VOLUME_Z,
+    buckets: int = monitors.BUCKETS,
 ) -> None:
     """Flag volume bursts as each minute closes."""
-    monitor = monitors.VolumeBursts(spark, store, volume_z)
+    monitor = monitors.VolumeBursts(spark, store, volume_z, buckets)
     await_all([monitor.start(stream_capture(spark, events, "market_events"), runner)])
 
 
@@ -99,9 +104,10 @@ def watch_coherence(
     store: str,
     runner: Runner,
     coherence_tolerance: float = settings.COHERENCE_TOLERANCE,
+    buckets: int = monitors.BUCKETS,
 ) -> None:
     """Keep a live table of every market's sum of outcome prices."""
-    monitor = monitors.LiveCoherence(spark, store, coherence_tolerance)
+    monitor = monitors.LiveCoherence(spark, store, coherence_tolerance, buckets)
     await_all([monitor.start(stream_capture(spark, events, "market_events"), runner)])
 
 
@@ -181,9 +187,8 @@ def compact(lake: Lake, target_file_bytes: int = upkeep.TARGET_FILE_BYTES) -> No
 
 def unused(lake: Lake, serving: Marts | None = None, min_age_seconds: int = DAY) -> None:
     """List the paths that no table needs any more. They are never deleted for you."""
-    for table in [*lake.dated_zones.values(), lake.resolutions, *lake.marts, *(serving or ())]:
-        for path in table.unused_paths(min_age_seconds):
-            print(path)
+    for path in upkeep.unused_paths(lake, min_age_seconds, serving):
+        print(path)
 
 
 def land(

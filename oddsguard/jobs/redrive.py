@@ -13,9 +13,17 @@ from oddsguard.sources.workspace import materialize, run_together
 _HANDOVER = "redrive"
 
 
+def unfinished_handover(lake: Lake) -> tuple[list[str], Batch | None]:
+    """Folders of recovered events that have left the dlq zone and still wait to be committed to the valid zone."""
+    handover = lake.dlq.current().notes.get(_HANDOVER)
+    batch = handover and Batch(_HANDOVER, handover["number"])
+    return (handover["folders"], batch) if batch and not lake.valid.current().includes(batch) else ([], None)
+
+
 def _finish_handover(lake: Lake) -> None:
-    if handover := lake.dlq.current().notes.get(_HANDOVER):
-        lake.valid.commit(add=handover["folders"], batch=Batch(_HANDOVER, handover["number"]))
+    folders, batch = unfinished_handover(lake)
+    if batch:
+        lake.valid.commit(add=folders, batch=batch)
 
 
 def redrive_dead_letters(lake: Lake) -> DataFrame:

@@ -9,6 +9,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from oddsguard.jobs.redrive import unfinished_handover
 from oddsguard.operators.freshness import upload_freshness
 from oddsguard.operators.relational import union_all
 from oddsguard.settings import MAX_AGE_SECONDS, RETENTION_DAYS
@@ -29,7 +30,7 @@ def prune_lake(
 ) -> dict[str, list[str]]:
     """Take partitions more than `days` older than `as_of` out of their zones, and return their dates.
 
-    This is one commit per zone and reads no rows. `Table.unused_paths` lists the files it leaves behind.
+    This is one commit per zone and reads no rows. `unused_paths` lists the files it leaves behind.
     """
     oldest_kept = (as_of - timedelta(days=days)).isoformat()
 
@@ -72,6 +73,14 @@ def compact(zone: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
         zone.commit(add=chain.from_iterable(run_together(zone.spark, rewrites)), retire=replaced)
 
 
+def unused_paths(lake: Lake, min_age_seconds: int, serving: Marts | None = None) -> list[str]:
+    """Everything in a lake, and in a serving folder, that has not been needed for `min_age_seconds`."""
+    recovered, _ = unfinished_handover(lake)
+    others = [lake.dlq, lake.flagged, lake.ingest_dlq, lake.resolutions, *lake.marts, *(serving or ())]
+    in_others = [path for table in others for path in table.unused_paths(min_age_seconds)]
+    return lake.valid.unused_paths(min_age_seconds, awaited=recovered) + in_others
+
+
 def served_files(serving: Marts, names: Collection[str]) -> DataFrame:
     """An upload log read off the serving folder itself, for stores that keep none."""
     if missing := [name for name in names if not serving[name].exists()]:

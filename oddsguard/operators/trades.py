@@ -77,12 +77,8 @@ def wash_trade_share(events: DataFrame, anomalies: DataFrame, within_seconds: in
         .withColumn("minute", F.explode(minutes_in_reach))
         .withColumn("minute", F.timestamp_seconds("minute"))
     )
-    trades = (
-        narrowed_to(offered, anomalies, bar)
-        .groupBy(*bar, "price", "size", "side", "event_ts")
-        .agg(F.count("*").alias("n"))
-        .join(anomalies, bar)
-    )
+    same_trade = [*bar, "price", "size", "side", "event_ts"]
+    trades = narrowed_to(offered, anomalies, bar).groupBy(same_trade).agg(F.count("*").alias("n"))
     alike = Window.partitionBy(*bar, "price", "size")
 
     def has_nearby(wanted: str) -> Column:
@@ -93,18 +89,17 @@ def wash_trade_share(events: DataFrame, anomalies: DataFrame, within_seconds: in
 
     opposed = ((side == "buy") & has_nearby("sell")) | ((side == "sell") & has_nearby("buy"))
     mirrored = F.col("mirrored")
-    return (
+    totals = (
         trades.withColumn("mirrored", is_finite(F.col("size")) & opposed)
         .where(minute_of(event_ts) == F.col("minute"))
         .groupBy(*bar)
         .agg(
-            F.max("volume").alias("volume"),
             F.sum(n).alias("n_trades"),
             F.sum(F.when(mirrored, n).otherwise(0)).alias("n_mirrored"),
             F.sum(F.when(mirrored, n * F.col("size")).otherwise(0.0)).alias("mirrored_volume"),
         )
-        .withColumn("mirrored_share", F.try_divide("mirrored_volume", "volume"))
     )
+    return anomalies.join(totals, bar).withColumn("mirrored_share", F.try_divide("mirrored_volume", "volume"))
 
 
 def trades_after_close(events: DataFrame, closings: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ class Partitioning:
 
     @classmethod
     def by_hash(cls, of: str, buckets: int) -> "Partitioning":
-        return cls("bucket", INT, lambda: F.pmod(F.hash(of), F.lit(buckets)))
+        return cls(f"bucket_of_{buckets}", INT, lambda: F.pmod(F.hash(of), F.lit(buckets)))
 
 
 @dataclass(frozen=True)
@@ -115,14 +115,19 @@ class Table:
         return self._load("binaryFile", _FILE, folders).drop("content")
 
     def folders_touched_by(self, rows: DataFrame) -> list[str]:
-        """The live folders of the partitions that these rows belong to."""
+        """The live folders of the partitions that these rows belong to: all, if the partitioning has changed."""
         folders = self.current().folders
-        if not folders or not self.partitioning:
+        if not folders or not self.partitioning or f"/{self.partitioning.column}=" not in f"/{folders[0]}":
             return folders
         partitions = rows.select(self.partitioning.value().cast("string")).distinct()
         touched = {partition for (partition,) in partitions.collect()}
         return [folder for folder in folders if partition_of(folder) in touched]
 
+    def lookup(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows that share a key with these."""
+        stored = self.read(self.folders_touched_by(rows))
+        return stored.join(rows.select(key).distinct(), key, "left_semi").select(*self.schema.names)
+
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         if not self.current().includes(batch):
             self.commit(add=self.stage(rows), batch=batch)
@@ -181,14 +186,15 @@ class Table:
             if self._commits.add(version.number + 1, commit):
                 return
 
-    def unused_paths(self, min_age_seconds: int) -> list[str]:
+    def unused_paths(self, min_age_seconds: int, awaited: Iterable[str] = ()) -> list[str]:
         """Data and commits that no version of the last `min_age_seconds` needs, for their owner to remove.
 
-        The age protects jobs that are still reading an earlier version, or are about to commit.
+        The age protects jobs that are still reading an earlier version, or are about to commit. Staged
+        folders that are `awaited` are kept at any age.
         """
         since = (time.time() - min_age_seconds) * 1000
         recent = self._commits.numbers_since(since)
-        needed = set(map(self._commits.path_of, recent))
+        needed = {*map(self._commits.path_of, recent), *self._paths(awaited)}
         for number in recent:
             commit = self._commits.read(number)
             needed.update(self._paths(commit["folders"]))
@@ -198,8 +204,8 @@ class Table:
             return [f"{parent}/{entry.name}" for entry in entries if entry.modified_millis <= since]
 
         commits, writes = aged(self._commits.path), aged(f"{self.path}/data")
-        if self.partitioning:
-            writes = [partition for write in writes for partition in aged(write)]
+        partly_needed = {path.rpartition("/")[0] for path in needed}
+        writes = [part for write in writes for part in (aged(write) if write in partly_needed else [write])]
         taken_over = self._paths(self._plain_layout()) if commits else []
         return [path for path in taken_over + writes + commits if path not in needed]
 

@@ -20,7 +20,7 @@ from oddsguard.streaming.runner import Runner
 from oddsguard.streaming.windows import timely_windows
 
 # Keyed tables are hashed into this many partitions, and a batch rewrites only those that it touches.
-# The number must stay the same for the life of a table.
+# After a change of the number, the next batch rewrites them all once.
 BUCKETS = 8
 
 
@@ -51,14 +51,14 @@ class VolumeBursts:
         return runner.for_each_batch(name, closed_minutes, self.absorb)
 
     def absorb(self, buckets: DataFrame, batch: Batch) -> None:
-        # Flags go first. A batch that is repeated before the history took it is scored against the same past.
         with cached(buckets):
-            if buckets.count():
-                past = self.history.read(self.history.folders_touched_by(buckets))
-                scored = volume.score_against_past(buckets, history=past)
-                flags = scored.where(volume.is_outlier(self.threshold)).withColumn("rule", F.lit(volume.RULE))
-                self.flags.append(flags, batch)
-                self.history.merge(buckets, volume.extend_history, batch)
+            if not buckets.count():
+                return
+            with cached(self.history.lookup(buckets, "asset_id")) as past:
+                bursts = volume.score_against_past(buckets, history=past).where(volume.is_outlier(self.threshold))
+                # Flags go first, so that a batch is never scored against a history that already holds it.
+                self.flags.append(bursts.withColumn("rule", F.lit(volume.RULE)), batch)
+                self.history.upsert(volume.extend_history(past, buckets), "asset_id", batch)
 
 
 class LiveCoherence:
@@ -85,14 +85,11 @@ class LiveCoherence:
         return runner.for_each_batch("live_coherence", events, self.absorb)
 
     def absorb(self, events: DataFrame, batch: Batch) -> None:
-        def newest(stored: DataFrame, recent: DataFrame) -> DataFrame:
-            return coherence.combine_current_ticks(stored.unionByName(recent))
-
         with cached(coherence.current_ticks(events)) as recent:
-            self.ticks.merge(recent, newest, batch)
-            nearby = self.ticks.read(self.ticks.folders_touched_by(recent))
-            changed = nearby.join(recent.select("market_id").distinct(), "market_id", "left_semi")
-            self.markets.upsert(coherence.current_coherence(changed, self.tolerance), "market_id", batch)
+            known = self.ticks.lookup(recent, "market_id")
+            with cached(coherence.combine_current_ticks(known.unionByName(recent))) as ticks:
+                self.markets.upsert(coherence.current_coherence(ticks, self.tolerance), "market_id", batch)
+                self.ticks.upsert(ticks, "market_id", batch)
 
 
 class RejectRate:

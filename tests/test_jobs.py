@@ -126,6 +126,8 @@ def test_after_a_stopped_redrive_every_record_ends_up_in_exactly_one_zone(spark,
     landing.land_checked(lake, check_events(topic_table(spark, texts)), Batch("stream", 0))
     with stopped_at_commit(lake.dated_zones[zone]):
         redrive_dead_letters(lake)
+    abandoned = [path for path in upkeep.unused_paths(lake, min_age_seconds=0) if "valid/data" in path]
+    assert len(abandoned) == (zone == "dlq")
     landing.land_checked(lake, check_events(topic_table(spark, [payload(price="0.75")])), Batch("stream", 1))
     for _ in range(2):
         redrive_dead_letters(lake)

@@ -68,6 +68,18 @@ def test_a_rewrite_keeps_concurrent_appends_and_refuses_concurrent_rewrites(spar
     assert numbers_in(stored) == [1, 2]
 
 
+def test_an_upsert_rewrites_only_its_buckets_and_follows_a_change_in_their_number(spark, tmp_path):
+    before, after = (Table(spark, str(tmp_path), SCHEMA, Partitioning.by_hash("n", buckets)) for buckets in (4, 3))
+    before.append(days(spark, *range(20)))
+    folders = set(before.current().folders)
+    before.upsert(days(spark, 7), "n")
+    assert len(folders - set(before.current().folders)) == 1
+    for keys in [(3, 20), (5, 21)]:
+        after.upsert(days(spark, *keys), "n")
+    assert numbers_in(after) == list(range(22))
+    assert rows_of(after.lookup(days(spark, 11, 11, 99), "n")) == [(11, at(11 * DAY))]
+
+
 def test_a_plain_parquet_folder_is_read_by_column_name_and_taken_over(spark, stored):
     table(spark, [("extra", 7)], "other string, n long").write.parquet(f"{stored.path}/day=2026-03-07")
     stored.append(days(spark, 1))
@@ -94,7 +106,7 @@ def test_a_path_is_unused_only_once_no_recent_version_needs_it(spark, stored):
             os.utime(path, (1e9, 1e9))
 
     stored.append(days(spark, 0, 1))
-    retired, abandoned = stored.current().folders[0], stored.stage(days(spark, 2))[0]
+    retired, abandoned = stored.current().folders[0], os.path.dirname(stored.stage(days(spark, 2))[0])
     assert stored.unused_paths(3600) == []
     let_time_pass()
     stored.commit(retire=[retired])
