@@ -13,7 +13,7 @@ from oddsguard.jobs.redrive import redrive_dead_letters
 from oddsguard.operators.checking import check_events
 from oddsguard.operators.encoding import encode_events
 from oddsguard.operators.frames import DEFAULT_SOURCE
-from oddsguard.operators.listings import active_tokens
+from oddsguard.operators.listings import active_tokens, listed_settlements
 from oddsguard.plans.directory import all_queries
 from oddsguard.settings import Thresholds
 from oddsguard.sources.captures import read_capture, stream_capture
@@ -232,7 +232,8 @@ def merge_bars(spark: SparkSession, events: str, store: str, load: int) -> None:
 
 def merge_resolutions(spark: SparkSession, listings: str, store: str) -> None:
     """Merge one load of listings into accumulated resolutions."""
-    incremental.ResolutionStore(spark, store).merge(read_capture(spark, listings, "market_listings"))
+    load = listed_settlements(read_capture(spark, listings, "market_listings"))
+    incremental.ResolutionStore(spark, store).merge(load)
 
 
 def summarize(spark: SparkSession, lake: Lake, store: str, output: str | None = None) -> None:

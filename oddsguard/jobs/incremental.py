@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsguard.operators.bars import PARTIAL_BAR, combine_partial_bars, finish_bars, partial_bars
-from oddsguard.operators.listings import SETTLEMENT, combine_settlements, resolution_history, settlements
+from oddsguard.operators.listings import SETTLEMENT, combine_settlements, resolution_history
 from oddsguard.operators.sketches import DAILY_SUMMARY, daily_summaries, distinct_counts
 from oddsguard.schemas import INT, columns
 from oddsguard.sources.table import Batch, Partitioning, Table
@@ -36,9 +36,9 @@ class ResolutionStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = Table(spark, path, SETTLEMENT)
 
-    def merge(self, listings: DataFrame) -> None:
-        """Add a load of listings. Loads may come in any order and more than once."""
-        self.table.merge(settlements(listings), lambda stored, new: combine_settlements(stored.unionByName(new)))
+    def merge(self, settled: DataFrame) -> None:
+        """Add a load of `listed_settlements`. Loads may come in any order and more than once."""
+        self.table.merge(settled, lambda stored, new: combine_settlements(stored.unionByName(new)))
 
     def read(self) -> DataFrame:
         return resolution_history(self.table.rows())

@@ -80,15 +80,16 @@ def combine_settlements(parts: DataFrame) -> DataFrame:
     )
 
 
+def listed_settlements(listings: DataFrame, winning_price: float = WINNING_PRICE) -> DataFrame:
+    """One SETTLEMENT row per closed listing and token."""
+    fetched_at, won = F.col("fetched_at"), F.col("won")
+    so_far = {"first_closed_at": fetched_at, "last_fetched_at": fetched_at, "least_won": won, "most_won": won}
+    return listed_tokens(listings.where("closed"), winning_price).withColumns(so_far).select(*SETTLEMENT.names)
+
+
 def settlements(listings: DataFrame, winning_price: float = WINNING_PRICE) -> DataFrame:
     """What the closed listings say of each token. The latest pull decides, then the greatest listing_id."""
-    tokens = listed_tokens(listings.where("closed"), winning_price)
-    fetched_at, won = F.col("fetched_at"), F.col("won")
-    return combine_settlements(
-        tokens.withColumns(
-            {"first_closed_at": fetched_at, "last_fetched_at": fetched_at, "least_won": won, "most_won": won}
-        )
-    )
+    return combine_settlements(listed_settlements(listings, winning_price))
 
 
 def resolutions(listings: DataFrame, winning_price: float = WINNING_PRICE) -> DataFrame:

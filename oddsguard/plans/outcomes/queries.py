@@ -8,7 +8,7 @@ from oddsguard.operators import bootstrap, calibration, listings, reports
 from oddsguard.schemas import RESOLUTION
 from oddsguard.sources.captures import Captures
 from oddsguard.sources.lake import Lake
-from oddsguard.sources.workspace import cached, new_folder
+from oddsguard.sources.workspace import materialize, new_folder
 from oddsguard.streaming.replay import day_by_day
 
 
@@ -33,9 +33,9 @@ def refresh_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each day's closed listings into a stored table, noting the winners that were revised."""
     store = ResolutionStore(spark, new_folder(spark, "resolutions"))
-    with cached(Captures(spark, data_dir).listings()) as pulls:
-        for load in day_by_day(pulls, "fetched_at"):
-            store.merge(load)
+    settled = materialize(listings.listed_settlements(Captures(spark, data_dir).listings()))
+    for load in day_by_day(settled, "last_fetched_at"):
+        store.merge(load)
     return store.read()
 
 

@@ -152,7 +152,11 @@ class Table:
 
     def upsert(self, changes: DataFrame, key: str, batch: Batch | None = None) -> None:
         """Insert the changed rows in place of the stored ones with the same key."""
-        self.merge(changes, lambda stored, new: stored.join(new, key, "left_anti").unionByName(new), batch)
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new, key, "left_anti").unionByName(new.hint("rebalance"))
+
+        self.merge(changes, combine, batch)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows into new folders, which are no part of the table until they are committed."""

@@ -11,6 +11,7 @@ from oddsguard.jobs.incremental import BarStore, ResolutionStore
 from oddsguard.jobs.redrive import redrive_dead_letters
 from oddsguard.operators.bars import minute_bars
 from oddsguard.operators.checking import check_events
+from oddsguard.operators.listings import listed_settlements
 from oddsguard.schemas import CAPTURES, MARTS
 from oddsguard.settings import Thresholds
 from oddsguard.sources.lake import Marts
@@ -154,7 +155,7 @@ def test_resolutions_accumulate_in_any_order(spark, tmp_path):
     store = ResolutionStore(spark, str(tmp_path))
     original, revision = listing(1), listing(2, DAY, clobTokenIds=["yes"], outcomes=None, outcomePrices=["0"])
     for load in (revision, original, original):
-        store.merge(listings_table(spark, [load]))
+        store.merge(listed_settlements(listings_table(spark, [load])))
     assert rows_of(store.read()) == [
         ("m", "no", "No", 0, at(0), at(0), False),
         ("m", "yes", None, 0, at(0), at(DAY), True),

@@ -3,6 +3,7 @@
 import contextlib
 import io
 import re
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,3 +104,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = shared_folder(spark)
     assert new_folder(spark, "x").startswith(folder) and folder in spark.sparkContext.getCheckpointDir()
     assert b"ReliableCheckpointRDD" in materialize(spark.range(3)).rdd.toDebugString()
+
+
+def test_only_local_mode_may_do_without_a_shared_folder():
+    session = MagicMock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+    session.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
