@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from oddsguard.functions.times import DAY, MICROS, floor_to
 from oddsguard.sources.captures import Captures, stream_capture
 from oddsguard.sources.workspace import new_folder
+from oddsguard.streaming.runner import state_partitions
 
-_BYTES_PER_CORE = 32 * 1024 * 1024
+# Compressed input per state partition and micro-batch.
+_BYTES_PER_PARTITION = 32 * 1024 * 1024
 
 
 def _arrival_span(rows: DataFrame) -> tuple[int, int]:
@@ -38,7 +40,7 @@ def deliveries_of(captures: Captures, name: str, at_least: int = 1) -> Iterator[
     cluster. A capture that fits into one is read where it lies.
     """
     spark, rows = captures.spark, captures.read(name)
-    count = max(at_least, ceil(captures.size(name) / (spark.sparkContext.defaultParallelism * _BYTES_PER_CORE)))
+    count = max(at_least, ceil(captures.size(name) / (state_partitions(spark) * _BYTES_PER_PARTITION)))
     if count == 1 or rows.isEmpty():
         yield captures.stream(name)
         return

@@ -1,15 +1,38 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from oddsguard.settings import TRIGGER_SECONDS
 from oddsguard.sources.table import Batch, Table
 
 _POLL_SECONDS = 1
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions if one was chosen, and otherwise one per core.
+
+    Every partition commits its state in every batch, so Spark's default of 200 cripples a small cluster.
+    """
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def _sized_for_state(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the change need not outlast that."""
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_PARTITIONS)
 
 
 @dataclass(frozen=True)
@@ -45,7 +68,8 @@ class Runner:
             query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch_rows, Batch(f"{name}:{query_id}", number))
 
-        return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(deliver))
+        with _sized_for_state(rows.sparkSession):
+            return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(deliver))
 
     def append_to(self, name: str, rows: DataFrame, table: Table) -> StreamingQuery:
         """Append every row of a stream to a table exactly once."""

@@ -16,7 +16,7 @@ from oddsguard.sources.topics import FolderTopic, KafkaTopic, from_broker, open_
 from oddsguard.streaming import landing, monitors
 from oddsguard.streaming.ingest import start_ingest
 from oddsguard.streaming.replay import day_by_day, deliveries_of, last_arrival
-from oddsguard.streaming.runner import Runner, await_all
+from oddsguard.streaming.runner import Runner, await_all, state_partitions
 from oddsguard.streaming.windows import LateRows
 from tests.builders import NOON, at, deliver, event, events_table, records_for, table
 from tests.comparison import assert_matches_sql, assert_rows, records_of, rows_of, sql_rows
@@ -180,12 +180,22 @@ def test_watermarked_windows_miss_only_overdue_events(spark, request, captures):
 
 def test_a_capture_too_large_for_one_batch_is_delivered_in_parts(spark, odd_dir, monkeypatch):
     captures = Captures(spark, odd_dir)
-    three_batches = captures.size("market_events") / spark.sparkContext.defaultParallelism / 2.5
-    monkeypatch.setattr("oddsguard.streaming.replay._BYTES_PER_CORE", three_batches)
+    three_batches = captures.size("market_events") / state_partitions(spark) / 2.5
+    monkeypatch.setattr("oddsguard.streaming.replay._BYTES_PER_PARTITION", three_batches)
     assert len(list(deliveries_of(captures, "market_events"))) == 3
     assert_matches_sql(stream_price_flags(spark, odd_dir), plain_sql("stream_price_flags"), odd_dir)
 
 
+def test_without_a_chosen_number_a_stream_keeps_one_state_partition_per_core(spark, odd_dir, runner, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    monitor = monitors.RejectRate(session, str(tmp_path / "store"))
+    query = monitor.start(Captures(session, odd_dir).stream("event_topic"), runner)
+    await_all([query])
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_loads_by_day_are_padded_at_the_front(spark):
     def sizes(days, last=None):
         events = events_table(spark, [event(day * 86_400) for day in days])
