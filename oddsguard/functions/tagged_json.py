@@ -79,6 +79,11 @@ def members(tagged: Column, names: Iterable[str]) -> Column:
     return F.when(tagged.startswith("{"), fenced(tagged, shape))
 
 
+def read_members(document: Column, names: Iterable[str]) -> Column:
+    """`members` of a document that is not tagged yet."""
+    return let(tag(document), lambda tagged: members(tagged, names))
+
+
 def entries(tagged: Column) -> Column:
     """All of an object's (key, value) pairs, one per key; null for anything else."""
 

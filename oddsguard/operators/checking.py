@@ -28,8 +28,7 @@ def _field_by_field(**readers: Callable[[Column], Column]) -> Column:
     def event(members: Column) -> Column:
         return F.struct(*(readers.get(name, tagged_json.text)(members[name]).alias(name) for name in EVENT_FIELDS))
 
-    tagged = tagged_json.tag(F.col("payload"))
-    return let(let(tagged, lambda document: tagged_json.members(document, EVENT_FIELDS)), event)
+    return let(tagged_json.read_members(F.col("payload"), EVENT_FIELDS), event)
 
 
 @cache

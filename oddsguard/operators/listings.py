@@ -48,7 +48,7 @@ def _listing() -> Column:
         market_id = first_present(*(tagged_json.text(fields[name]) for name in ("conditionId", "condition_id")))
         return F.struct(market_id.alias("market_id"), tokens.alias("tokens"))
 
-    return let(let(tagged_json.tag(F.col("payload")), lambda tagged: tagged_json.members(tagged, _FIELDS)), read)
+    return let(tagged_json.read_members(F.col("payload"), _FIELDS), read)
 
 
 def listed_tokens(listings: DataFrame, winning_price: float = WINNING_PRICE) -> DataFrame:

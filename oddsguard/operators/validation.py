@@ -4,7 +4,7 @@
 Schema document. Both know JSON types, so a quoted price is not a number.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,11 @@ from oddsguard.schemas import (
 )
 
 
+def _with_members(records: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Add `members`, the payload's named members as tagged JSON values, or null if it is no object."""
+    return records.select("*", once(members=tagged_json.read_members(F.col("payload"), names)))
+
+
 def _those_that_hold(findings: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(holds, finding) for finding, holds in findings.items())))
 
@@ -37,7 +42,9 @@ def _is_one_of(tagged: Column, values: list[Any]) -> Column:
     return named | tagged_json.is_missing(tagged) if None in values else named
 
 
-def _record_errors(fields: Column) -> Column:
+def _strict_errors(fields: Column) -> Column:
+    """All errors of a record. Missing fields are reported alone, as their values cannot be judged."""
+
     def text(name: str) -> Column:
         return tagged_json.text(fields[name])
 
@@ -68,15 +75,11 @@ def _record_errors(fields: Column) -> Column:
     )
 
 
-def strict_errors(payload: Column) -> Column:
-    """All errors of a payload. Missing fields are reported alone, as their values cannot be judged."""
-    fields = let(tagged_json.tag(payload), lambda tagged: tagged_json.members(tagged, EVENT_FIELDS))
-    return let(fields, _record_errors)
-
-
 def validate_records(records: DataFrame) -> DataFrame:
     """Add each payload's `errors`, and from them `valid`, `n_errors` and a joined `reason`."""
-    return records.select("*", once(errors=strict_errors(F.col("payload")))).withColumns(
+    errors = _strict_errors(F.col("members"))
+    judged = _with_members(records, EVENT_FIELDS).select(*records.columns, once(errors=errors))
+    return judged.withColumns(
         {"valid": F.size("errors") == 0, "n_errors": F.size("errors"), "reason": F.array_join("errors", "; ")}
     )
 
@@ -105,48 +108,44 @@ _KEYWORDS: Mapping[str, Callable[[Column, Any], Column]] = {
 _ANNOTATIONS = ("title", "description", "$comment", "examples", "default")
 
 
-def violations(payload: Column, document: Mapping[str, Any] = EVENT_DOCUMENT) -> Column:
-    """The (field, keyword) pairs of a flat JSON Schema document that a payload breaks."""
-    properties = document.get("properties", {})
-    unknown = {word for rules in properties.values() for word in rules} - {*_KEYWORDS, *_ANNOTATIONS}
-    if unknown:
+def _violations(fields: Column, document: Mapping[str, Any]) -> Column:
+    """The (field, keyword) pairs that a record breaks."""
+    properties = document["properties"]
+    if unknown := {word for rules in properties.values() for word in rules} - {*_KEYWORDS, *_ANNOTATIONS}:
         raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
 
-    def violation(field: Column | str, keyword: Column | str) -> Column:
+    def violation(field: Column | str, keyword: str) -> Column:
         return F.struct(F.lit(field).alias("field"), F.lit(keyword).alias("keyword"))
 
-    def of_member(member: Column) -> Column:
-        closed = document.get("additionalProperties") is False
-        broken = F.when(F.lit(False), None)
-        for name, rules in properties.items():
-            tests = {word: ~_KEYWORDS[word](member["value"], rules[word]) for word in rules if word in _KEYWORDS}
-            broken = broken.when(member["key"] == name, _those_that_hold(tests))
-        broken = broken.otherwise(_those_that_hold({"additionalProperties": F.lit(closed)}))
-        return F.transform(broken, lambda keyword: violation(member["key"], keyword))
-
-    def of_record(members: Column) -> Column:
-        required = F.lit(list(document.get("required", ()))).cast("array<string>")
-        absent = F.transform(F.array_except(required, members["key"]), lambda name: violation(name, "required"))
-        found = F.concat(absent, F.flatten(F.transform(members, of_member)))
-        return F.when(members.isNull(), F.array(violation("$", "type"))).otherwise(found)
-
-    return let(let(tagged_json.tag(payload), tagged_json.entries), of_record)
+    absent = [F.when(fields[name].isNull(), violation(name, "required")) for name in document.get("required", ())]
+    broken = [
+        F.when(fields[name].isNotNull() & ~_KEYWORDS[word](fields[name], argument), violation(name, word))
+        for name, rules in properties.items()
+        for word, argument in rules.items()
+        if word in _KEYWORDS
+    ]
+    found = F.array_compact(F.array(*absent, *broken))
+    if document.get("additionalProperties") is False:
+        others = F.array_except(F.json_object_keys("payload"), F.lit(list(properties)))
+        found = F.concat(found, F.transform(others, lambda name: violation(name, "additionalProperties")))
+    return F.when(fields.isNull(), F.array(violation("$", "type"))).otherwise(found)
 
 
 def schema_violations(records: DataFrame, document: Mapping[str, Any] = EVENT_DOCUMENT) -> DataFrame:
-    """One row per record, field and broken keyword."""
-    return records.select("record_id", F.inline(violations(F.col("payload"), document)))
+    """One row per record, field and keyword of a flat JSON Schema document that the field breaks."""
+    names = dict.fromkeys([*document["properties"], *document.get("required", ())])
+    return _with_members(records, names).select("record_id", F.inline(_violations(F.col("members"), document)))
 
 
 def validator_agreement(records: DataFrame) -> DataFrame:
     """Count the records by their three verdicts, to show what each judgement lets through."""
-    payload = F.col("payload")
+    fields = F.col("members")
     return (
-        check_events(records)
+        _with_members(check_events(records), EVENT_FIELDS)
         .groupBy(
             F.coalesce("reject_reason", F.lit("accepted")).alias("stream_verdict"),
-            (F.size(strict_errors(payload)) == 0).alias("strict_valid"),
-            (F.size(violations(payload)) == 0).alias("schema_valid"),
+            (F.size(_strict_errors(fields)) == 0).alias("strict_valid"),
+            (F.size(_violations(fields, EVENT_DOCUMENT)) == 0).alias("schema_valid"),
         )
         .agg(F.count("*").alias("n_records"), F.min("record_id").alias("first_record_id"))
     )
