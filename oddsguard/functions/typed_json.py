@@ -1,7 +1,7 @@
-"""JSON documents as typed structs: exact, but at the speed of a single `from_json` for ordinary ones.
+"""JSON documents as typed structs: exact, and with a single `from_json` for ordinary ones.
 
 Most documents hold nothing that `from_json` would get wrong, and that can be checked cheaply. Only the
-others take the lossless reading of `tagged_json`, which costs about three times as much.
+others take the lossless reading of `tagged_json`, which rewrites the text and parses each level on its own.
 """
 
 from collections.abc import Sequence

@@ -1,11 +1,10 @@
 """Groups of assets that trade alike, so that thresholds can be set for each group.
 
-This is k-means, started from equal-sized activity bands instead of random points, and with sums taken
-in decimals. So the groups are never worse than those bands, and they do not depend on a seed or on how
+This is k-means, started from equal-sized activity bands instead of random points, and with exact sums.
+So the groups are never worse than those bands, and they do not depend on a seed or on how
 the rows are partitioned, neither of which MLlib's k-means can promise.
 """
 
-import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +19,8 @@ FEATURES = ("log_events", "trade_share", "mean_range")
 
 # Training stops once no more than this share of the assets would still change groups.
 _SETTLED_SHARE = 0.01
+# Centres are found to one part in this many of a standard deviation.
+_UNITS = 2.0**24
 
 Centres = list[list[float]]
 
@@ -53,21 +54,18 @@ class PeerGroups:
         return F.array(*((F.col(name) - mean) / sd if sd else F.lit(0.0) for name, mean, sd in scaling))
 
     def assign(self, profiles: DataFrame) -> DataFrame:
-        return profiles.withColumn("peer_group", _nearest(self.point(), _constant(self.centres))["group"])
+        points = profiles.withColumn("point", self.point())
+        return points.withColumn("peer_group", _nearest(_distances(self.centres))).drop("point")
 
 
-def _constant(centres: Centres) -> Column:
-    return F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+def _distances(centres: Centres) -> Column:
+    """The squared distances from `point` to each centre. One SQL text is far quicker to build than its columns."""
+    squares = ([f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre)] for centre in centres)
+    return F.expr(f"array({', '.join(map(' + '.join, squares))})").cast("array<double>")
 
 
-def _nearest(point: Column, centres: Column) -> Column:
-    """The squared `distance` to the nearest centre, and its number as `group`."""
-
-    def candidate(centre: Column, group: Column) -> Column:
-        gaps = [point[axis] - centre[axis] for axis in range(len(FEATURES))]
-        return F.struct(sum(gap * gap for gap in gaps).alias("distance"), group.alias("group"))
-
-    return F.array_min(F.transform(centres, candidate))
+def _nearest(distances: Column) -> Column:
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
 def _scaling(profiles: DataFrame) -> tuple[int, PeerGroups]:
@@ -78,7 +76,13 @@ def _scaling(profiles: DataFrame) -> tuple[int, PeerGroups]:
 
 
 def _mean_point() -> Column:
-    return F.array(*(_exact_mean(F.col("point")[axis]) for axis in range(len(FEATURES)))).alias("mean")
+    """Like `_exact_mean`, but quicker: standardised values are small enough to be summed as integers."""
+
+    def mean(values: Column) -> Column:
+        total = F.sum(F.rint(values * _UNITS).cast("long"))
+        return F.least(F.greatest(total / F.count("*") / _UNITS, F.min(values)), F.max(values))
+
+    return F.array(*(mean(F.col("point")[axis]) for axis in range(len(FEATURES)))).alias("mean")
 
 
 def _band_means(points: DataFrame, n_assets: int, groups: int) -> Centres:
@@ -88,25 +92,26 @@ def _band_means(points: DataFrame, n_assets: int, groups: int) -> Centres:
     return [mean for _, mean in sorted(points.groupBy(band).agg(_mean_point()).collect())]
 
 
+def _farthest(points: DataFrame, centres: Centres) -> list[float] | None:
+    """The point that lies farthest from all centres, to fill an empty group. None if all points are centres."""
+    distance = F.array_min(_distances(centres))
+    row = points.where(distance > 0).orderBy(distance.desc(), "point").first()
+    return row and row.point
+
+
 def _settle(points: DataFrame, centres: Centres, groups: int, tolerated_moves: float) -> Centres:
     """Lloyd's iteration. Each pass is one aggregation that returns one row per group.
 
     It gives the centres whose groups would lose at most `tolerated_moves` assets to one more pass.
     """
-    point = F.col("point")
-    fits = {"fit": _nearest(point, F.col("centres")), "earlier_fit": _nearest(point, F.col("earlier"))}
-    figures = [
-        _mean_point(),
-        F.max(F.struct("fit.distance", point)).alias("farthest"),
-        F.count_if(~F.col("fit.group").eqNullSafe(F.col("earlier_fit.group"))).alias("moves"),
-    ]
+    mean = _mean_point()
     earlier: Centres = []
     while True:
-        fitted = points.withColumns({"centres": _constant(centres), "earlier": _constant(earlier)}).withColumns(fits)
-        found = sorted(fitted.groupBy("fit.group").agg(*figures).collect())
+        group = _nearest(_distances(centres))
+        moves = F.count_if(~group.eqNullSafe(_nearest(_distances(earlier)))).alias("moves")
+        found = sorted(points.groupBy(group.alias("group")).agg(mean, moves).collect())
         in_use = [centres[row.group] for row in found]
-        distance, farthest = max(row.farthest for row in found)
-        if len(in_use) < groups and distance > 0:
+        if len(in_use) < groups and (farthest := _farthest(points, centres)):
             earlier, centres = [], [*in_use, farthest]
         elif sum(row.moves for row in found) > tolerated_moves:
             earlier, centres = in_use, [row.mean for row in found]
