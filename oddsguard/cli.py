@@ -39,6 +39,7 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "lake": (str, "path of the lake"),
     "serving": (str, "path of the serving folder"),
     "store": (str, "path under which this job keeps its tables"),
+    "model": (str, "path under which the model's versions are stored"),
     "output": (str, "new folder for the whole result as Parquet; without it the first rows are shown"),
     "checkpoints": (str, "path of the stream's checkpoints"),
     "trigger_seconds": (int, "time between micro-batches"),

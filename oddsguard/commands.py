@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from oddsguard import settings
 from oddsguard.functions.times import DAY, instant_of
-from oddsguard.jobs import incremental, landing, marts, upkeep
+from oddsguard.jobs import incremental, landing, marts, training, upkeep
 from oddsguard.jobs.redrive import redrive_dead_letters
 from oddsguard.operators.checking import check_events
 from oddsguard.operators.encoding import encode_events
@@ -243,6 +243,33 @@ def summarize(spark: SparkSession, lake: Lake, store: str, output: str | None =
     _deliver(summaries.distinct_counts().orderBy(F.desc("period")), output)
 
 
+def learn_prices(lake: Lake, model: str, output: str | None = None) -> None:
+    """Learn from the calibration mart how to correct prices, and store the model."""
+    _deliver(training.train_recalibration(lake.marts["calibration_scores"].read(), model), output)
+
+
+def correct_prices(lake: Lake, model: str, output: str | None = None) -> None:
+    """Turn the latest prices of open markets into probabilities with a model from learn-prices."""
+    bars = lake.marts["minute_bars"].read()
+    _deliver(training.correct_open_prices(bars, lake.resolutions.read(), model), output)
+
+
+def learn_swings(lake: Lake, model: str, as_of: datetime | None = None, output: str | None = None) -> None:
+    """Learn the risk of a swing in the next minute, and score the last two days with it."""
+    now = instant_of(as_of or datetime.now(UTC))
+    _deliver(training.train_swing_risk(lake.marts["minute_bars"].read(), now, model), output)
+
+
+def learn_peers(lake: Lake, model: str, output: str | None = None) -> None:
+    """Group the lake's assets by how they trade."""
+    _deliver(training.train_peer_groups(lake.valid.read(), model), output)
+
+
+def learn_minutes(lake: Lake, model: str, output: str | None = None) -> None:
+    """Learn what normal minutes look like, and list the most unusual ones that no rule flags."""
+    _deliver(training.train_normal_minutes(lake.marts["minute_bars"].read(), model), output)
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query over a folder of captures."""
     known = all_queries()

@@ -1,8 +1,8 @@
 """Groups of assets that trade alike, so that thresholds can be set for each group.
 
-This is k-means, started from equal-sized activity bands instead of random points, and with exact sums.
-So the groups are never worse than those bands, and they do not depend on a seed or on how
-the rows are partitioned, neither of which MLlib's k-means can promise.
+This is k-means, started from equal-sized activity bands instead of random points, and with exact sums. So
+the groups are never worse than those bands, and they depend neither on a seed nor on how the rows are
+partitioned. MLlib's k-means promises neither.
 """
 
 from dataclasses import dataclass, replace

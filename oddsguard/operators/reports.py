@@ -50,8 +50,8 @@ def dead_letter_reasons(dlq: DataFrame, rarest_first: bool = False) -> DataFrame
 def dead_letter_sample(dlq: DataFrame, per_reason: int = 20, seed: int = 0) -> DataFrame:
     """A repeatable random sample of each reason's rejects, so that rare faults are seen too.
 
-    The sample is the records with the smallest seeded hash. Each task keeps only its own smallest before
-    the shuffle, so a common reason does not gather in one place.
+    The sample is the records with the smallest seeded hash. For samples of up to 1,000, Spark has each task
+    keep only its own smallest before the shuffle, so a common reason does not gather in one place.
     """
     lottery = Window.partitionBy("reject_reason").orderBy(F.xxhash64(F.lit(seed), "record_id"), "record_id")
     drawn = dlq.withColumn("draw", F.row_number().over(lottery)).where(F.col("draw") <= per_reason)

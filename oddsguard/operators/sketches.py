@@ -18,8 +18,8 @@ DAILY_SUMMARY = columns(day=DATE, n_events=LONG, **dict.fromkeys(_COUNTED, BINAR
 _HLL_BITS = 14
 # Quantiles are off by at most one part in this many of a group's rows.
 _QUANTILE_ACCURACY = 5_000
-# Tracking this many keys keeps every count within 0.05 percent of all records.
-_TRACKED_KEYS = 5_000
+# Tracking this many times more keys than can be busy keeps counts within a tenth of the share that is busy.
+_TRACKING_MARGIN = 30
 # The sketches of all tasks are merged in this many groups first, so that no task merges them all.
 _MERGE_GROUPS = 256
 
@@ -77,7 +77,7 @@ def busiest_keys(records: DataFrame, min_share: float = 0.005) -> DataFrame:
     """
     reported_share = 0.9 * min_share
     most_keys = int(1 / reported_share) + 1
-    tracked = max(_TRACKED_KEYS, round(25 / min_share))
+    tracked = round(_TRACKING_MARGIN / min_share)
     partial = records.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.call_function("approx_top_k_accumulate", F.col("record_key"), F.lit(tracked)).alias("sketch"),
         F.count("*").alias("n"),

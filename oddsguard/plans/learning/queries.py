@@ -1,61 +1,38 @@
 """Training, storing and applying the models."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from oddsguard.functions.times import DAY, floor_to, shifted
-from oddsguard.models import peer_groups, recalibration, swing_risk, unusual_minutes
-from oddsguard.models.store import save_model
+from oddsguard.jobs import training
+from oddsguard.models.recalibration import monotone_calibration
 from oddsguard.operators.bars import minute_bars
 from oddsguard.plans.outcomes.queries import calibration_scores
-from oddsguard.schemas import BAR_KEY
 from oddsguard.sources.captures import Captures
 from oddsguard.sources.workspace import materialize, new_folder
 from oddsguard.streaming.replay import last_arrival
 
-log = logging.getLogger(__name__)
-
 
 def learn_price_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each resolved token's final price as a corrected probability of winning."""
-    scores = materialize(calibration_scores(spark, data_dir).select("asset_id", "final_price", "won"))
-    model = recalibration.fit_recalibration(scores)
-    save_model(spark, new_folder(spark, "recalibration"), model)
-    return recalibration.recalibrate(scores, model)
+    return training.train_recalibration(calibration_scores(spark, data_dir), new_folder(spark, "recalibration"))
 
 
 def learn_monotone_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A never-decreasing map from final price to win rate, which assumes no shape."""
-    return recalibration.monotone_calibration(calibration_scores(spark, data_dir))
+    return monotone_calibration(calibration_scores(spark, data_dir))
 
 
 def learn_swing_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of a swing in the next minute for the last two days, learned from the days before."""
     events = Captures(spark, data_dir).events()
-    examples = materialize(swing_risk.swing_examples(minute_bars(events)))
-    is_recent = F.col("minute") >= shifted(floor_to(last_arrival(events), DAY), -DAY)
-    model = swing_risk.fit_swing_risk(examples.where(~is_recent))
-    recent = examples.where(is_recent)
-    quality = swing_risk.risk_quality(recent, model)
-    log.info("swing risk on the held-out days: %s", quality)
-    save_model(spark, new_folder(spark, "swing-risk"), model, **quality)
-    return recent.select(*BAR_KEY.names, "swung", model.probability().alias("risk"))
+    return training.train_swing_risk(minute_bars(events), last_arrival(events), new_folder(spark, "swing-risk"))
 
 
 def learn_asset_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's trading profile, and which of four peer groups it belongs to."""
-    profiles = materialize(peer_groups.trading_profiles(Captures(spark, data_dir).events()))
-    model = peer_groups.fit_peer_groups(profiles)
-    save_model(spark, new_folder(spark, "peer-groups"), model)
-    return model.assign(profiles)
+    return training.train_peer_groups(Captures(spark, data_dir).events(), new_folder(spark, "peer-groups"))
 
 
 def learn_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most unusual market-minutes among those that no detector flags."""
     bars = materialize(minute_bars(Captures(spark, data_dir).events()))
-    minutes = materialize(unusual_minutes.unflagged_minutes(bars))
-    model = unusual_minutes.fit_normal_minutes(minutes)
-    save_model(spark, new_folder(spark, "normal-minutes"), model)
-    return unusual_minutes.most_unusual(minutes, model)
+    return training.train_normal_minutes(bars, new_folder(spark, "normal-minutes"))

@@ -74,6 +74,25 @@ def test_command_writes_rows(spark, run, odd_dir, tmp_path, line):
     assert sum(pq.read_metadata(file).num_rows for file in out.rglob("*.parquet")) > 0
 
 
+def test_models_are_trained_on_a_lake_and_used_later(spark, run, odd_dir, tmp_path):
+    lake = f"--lake {tmp_path}/lake"
+    run(f"land --records {odd_dir}/event_topic.parquet {lake} --name everything")
+    run(f"resolve --listings {odd_dir}/market_listings.parquet {lake}")
+    run(f"build {lake}")
+    assert "peer_group" in run(f"learn-peers {lake} --model {tmp_path}/peers")
+    assert "main_signal" in run(f"learn-minutes {lake} --model {tmp_path}/minutes")
+
+    run(f"learn-swings {lake} --model {tmp_path}/swings --as-of 2026-03-08")
+    stored = json.loads(next((tmp_path / "swings").glob("*.json")).read_text())
+    assert stored["quality"]["n_swings"] > 0 and 0 < stored["quality"]["roc_area"] < 1
+
+    run(f"learn-prices {lake} --model {tmp_path}/prices")
+    run(f"correct-prices {lake} --model {tmp_path}/prices --output {tmp_path}/corrected")
+    corrected = pq.read_table(tmp_path / "corrected").to_pydict()
+    assert sorted(corrected["asset_id"]) == ["d", "early", "g", "h", "i", "unsized"]
+    assert all(0 <= chance <= 1 for chance in corrected["win_probability"])
+
+
 def test_a_failed_data_test_fails_the_build(spark, run, lake):
     lake.valid.append(events_table(spark, [event(event_type="cancel")]))
     assert "stage_events.event_type accepted_values" in run(f"build --lake {lake.path}", status=1)
