@@ -10,20 +10,20 @@ from oddsguard.functions import tagged_json, typed_json
 from oddsguard.functions.binding import let
 from oddsguard.functions.numbers import lenient_double
 from oddsguard.functions.text import strip
-from oddsguard.functions.times import from_epoch, from_iso
+from oddsguard.functions.times import from_epoch, from_iso, iso_text
 from oddsguard.schemas import EVENT, EVENT_FIELDS, EVENT_TYPES, MIN_EVENT_ID_LENGTH, TEXT, WIRE_EVENT
 
 _TEXT_FIELDS = [field.name for field in EVENT if field.dataType == TEXT]
 
 
-def _event_time(tagged: Column) -> Column:
-    stated = let(tagged_json.string(tagged), from_iso)
-    counted = from_epoch(tagged_json.text(tagged), per_second=1)
-    return F.when(tagged_json.is_string(tagged), stated).otherwise(counted)
+def _time_text(tagged: Column) -> Column:
+    """A time as ISO-8601 text, also where it is given as a JSON integer of epoch seconds."""
+    counted = let(from_epoch(tagged_json.text(tagged), per_second=1), iso_text)
+    return F.coalesce(tagged_json.string(tagged), counted)
 
 
 def _field_by_field(**readers: Callable[[Column], Column]) -> Column:
-    """The payload's event, with each field read from its tagged value: as text, unless named here."""
+    """The payload as a WIRE_EVENT, each field read from its tagged value: as text, unless named here."""
 
     def event(members: Column) -> Column:
         return F.struct(*(readers.get(name, tagged_json.text)(members[name]).alias(name) for name in EVENT_FIELDS))
@@ -33,7 +33,11 @@ def _field_by_field(**readers: Callable[[Column], Column]) -> Column:
 
 @cache
 def _strict_event() -> Column:
-    return _field_by_field(event_ts=_event_time, price=tagged_json.number, size=tagged_json.number)
+    # Read as text, an integer could not be told from a quoted one, so only times with a clock are ordinary.
+    ordinary = typed_json.ordinary_object(F.col("payload"), WIRE_EVENT, _TEXT_FIELDS)
+    with_a_clock = let(ordinary, lambda event: F.when(event["event_ts"].contains(":"), event))
+    exact = _field_by_field(event_ts=_time_text, price=tagged_json.number, size=tagged_json.number)
+    return F.coalesce(with_a_clock, exact)
 
 
 @cache
@@ -44,7 +48,7 @@ def _lenient_event() -> Column:
     def number(tagged: Column) -> Column:
         return F.coalesce(tagged_json.number(tagged), lenient_double(tagged_json.string(tagged)))
 
-    return _field_by_field(event_type=event_type, event_ts=_event_time, price=number, size=number)
+    return _field_by_field(event_type=event_type, event_ts=_time_text, price=number, size=number)
 
 
 def parse_events(records: DataFrame, lenient: bool = False) -> DataFrame:
@@ -55,16 +59,9 @@ def parse_events(records: DataFrame, lenient: bool = False) -> DataFrame:
 
     The fields come out of a generator, so that a later filter on them cannot repeat the parsing.
     """
-    if lenient:
-        return records.select("*", F.inline(F.array(_lenient_event())))
-    ordinary, instant = F.col("ordinary"), F.col("instant")
-    quickly = F.when(instant.isNotNull(), ordinary.withField("event_ts", instant))
-    return (
-        records.withColumn("ordinary", typed_json.ordinary_object(F.col("payload"), WIRE_EVENT, _TEXT_FIELDS))
-        .withColumn("instant", from_iso(ordinary["event_ts"]))
-        .withColumn("event", quickly.otherwise(_strict_event()))
-        .select(*records.columns, F.inline(F.array("event")))
-    )
+    parsed = records.withColumn("event", _lenient_event() if lenient else _strict_event())
+    dated = F.col("event").withField("event_ts", from_iso(F.col("event.event_ts")))
+    return parsed.select(*records.columns, F.inline(F.array(dated)))
 
 
 def reject_reason() -> Column:

@@ -4,7 +4,7 @@
 uses earlier minutes only, so that a burst cannot hide in its own baseline.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from oddsguard.functions.numbers import finite, fixed_point, rounded
@@ -26,7 +26,7 @@ MOMENTS = columns(n=LONG, mu=DOUBLE, variance=DOUBLE, low=DOUBLE, high=DOUBLE)
 VOLUME_HISTORY = columns(asset_id=TEXT, history=MOMENTS)
 
 
-def _moments(frame: Window | None = None) -> Column:
+def _moments(frame: WindowSpec | None = None) -> Column:
     aggregates = dict(zip(MOMENTS.names, (F.count, F.avg, F.var_pop, F.min, F.max), strict=True))
     return F.struct(
         *(

@@ -30,6 +30,7 @@ EVENT = columns(
     size=DOUBLE,
     side=TEXT,
 )
+# The event as it is written in JSON, where its time is text.
 WIRE_EVENT = columns(**{field.name: field.dataType for field in EVENT} | {"event_ts": TEXT})
 EVENT_FIELDS = tuple(EVENT.names)
 OPTIONAL_FIELDS = ("outcome", "size", "side")

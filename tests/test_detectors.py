@@ -58,6 +58,21 @@ def test_a_silent_outcome_raises_a_false_alarm_unless_its_price_is_carried_forwa
     ]
 
 
+def test_a_carried_total_on_the_tolerance_is_judged_as_the_doubles_add_up(spark):
+    # Every minute sums to exactly 1.25 on paper, but the order of the doubles decides which side it falls on.
+    minutes = [(0.1, 0.2, 0.3, 0.65), (0.01, 0.34, 0.8, 0.1), (0.01, 0.05, 0.6, 0.59), (0.4, 0.4, 0.4, 0.05)]
+    rows = [
+        event(60 * minute, price, asset_id=asset)
+        for minute, prices in enumerate(minutes)
+        for position, (asset, price) in enumerate(zip("abcd", prices, strict=True))
+        if minute == 0 or price != minutes[minute - 1][position]
+    ]
+    expected = [a + b + c + d - 1 > 0.25 for a, b, c, d in minutes]
+    found = coherence.carried_forward_coherence(bars_of(spark, rows), tolerance=0.25)
+    assert [verdict for _, verdict in rows_of(found, "minute", "is_incoherent")] == expected
+    assert set(expected) == {False, True}
+
+
 def test_coherence_flags_need_two_prices_and_explain_themselves(spark):
     markets = {"high": [0.6, 0.6], "low": [0.25, 0.25, 0.25], "fair": [0.62, 0.38], "lone": [0.62, None]}
     rows = [
