@@ -14,6 +14,7 @@ from oddsguard.jobs.marts import BuildFailed
 from oddsguard.jobs.upkeep import StaleMarts
 from oddsguard.session import build_session
 from oddsguard.settings import TRIGGER_SECONDS, Thresholds
+from oddsguard.sources.captures import stream_capture
 from oddsguard.sources.lake import Lake, Marts
 from oddsguard.sources.table import ConcurrentChange
 from oddsguard.sources.topics import open_topic
@@ -43,27 +44,47 @@ _OPTIONS: dict[str, tuple[Callable[[str], Any], str]] = {
     "output": (str, "new folder for the whole result as Parquet; without it the first rows are shown"),
     "checkpoints": (str, "path of the stream's checkpoints"),
     "trigger_seconds": (int, "time between micro-batches"),
+    "max_per_trigger": (int, "most files of a folder, or records of a broker, in a micro-batch; the others wait"),
+    "disorder_seconds": (int, "how far the input may be out of arrival order; windows stay open that much longer"),
     "name": (str, "name of the query, or the name under which a capture is landed once"),
     "source": (str, "feed name to put into the events"),
     "load": (int, "number of the load; each number is applied once"),
     "swing_range": (float, "smallest price range that is a swing"),
     "coherence_tolerance": (float, "how far outcome prices may sum away from 1"),
     "volume_z": (float, "smallest z-score that is a volume outlier"),
-    "buckets": (int, "number of hash partitions of the monitor's keyed tables"),
+    "alert_rate": (float, "share of its bars on which each peer group is to alert"),
+    "top": (int, "how many minutes to list"),
+    "schema": (str, "path of a JSON Schema file"),
+    "proposed": (str, "path of a JSON Schema file that is to replace it"),
+    "max_lead_seconds": (int, "how long after its arrival an event may be dated"),
     "max_markets": (int, "list only this many of the most recently listed markets"),
     "as_of": (_moment, "ISO-8601 date or time to use instead of now; UTC unless it has an offset"),
     "days": (int, "days to keep"),
     "max_age_seconds": (int, "greatest age of a fresh mart"),
-    "min_age_seconds": (int, "how long a path must have been unused"),
     "target_file_bytes": (int, "size to aim for"),
 }
+# Parameters that are streams: the option that says where each is read from, and the capture that it holds.
+_STREAMS = {
+    "frame_stream": ("frames", "venue_frames"),
+    "event_stream": ("events", "market_events"),
+    "subscription": ("topic", "event_topic"),
+}
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, default: Any = inspect.Parameter.empty) -> None:
     if name == "runner":
         _add_option(parser, "checkpoints")
         _add_option(parser, "trigger_seconds", TRIGGER_SECONDS)
+        _add_option(parser, "disorder_seconds", 0)
         parser.add_argument("--once", action="store_true", help="process what is there and stop")
+        parser.add_argument(
+            "--input-complete",
+            action="store_true",
+            help="like --once, for input in any order to which nothing will be added: no window waits for arrivals",
+        )
+    elif name in _STREAMS:
+        _add_option(parser, _STREAMS[name][0])
+        _add_option(parser, "max_per_trigger", None)
     elif name == "thresholds":
         for field in fields(Thresholds):
             _add_option(parser, field.name, field.default)
@@ -84,8 +105,16 @@ def _argument(name: str, options: argparse.Namespace) -> Any:
             return Lake(build_session(), options.lake)
         case "serving":
             return options.serving and Marts(build_session(), options.serving)
+        case "subscription":
+            return options.topic.subscribe(build_session(), options.max_per_trigger)
+        case "frame_stream" | "event_stream":
+            option, capture = _STREAMS[name]
+            return stream_capture(build_session(), getattr(options, option), capture, options.max_per_trigger)
+        case "runner" if options.input_complete:
+            return Runner(options.checkpoints, input_complete=True, disorder_seconds=None)
         case "runner":
-            return Runner(options.checkpoints, None if options.once else options.trigger_seconds)
+            trigger_seconds = None if options.once else options.trigger_seconds
+            return Runner(options.checkpoints, trigger_seconds, disorder_seconds=options.disorder_seconds)
         case "thresholds":
             return Thresholds(**{field.name: getattr(options, field.name) for field in fields(Thresholds)})
         case _:

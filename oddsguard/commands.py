@@ -1,35 +1,36 @@
 """What the command line can do. Each function is one command, and its parameters are its options."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsguard import settings
-from oddsguard.functions.times import DAY, instant_of
-from oddsguard.jobs import incremental, landing, marts, training, upkeep
+from oddsguard.functions.times import instant_of
+from oddsguard.jobs import incremental, landing, marts, reviews, training, upkeep
+from oddsguard.jobs.collector import run_collector
 from oddsguard.jobs.redrive import redrive_dead_letters
+from oddsguard.models.unusual_minutes import LISTED_MINUTES
+from oddsguard.operators.arrivals import MAX_LEAD_SECONDS
 from oddsguard.operators.checking import check_events
 from oddsguard.operators.encoding import encode_events
 from oddsguard.operators.frames import DEFAULT_SOURCE
 from oddsguard.operators.listings import active_tokens, listed_settlements
+from oddsguard.operators.tuning import ALERT_RATE
+from oddsguard.operators.validation import schema_violations
 from oddsguard.plans.directory import all_queries
+from oddsguard.schemas import EVENT_DOCUMENT
 from oddsguard.settings import Thresholds
-from oddsguard.sources.captures import read_capture, stream_capture
+from oddsguard.sources.captures import read_capture
 from oddsguard.sources.lake import Lake, Marts
 from oddsguard.sources.topics import Topic
 from oddsguard.streaming import monitors
-from oddsguard.streaming.ingest import start_ingest, start_tail
-from oddsguard.streaming.landing import (
-    start_deduplication,
-    start_lake_stream,
-    start_price_flags,
-    start_watermarked_windows,
-    window_table,
-)
-from oddsguard.streaming.runner import Runner, await_all
-from oddsguard.streaming.windows import LateRows
+from oddsguard.streaming.ingest import Ingest, Tail
+from oddsguard.streaming.landing import Deduplication, LakeStream, PriceFlags
+from oddsguard.streaming.runner import Runner
+from oddsguard.streaming.windows import WatermarkedWindows
 
 _ROWS_SHOWN = 50
 
@@ -41,86 +42,118 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _day_of(moment: datetime | None) -> date:
+    return (moment or datetime.now(UTC)).astimezone(UTC).date()
+
+
 def ingest(
-    spark: SparkSession,
-    frames: str,
-    topic: Topic,
-    dead_letters: Topic,
-    runner: Runner,
-    source: str = DEFAULT_SOURCE,
+    frame_stream: DataFrame, topic: Topic, dead_letters: Topic, runner: Runner, source: str = DEFAULT_SOURCE
 ) -> None:
     """Stream raw frames onto the event topic, dead-lettering whatever gives no event."""
-    await_all(start_ingest(stream_capture(spark, frames, "venue_frames"), topic, dead_letters, runner, source))
+    runner.run(Ingest(topic, dead_letters, source), frame_stream)
 
 
-def stream(
-    spark: SparkSession, topic: Topic, lake: Lake, runner: Runner, swing_range: float = settings.SWING_RANGE
-) -> None:
+def stream(subscription: DataFrame, lake: Lake, runner: Runner, swing_range: float = settings.SWING_RANGE) -> None:
     """Stream the event topic into the zones valid, dlq and flagged."""
-    await_all(start_lake_stream(topic.subscribe(spark), lake, runner, swing_range))
+    runner.run(LakeStream(lake, swing_range), subscription)
 
 
-def tail(spark: SparkSession, topic: Topic, copy: Topic, runner: Runner) -> None:
+def collect(
+    frame_stream: DataFrame,
+    listings: str,
+    topic: Topic,
+    dead_letters: Topic,
+    lake: Lake,
+    serving: Marts,
+    runner: Runner,
+    thresholds: Thresholds,
+    source: str = DEFAULT_SOURCE,
+) -> None:
+    """Ingest and land the frames that are new, then run the batch cycle: the whole collector, once."""
+    read_listings = partial(read_capture, lake.spark, listings, "market_listings")
+    ingestion = Ingest(topic, dead_letters, source)
+    run_collector(frame_stream, read_listings, ingestion, lake, serving, runner, thresholds).show()
+
+
+def tail(subscription: DataFrame, copy: Topic, runner: Runner) -> None:
     """Copy a topic's records as text to another topic or folder."""
-    await_all([start_tail(topic.subscribe(spark), copy, runner)])
+    runner.run(Tail(copy), subscription)
 
 
-def deduplicate(spark: SparkSession, events: str, lake: Lake, runner: Runner) -> None:
+def deduplicate(event_stream: DataFrame, lake: Lake, runner: Runner) -> None:
     """Stream events into the valid zone, each distinct one once."""
-    await_all([start_deduplication(stream_capture(spark, events, "market_events"), lake, runner)])
+    runner.run(Deduplication(lake), event_stream)
 
 
 def watch_swings(
-    spark: SparkSession, events: str, lake: Lake, runner: Runner, swing_range: float = settings.SWING_RANGE
+    event_stream: DataFrame, lake: Lake, runner: Runner, swing_range: float = settings.SWING_RANGE
 ) -> None:
     """Flag price swings in a stream of events that are already checked."""
-    await_all([start_price_flags(stream_capture(spark, events, "market_events"), lake, runner, swing_range)])
+    runner.run(PriceFlags(lake, swing_range), event_stream)
 
 
-def watch_windows(spark: SparkSession, events: str, lake: Lake, store: str, runner: Runner) -> None:
-    """Keep sliding-window figures under a plain watermark, landing every event and logging late rows."""
-    arriving = stream_capture(spark, events, "market_events")
-    windowing, landed = start_watermarked_windows(arriving, lake, window_table(spark, store), runner)
-    late_rows = LateRows()
-    await_all([windowing, landed], meanwhile=lambda: late_rows.note(windowing))
+def watch_windows(event_stream: DataFrame, lake: Lake, runner: Runner) -> None:
+    """Keep sliding-window figures under a plain watermark, landing every event and counting the late ones."""
+    runner.run(WatermarkedWindows(lake), event_stream)
 
 
 def watch_volume(
-    spark: SparkSession,
-    events: str,
-    store: str,
-    runner: Runner,
-    volume_z: float = settings.VOLUME_Z,
-    buckets: int = monitors.BUCKETS,
+    spark: SparkSession, event_stream: DataFrame, store: str, runner: Runner, volume_z: float = settings.VOLUME_Z
 ) -> None:
     """Flag volume bursts as each minute closes."""
-    monitor = monitors.VolumeBursts(spark, store, volume_z, buckets)
-    await_all([monitor.start(stream_capture(spark, events, "market_events"), runner)])
+    runner.run(monitors.VolumeBursts(spark, store, volume_z), event_stream)
 
 
 def watch_coherence(
     spark: SparkSession,
-    events: str,
+    event_stream: DataFrame,
     store: str,
     runner: Runner,
     coherence_tolerance: float = settings.COHERENCE_TOLERANCE,
-    buckets: int = monitors.BUCKETS,
 ) -> None:
     """Keep a live table of every market's sum of outcome prices."""
-    monitor = monitors.LiveCoherence(spark, store, coherence_tolerance, buckets)
-    await_all([monitor.start(stream_capture(spark, events, "market_events"), runner)])
+    runner.run(monitors.LiveCoherence(spark, store, coherence_tolerance), event_stream)
 
 
-def watch_rejects(spark: SparkSession, topic: Topic, store: str, runner: Runner) -> None:
+def watch_rejects(spark: SparkSession, subscription: DataFrame, store: str, runner: Runner) -> None:
     """Keep a live table of the reject rate per hour."""
-    await_all([monitors.RejectRate(spark, store).start(topic.subscribe(spark), runner)])
+    runner.run(monitors.RejectRate(spark, store), subscription)
 
 
-def watch_closed(spark: SparkSession, events: str, listings: str, store: str, runner: Runner) -> None:
+def watch_closed(spark: SparkSession, event_stream: DataFrame, listings: str, store: str, runner: Runner) -> None:
     """Raise an alert for every trade dated after its market closed."""
     monitor = monitors.TradesAfterClose(spark, store)
     monitor.refresh_catalogue(read_capture(spark, listings, "market_listings"))
-    await_all([monitor.start(stream_capture(spark, events, "market_events"), runner)])
+    runner.run(monitor, event_stream)
+
+
+def print_schema() -> None:
+    """Print the event schema as a JSON Schema document, for producers."""
+    print(json.dumps(EVENT_DOCUMENT, indent=2))
+
+
+def write_schema(spark: SparkSession, schema: str) -> None:
+    """Write the event schema to a new JSON Schema file."""
+    reviews.write_schema(spark, schema)
+
+
+def check_schema(
+    spark: SparkSession, topic: Topic, schema: str, proposed: str | None = None, output: str | None = None
+) -> None:
+    """Count the keywords of a schema file that a topic breaks, or compare the file with a proposed one."""
+    if proposed:
+        report = reviews.compare_schema_files(topic.read(spark), schema, proposed)
+    else:
+        violations = schema_violations(topic.read(spark), reviews.read_schema(spark, schema))
+        report = violations.groupBy("field", "keyword").count().orderBy(F.desc("count"))
+    _deliver(report, output)
+
+
+def check_clocks(
+    spark: SparkSession, events: str, store: str, max_lead_seconds: int = MAX_LEAD_SECONDS, output: str | None = None
+) -> None:
+    """Store the events dated well after their arrival for review, and report on them by source and day."""
+    _deliver(reviews.review_future_dated(read_capture(spark, events, "market_events"), store, max_lead_seconds), output)
 
 
 def subscriptions(
@@ -175,8 +208,7 @@ def freshness(
 
 def prune(lake: Lake, as_of: datetime | None = None, days: int = settings.RETENTION_DAYS) -> None:
     """Take expired dates out of the zones valid and dlq."""
-    today = (as_of or datetime.now(UTC)).astimezone(UTC).date()
-    print(json.dumps(upkeep.prune_lake(lake, today, days)))
+    print(json.dumps(upkeep.prune_lake(lake, _day_of(as_of), days)))
 
 
 def compact(lake: Lake, target_file_bytes: int = upkeep.TARGET_FILE_BYTES) -> None:
@@ -185,10 +217,14 @@ def compact(lake: Lake, target_file_bytes: int = upkeep.TARGET_FILE_BYTES) -> No
         upkeep.compact(zone, target_file_bytes)
 
 
-def unused(lake: Lake, serving: Marts | None = None, min_age_seconds: int = DAY) -> None:
-    """List the paths that no table needs any more. They are never deleted for you."""
-    for path in upkeep.unused_paths(lake, min_age_seconds, serving):
-        print(path)
+def maintain(
+    lake: Lake,
+    as_of: datetime | None = None,
+    days: int = settings.RETENTION_DAYS,
+    target_file_bytes: int = upkeep.TARGET_FILE_BYTES,
+) -> None:
+    """Prune, then compact. Meant to run once a day."""
+    print(json.dumps(upkeep.run_upkeep(lake, _day_of(as_of), days, target_file_bytes)))
 
 
 def land(
@@ -236,10 +272,15 @@ def merge_resolutions(spark: SparkSession, listings: str, store: str) -> None:
     incremental.ResolutionStore(spark, store).merge(load)
 
 
+def merge_summaries(spark: SparkSession, events: str, store: str, load: int) -> None:
+    """Merge one numbered load of events into stored daily summaries."""
+    incremental.SummaryStore(spark, store).merge(read_capture(spark, events, "market_events"), load)
+
+
 def summarize(spark: SparkSession, lake: Lake, store: str, output: str | None = None) -> None:
-    """Refresh the daily summaries of the valid zone, and estimate distinct counts from all stored ones."""
+    """Store daily summaries of all events that a lake ever held, and estimate distinct counts from them."""
     summaries = incremental.SummaryStore(spark, store)
-    summaries.refresh(lake.valid.rows())
+    summaries.follow(lake)
     _deliver(summaries.distinct_counts().orderBy(F.desc("period")), output)
 
 
@@ -265,9 +306,14 @@ def learn_peers(lake: Lake, model: str, output: str | None = None) -> None:
     _deliver(training.train_peer_groups(lake.valid.read(), model), output)
 
 
-def learn_minutes(lake: Lake, model: str, output: str | None = None) -> None:
+def learn_thresholds(lake: Lake, model: str, alert_rate: float = ALERT_RATE, output: str | None = None) -> None:
+    """Derive swing and volume thresholds that give every peer group the same alert rate."""
+    _deliver(training.train_peer_thresholds(lake.valid.read(), model, alert_rate), output)
+
+
+def learn_minutes(lake: Lake, model: str, top: int = LISTED_MINUTES, output: str | None = None) -> None:
     """Learn what normal minutes look like, and list the most unusual ones that no rule flags."""
-    _deliver(training.train_normal_minutes(lake.marts["minute_bars"].read(), model), output)
+    _deliver(training.train_normal_minutes(lake.marts["minute_bars"].read(), model, top), output)
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:

@@ -32,9 +32,14 @@ def is_trade() -> Column:
     return F.col("event_type") == "trade"
 
 
+def traded_size() -> Column:
+    """What an event adds to the volume: 0 unless it is a trade, null for a trade of unknown size."""
+    return F.when(is_trade(), finite(F.col("size"))).otherwise(0.0)
+
+
 def traded_volume() -> Column:
     """The summed size of trades: 0 without trades, null if every event is a trade of unknown size."""
-    return F.sum(F.when(is_trade(), finite(F.col("size"))).otherwise(0.0))
+    return F.sum(traded_size())
 
 
 def price_range() -> Column:

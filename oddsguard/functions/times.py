@@ -98,8 +98,15 @@ def is_iso_datetime(text: Column) -> Column:
 
 
 def is_rfc3339(text: Column) -> Column:
-    """Whether the text is a real date-time with 'T', seconds, and 'Z' or an offset."""
-    return text.rlike(_RFC_3339) & F.substring(text, 1, 10).try_cast("date").isNotNull()
+    """Whether the text is a real date-time with 'T', seconds, and 'Z' or an offset.
+
+    Second 60 is real where leap seconds can fall: at the end of a UTC month.
+    """
+    second_before = F.regexp_replace(text, r"^(.{17})60", "$159")
+    after = shifted(second_before.try_cast("timestamp"), 1)
+    opens_month = (F.pmod(F.unix_seconds(after), F.lit(DAY)) == 0) & (F.dayofmonth(utc_date(after)) == 1)
+    is_leap_second = (F.substring(text, 18, 2) == "60") & second_before.rlike(_RFC_3339) & opens_month
+    return F.substring(text, 1, 10).try_cast("date").isNotNull() & (text.rlike(_RFC_3339) | is_leap_second)
 
 
 def iso_text(instant: Column | str) -> Column:

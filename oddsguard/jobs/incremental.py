@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from oddsguard.operators.bars import PARTIAL_BAR, combine_partial_bars, finish_bars, partial_bars
 from oddsguard.operators.listings import SETTLEMENT, combine_settlements, resolution_history
-from oddsguard.operators.sketches import DAILY_SUMMARY, daily_summaries, distinct_counts
-from oddsguard.schemas import INT, columns
-from oddsguard.sources.table import Batch, Partitioning, Table
+from oddsguard.operators.sketches import combine_summaries, daily_summaries, distinct_counts
+from oddsguard.schemas import DAILY_SUMMARY, INT, columns
+from oddsguard.sources.lake import Lake
+from oddsguard.sources.table import Batch, Partitioning, Store, Table
 
 
 class BarStore:
@@ -15,7 +16,7 @@ class BarStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         by_date = Partitioning.by_date("bar_date", of="minute")
-        self.table = Table(spark, path, columns(PARTIAL_BAR, last_load=INT), by_date)
+        self.table = Table(Store(spark, path), "bars", columns(PARTIAL_BAR, last_load=INT), by_date)
 
     def merge(self, events: DataFrame, load: int) -> None:
         """Add a numbered load of events. Only its dates are rewritten, and a load counts once."""
@@ -23,7 +24,8 @@ class BarStore:
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             return combine_partial_bars(stored.unionByName(new), F.max("last_load").alias("last_load"))
 
-        self.table.merge(partial_bars(events).withColumn("last_load", F.lit(load)), combine, Batch(f"load:{load}"))
+        if not self.table.store.has(batch := Batch("bar-loads", load)):
+            self.table.merge(partial_bars(events).withColumn("last_load", F.lit(load)), combine, batch)
 
     def read(self) -> DataFrame:
         """The bars, each with the highest number of a load that touched it."""
@@ -34,7 +36,7 @@ class ResolutionStore:
     """Resolutions that accumulate, so that a token outlives the catalogue's memory of its market."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, SETTLEMENT)
+        self.table = Table(Store(spark, path), "settlements", SETTLEMENT)
 
     def merge(self, settled: DataFrame) -> None:
         """Add a load of `listed_settlements`. Loads may come in any order and more than once."""
@@ -45,14 +47,22 @@ class ResolutionStore:
 
 
 class SummaryStore:
-    """One small summary per date, which stays when retention has taken that date's events."""
+    """One small summary per date, which stays when retention has taken that date's events.
+
+    A store is either given loads, or follows one lake.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, DAILY_SUMMARY)
+        self.table = Table(Store(spark, path), "summaries", DAILY_SUMMARY)
+
+    def merge(self, events: DataFrame, load: int) -> None:
+        """Add a numbered load of events to the summaries of its dates. A load counts once."""
+        if not self.table.store.has(batch := Batch("summary-loads", load)):
+            self.table.merge(daily_summaries(events), lambda stored, new: combine_summaries(stored.union(new)), batch)
 
-    def refresh(self, events: DataFrame) -> None:
-        """Replace the summaries of the dates that these events cover, and keep all others."""
-        self.table.upsert(daily_summaries(events), "day")
+    def follow(self, lake: Lake) -> None:
+        """Summarise every event that the lake ever held. Retention leaves the summaries of those that it takes."""
+        self.table.replace(combine_summaries(lake.expired.read().union(daily_summaries(lake.valid.read()))))
 
     def distinct_counts(self) -> DataFrame:
         return distinct_counts(self.table.rows())

@@ -1,47 +1,53 @@
 """Putting records into the lake: the step that the stream repeats, and backfills of whole captures."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from oddsguard.functions.times import from_iso
 from oddsguard.operators.bars import minute_bars
-from oddsguard.operators.checking import accepted, check_events, reject_reason, rejected
+from oddsguard.operators.checking import accepted, check_events, reject_reason, rejected, with_raw_digest
 from oddsguard.operators.coherence import market_coherence
 from oddsguard.operators.encoding import encode_events
 from oddsguard.operators.frames import DEFAULT_SOURCE, dead_letters_of, decode, events_of
-from oddsguard.operators.relational import narrowed_to
+from oddsguard.operators.relational import narrowed_to, union_all
 from oddsguard.operators.windows import replayed_flags
-from oddsguard.schemas import EVENT_FIELDS
+from oddsguard.schemas import DEAD_LETTER_KEY, EVENT_FIELDS
 from oddsguard.settings import COHERENCE_TOLERANCE, SWING_RANGE
 from oddsguard.sources.lake import Lake
-from oddsguard.sources.table import Batch, Table
+from oddsguard.sources.table import Batch, Change, Table
 from oddsguard.sources.workspace import cached, run_together
 
 
-def _slim(checked: DataFrame) -> DataFrame:
-    """What is worth caching of checked records: the raw text is needed only of the rejects."""
+def slim(checked: DataFrame) -> DataFrame:
+    """What is worth keeping of checked records: the raw text is needed only of the rejects."""
     kept = [name for name in (*EVENT_FIELDS, "received_at", "record_id", "reject_reason") if name in checked.columns]
     return checked.select(*kept, F.when(F.col("reject_reason").isNotNull(), F.col("payload")).alias("payload"))
 
 
-def _in_few_files(dead_letters: DataFrame) -> DataFrame:
-    """Dead letters are a sliver of every task's input, and would otherwise be a tiny file each."""
-    return dead_letters.hint("rebalance")
+def in_few_files(findings: DataFrame) -> DataFrame:
+    """Dead letters and flags are a sliver of every task's input, and would otherwise be a tiny file each."""
+    return findings.hint("rebalance")
 
 
-def _land(lake: Lake, batch: Batch, records: DataFrame, *others: tuple[Table, DataFrame]) -> None:
-    """Write cached records, and any other rows made from them, side by side once the cache is filled."""
-    records.count()
-    additions = [(lake.valid, accepted(records)), (lake.dlq, _in_few_files(rejected(records))), *others]
-    run_together(lake.spark, [partial(zone.append, rows, batch) for zone, rows in additions])
+def routed(lake: Lake, checked: DataFrame) -> dict[Table, DataFrame]:
+    """Accepted events for the valid zone, and the other records for the dlq zone."""
+    return {lake.valid: accepted(checked), lake.dlq: in_few_files(rejected(checked))}
 
 
-def land_checked(lake: Lake, checked: DataFrame, batch: Batch) -> None:
-    """Append accepted events to the valid zone and quarantine the other records in the dlq zone."""
-    with cached(_slim(checked)) as records:
-        _land(lake, batch, records)
+def land_checked(lake: Lake, checked: DataFrame, batch: Batch, swing_range: float | None = None) -> None:
+    """Land checked records once under the name `batch`, with the stream's flags if a `swing_range` is given."""
+    if lake.has(batch):
+        return
+    with cached(slim(checked)) as records:
+        records.count()
+        rows = routed(lake, records)
+        if swing_range is not None:
+            rows[lake.flagged] = replayed_flags(accepted(records), swing_range)
+        Change(lake).add(rows).commit(batch)
 
 
 def land_capture(lake: Lake, records: DataFrame, name: str, threshold: float = SWING_RANGE) -> None:
@@ -49,41 +55,47 @@ def land_capture(lake: Lake, records: DataFrame, name: str, threshold: float = S
 
     A capture is landed once under its `name`, however often the job is run.
     """
-    with cached(_slim(check_events(records))) as checked:
-        flags = replayed_flags(accepted(checked), threshold)
-        _land(lake, Batch(f"capture:{name}"), checked, (lake.flagged, flags))
+    land_checked(lake, check_events(records), Batch(f"capture-{name}"), threshold)
 
 
-def _add_missing(zone: Table, offered: DataFrame, time: str, batch: Batch | None = None) -> None:
-    """Append one copy of each offered row that the zone lacks. Rows are equal if all their columns are.
+def _stored_around(zone: Table, offered: DataFrame, time: str) -> DataFrame:
+    """The zone's rows from the first to the last time that is offered, on the dates that are."""
+    if not (partitions := zone.parts_touched_by(offered)):
+        return zone.rows(partitions)
+    first, last = offered.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
+    return zone.rows(partitions).where(F.col(time).between(*(F.timestamp_micros(F.lit(end)) for end in (first, last))))
+
+
+def _missing(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One copy of each offered row whose keys no stored row has. Only look-alikes reach the exact comparison."""
+    alike = narrowed_to(stored, offered, keys).select(*(F.col(key).alias(f"stored_{key}") for key in keys))
+    same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"stored_{key}")) for key in keys))
+    return offered.distinct().join(alike.distinct(), same, "left_anti")
 
-    Only the dates and times that are offered are read, and of those stored rows only the ones that look
-    like an offered row go on to the exact comparison.
-    """
-    names = zone.schema.names
-    missing = offered.select(*names).distinct()
-    if folders := zone.folders_touched_by(offered):
-        first, last = offered.agg(F.min(F.unix_micros(time)), F.max(F.unix_micros(time))).first()
-        in_span = F.col(time).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        alike = narrowed_to(zone.read(folders).where(in_span), offered, names)
-        stored = alike.select(*(F.col(name).alias(f"stored_{name}") for name in names)).distinct()
-        same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in names))
-        missing = missing.join(stored, same, "left_anti")
-    zone.append(missing, batch)
 
+def _missing_events(lake: Lake, events: DataFrame) -> DataFrame:
+    return _missing(events.select(*EVENT_FIELDS), _stored_around(lake.valid, events, "event_ts"), EVENT_FIELDS)
 
-def add_missing_events(valid: Table, events: DataFrame, batch: Batch | None = None) -> None:
-    """Add the events that a zone does not hold yet. An equal event_id alone does not make a repeat."""
-    _add_missing(valid, events, "event_ts", batch)
+
+def _missing_rejects(lake: Lake, letters: DataFrame) -> DataFrame:
+    quarantined, recovered = (_stored_around(zone, letters, "rejected_at") for zone in (lake.dlq, lake.recovered))
+    known = union_all([with_raw_digest(quarantined), recovered])
+    return _missing(with_raw_digest(letters), known, DEAD_LETTER_KEY.names)
 
 
 def backfill_topic(lake: Lake, checked: DataFrame) -> None:
-    """Merge a checked replay of the topic into the lake. Stored rows stay, and a rerun adds nothing."""
-    with cached(_slim(checked)) as records:
+    """Merge a checked replay of the topic into the lake. Stored rows stay, and a rerun adds nothing.
+
+    An event is missing unless the zone has one with all ten fields equal. A reject that a redrive has moved to
+    the valid zone is not quarantined again.
+    """
+    with cached(slim(checked)) as records:
         records.count()
-        add_events = partial(add_missing_events, lake.valid, accepted(records))
-        quarantine = partial(_add_missing, lake.dlq, rejected(records), "rejected_at")
-        run_together(lake.spark, [add_events, quarantine])
+        events, letters = run_together(
+            lake.spark,
+            [partial(_missing_events, lake, accepted(records)), partial(_missing_rejects, lake, rejected(records))],
+        )
+        Change(lake).add({lake.valid: events, lake.dlq: letters}).commit()
 
 
 def backfill_frames(
@@ -98,9 +110,12 @@ def backfill_frames(
     Frames and messages without events go to ingest_dlq, rejected events to dlq and the rest to valid.
     A capture is landed once under its `name`. The mart is rebuilt from the whole valid zone.
     """
-    batch = Batch(f"frames:{name}")
+    raw_time = F.col("raw_timestamp")
     with cached(decode(frames)) as decoded:
-        lake.ingest_dlq.append(_in_few_files(dead_letters_of(decoded)), batch)
-        events = encode_events(events_of(decoded, source), unreadable_time=F.col("raw_timestamp"))
-        land_checked(lake, events.withColumn("reject_reason", reject_reason()), batch)
+        if not lake.has(batch := Batch(f"dead-frames-{name}")):
+            lake.ingest_dlq.append(in_few_files(dead_letters_of(decoded)), batch)
+        records = encode_events(events_of(decoded, source), unreadable_time=raw_time)
+        # The stream's check would read a time that ingestion passes on, and it accepts a date without a clock.
+        events = records.withColumn("event_ts", F.coalesce("event_ts", from_iso(raw_time)))
+        land_checked(lake, events.withColumn("reject_reason", reject_reason()), Batch(f"frames-{name}"))
     lake.marts["market_coherence"].replace(market_coherence(minute_bars(lake.valid.read()), tolerance))

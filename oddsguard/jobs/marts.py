@@ -2,9 +2,9 @@
 
 import logging
 from collections.abc import Callable, Collection
-from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 from oddsguard.operators import reports
 from oddsguard.operators.bars import minute_bars
@@ -12,12 +12,12 @@ from oddsguard.operators.calibration import calibration_scores, final_prices
 from oddsguard.operators.checking import staged
 from oddsguard.operators.coherence import market_coherence
 from oddsguard.operators.listings import resolutions
-from oddsguard.operators.quality import BUILD_CHECKS, quality_report
+from oddsguard.operators.quality import BUILD_CHECKS, EVENT_CHECKS, quality_report
 from oddsguard.operators.reconciliation import reconcile, reconciliation_counts
 from oddsguard.operators.volume import volume_anomalies
 from oddsguard.settings import DEFAULT_THRESHOLDS, WINNING_PRICE, Thresholds
 from oddsguard.sources.lake import Lake, Marts
-from oddsguard.sources.workspace import run_together
+from oddsguard.sources.table import Change
 
 log = logging.getLogger(__name__)
 
@@ -47,59 +47,61 @@ def refresh_resolutions(lake: Lake, listings: DataFrame, winning_price: float =
     lake.resolutions.replace(resolutions(listings, winning_price))
 
 
-def _marts_on_bars(lake: Lake, events: DataFrame, bars: DataFrame, limits: Thresholds) -> dict[str, DataFrame]:
+def _marts_on_bars(lake: Lake, bars: DataFrame, limits: Thresholds) -> dict[str, DataFrame]:
     dlq, flagged = lake.dlq.read(), lake.flagged.read()
     return {
         "market_coherence": market_coherence(bars, limits.coherence_tolerance),
         "volume_anomalies": volume_anomalies(bars, limits.volume_z),
         "calibration_scores": calibration_scores(final_prices(bars), lake.resolutions.read()),
         "reconcile_stream_batch": reconcile(flagged, bars, limits.swing_range),
-        "ingest_summary": reports.ingest_summary(reports.zone_verdicts(events, dlq)),
+        "ingest_summary": reports.landed_summary(bars, dlq),
         "dead_letter_reasons": reports.dead_letter_reasons(dlq),
         "recent_flags": reports.recent_flags(flagged),
     }
 
 
-def build_marts(lake: Lake, thresholds: Thresholds = DEFAULT_THRESHOLDS, skip: Collection[str] = ()) -> list[Row]:
-    """Rebuild the marts, except those in `skip`, and return the results of their data tests.
-
-    The events are aggregated once, into bars. The other marts are written side by side from the stored
-    bars. All are tested before any replaces its predecessor. Absent zones count as empty.
-    """
+def _draft_bars(lake: Lake, build: Change) -> list[Row]:
+    """Write the bars. The tests of the events are carried through their aggregation, and returned."""
     events = staged(lake.valid.read())
     events.createOrReplaceTempView(STAGING_VIEW)
-    marts = lake.marts
+    checks = {f"failures_{number}": check for number, check in enumerate(EVENT_CHECKS)}
+    bars = minute_bars(events, *(check.failures().alias(name) for name, check in checks.items()))
+    totals = Observation()
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("ticks", *checks))
+    build.replace({lake.marts["minute_bars"]: bars.observe(totals, *sums)})
+    return [check.result(STAGING_VIEW, totals.get["ticks"], totals.get[name]) for name, check in checks.items()]
+
+
+def build_marts(lake: Lake, thresholds: Thresholds = DEFAULT_THRESHOLDS, skip: Collection[str] = ()) -> list[Row]:
+    """Rebuild the bars and the other marts, except those in `skip`, and return the results of their data tests.
 
-    drafts = {"minute_bars": marts["minute_bars"].stage(minute_bars(events))}
-    derived = _marts_on_bars(lake, events, marts["minute_bars"].read(drafts["minute_bars"]), thresholds)
-    writes = {name: partial(marts[name].stage, rows) for name, rows in derived.items() if name not in skip}
-    drafts.update(zip(writes, run_together(lake.spark, writes.values()), strict=True))
+    The valid zone is read once, for the bars. The other marts are written side by side from the stored bars.
+    All are tested before one commit replaces their predecessors. Absent zones count as empty.
+    """
+    marts, build = lake.marts, Change(lake.marts)
+    results = _draft_bars(lake, build)
+    derived = _marts_on_bars(lake, build.draft(marts["minute_bars"]).read(), thresholds)
+    build.replace({marts[name]: rows for name, rows in derived.items() if name not in skip})
 
-    models = {STAGING_VIEW: events} | {name: marts[name].read(drafts[name]) for name in drafts.keys() & BUILD_CHECKS}
-    results = quality_report(models, {name: BUILD_CHECKS[name] for name in sorted(models)}).collect()
+    checks = {name: own for name, own in BUILD_CHECKS.items() if name not in (STAGING_VIEW, *skip)}
+    results += quality_report({name: build.draft(marts[name]).read() for name in checks}, checks).collect()
     if failed := [result for result in results if not result.passed]:
         raise BuildFailed(failed)
-
-    for name in drafts.keys() - set(skip):
-        marts[name].commit(add=drafts[name], retire=marts[name].current().folders)
+    build.commit()
     return results
 
 
 def publish_marts(built: Marts, serving: Marts, names: Collection[str] = PUBLISHED_MARTS) -> dict[str, str]:
-    """Copy marts to the serving folder, and say of each whether it was 'exported' or 'skipped'.
+    """Put marts at `serving/<name>` as plain Parquet, and say of each whether it was 'exported' or 'skipped'.
 
-    A mart that was never built is skipped, and its earlier copy, if any, goes on being served.
+    A copy takes the place of the earlier one. A mart that was never built is skipped, and its earlier copy, if
+    any, goes on being served.
     """
-
-    def publish(name: str) -> str:
-        if not built[name].exists():
-            log.warning("mart %s has not been built and is not published", name)
-            return "skipped"
-        serving[name].replace(built[name].read())
-        return "exported"
-
-    statuses = run_together(built.spark, [partial(publish, name) for name in names])
-    return dict(zip(names, statuses, strict=True))
+    statuses = {name: "exported" if built[name].exists() else "skipped" for name in names}
+    if skipped := [name for name in names if statuses[name] == "skipped"]:
+        log.warning("not built, and so not published: %s", ", ".join(skipped))
+    Change(serving).replace({serving[name]: built[name].read() for name in names if name not in skipped}).commit()
+    return statuses
 
 
 def run_cycle(

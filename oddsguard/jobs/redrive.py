@@ -1,55 +1,32 @@
 """Giving dead letters a second, lenient reading."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oddsguard.operators.checking import accepted, check_events, rejected
+from oddsguard.jobs.landing import routed
+from oddsguard.operators.checking import check_events, with_raw_digest
 from oddsguard.sources.lake import Lake
-from oddsguard.sources.table import Batch
-from oddsguard.sources.workspace import materialize, run_together
-
-_HANDOVER = "redrive"
-
-
-def unfinished_handover(lake: Lake) -> tuple[list[str], Batch | None]:
-    """Folders of recovered events that have left the dlq zone and still wait to be committed to the valid zone."""
-    handover = lake.dlq.current().notes.get(_HANDOVER)
-    batch = handover and Batch(_HANDOVER, handover["number"])
-    return (handover["folders"], batch) if batch and not lake.valid.current().includes(batch) else ([], None)
-
-
-def _finish_handover(lake: Lake) -> None:
-    folders, batch = unfinished_handover(lake)
-    if batch:
-        lake.valid.commit(add=folders, batch=batch)
+from oddsguard.sources.table import Change
+from oddsguard.sources.workspace import write_aside
 
 
 def redrive_dead_letters(lake: Lake) -> DataFrame:
     """Move the dead letters that were only badly formatted to the valid zone, and report on each.
 
-    The others stay in the dlq zone with their raw text and their new reason. The commit that takes the
-    recovered records out of dlq also notes where their events are staged. If the job stops before the
-    valid zone has taken them, the next run completes that first, so none is lost and none is added twice.
+    The others stay in the dlq zone with their raw text and their new reason. Both zones change in one commit,
+    which also notes the recovered records, so that no later backfill quarantines them again.
     """
-    _finish_handover(lake)
-    version = lake.dlq.current()
-    letters = lake.dlq.read(version.folders).withColumnsRenamed(
-        {"raw_json": "payload", "rejected_at": "received_at", "reject_reason": "old_reason"}
-    )
-    reread = materialize(check_events(letters, lenient=True))
-    recovered, remaining = run_together(
-        lake.spark, [partial(lake.valid.stage, accepted(reread)), partial(lake.dlq.stage, rejected(reread))]
-    )
-    handover = {"folders": recovered, "number": version.number}
-    lake.dlq.commit(add=remaining, retire=version.folders, notes={_HANDOVER: handover})
-    _finish_handover(lake)
+    files = [file.name for file in lake.dlq.files()]
+    letters = with_raw_digest(lake.dlq.read(files)).withColumn("received_at", F.col("rejected_at"))
+    letters = letters.withColumnsRenamed({"raw_json": "payload", "reject_reason": "old_reason"})
+    reread = write_aside(check_events(letters, lenient=True).withColumn("recovered", F.isnull("reject_reason")))
+    rows = routed(lake, reread) | {lake.recovered: reread.where("recovered")}
+    Change(lake).add(rows).retire(lake.dlq, files).commit()
     return reread.select(
         "record_id",
         "old_reason",
         F.col("reject_reason").alias("new_reason"),
-        F.col("reject_reason").isNull().alias("recovered"),
+        "recovered",
         "event_id",
         "event_type",
         "price",

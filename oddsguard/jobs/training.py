@@ -10,8 +10,9 @@ from oddsguard.models import peer_groups, recalibration, swing_risk, unusual_min
 from oddsguard.models.logistic import Logistic
 from oddsguard.models.store import load_model, save_model
 from oddsguard.operators.calibration import final_prices
+from oddsguard.operators.tuning import ALERT_RATE, equal_rate_thresholds
 from oddsguard.schemas import BAR_KEY
-from oddsguard.sources.workspace import materialize
+from oddsguard.sources.workspace import materialize, write_aside
 
 log = logging.getLogger(__name__)
 
@@ -48,15 +49,25 @@ def train_swing_risk(bars: DataFrame, as_of: Column, path: str) -> DataFrame:
 
 def train_peer_groups(events: DataFrame, path: str) -> DataFrame:
     """Learn groups of assets that trade alike. The model holds their centres and the feature scaling."""
-    profiles = materialize(peer_groups.trading_profiles(events))
+    return _peer_groups_of(peer_groups.bars_with_trades(events), path)
+
+
+def train_peer_thresholds(events: DataFrame, path: str, alert_rate: float = ALERT_RATE) -> DataFrame:
+    """Learn peer groups, and the thresholds at which each group alerts on the share `alert_rate` of its bars."""
+    bars = write_aside(peer_groups.bars_with_trades(events))
+    return equal_rate_thresholds(bars, _peer_groups_of(bars, path), alert_rate)
+
+
+def _peer_groups_of(bars: DataFrame, path: str) -> DataFrame:
+    profiles = materialize(peer_groups.trading_profiles(bars))
     model = peer_groups.fit_peer_groups(profiles)
-    save_model(events.sparkSession, path, model)
+    save_model(bars.sparkSession, path, model)
     return model.assign(profiles)
 
 
-def train_normal_minutes(bars: DataFrame, path: str) -> DataFrame:
-    """Learn what the minutes that no detector flags look like, and rank the least normal of them."""
+def train_normal_minutes(bars: DataFrame, path: str, n: int = unusual_minutes.LISTED_MINUTES) -> DataFrame:
+    """Learn what the minutes that no detector flags look like, and rank the `n` least normal of them."""
     minutes = materialize(unusual_minutes.unflagged_minutes(bars))
     model = unusual_minutes.fit_normal_minutes(minutes)
     save_model(bars.sparkSession, path, model)
-    return unusual_minutes.most_unusual(minutes, model)
+    return unusual_minutes.most_unusual(minutes, model, n)

@@ -3,18 +3,17 @@
 from collections.abc import Collection
 from datetime import date, timedelta
 from functools import partial
-from itertools import chain
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oddsguard.jobs.redrive import unfinished_handover
 from oddsguard.operators.freshness import upload_freshness
 from oddsguard.operators.relational import union_all
+from oddsguard.operators.sketches import daily_summaries
 from oddsguard.settings import MAX_AGE_SECONDS, RETENTION_DAYS
 from oddsguard.sources.lake import Lake, Marts
-from oddsguard.sources.table import Table, partition_of
+from oddsguard.sources.table import Change, Table
 from oddsguard.sources.workspace import run_together
 
 EXPIRING_ZONES = ("valid", "dlq")
@@ -30,63 +29,57 @@ def prune_lake(
 ) -> dict[str, list[str]]:
     """Take partitions more than `days` older than `as_of` out of their zones, and return their dates.
 
-    This is one commit per zone and reads no rows. `unused_paths` lists the files it leaves behind.
+    The same commit stores a small summary of each date that leaves the valid zone.
     """
     oldest_kept = (as_of - timedelta(days=days)).isoformat()
-
-    def is_expired(folder: str) -> bool:
-        # Dates sort as text, except that years after 9999 are written with a plus sign.
-        return partition_of(folder) < oldest_kept and not partition_of(folder).startswith("+")
-
-    pruned = {}
+    change, pruned = Change(lake), {}
     for name in zones:
         zone = lake.dated_zones[name]
-        expired = list(filter(is_expired, zone.current().folders))
-        if expired:
-            zone.commit(retire=expired)
-        pruned[name] = sorted({partition_of(folder) for folder in expired})
+        dates = {partition: partition.partition("=")[2] for partition in zone.parts()}
+        # Dates sort as text, except that years after 9999 are written with a plus sign.
+        expired = [partition for partition, day in dates.items() if day < oldest_kept and not day.startswith("+")]
+        if expired and zone is lake.valid:
+            change.add({lake.expired: daily_summaries(zone.read(expired))})
+        change.retire(zone, expired)
+        pruned[name] = [dates[partition] for partition in expired]
+    change.commit()
     return pruned
 
 
-def partition_sizes(zone: Table, folders: Collection[str] | None = None) -> DataFrame:
-    """The number of data files and of bytes in each partition."""
-    files = zone.files(folders).groupBy(zone.partitioning.column)
-    return files.agg(F.count("*").alias("n_files"), F.sum("length").alias("n_bytes"))
-
-
 def compact(zone: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each partition that has more files than its size calls for.
 
-    Files are merged without a shuffle. One commit swaps them in, and rows that a stream appends in the
-    meantime are kept.
+    Files are merged without a shuffle, and each partition is swapped in by a commit of its own. Rows that a
+    stream appends in the meantime are kept.
     """
-    folders = zone.current().folders
-    rewrites, replaced = [], []
-    sizes = partition_sizes(zone, folders)
-    for partition, n_files, n_bytes in sizes.select(sizes[0].cast("string"), "n_files", "n_bytes").collect():
-        needed = max(1, ceil(n_bytes / target_file_bytes))
-        if needed < n_files:
-            small = [folder for folder in folders if partition_of(folder) == partition]
-            rewrites.append(partial(zone.stage, zone.read(small).coalesce(needed)))
-            replaced += small
-    if rewrites:
-        zone.commit(add=chain.from_iterable(run_together(zone.spark, rewrites)), retire=replaced)
-
-
-def unused_paths(lake: Lake, min_age_seconds: int, serving: Marts | None = None) -> list[str]:
-    """Everything in a lake, and in a serving folder, that has not been needed for `min_age_seconds`."""
-    recovered, _ = unfinished_handover(lake)
-    others = [lake.dlq, lake.flagged, lake.ingest_dlq, lake.resolutions, *lake.marts, *(serving or ())]
-    in_others = [path for table in others for path in table.unused_paths(min_age_seconds)]
-    return lake.valid.unused_paths(min_age_seconds, awaited=recovered) + in_others
+
+    def rewrite(partition: str) -> None:
+        files = dict(zone.files(partition))
+        needed = max(1, ceil(sum(files.values()) / target_file_bytes))
+        if needed < len(files):
+            Change(zone.store).add({zone: zone.read(files).coalesce(needed)}).retire(zone, files).commit()
+
+    run_together(zone.store.spark, [partial(rewrite, partition) for partition in zone.parts()])
+
+
+def run_upkeep(
+    lake: Lake, as_of: date, days: int = RETENTION_DAYS, target_file_bytes: int = TARGET_FILE_BYTES
+) -> dict[str, list[str]]:
+    """Prune, then compact what is left of every dated zone. Returns the pruned dates."""
+    pruned = prune_lake(lake, as_of, days)
+    for zone in lake.dated_zones.values():
+        compact(zone, target_file_bytes)
+    return pruned
 
 
 def served_files(serving: Marts, names: Collection[str]) -> DataFrame:
-    """An upload log read off the serving folder itself, for stores that keep none."""
+    """An upload log read off the serving folder itself, for stores that keep none. No file is opened."""
     if missing := [name for name in names if not serving[name].exists()]:
         raise StaleMarts(f"never published: {', '.join(missing)}")
     return union_all(
-        serving[name].files().select(F.lit(name).alias("object_key"), F.col("modificationTime").alias("last_modified"))
+        serving.spark.read.load(serving[name].path, "binaryFile").select(
+            F.lit(name).alias("object_key"), F.col("modificationTime").alias("last_modified")
+        )
         for name in names
     )
 

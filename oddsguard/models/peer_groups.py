@@ -31,9 +31,12 @@ def _exact_mean(values: Column) -> Column:
     return F.least(F.greatest(mean, F.min(values)), F.max(values))
 
 
-def trading_profiles(events: DataFrame) -> DataFrame:
-    """Each asset's FEATURES: its activity, its share of trades, and the mean price range of its bars."""
-    bars = minute_bars(events, F.count_if(is_trade()).alias("trades"))
+def bars_with_trades(events: DataFrame) -> DataFrame:
+    return minute_bars(events, F.count_if(is_trade()).alias("trades"))
+
+
+def trading_profiles(bars: DataFrame) -> DataFrame:
+    """Each asset's FEATURES from its `bars_with_trades`: its activity, its share of trades, its mean price range."""
     return bars.groupBy("asset_id").agg(
         F.log(F.sum("ticks")).alias("log_events"),
         (F.sum("trades") / F.sum("ticks")).alias("trade_share"),

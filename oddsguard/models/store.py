@@ -5,23 +5,33 @@ from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 
-from oddsguard.sources.files import Journal
+from oddsguard.sources.files import Folder
 
 Model = TypeVar("Model")
 
 
 def save_model(spark: SparkSession, path: str, model: Any, **quality: float | None) -> None:
     """Store a model, a dataclass of plain values, with any measures of its quality. Earlier ones stay."""
-    journal = Journal(spark, path)
+    folder = Folder(spark, path)
     document = {"kind": type(model).__name__, "model": asdict(model), "quality": quality}
-    number = journal.latest()[0] + 1
-    while not journal.add(number, document):
+    number = _latest_number(folder) + 1
+    while not folder.add_json(_file_name(number), document):
         number += 1
 
 
 def load_model(spark: SparkSession, path: str, kind: type[Model]) -> Model:
     """The model that was stored last at this path."""
-    _, document = Journal(spark, path).latest()
+    folder = Folder(spark, path)
+    document = folder.read_json(_file_name(_latest_number(folder)))
     if document is None or document["kind"] != kind.__name__:
         raise FileNotFoundError(f"no {kind.__name__} model is stored at {path}")
     return kind(**document["model"])
+
+
+def _file_name(number: int) -> str:
+    return f"{number:012d}.json"
+
+
+def _latest_number(folder: Folder) -> int:
+    stems = (name.removesuffix(".json") for name in folder.names())
+    return max((int(stem) for stem in stems if stem.isdigit()), default=0)

@@ -16,6 +16,8 @@ from oddsguard.operators.relational import top
 from oddsguard.operators.scorecards import minute_verdicts
 from oddsguard.settings import DEFAULT_THRESHOLDS, Thresholds
 
+LISTED_MINUTES = 200
+
 
 def _signals() -> dict[str, Column]:
     """The signals on scales that tame their long tails. An unknown volume or deviation counts as 0."""
@@ -68,7 +70,7 @@ def fit_normal_minutes(minutes: DataFrame) -> NormalMinutes:
     return NormalMinutes(mean.tolist(), np.linalg.pinv(covariance, rcond=1e-10, hermitian=True).tolist())
 
 
-def most_unusual(minutes: DataFrame, model: NormalMinutes, n: int = 200) -> DataFrame:
+def most_unusual(minutes: DataFrame, model: NormalMinutes, n: int = LISTED_MINUTES) -> DataFrame:
     """The n minutes that the model finds least normal, as a queue for an analyst."""
     scored = model.score(minutes).withColumn("score", rounded(F.col("score"), 4))
     return top(scored, n, F.desc("score"), "market_id", "minute")

@@ -1,16 +1,17 @@
-"""How events arrived: outages, repeats, and what a watermark would have cost."""
+"""How events arrived: outages, repeats, times that lie ahead, and what a watermark would have cost."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsguard.functions.times import floor_to, minute_of, seconds_between, shifted
-from oddsguard.operators.relational import narrowed_to, salted_join
+from oddsguard.functions.times import floor_to, minute_of, seconds_between, shifted, utc_date
+from oddsguard.operators.relational import narrowed_to, reusable, salted_join
 from oddsguard.schemas import EVENT_FIELDS
-from oddsguard.settings import SLIDE_SECONDS, WINDOW_SECONDS
+from oddsguard.settings import LATENESS_SECONDS, SLIDE_SECONDS, WINDOW_SECONDS
 
 OUTAGE_SECONDS = 300
+MAX_LEAD_SECONDS = 120
 WATERMARK_DELAYS = (0, 30, 120, 600, 3600)
 
 
@@ -69,23 +70,59 @@ def repeated_ids(events: DataFrame) -> DataFrame:
     )
 
 
-def watermark_losses(events: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS) -> DataFrame:
-    """How many events would miss one or both of their windows under each watermark delay, in seconds.
+def _arrival_cells(events: DataFrame, keys: Sequence[Column], *figures: Column, **clocks: Column) -> DataFrame:
+    """The number `n` of events by keys, `trigger` and `pane`, with the event time that earlier triggers had reached.
 
-    Every minute of received_at is one trigger. Events are first counted by trigger and half minute, so
-    the one global window sees a single row per minute.
+    Every minute of received_at is one trigger, and a pane is the half minute of event_ts. Each of the `clocks` names
+    one such time and says which cells move it. The one global window sees a single row per minute.
     """
-    trigger = minute_of("received_at").alias("trigger")
-    earlier_triggers = Window.orderBy("trigger").rowsBetween(Window.unboundedPreceding, -1)
-    progress = (
-        events.groupBy(trigger)
-        .agg(F.max("event_ts").alias("newest"))
-        .select("trigger", F.max("newest").over(earlier_triggers).alias("newest_before"))
-    )
-    cells = events.groupBy(trigger, floor_to("event_ts", SLIDE_SECONDS).alias("pane")).agg(
-        F.count("*").alias("n")
+    trigger, pane = minute_of("received_at").alias("trigger"), floor_to("event_ts", SLIDE_SECONDS).alias("pane")
+    counted = F.count("*").alias("n"), F.max("event_ts").alias("newest")
+    cells = reusable(events.groupBy(trigger, pane, *keys).agg(*counted, *figures))
+    newest = (F.max(F.when(moves, F.col("newest"))).alias(name) for name, moves in clocks.items())
+    earlier = Window.orderBy("trigger").rowsBetween(Window.unboundedPreceding, -1)
+    progress = cells.groupBy("trigger").agg(*newest).withColumns({name: F.max(name).over(earlier) for name in clocks})
+    return salted_join(cells, progress, "trigger", spread_by=["pane"])
+
+
+def is_future_dated(max_lead_seconds: int = MAX_LEAD_SECONDS) -> Column:
+    return F.col("event_ts") > shifted("received_at", max_lead_seconds)
+
+
+def lead_seconds() -> Column:
+    """How long after its arrival an event is dated."""
+    return seconds_between("received_at", "event_ts")
+
+
+def future_dated_losses(
+    events: DataFrame, max_lead_seconds: int = MAX_LEAD_SECONDS, delay: int = LATENESS_SECONDS
+) -> DataFrame:
+    """Per source and arrival date: the events dated too far ahead, and the others that they would cost.
+
+    An event is lost if one plain watermark over all sources drops it from both its windows, and would not
+    without the future-dated events.
+    """
+    is_future = F.col("is_future")
+    keys = F.coalesce("source", F.lit("unknown")).alias("source"), is_future_dated(max_lead_seconds).alias("is_future")
+    cells = _arrival_cells(events, keys, F.max(lead_seconds()).alias("lead"), by_all=F.lit(True), by_sound=~is_future)
+
+    def is_dropped(reached: str) -> Column:
+        return F.coalesce(shifted("pane", WINDOW_SECONDS + delay) <= F.col(reached), F.lit(False))
+
+    def count_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return cells.groupBy("source", utc_date("trigger").alias("received_date")).agg(
+        F.sum("n").alias("n_events"),
+        count_where(is_future).alias("n_future"),
+        F.max(F.when(is_future, F.col("lead"))).alias("max_lead_seconds"),
+        count_where(~is_future & is_dropped("by_all") & ~is_dropped("by_sound")).alias("n_lost"),
     )
 
+
+def watermark_losses(events: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS) -> DataFrame:
+    """How many events would miss one or both of their windows under each watermark delay, in seconds."""
+
     def count_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
 
@@ -100,8 +137,5 @@ def watermark_losses(events: DataFrame, delays: Sequence[int] = WATERMARK_DELAYS
             count_where(misses_second).alias("missed_both"),
         )
 
-    return (
-        salted_join(cells, progress, "trigger", spread_by=["pane"])
-        .agg(F.array(*map(losses, delays)).alias("losses"))
-        .select(F.inline("losses"))
-    )
+    cells = _arrival_cells(events, [], newest_before=F.lit(True))
+    return cells.agg(F.array(*map(losses, delays)).alias("losses")).select(F.inline("losses"))

@@ -107,6 +107,11 @@ def rejected(checked: DataFrame) -> DataFrame:
     )
 
 
+def with_raw_digest(dead_letters: DataFrame) -> DataFrame:
+    """Complete the DEAD_LETTER_KEY of rejected records. It leaves out the reason, which a redrive can change."""
+    return dead_letters.withColumn("raw_sha256", F.sha2("raw_json", 256))
+
+
 def staged(valid: DataFrame) -> DataFrame:
     """The typed ten-column view of the valid zone on which the marts are built, event_id first."""
     names = dict.fromkeys(("event_id", *EVENT_FIELDS))

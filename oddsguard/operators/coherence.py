@@ -6,30 +6,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from oddsguard.functions.numbers import fixed_point, rounded
-from oddsguard.functions.ticks import TICK, newest_first, time_of_newest
+from oddsguard.functions.ticks import newest_first
 from oddsguard.functions.times import MINUTE
 from oddsguard.operators.relational import union_all
-from oddsguard.schemas import TEXT, columns
 from oddsguard.settings import COHERENCE_TOLERANCE
 from oddsguard.sources.workspace import materialize
 
-CURRENT_TICK = columns(market_id=TEXT, asset_id=TEXT, tick=TICK)
+
+def ordered_total(price: Column | str, keys: list[str]) -> Column:
+    """The sum of a key's prices, on each of its rows.
+
+    A sum of doubles depends on its order, and a total near the tolerance must not flip between runs. So the
+    prices are added in asset_id order.
+    """
+    by_asset = Window.partitionBy(*keys).orderBy("asset_id")
+    return F.sum(price).over(by_asset.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
 def outcome_totals(prices: DataFrame, keys: list[str], price: str, *extra: Column) -> DataFrame:
     """Per key, `n_outcomes` and the unrounded `total` of one price per asset; null for a lone outcome.
 
-    A sum of doubles depends on its order, and a total near the tolerance must not flip between runs.
-    The window adds the prices in asset_id order, and the aggregation reuses its shuffle.
+    The aggregation reuses the shuffle of the `ordered_total`.
     """
-    whole_market = (
-        Window.partitionBy(*keys)
-        .orderBy("asset_id")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
     n_outcomes = F.count(price)
     return (
-        prices.withColumn("total", F.sum(price).over(whole_market))
+        prices.withColumn("total", ordered_total(price, keys))
         .groupBy(*keys)
         .agg(n_outcomes.alias("n_outcomes"), F.when(n_outcomes >= 2, F.max("total")).alias("total"), *extra)
     )
@@ -44,7 +45,8 @@ def is_incoherent(tolerance: float = COHERENCE_TOLERANCE) -> Column:
     return F.abs(deviation()) > tolerance
 
 
-def _judge(totals: DataFrame, tolerance: float) -> DataFrame:
+def judge_totals(totals: DataFrame, tolerance: float = COHERENCE_TOLERANCE) -> DataFrame:
+    """Turn each `total` that is not null into `outcome_sum`, `deviation` and `is_incoherent`."""
     verdict = {
         "outcome_sum": rounded(F.col("total"), 4),
         "deviation": rounded(deviation(), 4),
@@ -55,7 +57,7 @@ def _judge(totals: DataFrame, tolerance: float) -> DataFrame:
 
 def market_coherence(bars: DataFrame, tolerance: float = COHERENCE_TOLERANCE) -> DataFrame:
     """Test each market-minute on the last prices of the outcomes that ticked in it, if at least two did."""
-    return _judge(outcome_totals(bars, ["market_id", "minute"], "last_price"), tolerance)
+    return judge_totals(outcome_totals(bars, ["market_id", "minute"], "last_price"), tolerance)
 
 
 def _running_totals(bars: DataFrame) -> DataFrame:
@@ -111,27 +113,13 @@ def carried_forward_coherence(bars: DataFrame, tolerance: float = COHERENCE_TOLE
     close_calls = minutes.where(F.col("call").isNotNull()).select("market_id", "call", "n_ticking")
     clear = minutes.where(F.col("call").isNull() & (F.col("n_outcomes") >= 2))
     totals = union_all([clear, recounted.join(close_calls, ["market_id", "call"])])
-    return _judge(totals.select("market_id", "minute", "n_outcomes", "n_ticking", "total"), tolerance)
+    return judge_totals(totals.select("market_id", "minute", "n_outcomes", "n_ticking", "total"), tolerance)
 
 
 def current_ticks(events: DataFrame) -> DataFrame:
-    """Each market's and asset's newest priced tick, as CURRENT_TICK rows."""
+    """Each market's and asset's newest priced `tick`."""
     priced = events.where(F.col("price").isNotNull())
-    return combine_current_ticks(priced.select("market_id", "asset_id", newest_first().alias("tick")))
-
-
-def combine_current_ticks(ticks: DataFrame) -> DataFrame:
-    return ticks.groupBy("asset_id", "market_id").agg(F.min("tick").alias("tick"))
-
-
-def _current_totals(ticks: DataFrame) -> DataFrame:
-    last_event_ts = F.max(time_of_newest(F.col("tick"))).alias("last_event_ts")
-    return outcome_totals(ticks, ["market_id"], "tick.price", last_event_ts)
-
-
-def current_coherence(ticks: DataFrame, tolerance: float = COHERENCE_TOLERANCE) -> DataFrame:
-    """Test each market with at least two assets on its `current_ticks`, however old they are."""
-    return _judge(_current_totals(ticks), tolerance)
+    return priced.groupBy("asset_id", "market_id").agg(F.min(newest_first()).alias("tick"))
 
 
 def coherence_flags(ticks: DataFrame, tolerance: float = COHERENCE_TOLERANCE) -> DataFrame:
@@ -140,7 +128,7 @@ def coherence_flags(ticks: DataFrame, tolerance: float = COHERENCE_TOLERANCE) ->
         "outcomes sum to %s (off by %s)", fixed_point(F.col("total"), 3), fixed_point(deviation(), 3, signed=True)
     )
     return (
-        _current_totals(ticks)
+        outcome_totals(ticks, ["market_id"], "tick.price")
         .where(is_incoherent(tolerance))
         .select(
             "market_id",

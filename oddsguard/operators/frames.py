@@ -49,8 +49,8 @@ def one_tick(**texts: Column) -> Column:
 
 
 def book_side(message: Column, name: str, alias: str) -> Column:
-    """The level prices of one side of an order book, under the first of two names that has any."""
-    return F.when(F.size(message[name]) > 0, message[name]).otherwise(message[alias])["price"]
+    """The levels of one side of an order book, under the first of two names that has any."""
+    return F.when(F.size(message[name]) > 0, message[name]).otherwise(message[alias])
 
 
 TRADES = MessageType(
@@ -74,7 +74,7 @@ BOOKS = MessageType(
     ticks=lambda message: one_tick(
         asset_id=message["asset_id"],
         outcome=message["outcome"],
-        price=F.get(book_side(message, "bids", "buys"), 0),
+        price=F.get(book_side(message, "bids", "buys"), 0)["price"],
     ),
     id_parts=lambda tick: [F.lit("book")],
 )

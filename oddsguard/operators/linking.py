@@ -6,8 +6,10 @@ Pairing all markets of a minute would be quadratic whenever news moves many at o
   handled as one *profile*.
 * Most profiles are short. They list their subsets of minutes, and inclusion and exclusion over the size
   of each subset's crowd gives their exact number of links. Each crowd is connected as a star.
-* A long profile has too many subsets and searches for its partners. It skips its most crowded minutes,
-  as many as it can without missing a partner (prefix filtering; Chaudhuri and others, 2006).
+* A long profile has too many subsets to list. It joins the crowds of just those that short profiles have
+  listed, and so is never paired with a short one.
+* Long profiles search for each other. Each skips its most crowded minutes, as many as it can without
+  missing a partner (prefix filtering; Chaudhuri and others, 2006).
 """
 
 from math import comb
@@ -18,9 +20,9 @@ from pyspark.sql import functions as F
 from oddsguard.functions.times import MINUTE
 from oddsguard.operators.bars import is_swing
 from oddsguard.operators.components import connected_components
-from oddsguard.operators.relational import salted_join
+from oddsguard.operators.relational import salted_join, union_all
 from oddsguard.settings import SWING_RANGE
-from oddsguard.sources.workspace import materialize
+from oddsguard.sources.workspace import materialize, write_aside
 
 # Profiles up to this length, with at most 2^10 subsets each, are linked without forming pairs.
 SHORT_PROFILE = 10
@@ -42,37 +44,59 @@ def _market_minutes(bars: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _ties_among_short(profiles: DataFrame, min_shared: int, longest: int) -> DataFrame:
-    """Ties through each subset of at least `min_shared` minutes.
+def _subsets_of(short: DataFrame) -> DataFrame:
+    """Each profile once for every `subset` of its minutes."""
+    masked = short.withColumn("mask", F.explode(F.sequence(F.lit(1), F.pow(2, F.size("minutes")).cast("int") - 1)))
+    subset = F.filter("minutes", lambda minute, index: F.bit_get("mask", index) == 1)
+    return masked.select("profile", "n_markets", subset.alias("subset"))
+
+
+def _subsets_within(long: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each profile once for every `listed` subset that it contains.
+
+    Every part of a listed subset is listed too. So subsets grow a minute at a time, and only from two that were
+    found and differ in their last minute (Agrawal and Srikant, 1994).
+    """
+    no_minutes = F.slice("minutes", 1, 0).alias("stem")
+    candidates = long.select("profile", "n_markets", no_minutes, F.posexplode("minutes").alias("place", "minute"))
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        grown = candidates.withColumn("subset", F.array_append("stem", F.col("minute")))
+        found = write_aside(grown.join(listed.where(F.size("subset") == len(levels) + 1), "subset", "left_semi"))
+        stems = found.select("profile", "stem", "subset", F.col("place").alias("last_place"))
+        candidates = stems.join(found.drop("subset"), ["profile", "stem"]).where(F.col("place") > F.col("last_place"))
+        candidates = candidates.select("profile", "n_markets", F.col("subset").alias("stem"), "place", "minute")
+        levels.append(found)
+    return union_all(levels).select("profile", "n_markets", "subset")
+
+
+def _ties_with_short(short: DataFrame, long: DataFrame, min_shared: int, longest_short: int) -> DataFrame:
+    """Ties of short profiles with all others, through each of their subsets of at least `min_shared` minutes.
 
     A market that shares m minutes is in the crowd of C(m, j) subsets of size j. With the signed weights
     below these add up to 1 for every m of at least `min_shared`.
     """
     weights = [
         (-1) ** (size - min_shared) * comb(size - 1, min_shared - 1) if size >= min_shared else 0
-        for size in range(longest + 1)
+        for size in range(longest_short + 1)
     ]
-    mask = F.col("mask")
-    masks = F.sequence(F.lit(1), F.pow(2, F.size("minutes")).cast("int") - 1)
-    subsets = (
-        profiles.withColumn("mask", F.explode(masks))
-        .where(F.bit_count(mask) >= min_shared)
-        .withColumn("subset", F.filter("minutes", lambda minute, index: F.bit_get(mask, index) == 1))
-        .select("profile", "n_markets", "subset")
-    )
-    crowds = (
-        subsets.groupBy("subset")
-        .agg(F.sum("n_markets").alias("crowd"), F.min("profile").alias("partner"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
+    listed, is_long = _subsets_of(short), F.col("is_long").isNotNull()
+    members = union_all([listed, _subsets_within(long, listed).withColumn("is_long", F.lit(True))])
+    members = members.where(F.size("subset") >= min_shared)
+    crowds = members.groupBy("subset").agg(
+        F.sum("n_markets").alias("crowd"),
+        F.sum(F.when(~is_long, F.col("n_markets"))).alias("short_crowd"),
+        F.min("profile").alias("partner"),
+        F.count("*").alias("n"),
     )
-    reach = F.get(F.lit(weights), F.size("subset")) * (F.col("crowd") - F.col("n_markets"))
-    return salted_join(subsets, crowds, "subset", spread_by=["profile"]).select(
-        "profile", "partner", reach.alias("reach")
+    others = F.when(is_long, F.col("short_crowd")).otherwise(F.col("crowd") - F.col("n_markets"))
+    return salted_join(members, crowds.where(F.col("n") > 1), "subset", spread_by=["profile"]).select(
+        "profile", "partner", (F.get(F.lit(weights), F.size("subset")) * others).alias("reach")
     )
 
 
-def _ties_of_long(profiles: DataFrame, min_shared: int, longest_short: int) -> DataFrame:
-    """Ties in both directions between each long profile and every shorter one that it is linked to.
+def _ties_among_long(profiles: DataFrame, min_shared: int) -> DataFrame:
+    """Ties in both directions between linked long profiles.
 
     Shared minutes are counted by joins, so a long list is never copied to each of its partners.
     """
@@ -80,7 +104,7 @@ def _ties_of_long(profiles: DataFrame, min_shared: int, longest_short: int) -> D
     identity = F.struct(length.alias("length"), "profile", "n_markets")
     n_searched = length - (min_shared - 1)
     postings = profiles.select(identity.alias("owner"), F.explode("minutes").alias("minute"))
-    searches = profiles.where(length > longest_short).select(
+    searches = profiles.select(
         identity.alias("seeker"),
         F.slice("minutes", n_searched + 1, min_shared - 1).alias("skipped"),
         F.explode(F.slice("minutes", 1, n_searched)).alias("minute"),
@@ -123,10 +147,10 @@ def linked_market_groups(
         .agg(F.min("market_id").alias("profile"), F.count("*").alias("n_markets"))
     )
     # A tie connects a profile with a partner and adds `reach` to its count of linked markets.
-    short = profiles.where(F.size("minutes") <= short_profile)
+    short, long = profiles.where(F.size("minutes") <= short_profile), profiles.where(F.size("minutes") > short_profile)
     ties = materialize(
-        _ties_among_short(short, min_shared, short_profile)
-        .unionByName(_ties_of_long(profiles, min_shared, short_profile))
+        _ties_with_short(short, long, min_shared, short_profile)
+        .unionByName(_ties_among_long(long, min_shared))
         .groupBy("profile", "partner")
         .agg(F.sum("reach").alias("reach"))
     )

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from oddsguard.operators.relational import union_all
@@ -18,6 +18,14 @@ class Check:
     name: str
     fails: Callable[[Column], Column]
 
+    def failures(self) -> Column:
+        return F.count_if(self.fails(F.col(self.column)))
+
+    def result(self, model: str, n_rows: int, failures: int) -> Row:
+        """A row of `quality_report`, for failures that were counted along with other work."""
+        labels = {"model": model, "column_name": self.column, "check_name": self.name}
+        return Row(**labels, n_rows=n_rows, failures=failures, passed=failures == 0)
+
 
 def not_null(column: str) -> Check:
     return Check(column, "not_null", F.isnull)
@@ -52,7 +60,7 @@ def run_checks(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ())
     """One row per check, and per group if `by` names any, with its failures. An empty table passes."""
 
     def result(check: Check) -> Column:
-        failures = F.count_if(check.fails(F.col(check.column)))
+        failures = check.failures()
         return F.struct(
             F.lit(check.column).alias("column_name"),
             F.lit(check.name).alias("check_name"),

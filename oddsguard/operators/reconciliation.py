@@ -4,14 +4,15 @@ Full agreement is not expected. The stream uses sliding windows and misses late
 side uses whole minutes and sees everything.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsguard.functions.times import MINUTE, minute_of, shifted
+from oddsguard.functions.times import MINUTE, floor_to, minute_of, shifted
 from oddsguard.operators.bars import is_swing
-from oddsguard.operators.relational import overall
+from oddsguard.operators.relational import overall, reusable
+from oddsguard.operators.windows import SLIDING, Windowing
 from oddsguard.schemas import RECONCILIATION_STATUSES
-from oddsguard.settings import LATENESS_SECONDS, SWING_RANGE
+from oddsguard.settings import SWING_RANGE
 
 BOTH, STREAM_ONLY, BATCH_ONLY = RECONCILIATION_STATUSES
 _KEY = ["asset_id", "minute"]
@@ -27,17 +28,86 @@ def batch_flag_minutes(bars: DataFrame, threshold: float = SWING_RANGE) -> DataF
     return bars.where(is_swing(threshold)).select(*_KEY)
 
 
+def _status() -> Column:
+    return F.when(~F.col("in_batch"), STREAM_ONLY).when(~F.col("in_stream"), BATCH_ONLY).otherwise(BOTH)
+
+
 def reconcile(flags: DataFrame, bars: DataFrame, threshold: float = SWING_RANGE) -> DataFrame:
     """Label each flagged asset-minute as seen by both sides or by only one."""
-    in_stream, in_batch = F.col("in_stream"), F.col("in_batch")
-    status = F.when(~in_batch, STREAM_ONLY).when(~in_stream, BATCH_ONLY).otherwise(BOTH)
     return (
         stream_flag_minutes(flags)
         .withColumn("in_stream", F.lit(True))
         .join(batch_flag_minutes(bars, threshold).withColumn("in_batch", F.lit(True)), _KEY, "full")
         .fillna(False, ["in_stream", "in_batch"])
-        .withColumn("reconciliation_status", status)
+        .withColumn("reconciliation_status", _status())
+    )
+
+
+def _bars_and_windows(events: DataFrame, threshold: float, windowing: Windowing) -> DataFrame:
+    """One aggregation that judges each bar together with the windows that start in its minute."""
+    if MINUTE % windowing.slide_seconds:
+        raise ValueError("windows must start at the same seconds of every minute")
+    time, minute, price = F.col("event_ts"), F.col("minute"), F.col("price")
+
+    def swings(counts: Column) -> Column:
+        return F.max(F.when(counts, price)) - F.min(F.when(counts, price)) >= threshold
+
+    def flagged_at(offset: int) -> Column:
+        start, end = shifted(minute, offset), shifted(minute, offset + windowing.seconds)
+        counts = (start <= time) & (time < end) & (F.col("received_at") < windowing.deadline(end))
+        return F.when(swings(counts), windowing.deadline(end))
+
+    first_start = floor_to(shifted(time, windowing.slide_seconds - windowing.seconds), windowing.slide_seconds)
+    minutes = F.sequence(*(F.floor(F.unix_seconds(end) / MINUTE) for end in (first_start, time)))
+    in_bar = time < shifted(minute, MINUTE)
+    return (
+        events.withColumn("number", F.explode(minutes))
+        .withColumn("minute", F.timestamp_seconds(F.col("number") * MINUTE))
+        .groupBy("minute", "asset_id", "market_id")
+        .agg(
+            swings(in_bar).alias("bar_swings"),
+            F.array_min(F.array(*map(flagged_at, range(0, MINUTE, windowing.slide_seconds)))).alias("flagged_at"),
+            F.count_if(in_bar & (F.col("received_at") >= windowing.deadline(shifted(minute, MINUTE)))).alias("late"),
+            F.max(time).alias("newest"),
+        )
+    )
+
+
+def both_sides(events: DataFrame, threshold: float = SWING_RANGE, windowing: Windowing = SLIDING) -> DataFrame:
+    """Each asset-minute that the stream or the batch side would flag in these events, from one pass over them.
+
+    Beside the columns of `reconcile`, a row has `n_bars` that swing, its `late_events`, and whether the minute
+    `is_open` because the newest event has not closed it.
+    """
+    matters = F.col("bar_swings") | F.col("flagged_at").isNotNull() | (F.col("late") > 0)
+    # All other minutes collapse into one row before the shuffle, since only their newest time is needed.
+    minutes = reusable(
+        _bars_and_windows(events, threshold, windowing)
+        .groupBy(*(F.when(matters, F.col(name)).alias(name) for name in _KEY))
+        .agg(
+            F.count_if("bar_swings").alias("n_bars"),
+            F.min("flagged_at").alias("flagged_at"),
+            F.sum("late").alias("late_events"),
+            F.max("newest").alias("newest"),
+        )
+    )
+    newest = overall(minutes, F.max("newest"))
+    sides = minutes.select(
+        *_KEY,
+        F.coalesce(F.col("flagged_at") <= newest, F.lit(False)).alias("in_stream"),
+        (F.col("n_bars") > 0).alias("in_batch"),
+        "n_bars",
+        "late_events",
+        (windowing.deadline(shifted("minute", MINUTE)) > newest).alias("is_open"),
     )
+    return sides.where(F.col("in_stream") | F.col("in_batch")).withColumn("reconciliation_status", _status())
+
+
+def reconcile_events(events: DataFrame, threshold: float = SWING_RANGE) -> DataFrame:
+    """What `reconcile` gives for the flags that the stream raises on these events, and for their bars."""
+    once_per_bar = F.explode(F.sequence(F.lit(1).cast("long"), F.greatest("n_bars", F.lit(1))))
+    rows = both_sides(events, threshold).select("*", once_per_bar)
+    return rows.select(*_KEY, "in_stream", "in_batch", "reconciliation_status")
 
 
 def reconciliation_counts(reconciled: DataFrame) -> DataFrame:
@@ -50,9 +120,7 @@ def agreement_rate(reconciled: DataFrame) -> DataFrame:
     return reconciled.agg(F.try_divide(agreed, F.count("*")).alias("agreement"))
 
 
-def disagreement_causes(
-    reconciled: DataFrame, events: DataFrame, lateness_seconds: int = LATENESS_SECONDS
-) -> DataFrame:
+def disagreement_causes(events: DataFrame, threshold: float = SWING_RANGE) -> DataFrame:
     """Why each asset-minute was flagged by one side only, with the number of its late events.
 
     window_open      the stream has not closed the minute yet
@@ -60,27 +128,11 @@ def disagreement_causes(
     next_minute      the stream's window starts a minute before the bar that holds the swing
     across_boundary  the swing straddles two minutes, so that no bar holds it
     """
-    minute, status = F.col("minute"), F.col("reconciliation_status")
-    deadline = shifted(minute, MINUTE + lateness_seconds)
-    late = (
-        events.withColumn("minute", minute_of("event_ts"))
-        .where(F.col("received_at") >= deadline)
-        .groupBy(*_KEY)
-        .agg(F.count("*").alias("late_events"))
-    )
-    series = Window.partitionBy("asset_id").orderBy(minute)
-    next_batch_flag = F.lead(F.when(status != STREAM_ONLY, minute)).over(series)
-    is_open = deadline > overall(events, F.max("event_ts"))
+    next_bar = F.lead(F.when(F.col("in_batch"), F.col("minute"))).over(Window.partitionBy("asset_id").orderBy("minute"))
     cause = (
-        F.when(status == BATCH_ONLY, F.when(is_open, "window_open").otherwise("late_data"))
-        .when(F.col("next_batch_flag") == shifted(minute, MINUTE), "next_minute")
+        F.when(F.col("in_batch"), F.when(F.col("is_open"), "window_open").otherwise("late_data"))
+        .when(next_bar == shifted("minute", MINUTE), "next_minute")
         .otherwise("across_boundary")
     )
-    return (
-        reconciled.select(*_KEY, status)
-        .distinct()
-        .withColumn("next_batch_flag", next_batch_flag)
-        .where(status != BOTH)
-        .join(late, _KEY, "left")
-        .select(*_KEY, status, cause.alias("cause"), F.coalesce("late_events", F.lit(0)).alias("late_events"))
-    )
+    explained = both_sides(events, threshold).select(*_KEY, "reconciliation_status", cause.alias("cause"), "late_events")
+    return explained.where(F.col("reconciliation_status") != BOTH)

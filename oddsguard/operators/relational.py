@@ -12,12 +12,24 @@ SALTS = 2**3
 # This many 64-bit hashes make a broadcast table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# Neighbouring bands of values differ by a fortieth of a percent.
+_BANDS_PER_LOG = 4096
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name. A column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """The same rows, for a plan that uses them more than once and should run their shuffles only once.
+
+    Spark reuses a shuffle if all that lies beneath it is equal in every branch. So the rows go behind a barrier
+    that keeps each branch's filters and choice of columns from being pushed into them.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def salted_join(
     rows: DataFrame, per_key: DataFrame, key: str, spread_by: Sequence[Column | str], how: str = "inner"
 ) -> DataFrame:
@@ -64,6 +76,24 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def kth_largest(values: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, exactly the k-th largest positive `value`, with `k` from `wanted`; the smallest if there are fewer.
+
+    A histogram of narrow logarithmic bands finds the band that holds it. Only the distinct values of that band
+    are sorted, so no task sorts a whole key. `values` is read twice.
+    """
+
+    def at_rank(counts: DataFrame, column: str) -> DataFrame:
+        larger = F.sum("count").over(Window.partitionBy(*keys).orderBy(F.desc(column))) - F.col("count")
+        reached = counts.withColumn("k", F.col("k") - larger).where(F.col("k") > 0)
+        return reached.groupBy(*keys).agg(F.min(column).alias(column), F.min("k").alias("k"))
+
+    banded = values.withColumn("band", F.floor(F.log("value") * _BANDS_PER_LOG))
+    bands = at_rank(banded.groupBy(*keys, "band").count().join(wanted, list(keys)), "band")
+    inside = banded.join(materialize(bands), [*keys, "band"]).groupBy(*keys, "k", "value").count()
+    return at_rank(inside, "value").drop("k")
+
+
 def with_positions(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Number any amount of rows from 0 in a new column, `position`, without sorting them in one task."""
     tagged = rows.orderBy(*order).withColumns(

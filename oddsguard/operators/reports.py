@@ -19,15 +19,21 @@ def _reject_grade() -> Column:
     return F.when(F.col("reject_rate") < REJECT_RATE_WARNING, "good").otherwise("warn")
 
 
-def zone_verdicts(valid: DataFrame, dlq: DataFrame) -> DataFrame:
-    """One `reject_reason` per landed record, null for those in the valid zone."""
-    return union_all([valid.select(), dlq.select(F.coalesce("reject_reason", F.lit("")).alias("reject_reason"))])
+def _with_reject_rate(counts: DataFrame) -> DataFrame:
+    rate = rounded_ratio(F.col("dlq_count"), F.col("valid_count") + F.col("dlq_count"), 4)
+    return counts.withColumn("reject_rate", F.coalesce(rate, F.lit(0.0)))
 
 
-def ingest_summary(verdicts: DataFrame) -> DataFrame:
+def ingest_summary(checked: DataFrame) -> DataFrame:
     """One row: the accepted and rejected records, and the reject rate to four places."""
-    rate = rounded_ratio(F.col("dlq_count"), F.col("valid_count") + F.col("dlq_count"), 4)
-    return verdicts.agg(*_verdict_counts()).withColumn("reject_rate", F.coalesce(rate, F.lit(0.0)))
+    return _with_reject_rate(checked.agg(*_verdict_counts()))
+
+
+def landed_summary(bars: DataFrame, dlq: DataFrame) -> DataFrame:
+    """The same row for a lake, whose bars have counted the valid zone already."""
+    rows = union_all([bars.select("ticks"), dlq.select(F.lit(True).alias("is_reject"))])
+    counts = F.coalesce(F.sum("ticks"), F.lit(0)).alias("valid_count"), F.count("is_reject").alias("dlq_count")
+    return _with_reject_rate(rows.agg(*counts))
 
 
 def hourly_reject_rate(checked: DataFrame) -> DataFrame:

@@ -8,11 +8,9 @@ from pyspark.sql import functions as F
 from oddsguard.functions.numbers import is_finite
 from oddsguard.functions.ticks import is_trade
 from oddsguard.functions.times import seconds_between, utc_date
-from oddsguard.schemas import BINARY, DATE, LONG, columns
 from oddsguard.settings import LATENESS_SECONDS
 
 _COUNTED = {"event_ids": "event_id", "assets": "asset_id", "markets": "market_id"}
-DAILY_SUMMARY = columns(day=DATE, n_events=LONG, **dict.fromkeys(_COUNTED, BINARY))
 
 # 2^14 registers: about 8 KB per sketch and a standard error of 0.8 percent.
 _HLL_BITS = 14
@@ -30,6 +28,12 @@ def daily_summaries(events: DataFrame) -> DataFrame:
     return events.groupBy(utc_date("event_ts").alias("day")).agg(F.count("*").alias("n_events"), *sketches)
 
 
+def combine_summaries(summaries: DataFrame) -> DataFrame:
+    """Merge the summaries of each date, as if their events had come together."""
+    sketches = (F.hll_union_agg(name).alias(name) for name in _COUNTED)
+    return summaries.groupBy("day").agg(F.sum("n_events").alias("n_events"), *sketches)
+
+
 def distinct_counts(summaries: DataFrame) -> DataFrame:
     """Estimated distinct event ids, assets and markets per date and for 'all', from summaries alone."""
     figures = [F.coalesce(F.sum("n_events"), F.lit(0)).alias("n_events")] + [

@@ -101,18 +101,36 @@ _KEYWORDS: Mapping[str, Callable[[Column, Any], Column]] = {
     "type": _has_type,
     "enum": _is_one_of,
     "minLength": lambda tagged, length: F.length(tagged_json.string(tagged)) >= length,
+    "maxLength": lambda tagged, length: F.length(tagged_json.string(tagged)) <= length,
+    "pattern": lambda tagged, pattern: tagged_json.string(tagged).rlike(pattern),
     "format": _has_format,
     "minimum": lambda tagged, bound: tagged_json.number(tagged) >= float(bound),
     "maximum": lambda tagged, bound: tagged_json.number(tagged) <= float(bound),
+    "exclusiveMinimum": lambda tagged, bound: tagged_json.number(tagged) > float(bound),
+    "exclusiveMaximum": lambda tagged, bound: tagged_json.number(tagged) < float(bound),
 }
-_ANNOTATIONS = ("title", "description", "$comment", "examples", "default")
+_OBJECT_KEYWORDS = ("type", "properties", "required", "additionalProperties")
+_ANNOTATIONS = ("$schema", "$id", "title", "description", "$comment", "examples", "default")
+
+
+def _named_fields(*documents: Mapping[str, Any]) -> list[str]:
+    names = (name for document in documents for part in ("properties", "required") for name in document.get(part, ()))
+    return list(dict.fromkeys(["source", *names]))
+
+
+def _require_support(document: Mapping[str, Any]) -> None:
+    """Refuse a document with a rule that would go unchecked."""
+    unknown = {word for rules in document.get("properties", {}).values() for word in rules} - _KEYWORDS.keys()
+    if unknown := (unknown | document.keys() - _OBJECT_KEYWORDS) - set(_ANNOTATIONS):
+        raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
+    if document.get("type", "object") != "object" or not isinstance(document.get("additionalProperties", True), bool):
+        raise ValueError("a schema must describe an object whose additionalProperties is true or false")
 
 
 def _violations(fields: Column, document: Mapping[str, Any]) -> Column:
     """The (field, keyword) pairs that a record breaks."""
-    properties = document["properties"]
-    if unknown := {word for rules in properties.values() for word in rules} - {*_KEYWORDS, *_ANNOTATIONS}:
-        raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
+    _require_support(document)
+    properties = document.get("properties", {})
 
     def violation(field: Column | str, keyword: str) -> Column:
         return F.struct(F.lit(field).alias("field"), F.lit(keyword).alias("keyword"))
@@ -133,8 +151,27 @@ def _violations(fields: Column, document: Mapping[str, Any]) -> Column:
 
 def schema_violations(records: DataFrame, document: Mapping[str, Any] = EVENT_DOCUMENT) -> DataFrame:
     """One row per record, field and keyword of a flat JSON Schema document that the field breaks."""
-    names = dict.fromkeys([*document["properties"], *document.get("required", ())])
-    return _with_members(records, names).select("record_id", F.inline(_violations(F.col("members"), document)))
+    parsed = _with_members(records, _named_fields(document))
+    return parsed.select("record_id", F.inline(_violations(F.col("members"), document)))
+
+
+def schema_change_impact(records: DataFrame, current: Mapping[str, Any], proposed: Mapping[str, Any]) -> DataFrame:
+    """Per `producer`, the records that pass both documents, only one of them, or neither. Each is parsed once.
+
+    The producer is the record's source if that is a JSON string, and otherwise 'unknown'.
+    """
+    fields, now, then = F.col("members"), F.col("now"), F.col("then")
+    verdicts = _with_members(records, _named_fields(current, proposed)).select(
+        F.coalesce(tagged_json.string(fields["source"]), F.lit("unknown")).alias("producer"),
+        once(now=F.size(_violations(fields, current)) == 0, then=F.size(_violations(fields, proposed)) == 0),
+    )
+    return verdicts.groupBy("producer").agg(
+        F.count("*").alias("n_records"),
+        F.count_if(now & then).alias("pass_both"),
+        F.count_if(now & ~then).alias("newly_failing"),
+        F.count_if(~now & then).alias("newly_passing"),
+        F.count_if(~now & ~then).alias("fail_both"),
+    )
 
 
 def validator_agreement(records: DataFrame) -> DataFrame:

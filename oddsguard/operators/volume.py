@@ -7,11 +7,12 @@ uses earlier minutes only, so that a burst cannot hide in its own baseline.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from oddsguard.functions.binding import let
 from oddsguard.functions.numbers import finite, fixed_point, rounded
 from oddsguard.functions.ticks import traded_volume
 from oddsguard.functions.times import minute_of
-from oddsguard.operators.relational import salted_join
-from oddsguard.schemas import BAR_KEY, DOUBLE, LONG, TEXT, columns
+from oddsguard.operators.relational import reusable, salted_join
+from oddsguard.schemas import BAR_KEY, DOUBLE, LONG, columns
 from oddsguard.settings import VOLUME_Z
 
 RULE = "volume_zscore"
@@ -23,7 +24,6 @@ _Z_ALLOWANCE = 1e-9
 
 # A summary of volumes. Two of them combine into the summary of both sets.
 MOMENTS = columns(n=LONG, mu=DOUBLE, variance=DOUBLE, low=DOUBLE, high=DOUBLE)
-VOLUME_HISTORY = columns(asset_id=TEXT, history=MOMENTS)
 
 
 def _moments(frame: WindowSpec | None = None) -> Column:
@@ -74,17 +74,37 @@ def volume_baseline(bars: DataFrame) -> DataFrame:
     )
 
 
-def score_bars(bars: DataFrame, min_bars: int = MIN_BARS) -> DataFrame:
-    """Add each bar's `z` against all bars of its asset; null where the asset has no usable baseline."""
-    z = F.when(F.col("n_bars") >= min_bars, _z_score(F.col("volume"), F.col("baseline")))
+def score_bars(bars: DataFrame, min_bars: int = MIN_BARS, burst: float | None = None) -> DataFrame:
+    """Add each bar's `z` against all bars of its asset; null where the asset has no usable baseline.
+
+    With a `burst`, also add `burst_z`: the score if this bar alone, and so its baseline, had that much more volume.
+    """
+    volume, baseline = F.col("volume"), F.col("baseline")
+    scores = {"z": _z_score(volume, baseline)}
+    if burst is not None:
+        scores["burst_z"] = _z_score_in_place_of(volume, F.coalesce(volume, F.lit(0.0)) + burst, baseline)
+    bars = reusable(bars)
     joined = salted_join(bars, _baselines(bars), "asset_id", spread_by=["market_id", "minute"])
-    return joined.select(*bars.columns, z.alias("z"))
+    return joined.select(*bars.columns, *(F.when(F.col("n_bars") >= min_bars, z).alias(n) for n, z in scores.items()))
+
+
+def _z_score_in_place_of(old: Column, new: Column, baseline: Column) -> Column:
+    """The z-score of a volume against a baseline in which it takes the place of another."""
+
+    def counted(volume: Column, times: int) -> Column:
+        return F.struct(F.lit(times), volume, F.lit(0.0), volume, volume).cast(MOMENTS)
+
+    def score(changed: Column) -> Column:
+        # If the new volume equals all others, nothing but rounding errors tells it from their mean.
+        return F.when(F.abs(new - changed["mu"]) > _Z_ALLOWANCE * new, _z_score(new, changed))
+
+    return let(let(_pooled(baseline, counted(new, 1)), lambda both: _pooled(both, counted(old, -1))), score)
 
 
 def volume_anomalies(bars: DataFrame, threshold: float = VOLUME_Z, min_bars: int = MIN_BARS) -> DataFrame:
     """The bars whose volume lies `threshold` or more standard deviations above their asset's mean."""
     return (
-        score_bars(bars, min_bars)
+        score_bars(bars.select(*BAR_KEY.names, "volume"), min_bars)
         .where(is_outlier(threshold))
         .select(*BAR_KEY.names, "volume", rounded(F.col("z"), 2).alias("volume_z"), F.lit(RULE).alias("rule"))
     )
@@ -96,41 +116,27 @@ def volume_buckets(events: DataFrame) -> DataFrame:
     return buckets.agg(traded_volume().alias("volume")).where(F.col("volume").isNotNull())
 
 
-def score_against_past(
-    buckets: DataFrame, min_history: int = MIN_HISTORY, history: DataFrame | None = None
-) -> DataFrame:
-    """Score each bucket against the earlier ones of its asset, and against an older VOLUME_HISTORY.
+def score_on_past(buckets: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
+    """Turn `past`, the MOMENTS of each bucket's predecessors, into `n_history`, `mu`, `sigma` and the bucket's `z`."""
+    past = F.col("past")
+    scores = {
+        "n_history": past["n"],
+        "mu": past["mu"],
+        "sigma": F.sqrt(past["variance"]),
+        "z": F.when(past["n"] >= min_history, _z_score(F.col("volume"), past)),
+    }
+    return buckets.withColumns(scores).drop("past")
+
+
+def score_against_past(buckets: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
+    """Score each bucket against the earlier ones of its asset.
 
     An asset has at most one bucket a minute, so the calendar bounds its window, not its traffic.
     """
     series = Window.partitionBy("asset_id").orderBy("minute")
-    past = F.col("past")
-    scored = buckets.withColumns(
-        {
-            "past": _moments(series.rowsBetween(Window.unboundedPreceding, -1)),
-            "is_latest": F.lead("minute").over(series).isNull(),
-        }
-    )
-    if history is not None:
-        scored = scored.join(history, "asset_id", "left").withColumn("past", _pooled(F.col("history"), past))
-    return scored.select(
-        "asset_id",
-        "minute",
-        "volume",
-        past["n"].alias("n_history"),
-        past["mu"].alias("mu"),
-        F.sqrt(past["variance"]).alias("sigma"),
-        F.when(past["n"] >= min_history, _z_score(F.col("volume"), past)).alias("z"),
-        "is_latest",
-    )
-
-
-def extend_history(history: DataFrame, buckets: DataFrame) -> DataFrame:
-    """A VOLUME_HISTORY that also covers these buckets."""
-    recent = buckets.groupBy("asset_id").agg(_moments().alias("recent"))
-    return history.join(recent, "asset_id", "full").select(
-        "asset_id", _pooled(F.col("history"), F.col("recent")).alias("history")
-    )
+    past = _moments(series.rowsBetween(Window.unboundedPreceding, -1)).alias("past")
+    is_latest = F.lead("minute").over(series).isNull().alias("is_latest")
+    return score_on_past(buckets.select("asset_id", "minute", "volume", past, is_latest), min_history)
 
 
 def rolling_volume_flags(

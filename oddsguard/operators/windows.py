@@ -34,6 +34,12 @@ class Windowing:
     def deadline(self, window_end: Column | str) -> Column:
         return shifted(window_end, self.lateness_seconds)
 
+    def n_ending_by(self, epoch_seconds: int) -> Column:
+        """How many of an event's windows end at or before this time."""
+        time = F.unix_seconds("event_ts")
+        last = F.floor(F.least(time, F.lit(epoch_seconds - self.seconds)) / self.slide_seconds)
+        return F.greatest(last - F.floor((time - self.seconds) / self.slide_seconds), F.lit(0))
+
 
 SLIDING = Windowing()
 

@@ -56,7 +56,7 @@ def book_tops(frames: DataFrame) -> DataFrame:
     book = F.col("book")
 
     def prices(name: str, alias: str) -> Column:
-        return F.coalesce(F.transform(book_side(book, name, alias), lenient_double), F.array())
+        return F.coalesce(F.transform(book_side(book, name, alias)["price"], lenient_double), F.array())
 
     first_bid, best_bid, best_ask = F.get("bids", 0), F.array_max("bids"), F.array_min("asks")
     messages = F.posexplode(typed_json.objects(F.col("frame"), _BOOK)).alias("message_pos", "book")

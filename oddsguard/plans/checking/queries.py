@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsguard.functions.times import utc_date
+from oddsguard.jobs import reviews
 from oddsguard.operators import checking, quality, reports, validation
 from oddsguard.schemas import EVENT_FIELDS
 from oddsguard.sources.captures import Captures
-from oddsguard.sources.workspace import materialize
+from oddsguard.sources.workspace import materialize, new_folder
 
 
 def _checked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +40,18 @@ def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.schema_violations(Captures(spark, data_dir).topic())
 
 
+def schema_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per producer, the effect of requiring a size and ids of 16 characters while allowing extra keys."""
+    folder = new_folder(spark, "schemas")
+    current, proposed = f"{folder}/current.schema.json", f"{folder}/proposed.schema.json"
+    reviews.write_schema(spark, current)
+    proposal = reviews.read_schema(spark, current) | {"additionalProperties": True}
+    proposal["required"].append("size")
+    proposal["properties"]["event_id"]["minLength"] = 16
+    reviews.write_schema(spark, proposed, proposal)
+    return reviews.compare_schema_files(Captures(spark, data_dir).topic(), current, proposed)
+
+
 def validator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the stream's check, strict validation and the declared schema judge the same records."""
     return validation.validator_agreement(Captures(spark, data_dir).topic())

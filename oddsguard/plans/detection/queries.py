@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from oddsguard.operators import bars, coherence, linking, reports, scorecards, swings, trades, volume, windows
+from oddsguard.operators import bars, coherence, linking, reports, scorecards, swings, trades, tuning, volume, windows
 from oddsguard.operators.listings import resolutions
 from oddsguard.sources.captures import Captures
 from oddsguard.sources.workspace import materialize
@@ -109,7 +109,7 @@ def wash_trade_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market-minutes in which at least two of the three detectors fired."""
-    return scorecards.multi_rule_alerts(materialize(minute_bars(spark, data_dir)))
+    return scorecards.multi_rule_alerts(minute_bars(spark, data_dir))
 
 
 def market_trust_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +120,12 @@ def market_trust_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many flags and markets five candidate thresholds of each detector would give."""
-    return scorecards.threshold_sweep(materialize(minute_bars(spark, data_dir)))
+    return scorecards.threshold_sweep(minute_bars(spark, data_dir))
+
+
+def detector_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each detector would catch its manipulation pattern, planted anywhere in a market's real history."""
+    return tuning.blind_spots(_events(spark, data_dir))
 
 
 def linked_market_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
--- uses: valid_frame_events as feed, market_coherence
+-- uses: ingested_records as readings, valid_events as feed, market_coherence
 SELECT * FROM market_coherence

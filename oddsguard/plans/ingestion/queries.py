@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsguard.jobs.landing import backfill_frames
-from oddsguard.operators import encoding, frames, wire_audits
+from oddsguard.operators import encoding, frames, order_books, wire_audits
 from oddsguard.schemas import EVENT_FIELDS
 from oddsguard.sources.captures import Captures
 from oddsguard.sources.lake import Lake
 from oddsguard.sources.topics import FolderTopic
 from oddsguard.sources.workspace import materialize, new_folder
-from oddsguard.streaming.ingest import start_ingest
-from oddsguard.streaming.runner import Runner, await_all
+from oddsguard.streaming.ingest import Ingest
+from oddsguard.streaming.runner import Runner
 
 _PRICED = ("event_id", "event_ts", "market_id", "asset_id", "outcome", "price")
 
@@ -59,7 +59,7 @@ def ingest_venue_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "ingest")
     events, dead_letters = FolderTopic(f"{folder}/events"), FolderTopic(f"{folder}/dead_letters")
     runner = Runner(f"{folder}/checkpoints", trigger_seconds=None)
-    await_all(start_ingest(Captures(spark, data_dir).stream("venue_frames"), events, dead_letters, runner))
+    runner.run(Ingest(events, dead_letters), Captures(spark, data_dir).stream("venue_frames"))
     return encoding.decode_events(events.read(spark))
 
 
@@ -85,3 +85,8 @@ def wire_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 def book_top_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order book lists its best bid first, and whether it is crossed."""
     return wire_audits.book_tops(Captures(spark, data_dir).frames())
+
+
+def rebuild_order_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every asset's best bid, best ask and depths, minute by minute, from snapshots and level changes."""
+    return order_books.minute_books(order_books.book_updates(Captures(spark, data_dir).frames()))

@@ -32,6 +32,11 @@ def learn_asset_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_peer_groups(Captures(spark, data_dir).events(), new_folder(spark, "peer-groups"))
 
 
+def peer_group_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The swing and volume thresholds at which each peer group alerts on 1 percent of its bars, by asset."""
+    return training.train_peer_thresholds(Captures(spark, data_dir).events(), new_folder(spark, "peer-groups"))
+
+
 def learn_bar_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 most unusual market-minutes among those that no detector flags."""
     bars = materialize(minute_bars(Captures(spark, data_dir).events()))

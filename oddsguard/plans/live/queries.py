@@ -1,29 +1,29 @@
-"""The streaming jobs, each run to the end of a capture. A job resumes from its checkpoints for every delivery."""
+"""The streaming jobs, each run over a whole capture as one query, in micro-batches of one period of arrivals."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsguard.functions.times import utc_date
+from oddsguard.jobs.upkeep import run_upkeep
 from oddsguard.operators.relational import union_all
 from oddsguard.sources.captures import Captures
 from oddsguard.sources.lake import Lake
 from oddsguard.sources.workspace import new_folder
 from oddsguard.streaming import landing, monitors
-from oddsguard.streaming.replay import deliveries_of, last_arrival
-from oddsguard.streaming.runner import Runner, await_all
-from oddsguard.streaming.windows import LateRows
+from oddsguard.streaming.replay import Replay, last_days_apart
+from oddsguard.streaming.windows import WatermarkedWindows
 
 log = logging.getLogger(__name__)
 
 
-def _new_run(spark: SparkSession, data_dir: str) -> tuple[Captures, str, Runner]:
+def _new_run(spark: SparkSession, data_dir: str) -> tuple[Captures, Lake, Replay]:
     folder = new_folder(spark, "stream")
-    return Captures(spark, data_dir), folder, Runner(f"{folder}/checkpoints", trigger_seconds=None)
+    return Captures(spark, data_dir), Lake(spark, f"{folder}/lake"), Replay(spark, f"{folder}/replay")
 
 
-def _zone_summary(lake: Lake) -> DataFrame:
+def _zone_summary(lake: Lake, *keys: str) -> DataFrame:
     shown = {
         "valid": ("event_date", F.coalesce("event_type", F.lit("none")), "price"),
         "dlq": ("rejected_date", "reject_reason", F.lit(None)),
@@ -33,79 +33,79 @@ def _zone_summary(lake: Lake) -> DataFrame:
         lake.dated_zones[zone].read().select(F.lit(zone), *columns).toDF("zone", "zone_date", "label", "value")
         for zone, columns in shown.items()
     )
-    return rows.groupBy("zone", "zone_date", "label").agg(F.count("*").alias("n_rows"), F.sum("value").alias("total"))
+    return rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.sum("value").alias("total"))
 
 
 def stream_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main stream, and summarise the zones valid, dlq and flagged by date and label."""
-    captures, folder, runner = _new_run(spark, data_dir)
-    lake, end = Lake(spark, folder), last_arrival(captures.read("event_topic"))
-    for records in deliveries_of(captures, "event_topic"):
-        await_all(landing.start_lake_stream(records, lake, runner, last_arrival=end))
-    return _zone_summary(lake)
+    captures, lake, replay = _new_run(spark, data_dir)
+    replay.play(landing.LakeStream(lake), captures.topic())
+    return _zone_summary(lake, "zone", "zone_date", "label")
+
+
+def lake_upkeep_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the main stream before the last arrival date, prune and compact, resume, and summarise the zones."""
+    captures, lake, replay = _new_run(spark, data_dir)
+    earlier, last_day = last_days_apart(captures.topic(), days=1)
+    replay.play(landing.LakeStream(lake), earlier, input_complete=False)
+    if as_of := last_day.select(utc_date("received_at")).first():
+        run_upkeep(lake, as_of[0])
+    replay.play(landing.LakeStream(lake), last_day)
+    return _zone_summary(lake, "zone", "zone_date")
 
 
 def stream_price_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed sliding windows that the stream flags as price swings."""
-    captures, folder, runner = _new_run(spark, data_dir)
-    lake, end = Lake(spark, folder), last_arrival(captures.events())
-    for events in deliveries_of(captures, "market_events"):
-        await_all([landing.start_price_flags(events, lake, runner, last_arrival=end)])
+    captures, lake, replay = _new_run(spark, data_dir)
+    replay.play(landing.PriceFlags(lake), captures.events())
     return lake.flagged.read()
 
 
 def stream_watermark_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Window figures under a plain event-time watermark, which needs two deliveries to drop anything."""
-    captures, folder, runner = _new_run(spark, data_dir)
-    lake, windows, late_rows = Lake(spark, folder), landing.window_table(spark, f"{folder}/windows"), LateRows()
-    for events in deliveries_of(captures, "market_events", at_least=2):
-        windowing, landed = landing.start_watermarked_windows(events, lake, windows, runner)
-        await_all([windowing, landed], meanwhile=partial(late_rows.note, windowing))
-    log.info("%d late rows were dropped from windows; their events are in the valid zone", late_rows.total)
-    return windows.rows()
+    """Window figures under a plain event-time watermark. What it dropped is stored beside them, and logged."""
+    captures, lake, replay = _new_run(spark, data_dir)
+    job = WatermarkedWindows(lake)
+    replay.play(job, captures.events())
+    for losses in job.losses.read().select("late_events", "n_events", "missed_windows").collect():
+        log.info("%d of %d events were dropped, from %d windows in all; they are in the valid zone", *losses)
+    return job.windows.rows()
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct event once, as the deduplicating stream lands it."""
-    captures, folder, runner = _new_run(spark, data_dir)
-    lake = Lake(spark, folder)
-    for events in deliveries_of(captures, "market_events"):
-        await_all([landing.start_deduplication(events, lake, runner)])
+    captures, lake, replay = _new_run(spark, data_dir)
+    replay.play(landing.Deduplication(lake), captures.events())
     return lake.valid.rows()
 
 
 def stream_volume_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed minutes that the stream flags as volume outliers against their asset's past."""
-    captures, folder, runner = _new_run(spark, data_dir)
-    monitor, end = monitors.VolumeBursts(spark, folder), last_arrival(captures.events())
-    for events in deliveries_of(captures, "market_events"):
-        await_all([monitor.start(events, runner, end)])
+    captures, lake, replay = _new_run(spark, data_dir)
+    monitor = monitors.VolumeBursts(spark, lake.path)
+    replay.play(monitor, captures.events())
     return monitor.flags.rows()
 
 
 def stream_live_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of every market's current sum of outcome prices."""
-    captures, folder, runner = _new_run(spark, data_dir)
-    monitor = monitors.LiveCoherence(spark, folder)
-    for events in deliveries_of(captures, "market_events"):
-        await_all([monitor.start(events, runner)])
-    return monitor.markets.rows()
+    captures, lake, replay = _new_run(spark, data_dir)
+    monitor = monitors.LiveCoherence(spark, lake.path)
+    replay.play(monitor, captures.events())
+    return monitor.current()
 
 
 def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of the graded reject rate per hour."""
-    captures, folder, runner = _new_run(spark, data_dir)
-    monitor = monitors.RejectRate(spark, folder)
-    for records in deliveries_of(captures, "event_topic"):
-        await_all([monitor.start(records, runner)])
+    captures, lake, replay = _new_run(spark, data_dir)
+    monitor = monitors.RejectRate(spark, lake.path)
+    replay.play(monitor, captures.topic())
     return monitor.hours.rows()
 
 
 def stream_trades_after_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's alerts on trades dated after their market was listed as closed."""
-    captures, folder, runner = _new_run(spark, data_dir)
-    monitor = monitors.TradesAfterClose(spark, folder)
+    captures, lake, replay = _new_run(spark, data_dir)
+    monitor = monitors.TradesAfterClose(spark, lake.path)
     monitor.refresh_catalogue(captures.listings())
-    for events in deliveries_of(captures, "market_events"):
-        await_all([monitor.start(events, runner)])
+    replay.play(monitor, captures.events())
     return monitor.alerts.rows()

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from oddsguard.jobs.incremental import SummaryStore
+from oddsguard.jobs.reviews import review_future_dated
 from oddsguard.operators import arrivals, freshness, quality, reconciliation, reports, sketches
 from oddsguard.operators.bars import minute_bars
 from oddsguard.operators.calibration import calibration_scores, final_prices
@@ -37,8 +38,7 @@ def batch_flag_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_stream_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flagged asset-minute, as seen by the stream, by the batch recomputation or by both."""
-    events = _events(spark, data_dir)
-    return reconciliation.reconcile(replayed_flags(events), minute_bars(events))
+    return reconciliation.reconcile_events(_events(spark, data_dir))
 
 
 def reconciliation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def agreement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconciliation_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why stream and batch disagree: late data, an open window, or the alignment of windows."""
-    return reconciliation.disagreement_causes(reconcile_stream_batch(spark, data_dir), _events(spark, data_dir))
+    return reconciliation.disagreement_causes(_events(spark, data_dir))
 
 
 def mart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +103,16 @@ def watermark_loss_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.watermark_losses(_events(spark, data_dir))
 
 
+def future_dated_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the main and standby feeds dated well after their arrival, and what a plain watermark would lose."""
+    captures = Captures(spark, data_dir)
+    return review_future_dated(captures.events().union(captures.read("standby_events")), new_folder(spark, "review"))
+
+
 def approx_daily_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct event ids, assets and markets per day and overall, from stored daily sketches."""
     store = SummaryStore(spark, new_folder(spark, "daily-summaries"))
-    store.refresh(_events(spark, data_dir))
+    store.merge(_events(spark, data_dir), load=1)
     return store.distinct_counts()
 
 

@@ -8,8 +8,8 @@ from oddsguard.operators import bootstrap, calibration, listings, reports
 from oddsguard.schemas import RESOLUTION
 from oddsguard.sources.captures import Captures
 from oddsguard.sources.lake import Lake
-from oddsguard.sources.workspace import materialize, new_folder
-from oddsguard.streaming.replay import day_by_day
+from oddsguard.sources.workspace import new_folder
+from oddsguard.streaming.replay import daily_loads
 
 
 def discover_active_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +33,7 @@ def refresh_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_resolutions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert each day's closed listings into a stored table, noting the winners that were revised."""
     store = ResolutionStore(spark, new_folder(spark, "resolutions"))
-    settled = materialize(listings.listed_settlements(Captures(spark, data_dir).listings()))
-    for load in day_by_day(settled, "last_fetched_at"):
+    for load in daily_loads(listings.listed_settlements(Captures(spark, data_dir).listings()), "last_fetched_at"):
         store.merge(load)
     return store.read()
 

@@ -1,5 +1,6 @@
 """Building, publishing and maintaining stored tables."""
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +8,19 @@ from pyspark.sql import functions as F
 
 from oddsguard.functions.times import utc_date
 from oddsguard.jobs import landing, marts, redrive, upkeep
+from oddsguard.jobs.collector import run_collector
 from oddsguard.jobs.incremental import BarStore
 from oddsguard.operators.checking import accepted, check_events, rejected
 from oddsguard.operators.relational import union_all
 from oddsguard.settings import RETENTION_DAYS
 from oddsguard.sources.captures import Captures
 from oddsguard.sources.lake import Lake, Marts
-from oddsguard.sources.table import Batch
+from oddsguard.sources.table import Batch, Change
+from oddsguard.sources.topics import FolderTopic
 from oddsguard.sources.workspace import materialize, new_folder, run_together
-from oddsguard.streaming.replay import day_by_day
+from oddsguard.streaming.ingest import Ingest
+from oddsguard.streaming.replay import last_days_apart
+from oddsguard.streaming.runner import Runner
 
 # What is summed over each mart, so that two builds can be compared at a glance.
 _CONTROL_TOTALS = {
@@ -47,10 +52,23 @@ def _publish_without_catalogue(captures: Captures) -> tuple[Marts, dict[str, str
     return serving, marts.publish_marts(lake.marts, serving)
 
 
-def _tally(keys: list[str], **parts: DataFrame) -> DataFrame:
-    """Per key, the number of rows in each named part."""
-    labelled = union_all(rows.select(*keys, F.lit(name).alias("part")) for name, rows in parts.items())
-    return labelled.groupBy(*keys).agg(*(F.count_if(F.col("part") == name).alias(name) for name in parts))
+def _tally(keys: list[str], **counted: DataFrame) -> DataFrame:
+    """Per key, the `count` of each named table, and 0 where it lacks the key."""
+    parts = union_all(counts.withColumnRenamed("count", name) for name, counts in counted.items())
+    return parts.groupBy(*keys).agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted))
+
+
+def _control_totals(stored: Marts, names: Iterable[str]) -> DataFrame:
+    return union_all(
+        stored[name]
+        .read()
+        .agg(
+            F.lit(name).alias("mart"),
+            F.count("*").alias("n_rows"),
+            F.coalesce(F.sum(F.expr(_CONTROL_TOTALS[name])).cast("double"), F.lit(0.0)).alias("control_total"),
+        )
+        for name in names
+    )
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +81,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     run_together(spark, fill_zones)
     marts.build_marts(lake)
-    return union_all(
-        lake.marts[name]
-        .read()
-        .agg(
-            F.lit(name).alias("mart"),
-            F.count("*").alias("n_rows"),
-            F.coalesce(F.sum(F.expr(summed)).cast("double"), F.lit(0.0)).alias("control_total"),
-        )
-        for name, summed in _CONTROL_TOTALS.items()
-    )
+    return _control_totals(lake.marts, _CONTROL_TOTALS)
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +111,22 @@ def scheduled_batch_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.run_cycle(_lake_of_topic(captures), Marts(spark, new_folder(spark, "serving")), captures.listings)
 
 
+def frames_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole collector before and after the last day's frames arrive, and total the published marts."""
+    captures, folder = Captures(spark, data_dir), new_folder(spark, "collector")
+    inbox, lake, serving = Captures(spark, folder), Lake(spark, f"{folder}/lake"), Marts(spark, f"{folder}/serving")
+    ingest = Ingest(FolderTopic(f"{folder}/events"), FolderTopic(f"{folder}/dead_letters"))
+    for frames, is_last in zip(last_days_apart(captures.frames(), days=1), (False, True), strict=True):
+        frames.write.mode("append").parquet(inbox.path_of("venue_frames"))
+        runner = Runner(f"{folder}/checkpoints", input_complete=is_last)
+        run_collector(inbox.stream("venue_frames"), captures.listings, ingest, lake, serving, runner)
+    return _control_totals(serving, marts.PUBLISHED_MARTS)
+
+
 def merge_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep stored bars current over three loads: the history, then each of the last two arrival dates."""
     store = BarStore(spark, new_folder(spark, "bars"))
-    loads = day_by_day(Captures(spark, data_dir).events(), "received_at", last=2)
+    loads = last_days_apart(Captures(spark, data_dir).events(), days=2)
     for number, load in enumerate(loads, start=1):
         store.merge(load, number)
     return store.read()
@@ -117,15 +138,15 @@ def backfill_valid_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _new_lake(spark)
     prepare = [partial(lake.valid.append, captures.events()), partial(materialize, check_events(captures.topic()))]
     _, replay = run_together(spark, prepare)
-    before = lake.valid.current()
+    before = {file.name for file in lake.valid.files()}
     landing.backfill_topic(lake, replay)
-    return _tally(
-        ["event_date"],
-        rows_before=lake.valid.read(before.folders),
-        offered=accepted(replay).withColumn("event_date", utc_date("event_ts")),
-        inserted=lake.valid.read(set(lake.valid.current().folders) - set(before.folders)),
-        rows_after=lake.valid.read(),
-    )
+    parts = {
+        "rows_before": lake.valid.read(before),
+        "offered": accepted(replay).withColumn("event_date", utc_date("event_ts")),
+        "inserted": lake.valid.read({file.name for file in lake.valid.files()} - before),
+        "rows_after": lake.valid.read(),
+    }
+    return _tally(["event_date"], **{name: rows.groupBy("event_date").count() for name, rows in parts.items()})
 
 
 def redrive_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,19 +161,17 @@ def prune_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     captures = Captures(spark, data_dir)
     lake = _new_lake(spark)
     events, dead_letters = captures.events(), rejected(check_events(captures.topic()))
-    run_together(spark, [partial(lake.valid.append, events), partial(lake.dlq.append, dead_letters)])
+    Change(lake).add({lake.valid: events, lake.dlq: dead_letters}).commit()
 
-    def dated_rows() -> DataFrame:
-        zones = {name: lake.dated_zones[name] for name in upkeep.EXPIRING_ZONES}
-        return union_all(
-            zone.read().select(F.lit(name).alias("zone"), F.col(zone.partitioning.column).alias("zone_date"))
-            for name, zone in zones.items()
-        )
+    def rows_by_date() -> DataFrame:
+        zones = (lake.dated_zones[name] for name in upkeep.EXPIRING_ZONES)
+        dates = (zone.read().select(F.lit(zone.name), zone.partitioning.column) for zone in zones)
+        return union_all(rows.toDF("zone", "zone_date") for rows in dates).groupBy("zone", "zone_date").count()
 
-    before = dated_rows()
+    before = materialize(rows_by_date())
     (as_of,) = union_all([events, captures.read("event_topic")]).agg(utc_date(F.max("received_at"))).first()
     if as_of:
         upkeep.prune_lake(lake, as_of)
     is_kept = F.col("zone_date") >= F.date_sub(F.lit(as_of), RETENTION_DAYS)
-    counts = _tally(["zone", "zone_date"], rows_before=before, rows_after=dated_rows())
+    counts = _tally(["zone", "zone_date"], rows_before=before, rows_after=rows_by_date())
     return counts.select("zone", "zone_date", "rows_before", is_kept.alias("is_kept"), "rows_after")

@@ -41,6 +41,8 @@ MIN_EVENT_ID_LENGTH = 6
 
 # The same event as a JSON Schema document, which is what producers are held to.
 EVENT_DOCUMENT = {
+    "$schema": "https://json-schema.org/draft/2020-12/schema",
+    "title": "Canonical event",
     "type": "object",
     "required": list(REQUIRED_FIELDS),
     "properties": {
@@ -65,6 +67,7 @@ CAPTURES = {
     "venue_frames": columns(frame_id=LONG, received_at=INSTANT, frame=TEXT),
     "event_topic": columns(record_id=LONG, received_at=INSTANT, record_key=TEXT, payload=TEXT),
     "market_events": columns(EVENT, received_at=INSTANT),
+    "standby_events": columns(EVENT, received_at=INSTANT),
     "market_listings": columns(
         listing_id=LONG, fetched_at=INSTANT, active=BOOLEAN, closed=BOOLEAN, payload=TEXT
     ),
@@ -85,6 +88,8 @@ SWING_FLAG = columns(
 )
 RESOLUTION = columns(market_id=TEXT, asset_id=TEXT, outcome=TEXT, won=LONG)
 INGEST_DEAD_LETTER = columns(raw=TEXT, reject_reason=TEXT, received_at=INSTANT)
+DEAD_LETTER_KEY = columns(record_id=LONG, rejected_at=INSTANT, raw_sha256=TEXT)
+DAILY_SUMMARY = columns(day=DATE, n_events=LONG, event_ids=BINARY, assets=BINARY, markets=BINARY)
 
 # Marts, by name.
 BAR_KEY = columns(market_id=TEXT, asset_id=TEXT, minute=INSTANT)

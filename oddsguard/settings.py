@@ -13,6 +13,8 @@ WINDOW_SECONDS = 60
 SLIDE_SECONDS = 30
 LATENESS_SECONDS = 120
 TRIGGER_SECONDS = 60
+# A replay of a capture takes this much arrival time as one micro-batch.
+REPLAY_PERIOD_SECONDS = 86_400
 
 # The lowest settlement price that marks a winning outcome.
 WINNING_PRICE = 0.99

@@ -3,24 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from oddsguard.schemas import CAPTURES
-from oddsguard.sources.files import size_of
 
-# Below this many bytes per core, Spark's own file splits would leave cores idle.
-_SPLIT_BYTES = 4 * 1024 * 1024
-# Below this many bytes in all, one task is done sooner than a shuffle.
-_ONE_TASK_BYTES = 512 * 1024
 
+def read_capture(spark: SparkSession, path: str, name: str, nested: bool = False) -> DataFrame:
+    """The Parquet file or folder at `path`, with the declared schema of capture `name`.
 
-def read_capture(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet file or folder at `path`, with the declared schema of capture `name`."""
-    return spark.read.schema(CAPTURES[name]).parquet(path)
+    A `nested` folder holds its files in subfolders that are no partitions.
+    """
+    return spark.read.schema(CAPTURES[name]).parquet(path, recursiveFileLookup=nested)
 
 
-def stream_capture(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same as a stream, which takes up files as they appear, oldest first."""
-    reader = spark.readStream.schema(CAPTURES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_capture(
+    spark: SparkSession, path: str, name: str, max_per_trigger: int | None = None, nested: bool = False
+) -> DataFrame:
+    """The same as a stream, which takes up files as they appear, oldest first, and at most so many at a time."""
+    reader = spark.readStream.schema(CAPTURES[name]).option("recursiveFileLookup", nested)
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
     # A file stream takes a single file only as a pattern that matches it.
     return reader.parquet(path.removesuffix("t") + "[t]" if path.endswith(".parquet") else path)
 
@@ -36,34 +35,19 @@ class Captures:
         return self.read("market_events")
 
     def listings(self) -> DataFrame:
-        return self._for_parsing("market_listings")
+        return self.read("market_listings")
 
     def topic(self) -> DataFrame:
-        return self._for_parsing("event_topic")
+        return self.read("event_topic")
 
     def frames(self) -> DataFrame:
-        return self._for_parsing("venue_frames")
+        return self.read("venue_frames")
 
     def read(self, name: str) -> DataFrame:
-        return read_capture(self.spark, self._path(name), name)
+        return read_capture(self.spark, self.path_of(name), name)
 
     def stream(self, name: str) -> DataFrame:
-        rows = stream_capture(self.spark, self._path(name), name)
-        return rows if name == "market_events" else self._on_every_core(rows, name)
+        return stream_capture(self.spark, self.path_of(name), name)
 
-    def size(self, name: str) -> int:
-        """The capture's bytes on disk."""
-        return size_of(self.spark, self._path(name))
-
-    def _for_parsing(self, name: str) -> DataFrame:
-        return self._on_every_core(self.read(name), name)
-
-    def _on_every_core(self, rows: DataFrame, name: str) -> DataFrame:
-        # JSON text is small on disk and slow to parse. A large capture is never shuffled for this.
-        cores = self.spark.sparkContext.defaultParallelism
-        if _ONE_TASK_BYTES < self.size(name) < cores * _SPLIT_BYTES:
-            return rows.repartition(cores, rows.columns[0])
-        return rows
-
-    def _path(self, name: str) -> str:
+    def path_of(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

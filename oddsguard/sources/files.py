@@ -1,108 +1,90 @@
-"""Listings and small JSON documents on any file system that Spark can reach."""
+"""Listings, moves and small JSON documents on any file system that Spark can reach."""
 
 import json
-import threading
 import uuid
 from typing import Any, NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_PUBLISHING = threading.Lock()
 
-
-class Entry(NamedTuple):
+class File(NamedTuple):
     name: str
-    is_folder: bool
-    modified_millis: int
-
-
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder unless something is already there."""
-    filesystem, location = _locate(spark, path)
-    if not filesystem.exists(location):
-        filesystem.mkdirs(location)
-
-
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+    n_bytes: int
 
 
-def list_folder(spark: SparkSession, path: str) -> list[Entry]:
-    """What Spark would see directly in a folder: no names starting with '_' or '.'. Empty if absent."""
-    filesystem, location = _locate(spark, path)
-    if not filesystem.exists(location):
-        return []
-    named = ((status.getPath().getName(), status) for status in filesystem.listStatus(location))
-    return sorted(
-        Entry(name, status.isDirectory(), status.getModificationTime())
-        for name, status in named
-        if not name.startswith(("_", "."))
-    )
-
-
-class Journal:
-    """A folder of numbered JSON documents. None is ever changed, and the highest number is current.
-
-    A document appears through a rename, so readers never see half of one. Two applications can add to
-    one journal at the same time only where a rename refuses to overwrite, as on HDFS.
-    """
+class Folder:
+    """Names are relative to the folder's path. Nothing in it is ever overwritten or deleted."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self.path = path
-
-    def latest(self) -> tuple[int, Any]:
-        """The current number and document, or (0, None) if there is none."""
-        filesystem, pattern = _locate(self._spark, _escape_glob(self.path) + "/[0-9]*.json")
-        in_order = filesystem.globStatus(pattern)
-        if not in_order:
-            return 0, None
-        number = _number(in_order[len(in_order) - 1].getPath().getName())
-        return number, self.read(number)
-
-    def numbers_since(self, millis: float) -> list[int]:
-        """The numbers of the documents that have been current at any time since this one."""
-        entries = list_folder(self._spark, self.path)
-        older = sum(entry.modified_millis <= millis for entry in entries)
-        return [_number(entry.name) for entry in entries[max(older - 1, 0) :]]
-
-    def path_of(self, number: int) -> str:
-        return f"{self.path}/{number:012d}.json"
-
-    def read(self, number: int) -> Any:
-        filesystem, location = _locate(self._spark, self.path_of(number))
-        stream = filesystem.open(location)
+        self.spark, self.path = spark, str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._filesystem = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, name: str = "") -> bool:
+        return self._filesystem.exists(self._at(name))
+
+    def make(self, name: str = "") -> None:
+        """Create a folder unless something is already there."""
+        if not self.exists(name):
+            self._filesystem.mkdirs(self._at(name))
+
+    def names(self, folder: str = "") -> list[str]:
+        """What Spark would see directly in a folder: no names starting with '_' or '.'. Empty if it is absent."""
+        return sorted(self._entries(folder))
+
+    def files(self, folder: str = "") -> list[File]:
+        """The files that Spark would see at any depth of a folder, named relative to it."""
+        found = []
+        for name, status in self._entries(folder).items():
+            if status.isDirectory():
+                found += [File(f"{name}/{file.name}", file.n_bytes) for file in self.files(f"{folder}/{name}")]
+            else:
+                found.append(File(name, status.getLen()))
+        return sorted(found)
+
+    def move(self, source: str, target: str) -> bool:
+        """Rename a file or folder. False if the target is taken, or if another job has moved the source."""
+        if self.exists(target):
+            return False
+        self.make(target.rpartition("/")[0])
+        if self._unless_gone(source, lambda path: self._filesystem.rename(path, self._at(target))):
+            return True
+        if self.exists(source) and not self.exists(target):
+            raise OSError(f"could not move {source} to {target} in {self.path}")
+        return False
+
+    def read_json(self, name: str) -> Any:
+        """The document of this name, or None if there is none."""
+        if (stream := self._unless_gone(name, self._filesystem.open)) is None:
+            return None
         try:
             return json.loads(stream.readAllBytes())
         finally:
             stream.close()
 
-    def add(self, number: int, document: Any) -> bool:
-        """Publish a document under this number. False if another writer took the number first."""
-        filesystem, draft = _locate(self._spark, f"{self.path}/.draft-{uuid.uuid4().hex}")
-        _, target = _locate(self._spark, self.path_of(number))
-        stream = filesystem.create(draft, False)
+    def add_json(self, name: str, document: Any, indent: int | None = None) -> bool:
+        """Publish a document through a rename, so that nobody sees half of it. False if the name is taken."""
+        draft = f"{name.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        stream = self._filesystem.create(self._at(draft), False)
         try:
-            stream.write(json.dumps(document).encode())
+            stream.write(f"{json.dumps(document, indent=indent)}\n".encode())
         finally:
             stream.close()
-        with _PUBLISHING:
-            published = not filesystem.exists(target) and filesystem.rename(draft, target)
-        if not published and not filesystem.exists(target):
-            raise OSError(f"could not publish {target.toString()}")
-        return published
+        return self.move(draft, name)
 
+    def _entries(self, folder: str) -> dict[str, Any]:
+        statuses = self._unless_gone(folder, self._filesystem.listStatus) if self.exists(folder) else None
+        named = ((status.getPath().getName(), status) for status in statuses or ())
+        return {name: status for name, status in named if not name.startswith(("_", "."))}
 
-def _number(name: str) -> int:
-    return int(name.removesuffix(".json"))
-
-
-def _escape_glob(path: str) -> str:
-    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
+    def _unless_gone(self, name: str, action: Any) -> Any:
+        try:
+            return action(self._at(name))
+        except Py4JJavaError:
+            if self.exists(name):
+                raise
+            return None
+
+    def _at(self, name: str) -> Any:
+        return self._hadoop_path(f"{self.path}/{name.lstrip('/')}")

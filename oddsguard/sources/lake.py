@@ -1,28 +1,19 @@
 """The zones of a lake and the folders that hold marts."""
 
-from collections.abc import Iterator
-
 from pyspark.sql import SparkSession
 
 from oddsguard import schemas
-from oddsguard.sources.table import Partitioning, Table
+from oddsguard.sources.table import Partitioning, Store, Table
 
 
-class Marts:
+class Marts(Store):
     """A folder with one table per mart: where marts are built, or where they are served from."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = path
-
     def __getitem__(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", schemas.MARTS[name])
+        return Table(self, name, schemas.MARTS[name])
 
-    def __iter__(self) -> Iterator[Table]:
-        return (self[name] for name in schemas.MARTS)
 
-
-class Lake:
+class Lake(Store):
     """The tables under one lake path. A zone that is absent or empty reads as a table without rows.
 
     valid        accepted events, by event_date
@@ -30,26 +21,26 @@ class Lake:
     flagged      price swings that the stream reported, by window_date
     resolutions  one winner-or-loser row per outcome token
     ingest_dlq   frames and messages of backfills that gave no event, by received_date
+    recovered    which dead letters a redrive has moved to valid, by rejected_date
+    expired      daily summaries of the events that retention has taken out of valid
     marts        the tables built from the zones
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
         by_date = Partitioning.by_date
-        self.spark = spark
-        self.path = path
-        self.valid = Table(spark, f"{path}/valid", schemas.EVENT, by_date("event_date", of="event_ts"))
-        self.dlq = Table(
-            spark, f"{path}/dlq", schemas.REJECTED_RECORD, by_date("rejected_date", of="rejected_at")
-        )
-        self.flagged = Table(
-            spark, f"{path}/flagged", schemas.SWING_FLAG, by_date("window_date", of="window_start")
-        )
-        self.resolutions = Table(spark, f"{path}/resolutions", schemas.RESOLUTION)
+        by_rejection = by_date("rejected_date", of="rejected_at")
+        self.valid = Table(self, "valid", schemas.EVENT, by_date("event_date", of="event_ts"))
+        self.dlq = Table(self, "dlq", schemas.REJECTED_RECORD, by_rejection)
+        self.flagged = Table(self, "flagged", schemas.SWING_FLAG, by_date("window_date", of="window_start"))
+        self.resolutions = Table(self, "resolutions", schemas.RESOLUTION)
         self.ingest_dlq = Table(
-            spark, f"{path}/ingest_dlq", schemas.INGEST_DEAD_LETTER, by_date("received_date", of="received_at")
+            self, "ingest_dlq", schemas.INGEST_DEAD_LETTER, by_date("received_date", of="received_at")
         )
-        self.marts = Marts(spark, f"{path}/marts")
+        self.recovered = Table(self, "recovered", schemas.DEAD_LETTER_KEY, by_rejection)
+        self.expired = Table(self, "expired", schemas.DAILY_SUMMARY)
+        self.marts = Marts(spark, f"{self.path}/marts")
 
     @property
     def dated_zones(self) -> dict[str, Table]:
-        return {"valid": self.valid, "dlq": self.dlq, "flagged": self.flagged, "ingest_dlq": self.ingest_dlq}
+        return {zone.name: zone for zone in (self.valid, self.dlq, self.flagged, self.ingest_dlq)}

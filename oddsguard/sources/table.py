@@ -1,38 +1,34 @@
-"""Parquet tables whose every change is atomic and can be repeated safely.
+"""Plain Parquet tables whose changes survive a stop and can be repeated safely.
 
-Spark writes each change into a new folder, and one small JSON file then says which folders are live:
+A table's folder holds its live files and nothing else, so any tool can read it. Spark writes a change as a draft
+beside the tables. One small file, the list of its moves, commits it. Should a job stop among the moves, whoever
+uses the store next completes them. Files that are replaced are kept.
 
-    valid/data/<write id>/event_date=2026-03-02/part-*.parquet
-    valid/_commits/000000000007.json
-
-So a reader sees a change whole or not at all, a stopped job leaves the previous version intact, and
-a stream, a backfill, compaction and retention can share one zone. Nothing is overwritten or deleted.
-A plain Parquet folder without commits is read as it is and taken over by its first change.
+    lake/valid/event_date=2026-03-02/part-*.parquet
+    lake/_changes/drafts/<id>/valid/...
+    lake/_changes/committed/<name>.json, and then lake/_changes/done/<name>.json
+    lake/_replaced/<id>/valid/...
 """
 
-import time
+import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
-from typing import Any, NamedTuple
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from oddsguard.functions.times import utc_date
-from oddsguard.schemas import BINARY, DATE, INSTANT, INT, LONG, TEXT, columns
-from oddsguard.sources.files import Journal, list_folder
-from oddsguard.sources.workspace import cached
+from oddsguard.schemas import DATE, columns
+from oddsguard.sources.files import File, Folder
+from oddsguard.sources.workspace import cached, run_together
 
-# The fixed schema of Spark's binaryFile source.
-_FILE = (
-    T.StructType()
-    .add("path", TEXT, nullable=False)
-    .add("modificationTime", INSTANT, nullable=False)
-    .add("length", LONG, nullable=False)
-    .add("content", BINARY)
-)
+_DRAFTS, _COMMITTED, _DONE, _REPLACED = "_changes/drafts", "_changes/committed", "_changes/done", "_replaced"
+_MOVING = threading.RLock()
 
 
 class ConcurrentChange(RuntimeError):
@@ -40,11 +36,30 @@ class ConcurrentChange(RuntimeError):
 
 
 class Batch(NamedTuple):
-    """Names a change, so that a table applies it once. Each writer numbers its batches in rising order."""
+    """Names a change, so that a store applies it once."""
 
     writer: str
     number: int = 0
 
+    @property
+    def name(self) -> str:
+        return f"{self.number}-of-{quote(self.writer, safe='')}"
+
+
+class Store(Folder):
+    """A folder of tables that can change together."""
+
+    def has(self, batch: Batch) -> bool:
+        return any(self.exists(f"{state}/{batch.name}.json") for state in (_COMMITTED, _DONE))
+
+    def settle(self) -> None:
+        """Complete the moves of committed changes. A move that has been made is not made again."""
+        with _MOVING:
+            for name in self.names(_COMMITTED):
+                for source, target in self.read_json(f"{_COMMITTED}/{name}") or ():
+                    self.move(source, target)
+                self.move(f"{_COMMITTED}/{name}", f"{_DONE}/{name}")
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -58,180 +73,129 @@ class Partitioning:
     def by_date(cls, column: str, of: str) -> "Partitioning":
         return cls(column, DATE, lambda: utc_date(of))
 
-    @classmethod
-    def by_hash(cls, of: str, buckets: int) -> "Partitioning":
-        return cls(f"bucket_of_{buckets}", INT, lambda: F.pmod(F.hash(of), F.lit(buckets)))
-
-
-@dataclass(frozen=True)
-class Version:
-    """One committed state: its live folders, each writer's last batch, and notes that jobs keep."""
-
-    number: int
-    folders: list[str]
-    batches: Mapping[str, int]
-    notes: Mapping[str, Any]
-
-    def includes(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.writer, -1) >= batch.number
-
-
-def partition_of(folder: str) -> str:
-    """The partition value of a live folder, as text."""
-    return folder.rpartition("=")[2]
-
 
+@dataclass(frozen=True, eq=False)
 class Table:
     """A stored table with a declared schema. Files are matched to it by column name."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType, partitioning: Partitioning | None = None
-    ) -> None:
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.partitioning = partitioning
-        self._commits = Journal(spark, f"{self.path}/_commits")
+    store: Store
+    name: str
+    schema: T.StructType
+    partitioning: Partitioning | None = None
 
-    def current(self) -> Version:
-        number, commit = self._commits.latest()
-        return Version(number, **commit) if commit else Version(0, self._plain_layout(), {}, {})
+    @property
+    def path(self) -> str:
+        return f"{self.store.path}/{self.name}"
+
+    def parts(self) -> list[str]:
+        """The table's partition folders, or its files if it is not partitioned."""
+        self.store.settle()
+        names = self.store.names(self.name)
+        if self.partitioning and not all(name.startswith(f"{self.partitioning.column}=") for name in names):
+            raise ValueError(f"{self.path} holds files outside {self.partitioning.column}= folders")
+        return names
+
+    def files(self, partition: str = "") -> list[File]:
+        """The data files of the table or of one partition folder, named relative to the table."""
+        self.store.settle()
+        found = self.store.files(f"{self.name}/{partition}")
+        return [File(f"{partition}/{file.name}".lstrip("/"), file.n_bytes) for file in found]
 
     def exists(self) -> bool:
-        """Whether the table was ever written, even without rows."""
-        version = self.current()
-        return version.number > 0 or bool(version.folders)
-
-    def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some folders. An absent table has its columns and no rows."""
-        return self._load("parquet", self.schema, folders)
-
-    def rows(self) -> DataFrame:
-        """The current rows without the partition column."""
-        return self.read().select(*self.schema.names)
-
-    def files(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The path, modificationTime, length and partition of each data file. None of them is opened."""
-        return self._load("binaryFile", _FILE, folders).drop("content")
-
-    def folders_touched_by(self, rows: DataFrame) -> list[str]:
-        """The live folders of the partitions that these rows belong to: all, if the partitioning has changed."""
-        folders = self.current().folders
-        if not folders or not self.partitioning or f"/{self.partitioning.column}=" not in f"/{folders[0]}":
-            return folders
-        partitions = rows.select(self.partitioning.value().cast("string")).distinct()
-        touched = {partition for (partition,) in partitions.collect()}
-        return [folder for folder in folders if partition_of(folder) in touched]
-
-    def lookup(self, rows: DataFrame, key: str) -> DataFrame:
-        """The stored rows that share a key with these."""
-        stored = self.read(self.folders_touched_by(rows))
-        return stored.join(rows.select(key).distinct(), key, "left_semi").select(*self.schema.names)
+        """Whether the table has files. One without partitions has a file even if it was written without rows."""
+        return bool(self.parts())
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some partition folders or files. An absent table has its columns and no rows."""
+        spark, schema = self.store.spark, self.schema
+        if self.partitioning:
+            schema = columns(schema, **{self.partitioning.column: self.partitioning.data_type})
+        if parts is None and self.exists():
+            return spark.read.schema(schema).parquet(self.path)
+        if parts:
+            return spark.read.load([f"{self.path}/{part}" for part in parts], "parquet", schema, basePath=self.path)
+        return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+
+    def rows(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The same without the partition column."""
+        return self.read(parts).select(*self.schema.names)
+
+    def parts_touched_by(self, rows: DataFrame) -> list[str]:
+        """The stored partitions that these rows belong to, or all files of a table without partitions."""
+        parts = self.parts()
+        if not parts or not self.partitioning:
+            return parts
+        values = rows.select(self.partitioning.value().cast("string")).distinct().collect()
+        return sorted({f"{self.partitioning.column}={value}" for (value,) in values}.intersection(parts))
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        if not self.current().includes(batch):
-            self.commit(add=self.stage(rows), batch=batch)
+        Change(self.store).add({self: rows}).commit(batch)
 
     def replace(self, rows: DataFrame) -> None:
-        self.commit(add=self.stage(rows), retire=self.current().folders)
+        Change(self.store).replace({self: rows}).commit()
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
+        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
         """Replace the partitions that `changes` touches by `combine(stored rows, changes)`."""
-        version = self.current()
-        if version.includes(batch):
-            return
-        with cached(changes, needed=bool(self.partitioning and version.folders)):
-            touched = self.folders_touched_by(changes)
-            merged = combine(self.read(touched).select(*self.schema.names), changes)
-            self.commit(add=self.stage(merged), retire=touched, batch=batch)
-
-    def upsert(self, changes: DataFrame, key: str, batch: Batch | None = None) -> None:
-        """Insert the changed rows in place of the stored ones with the same key."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, key, "left_anti").unionByName(new.hint("rebalance"))
-
-        self.merge(changes, combine, batch)
-
-    def stage(self, rows: DataFrame) -> list[str]:
-        """Write rows into new folders, which are no part of the table until they are committed."""
-        folder = f"data/{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if not self.partitioning:
-            rows.write.parquet(target)
-            return [folder]
-        column = self.partitioning.column
-        rows.withColumn(column, self.partitioning.value()).write.partitionBy(column).parquet(target)
-        return [f"{folder}/{entry.name}" for entry in list_folder(self.spark, target)]
-
-    def commit(
-        self,
-        add: Iterable[str] = (),
-        retire: Iterable[str] = (),
-        batch: Batch | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Make staged folders live and take others out, in one step."""
-        add, retire = set(add), set(retire)
-        while not (version := self.current()).includes(batch):
-            if not retire.issubset(version.folders):
-                raise ConcurrentChange(f"{self.path} was rewritten by another job")
-            commit = {
-                "folders": sorted(set(version.folders) - retire | add),
-                "batches": {**version.batches, **({batch.writer: batch.number} if batch else {})},
-                "notes": {**version.notes, **(notes or {})},
-            }
-            if self._commits.add(version.number + 1, commit):
+        with cached(changes, needed=bool(self.partitioning) and self.exists()):
+            touched = self.parts_touched_by(changes)
+            if self.partitioning:
+                touched = [file.name for partition in touched for file in self.files(partition)]
+            Change(self.store).add({self: combine(self.rows(touched), changes)}).retire(self, touched).commit(batch)
+
+
+class Change:
+    """Edits to any tables of one store. They take effect together at `commit`, or not at all."""
+
+    def __init__(self, store: Store) -> None:
+        self._store, self._id = store, uuid.uuid4().hex
+        self._extended: list[str] = []
+        self._replaced: list[str] = []
+        self._retired: list[str] = []
+
+    def add(self, rows: Mapping[Table, DataFrame]) -> "Change":
+        self._write(rows)
+        self._extended += [table.name for table in rows]
+        return self
+
+    def replace(self, rows: Mapping[Table, DataFrame]) -> "Change":
+        """Have the tables hold just these rows. Their folders are swapped whole, so nobody reads a mixture."""
+        self._write(rows)
+        self._replaced += [table.name for table in rows]
+        return self
+
+    def retire(self, table: Table, parts: Iterable[str]) -> "Change":
+        """Take files or partition folders out of a table."""
+        self._retired += [f"{table.name}/{part}" for part in parts]
+        return self
+
+    def draft(self, table: Table) -> Table:
+        """What this change has written for a table, to be read before it is committed."""
+        return replace(table, name=f"{_DRAFTS}/{self._id}/{table.name}")
+
+    def commit(self, batch: Batch | None = None) -> None:
+        """Apply the change, unless the store already has one of this name."""
+        store, draft, batch = self._store, f"{_DRAFTS}/{self._id}", batch or Batch(self._id)
+        added = [f"{name}/{file.name}" for name in self._extended for file in store.files(f"{draft}/{name}")]
+        with _MOVING:
+            store.settle()
+            if store.has(batch):
                 return
-
-    def unused_paths(self, min_age_seconds: int, awaited: Iterable[str] = ()) -> list[str]:
-        """Data and commits that no version of the last `min_age_seconds` needs, for their owner to remove.
-
-        The age protects jobs that are still reading an earlier version, or are about to commit. Staged
-        folders that are `awaited` are kept at any age.
-        """
-        since = (time.time() - min_age_seconds) * 1000
-        recent = self._commits.numbers_since(since)
-        needed = {*map(self._commits.path_of, recent), *self._paths(awaited)}
-        for number in recent:
-            commit = self._commits.read(number)
-            needed.update(self._paths(commit["folders"]))
-
-        def aged(parent: str) -> list[str]:
-            entries = list_folder(self.spark, parent)
-            return [f"{parent}/{entry.name}" for entry in entries if entry.modified_millis <= since]
-
-        commits, writes = aged(self._commits.path), aged(f"{self.path}/data")
-        partly_needed = {path.rpartition("/")[0] for path in needed}
-        writes = [part for write in writes for part in (aged(write) if write in partly_needed else [write])]
-        taken_over = self._paths(self._plain_layout()) if commits else []
-        return [path for path in taken_over + writes + commits if path not in needed]
-
-    def _plain_layout(self) -> list[str]:
-        entries = list_folder(self.spark, self.path)
-        loose_files = [entry.name for entry in entries if not entry.is_folder]
-        if not self.partitioning:
-            return loose_files
-        if loose_files:
-            raise ValueError(f"{self.path} holds files outside {self.partitioning.column}= folders")
-        return [entry.name for entry in entries if entry.name.startswith(f"{self.partitioning.column}=")]
-
-    def _load(self, file_format: str, schema: T.StructType, folders: Collection[str] | None) -> DataFrame:
-        folders = self.current().folders if folders is None else folders
-        if self.partitioning:
-            schema = columns(schema, **{self.partitioning.column: self.partitioning.data_type})
-        if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
-        return self.spark.read.load(
-            self._paths(folders), file_format, schema, basePath=self.path, ignoreInvalidPartitionPaths=True
-        )
-
-    def _paths(self, folders: Iterable[str]) -> list[str]:
-        return [f"{self.path}/{folder}" for folder in folders]
+            if not all(map(store.exists, self._retired)):
+                raise ConcurrentChange(f"another job has rewritten a table in {store.path}")
+            leaving = [*self._retired, *filter(store.exists, self._replaced)]
+            moves = [(name, f"{_REPLACED}/{self._id}/{name}") for name in leaving]
+            moves += [(f"{draft}/{name}", name) for name in self._replaced + added]
+            store.add_json(f"{_COMMITTED}/{batch.name}.json", moves)
+            store.settle()
+
+    def _write(self, rows: Mapping[Table, DataFrame]) -> None:
+        def write(table: Table, new: DataFrame) -> None:
+            typed = new.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))
+            if by := table.partitioning:
+                typed.withColumn(by.column, by.value()).write.partitionBy(by.column).parquet(self.draft(table).path)
+            else:
+                typed.write.parquet(self.draft(table).path)
+
+        run_together(self._store.spark, [partial(write, *entry) for entry in rows.items()])

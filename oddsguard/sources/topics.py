@@ -3,15 +3,16 @@
 Either kind is read as a stream of record_id, received_at, record_key and payload.
 """
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from oddsguard.schemas import CAPTURES
 from oddsguard.sources.captures import read_capture, stream_capture
-from oddsguard.sources.files import make_folder
+from oddsguard.sources.files import Folder
+from oddsguard.sources.table import Batch
 
 _KAFKA_SCHEME = "kafka://"
 # A broker record's id is its partition followed by this many bits of offset.
@@ -20,30 +21,26 @@ _OFFSET_BITS = 47
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Records as Parquet files of UTF-8 text. A folder takes either one stream or batches, not both."""
+    """Records as Parquet files of UTF-8 text. Each batch appears at once, as a subfolder."""
 
     path: str
-    files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_capture(spark, self.path, "event_topic")
+        return read_capture(spark, self.path, "event_topic", nested=True)
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
-        make_folder(spark, self.path)
-        return stream_capture(spark, self.path, "event_topic", self.files_per_batch)
+    def subscribe(self, spark: SparkSession, max_per_trigger: int | None = None) -> DataFrame:
+        """All records, old and new. A micro-batch takes at most `max_per_trigger` files."""
+        Folder(spark, self.path).make()
+        return stream_capture(spark, self.path, "event_topic", max_per_trigger, nested=True)
 
-    def publish(self, records: DataFrame) -> None:
-        self._stored(records).write.mode("append").parquet(self.path)
-
-    def writer(self, records: DataFrame) -> DataStreamWriter:
-        """A sink that takes each record exactly once."""
-        return self._stored(records).writeStream.format("parquet").option("path", self.path)
-
-    @staticmethod
-    def _stored(records: DataFrame) -> DataFrame:
+    def publish(self, records: DataFrame, batch: Batch | None = None) -> None:
+        """Add the records. Those of a named `batch` are added exactly once."""
         if "received_at" not in records.columns:
             records = records.withColumn("received_at", F.current_timestamp())
-        return records.select(*(name for name in CAPTURES["event_topic"].names if name in records.columns))
+        folder, draft = Folder(records.sparkSession, self.path), uuid.uuid4().hex
+        stored = records.select(*(name for name in CAPTURES["event_topic"].names if name in records.columns))
+        stored.write.parquet(f"{folder.path}/_{draft}")
+        folder.move(f"_{draft}", (batch or Batch(draft)).name)
 
 
 @dataclass(frozen=True)
@@ -57,17 +54,20 @@ class KafkaTopic:
     name: str
     starting_offsets: str = "latest"
 
-    def subscribe(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession) -> DataFrame:
+        return from_broker(spark.read.format("kafka").options(**self._options(subscribe=self.name)).load())
+
+    def subscribe(self, spark: SparkSession, max_per_trigger: int | None = None) -> DataFrame:
+        """A micro-batch takes at most `max_per_trigger` records."""
         options = self._options(subscribe=self.name, startingOffsets=self.starting_offsets)
+        if max_per_trigger:
+            options["maxOffsetsPerTrigger"] = str(max_per_trigger)
         return from_broker(spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, records: DataFrame) -> None:
+    def publish(self, records: DataFrame, batch: Batch | None = None) -> None:
+        """Add the records at least once, which is all that the connector offers, whatever their `batch`."""
         to_broker(records).write.format("kafka").options(**self._options(topic=self.name)).save()
 
-    def writer(self, records: DataFrame) -> DataStreamWriter:
-        """A sink that takes each record at least once, which is all that the connector offers."""
-        return to_broker(records).writeStream.format("kafka").options(**self._options(topic=self.name))
-
     def _options(self, **options: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **options}
 

@@ -1,30 +1,45 @@
 """The first stream: raw venue frames to the event topic."""
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from oddsguard.operators.encoding import encode_dead_letters, encode_events
 from oddsguard.operators.frames import DEFAULT_SOURCE, dead_letters_of, decode, events_of
+from oddsguard.sources.table import Batch
 from oddsguard.sources.topics import Topic
-from oddsguard.streaming.runner import Runner
+from oddsguard.sources.workspace import cached, run_together
+from oddsguard.streaming.runner import StreamJob
 
 
-def start_ingest(
-    frames: DataFrame, events: Topic, dead_letters: Topic, runner: Runner, source: str = DEFAULT_SOURCE
-) -> list[StreamingQuery]:
-    """Write each message's events to one topic, or its dead letter to the other.
+@dataclass
+class Ingest(StreamJob):
+    """Decodes each frame once, and writes each message's events to one topic or its dead letter to the other.
 
-    Neither query has state or a shuffle. A time that cannot be read is passed on as the venue sent it.
+    There is no state and no shuffle. A time that cannot be read is passed on as the venue sent it.
     """
-    decoded = decode(frames)
-    event_records = encode_events(events_of(decoded, source), unreadable_time=F.col("raw_timestamp"))
-    return [
-        runner.start("events", events.writer(event_records)),
-        runner.start("dead_letters", dead_letters.writer(encode_dead_letters(dead_letters_of(decoded)))),
-    ]
 
+    events: Topic
+    dead_letters: Topic
+    source: str = DEFAULT_SOURCE
+    name = "ingest"
+
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(decode(rows)) as decoded:
+            decoded.count()
+            records = encode_events(events_of(decoded, self.source), unreadable_time=F.col("raw_timestamp"))
+            outputs = (self.events, records), (self.dead_letters, encode_dead_letters(dead_letters_of(decoded)))
+            run_together(rows.sparkSession, [partial(topic.publish, new, batch) for topic, new in outputs])
+
+
+@dataclass
+class Tail(StreamJob):
+    """Copies a subscription's records, as text, to another topic: the way to capture a broker in a folder."""
+
+    copy: Topic
+    name = "tail"
 
-def start_tail(records: DataFrame, copy: Topic, runner: Runner) -> StreamingQuery:
-    """Copy a subscription's records, as text, to another topic: the way to capture a broker in a folder."""
-    return runner.start("tail", copy.writer(records))
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        self.copy.publish(rows, batch)

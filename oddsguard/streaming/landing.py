@@ -1,78 +1,105 @@
-"""Streams that fill the lake."""
+"""Streams that fill the lake. Each micro-batch changes all of its tables in one commit."""
 
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from oddsguard.jobs.landing import add_missing_events, land_checked
+from oddsguard.functions.times import HOUR, MINUTE
+from oddsguard.jobs.landing import in_few_files, routed, slim
 from oddsguard.operators.checking import accepted, check_events
-from oddsguard.operators.windows import SLIDING, Windowing, swing_flags, window_stats
-from oddsguard.schemas import SWING_FLAG
+from oddsguard.operators.relational import narrowed_to, reusable, union_all
+from oddsguard.operators.windows import SLIDING, swing_flags, window_stats
+from oddsguard.schemas import BINARY, EVENT_FIELDS, LONG, columns
 from oddsguard.settings import SWING_RANGE
 from oddsguard.sources.lake import Lake
-from oddsguard.sources.table import Batch, Partitioning, Table
+from oddsguard.sources.table import Batch, Change, Partitioning, Table
 from oddsguard.sources.workspace import cached
-from oddsguard.streaming.runner import Runner
-from oddsguard.streaming.windows import timely_windows, watermarked_window_stats
+from oddsguard.streaming.clock import Clock
+from oddsguard.streaming.runner import StreamJob
 
 
-def start_lake_stream(
-    records: DataFrame,
-    lake: Lake,
-    runner: Runner,
-    threshold: float = SWING_RANGE,
-    last_arrival: Column | None = None,
-) -> list[StreamingQuery]:
-    """The main stream: check every topic record and fill the zones valid, dlq and flagged.
+@dataclass
+class PriceFlags(StreamJob):
+    """Appends each closed window of checked events that is a price swing to the flagged zone."""
 
-    The first two zones share one query, so a record is parsed once for both and lands in exactly one.
-    Late and repeated events stay in valid.
+    lake: Lake
+    threshold: float = SWING_RANGE
+    name = "price_flags"
+
+    def transform(self, stream: DataFrame, clock: Clock) -> DataFrame:
+        return swing_flags(window_stats(clock.timely_windows(stream, SLIDING, stream)), self.threshold)
+
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        self.lake.flagged.append(in_few_files(rows), batch)
+
+
+@dataclass
+class LakeStream(StreamJob):
+    """The main stream: checks every topic record and fills the zones valid, dlq and flagged.
+
+    A record is parsed once. The windows and the zones both read the checked records from one shuffle, which also
+    evens out a topic partition that a busy asset has overloaded. Late and repeated events stay in valid.
     """
-    checked = check_events(records)
-    return [
-        runner.for_each_batch("records", checked, partial(land_checked, lake)),
-        start_price_flags(accepted(checked), lake, runner, threshold, last_arrival, arrivals=records),
-    ]
-
-
-def start_price_flags(
-    events: DataFrame,
-    lake: Lake,
-    runner: Runner,
-    threshold: float = SWING_RANGE,
-    last_arrival: Column | None = None,
-    arrivals: DataFrame | None = None,
-) -> StreamingQuery:
-    """Append each closed window of checked events that is a price swing to the flagged zone."""
-    windows = timely_windows(events, SLIDING, runner.checkpoint("flagged"), arrivals, last_arrival)
-    return runner.append_to("flagged", swing_flags(window_stats(windows), threshold), lake.flagged)
-
-
-def start_deduplication(events: DataFrame, lake: Lake, runner: Runner) -> StreamingQuery:
-    """Land each distinct event once in the valid zone, however much later a repeat arrives.
-
-    The zone itself is the memory of what was seen, so the query has no state that could grow forever.
+
+    lake: Lake
+    threshold: float = SWING_RANGE
+    name = "lake"
+
+    def transform(self, stream: DataFrame, clock: Clock) -> DataFrame:
+        checked = reusable(slim(check_events(stream)).repartition("record_id", "event_id", "received_at"))
+        flags = swing_flags(window_stats(clock.timely_windows(accepted(checked), SLIDING, checked)), self.threshold)
+        return union_all([checked, flags.select(F.struct("*").alias("flag"))])
+
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        is_flag = F.col("flag").isNotNull()
+        with cached(rows):
+            rows.count()
+            flags = {self.lake.flagged: in_few_files(rows.where(is_flag).select("flag.*"))}
+            Change(self.lake).add(routed(self.lake, rows.where(~is_flag)) | flags).commit(batch)
+
+
+class Deduplication(StreamJob):
+    """Lands each distinct event once in the valid zone, however much later a repeat arrives.
+
+    Its memory is the narrow table `seen`: per event, its minute and a SHA-256 over all ten fields. A batch looks up
+    only the minutes of its own events, so a straggler costs one old minute, and the zone is not read. Events that
+    the zone held before the job's first start count as seen; those that other jobs add later do not.
     """
 
-    def land(arrived: DataFrame, batch: Batch) -> None:
-        with cached(arrived, needed=lake.valid.exists()):
-            add_missing_events(lake.valid, arrived, batch)
+    name = "distinct_events"
+
+    def __init__(self, lake: Lake) -> None:
+        by_hour = Partitioning("event_hour", LONG, lambda: F.floor(F.col("event_minute") * MINUTE / HOUR))
+        self.lake, self.seen = lake, Table(lake, "seen", columns(event_minute=LONG, digest=BINARY), by_hour)
+
+    def transform(self, stream: DataFrame, clock: Clock) -> DataFrame:
+        if self.lake.valid.exists() and not self.seen.exists():
+            self.seen.append(_by_minute(_with_digest(self.lake.valid.rows())))
+        return stream.select(*EVENT_FIELDS)
+
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(_with_digest(rows.distinct())) as offered:
+            known = narrowed_to(self.seen_around(offered), offered, ["digest"])
+            with cached(offered.join(known, "digest", "left_anti")) as new:
+                if new.count():
+                    Change(self.lake).add({self.lake.valid: new, self.seen: _by_minute(new)}).commit(batch)
 
-    return runner.for_each_batch("distinct_events", events, land)
+    def seen_around(self, offered: DataFrame) -> DataFrame:
+        """The stored digests of the minutes that occur in `offered`. The calendar bounds their number."""
+        minutes = [minute for (minute,) in offered.select("event_minute").distinct().collect()]
+        hours = {f"event_hour={minute * MINUTE // HOUR}" for minute in minutes}.intersection(self.seen.parts())
+        return self.seen.read(hours).where(f"event_minute IN ({', '.join(map(str, minutes)) or 'NULL'})")
 
 
-def window_table(spark: SparkSession, path: str) -> Table:
-    figures = T.StructType([field for field in SWING_FLAG if field.name != "rule"])
-    return Table(spark, path, figures, Partitioning.by_date("window_date", of="window_start"))
+def _with_digest(events: DataFrame) -> DataFrame:
+    # Adding zero makes -0.0 the 0.0 that it equals.
+    exact = {"event_ts": F.unix_micros("event_ts"), "price": F.col("price") + 0.0, "size": F.col("size") + 0.0}
+    fields = F.to_json(F.struct(*(exact.get(name, F.col(name)).alias(name) for name in EVENT_FIELDS)))
+    minute = F.floor(F.unix_seconds("event_ts") / MINUTE)
+    return events.withColumns({"event_minute": minute, "digest": F.unhex(F.sha2(fields, 256))})
 
 
-def start_watermarked_windows(
-    events: DataFrame, lake: Lake, windows: Table, runner: Runner, windowing: Windowing = SLIDING
-) -> list[StreamingQuery]:
-    """Append window figures as the watermark closes them, and land every event, overdue or not."""
-    return [
-        runner.append_to("windows", watermarked_window_stats(events, windowing), windows),
-        runner.append_to("valid", events, lake.valid),
-    ]
+def _by_minute(events: DataFrame) -> DataFrame:
+    """Digests in an order in which Parquet's statistics can skip the minutes that a lookup does not ask for."""
+    return events.select("event_minute", "digest").orderBy("event_minute", "digest")

@@ -1,71 +1,53 @@
 """Live monitors. Each keeps its findings in tables under one folder, where dashboards read them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from oddsguard.functions.ticks import is_trade, traded_volume
-from oddsguard.functions.times import MINUTE
-from oddsguard.operators import coherence, volume
+from oddsguard.functions.ticks import is_trade
+from oddsguard.jobs.landing import in_few_files
+from oddsguard.operators import volume
 from oddsguard.operators.checking import check_events
+from oddsguard.operators.coherence import judge_totals
 from oddsguard.operators.listings import closings
 from oddsguard.operators.reports import hourly_reject_rate
 from oddsguard.operators.trades import trades_after_close
-from oddsguard.operators.windows import Windowing
 from oddsguard.schemas import BOOLEAN, DOUBLE, INSTANT, LONG, TEXT, columns
 from oddsguard.settings import COHERENCE_TOLERANCE, VOLUME_Z
-from oddsguard.sources.table import Batch, Partitioning, Table
-from oddsguard.sources.workspace import cached
-from oddsguard.streaming.runner import Runner
-from oddsguard.streaming.windows import timely_windows
+from oddsguard.sources.table import Batch, Partitioning, Store, Table
+from oddsguard.streaming.clock import Clock
+from oddsguard.streaming.runner import StreamJob
+from oddsguard.streaming.state import changed_markets, closed_minutes
 
-# Keyed tables are hashed into this many partitions, and a batch rewrites only those that it touches.
-# After a change of the number, the next batch rewrites them all once.
-BUCKETS = 8
 
+class VolumeBursts(StreamJob):
+    """Scores each asset's minute, as it closes, against the asset's earlier minutes. Only flags are written."""
 
-class VolumeBursts:
-    """Scores each asset's minute, as it closes, against the asset's earlier minutes.
-
-    Spark's state holds the open minutes. The past is five numbers per asset in `history`.
-    """
-
+    name = "volume_bursts"
     FLAG = columns(asset_id=TEXT, minute=INSTANT, volume=DOUBLE, n_history=LONG, z=DOUBLE, rule=TEXT)
 
-    def __init__(self, spark: SparkSession, path: str, threshold: float = VOLUME_Z, buckets: int = BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, threshold: float = VOLUME_Z) -> None:
         self.threshold = threshold
-        self.flags = Table(spark, f"{path}/flags", self.FLAG, Partitioning.by_date("flag_date", of="minute"))
-        self.history = Table(
-            spark, f"{path}/history", volume.VOLUME_HISTORY, Partitioning.by_hash("asset_id", buckets)
-        )
-
-    def start(self, events: DataFrame, runner: Runner, last_arrival: Column | None = None) -> StreamingQuery:
-        name = "volume_bursts"
-        closed_minutes = (
-            timely_windows(events, Windowing(MINUTE, MINUTE), runner.checkpoint(name), last_arrival=last_arrival)
-            .groupBy("window", "asset_id")
-            .agg(traded_volume().alias("volume"))
-            .where(F.col("volume").isNotNull())
-            .select("asset_id", F.col("window.start").alias("minute"), "volume")
-        )
-        return runner.for_each_batch(name, closed_minutes, self.absorb)
-
-    def absorb(self, buckets: DataFrame, batch: Batch) -> None:
-        with cached(buckets):
-            if not buckets.count():
-                return
-            with cached(self.history.lookup(buckets, "asset_id")) as past:
-                bursts = volume.score_against_past(buckets, history=past).where(volume.is_outlier(self.threshold))
-                # Flags go first, so that a batch is never scored against a history that already holds it.
-                self.flags.append(bursts.withColumn("rule", F.lit(volume.RULE)), batch)
-                self.history.upsert(volume.extend_history(past, buckets), "asset_id", batch)
-
-
-class LiveCoherence:
-    """Keeps every market's current sum of outcome prices, whatever the order in which ticks arrive."""
+        self.flags = Table(Store(spark, path), "flags", self.FLAG, Partitioning.by_date("flag_date", of="minute"))
+
+    def transform(self, stream: DataFrame, clock: Clock) -> DataFrame:
+        scored = volume.score_on_past(closed_minutes(stream, clock))
+        return scored.where(volume.is_outlier(self.threshold)).withColumn("rule", F.lit(volume.RULE))
+
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        self.flags.append(in_few_files(rows), batch)
+
 
+class LiveCoherence(StreamJob):
+    """Keeps every market's current sum of outcome prices, whatever the order in which ticks arrive.
+
+    A batch appends just the markets that it changed to `markets`, where the highest `revision` of each counts.
+    Once in `batches_per_fold`, the revisions that have been overtaken are folded away.
+    """
+
+    name, output_mode = "live_coherence", "update"
     MARKET = columns(
         market_id=TEXT,
+        revision=LONG,
         n_outcomes=LONG,
         last_event_ts=INSTANT,
         outcome_sum=DOUBLE,
@@ -74,47 +56,55 @@ class LiveCoherence:
     )
 
     def __init__(
-        self, spark: SparkSession, path: str, tolerance: float = COHERENCE_TOLERANCE, buckets: int = BUCKETS
-    ):
-        by_market = Partitioning.by_hash("market_id", buckets)
-        self.tolerance = tolerance
-        self.ticks = Table(spark, f"{path}/ticks", coherence.CURRENT_TICK, by_market)
-        self.markets = Table(spark, f"{path}/markets", self.MARKET, by_market)
+        self, spark: SparkSession, path: str, tolerance: float = COHERENCE_TOLERANCE, batches_per_fold: int = 60
+    ) -> None:
+        self.tolerance, self.batches_per_fold = tolerance, batches_per_fold
+        self.markets = Table(Store(spark, path), "markets", self.MARKET)
 
-    def start(self, events: DataFrame, runner: Runner) -> StreamingQuery:
-        return runner.for_each_batch("live_coherence", events, self.absorb)
+    def transform(self, stream: DataFrame, clock: Clock) -> DataFrame:
+        return judge_totals(changed_markets(stream), self.tolerance)
 
-    def absorb(self, events: DataFrame, batch: Batch) -> None:
-        with cached(coherence.current_ticks(events)) as recent:
-            known = self.ticks.lookup(recent, "market_id")
-            with cached(coherence.combine_current_ticks(known.unionByName(recent))) as ticks:
-                self.markets.upsert(coherence.current_coherence(ticks, self.tolerance), "market_id", batch)
-                self.ticks.upsert(ticks, "market_id", batch)
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        if (batch.number + 1) % self.batches_per_fold:
+            self.markets.append(in_few_files(rows), batch)
+        else:
+            self.markets.merge(rows, lambda stored, new: self._latest(stored.unionByName(new)), batch)
 
+    def current(self) -> DataFrame:
+        """One row per market with at least two assets."""
+        return self._latest(self.markets.read()).drop("revision")
 
-class RejectRate:
-    """Keeps one graded row per hour of arrivals.
+    def _latest(self, revisions: DataFrame) -> DataFrame:
+        figures = (F.max_by(name, "revision").alias(name) for name in self.MARKET.names[1:])
+        return revisions.groupBy("market_id").agg(*figures)
+
+
+class RejectRate(StreamJob):
+    """Keeps one graded row per hour of arrivals. A batch rewrites only the hours of its own dates.
 
     There is no watermark: the state is two counters an hour, and no record is too late to be counted.
     """
 
+    name, output_mode = "reject_rate", "update"
     HOUR = columns(hour_start=INSTANT, valid_count=LONG, dlq_count=LONG, reject_rate=DOUBLE, grade=TEXT)
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.hours = Table(spark, f"{path}/hours", self.HOUR)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.hours = Table(Store(spark, path), "hours", self.HOUR, Partitioning.by_date("day", of="hour_start"))
+
+    def transform(self, stream: DataFrame, clock: Clock) -> DataFrame:
+        return hourly_reject_rate(check_events(stream))
 
-    def start(self, records: DataFrame, runner: Runner) -> StreamingQuery:
-        totals = hourly_reject_rate(check_events(records))
-        return runner.for_each_batch("reject_rate", totals, self.absorb, mode="update")
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        def upsert(stored: DataFrame, totals: DataFrame) -> DataFrame:
+            return in_few_files(stored.join(totals, "hour_start", "left_anti").unionByName(totals))
 
-    def absorb(self, totals: DataFrame, batch: Batch) -> None:
-        # These are running totals, so writing a batch a second time changes nothing.
-        self.hours.upsert(totals, "hour_start")
+        self.hours.merge(rows, upsert, batch)
 
 
-class TradesAfterClose:
+class TradesAfterClose(StreamJob):
     """Reports every trade dated after the catalogue listed its market as closed."""
 
+    name = "trades_after_close"
     CLOSING = columns(asset_id=TEXT, closed_at=INSTANT, won=LONG)
     ALERT = columns(
         event_id=TEXT,
@@ -127,16 +117,17 @@ class TradesAfterClose:
         won=LONG,
     )
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.closings = Table(spark, f"{path}/closings", self.CLOSING)
-        self.alerts = Table(spark, f"{path}/alerts", self.ALERT, Partitioning.by_date("event_date", of="event_ts"))
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        store = Store(spark, path)
+        self.closings = Table(store, "closings", self.CLOSING)
+        self.alerts = Table(store, "alerts", self.ALERT, Partitioning.by_date("event_date", of="event_ts"))
 
     def refresh_catalogue(self, listings: DataFrame) -> None:
         """Store when each token closed. A running monitor uses this from its next batch on."""
         self.closings.replace(closings(listings))
 
-    def start(self, events: DataFrame, runner: Runner) -> StreamingQuery:
-        return runner.for_each_batch("trades_after_close", events.where(is_trade()), self.absorb)
+    def transform(self, stream: DataFrame, clock: Clock) -> DataFrame:
+        return stream.where(is_trade())
 
-    def absorb(self, trades: DataFrame, batch: Batch) -> None:
-        self.alerts.append(trades_after_close(trades, self.closings.read()), batch)
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        self.alerts.append(trades_after_close(rows, self.closings.read()), batch)

@@ -1,71 +1,74 @@
 """Playing a captured table back in the order in which it arrived."""
 
-from collections.abc import Iterator
-from math import ceil
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from oddsguard.functions.times import DAY, MICROS, floor_to
-from oddsguard.sources.captures import Captures, stream_capture
+from oddsguard.settings import REPLAY_PERIOD_SECONDS
+from oddsguard.sources.files import Folder
 from oddsguard.sources.workspace import new_folder
-from oddsguard.streaming.runner import state_partitions
-
-# Compressed input per state partition and micro-batch.
-_BYTES_PER_PARTITION = 32 * 1024 * 1024
+from oddsguard.streaming.runner import Runner, StreamJob
 
 
-def _arrival_span(rows: DataFrame) -> tuple[int, int]:
-    arrival = F.unix_micros("received_at")
-    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    return first or 0, last or 0
+def _cut_by_period(rows: DataFrame, time: str, period_seconds: int, folder: Folder, name: str) -> list[str]:
+    """Write each epoch-aligned period that has rows to a folder, in one pass without a shuffle. Oldest first."""
+    period = F.unix_seconds(floor_to(time, period_seconds))
+    rows.withColumn("period", period).write.partitionBy("period").parquet(f"{folder.path}/{name}")
+    return [f"{name}/{part}" for part in sorted(folder.names(name), key=lambda part: int(part.partition("=")[2]))]
 
 
-def last_arrival(rows: DataFrame) -> Column:
-    """The newest received_at of a capture, as a constant that tells a stream where its input ends."""
-    return F.timestamp_micros(F.lit(_arrival_span(rows)[1]))
+class Replay:
+    """Feeds a streaming job with captured rows: one running query, and one micro-batch per period of received_at.
 
+    So a job's result follows from the rows and `period_seconds` alone, whatever their files and the cluster. The
+    period also bounds the state of windowed jobs. The checkpoints are kept under `path`.
+    """
 
-def delivery_number(rows: DataFrame, deliveries: int) -> Column:
-    """Which of some equally long spans of these rows' received_at, counted from 0, a row lies in."""
-    first, last = _arrival_span(rows)
-    length = (last - first) // deliveries + 1
-    return F.call_function("div", F.unix_micros("received_at") - first, F.lit(length))
+    def __init__(self, spark: SparkSession, path: str, period_seconds: int = REPLAY_PERIOD_SECONDS) -> None:
+        self._folder, self._period_seconds = Folder(spark, path), period_seconds
 
+    def play(self, job: StreamJob, rows: DataFrame, input_complete: bool = True) -> StreamingQuery:
+        """Run the job over these rows. A further call resumes it with rows that arrived later."""
+        folder = self._folder
+        run = f"waiting/{len(folder.names('waiting'))}"
+        waiting = iter(_cut_by_period(rows, "received_at", self._period_seconds, folder, run))
 
-def deliveries_of(captures: Captures, name: str, at_least: int = 1) -> Iterator[DataFrame]:
-    """A capture as a stream that grows in arrival order. Run a job to the end of each, from one checkpoint.
+        def deliver() -> bool:
+            period = next(waiting, None)
+            return period is not None and folder.move(period, period.replace("waiting", "inbox", 1))
 
-    The deliveries are as many as keep a micro-batch, and so the state of its windows, in proportion to the
-    cluster. A capture that fits into one is read where it lies.
-    """
-    spark, rows = captures.spark, captures.read(name)
-    count = max(at_least, ceil(captures.size(name) / (state_partitions(spark) * _BYTES_PER_PARTITION)))
-    if count == 1 or rows.isEmpty():
-        yield captures.stream(name)
-        return
-    inbox = new_folder(spark, "deliveries")
-    rows.withColumn("delivery", delivery_number(rows, count)).write.partitionBy("delivery").parquet(inbox)
-    for newest in range(count):
-        so_far = ",".join(map(str, range(newest + 1)))
-        yield stream_capture(spark, f"{inbox}/delivery={{{so_far}}}", name)
+        folder.make("inbox")
+        deliver()
+        stream = folder.spark.readStream.schema(rows.schema).parquet(f"{folder.path}/inbox", recursiveFileLookup=True)
+        return Runner(f"{folder.path}/checkpoints", input_complete=input_complete).run(job, stream, deliver)
 
 
-def _between(rows: DataFrame, time: str, since_micros: int, until_micros: int) -> DataFrame:
-    since, until = F.timestamp_micros(F.lit(since_micros)), F.timestamp_micros(F.lit(until_micros))
-    return rows.where((F.col(time) >= since) & (F.col(time) < until))
+def daily_loads(rows: DataFrame, time: str) -> list[DataFrame]:
+    """One stored load per UTC date that occurs, oldest first. The rows are computed once for all of them."""
+    folder = Folder(rows.sparkSession, new_folder(rows.sparkSession, "loads"))
+    days = _cut_by_period(rows, time, DAY, folder, "days")
+    return [folder.spark.read.schema(rows.schema).parquet(f"{folder.path}/{day}") for day in days]
 
 
-def day_by_day(rows: DataFrame, time: str, last: int | None = None) -> list[DataFrame]:
-    """Cut a capture into one load per UTC date that occurs, oldest first.
+def last_days_apart(rows: DataFrame, days: int) -> list[DataFrame]:
+    """The rows of all earlier arrival dates, then those of each of the last `days` UTC dates that occur.
 
-    With `last`, only that many final dates get loads of their own, after one load with all earlier dates.
-    There are then always `last + 1` loads, the first ones empty if there are too few dates.
+    There are always `days + 1` loads, the first ones empty if there are too few dates.
     """
-    midnights = rows.select(F.unix_micros(floor_to(time, DAY))).distinct()
-    spans = [(start, start + DAY * MICROS) for (start,) in sorted(midnights.collect())]
-    if last is not None:
-        earlier, recent = spans[: max(len(spans) - last, 0)], spans[max(len(spans) - last, 0) :]
-        spans = [(earlier[0][0], earlier[-1][1]), *recent] if earlier else recent
-        spans = [(0, 0)] * (last + 1 - len(spans)) + spans
-    return [_between(rows, time, *span) for span in spans]
+    arrival = F.col("received_at")
+    midnights = rows.select(F.unix_micros(floor_to(arrival, DAY)).alias("start")).distinct()
+    starts = sorted(start for (start,) in midnights.orderBy(F.desc("start")).limit(days).collect())
+
+    def is_before(micros: int) -> Column:
+        return arrival < F.timestamp_micros(F.lit(micros))
+
+    recent = [rows.where(~is_before(start) & is_before(start + DAY * MICROS)) for start in starts]
+    earlier = rows.where(is_before(starts[0])) if starts else rows
+    return [earlier, *[rows.limit(0)] * (days - len(starts)), *recent]
+
+
+def last_arrival(rows: DataFrame) -> Column:
+    """The newest received_at of a capture as a constant, to stand for the time of day. The epoch if it is empty."""
+    (newest,) = rows.agg(F.max(F.unix_micros("received_at"))).first()
+    return F.timestamp_micros(F.lit(newest or 0))

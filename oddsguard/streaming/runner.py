@@ -1,96 +1,109 @@
-"""Starting streaming queries and waiting for them."""
+"""What a streaming job is, and how it is run."""
 
-from collections.abc import Callable, Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from oddsguard.settings import TRIGGER_SECONDS
-from oddsguard.sources.table import Batch, Table
+from oddsguard.sources.table import Batch
+from oddsguard.streaming.clock import Clock
 
-_POLL_SECONDS = 1
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def state_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions if one was chosen, and otherwise one per core.
+class StreamJob(ABC):
+    """One streaming query: a plan over the input, and what is stored of each micro-batch of its result."""
 
-    Every partition commits its state in every batch, so Spark's default of 200 cripples a small cluster.
-    """
-    return int(spark.conf.get(_SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+    name: str
+    output_mode = "append"
 
+    def transform(self, stream: DataFrame, clock: Clock) -> DataFrame:
+        return stream
 
-@contextmanager
-def _sized_for_state(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the change need not outlast that."""
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, state_partitions(spark))
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)
+    @abstractmethod
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        """Store one micro-batch. After a stop, Spark may deliver it again under the same `batch`.
+
+        It must be computed even then, because Spark rebuilds its state from it.
+        """
 
 
 @dataclass(frozen=True)
 class Runner:
-    """Where a job's queries keep their checkpoints, and how often they take a micro-batch.
+    """Where jobs keep their checkpoints, and how they take their input.
 
-    With `trigger_seconds=None` they process what is there and stop.
+    With `trigger_seconds=None`, a job processes what is there and stops. Windows that later arrivals could still
+    change stay open for its next run, unless `input_complete` says that there will be none. See `Clock` for
+    `disorder_seconds`.
     """
 
     checkpoints: str
     trigger_seconds: int | None = TRIGGER_SECONDS
+    input_complete: bool = False
+    disorder_seconds: int | None = 0
 
-    def checkpoint(self, name: str) -> str:
-        return f"{self.checkpoints}/{name}"
-
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
-        if self.trigger_seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        return writer.option("checkpointLocation", self.checkpoint(name)).start()
+    def start(self, job: StreamJob, stream: DataFrame) -> StreamingQuery:
+        """Start the job, or resume it from its checkpoint, without waiting for it."""
+        return self._start(job, stream, self._clock(job, stream), self.trigger_seconds, lambda: None)
 
-    def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, Batch], None], mode: str = "append"
-    ) -> StreamingQuery:
-        """Hand over each micro-batch with a `Batch` that is the same when Spark delivers it again.
+    def run(self, job: StreamJob, stream: DataFrame, deliver_more: Callable[[], bool] | None = None) -> StreamingQuery:
+        """Run the job to its end, and raise its error if it fails.
 
-        The writer is the query's id, which lives in its checkpoint. A query with a new checkpoint counts
-        from 0 again, and is then not mistaken for the old one.
+        A caller that makes the input itself is asked after each batch to `deliver_more`, until it has none.
         """
+        if not (self.input_complete or deliver_more):
+            query = self.start(job, stream)
+            query.awaitTermination()
+            return query
+
+        def after_batch() -> None:
+            if deliver_more and not deliver_more() and self.input_complete:
+                clock.end_input()
+
+        clock = self._clock(job, stream)
+        query = self._start(job, stream, clock, 0, after_batch)
+        try:
+            query.processAllAvailable()
+            if self.input_complete:
+                clock.end_input()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        return query
 
-        def deliver(batch_rows: DataFrame, number: int) -> None:
-            query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(batch_rows, Batch(f"{name}:{query_id}", number))
-
-        with _sized_for_state(rows.sparkSession):
-            return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(deliver))
-
-    def append_to(self, name: str, rows: DataFrame, table: Table) -> StreamingQuery:
-        """Append every row of a stream to a table exactly once."""
+    def _clock(self, job: StreamJob, stream: DataFrame) -> Clock:
+        return Clock(stream.sparkSession, f"{self.checkpoints}/{job.name}", self.disorder_seconds)
 
-        def append(batch_rows: DataFrame, batch: Batch) -> None:
-            # A repeated batch is written and left uncommitted, because Spark has to rebuild its state from it.
-            table.commit(add=table.stage(batch_rows), batch=batch)
+    def _start(
+        self, job: StreamJob, stream: DataFrame, clock: Clock, seconds: int | None, after_batch: Callable[[], None]
+    ) -> StreamingQuery:
+        def absorb(rows: DataFrame, number: int) -> None:
+            # The id lives in the checkpoint, so a query that counts from 0 again is not mistaken for an older one.
+            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            job.absorb(rows, Batch(f"{job.name}-{query_id}", number))
+            after_batch()
 
-        return self.for_each_batch(name, rows, append)
+        trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
+        with _sized_for_state(stream.sparkSession):
+            writer = job.transform(stream, clock).writeStream.outputMode(job.output_mode).foreachBatch(absorb)
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{job.name}")
 
 
-def await_all(queries: Sequence[StreamingQuery], meanwhile: Callable[[], None] = lambda: None) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error.
+@contextmanager
+def _sized_for_state(spark: SparkSession) -> Iterator[None]:
+    """Unless a number of shuffle partitions was chosen, take one per core while a query copies the settings.
 
-    `meanwhile` is called every few seconds, and once more at the end.
+    Every partition commits its state in every batch, so Spark's default of 200 cripples a small cluster.
     """
-    running = list(queries)
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-            meanwhile()
+        yield
     finally:
-        for query in running:
-            query.stop()
+        spark.conf.unset(_SHUFFLE_PARTITIONS)

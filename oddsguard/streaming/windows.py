@@ -1,87 +1,60 @@
-"""Event-time windows on a stream. Each is emitted once, when it closes, and its state is then dropped."""
+"""Window figures under a plain event-time watermark, for sources without arrival times."""
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 
 from oddsguard.operators.relational import union_all
 from oddsguard.operators.windows import SLIDING, Windowing, window_stats
-from oddsguard.sources.files import list_folder
+from oddsguard.schemas import EVENT_FIELDS, INSTANT, LONG, SWING_FLAG, columns
+from oddsguard.sources.lake import Lake
+from oddsguard.sources.table import Batch, Change, Partitioning, Table
+from oddsguard.sources.workspace import cached
+from oddsguard.streaming.clock import Clock
+from oddsguard.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
-# Epoch seconds beyond any event, and still further, near the end of Spark's range of timestamps.
-_END_OF_TIME = 8 * 10**12
-_NEVER = 9 * 10**12
 
+class WatermarkedWindows(StreamJob):
+    """Appends each window to `windows` once the watermark has passed its end, and lands every event, late or not.
 
-def _beat(time: Column) -> list[Column]:
-    """The times of a row that only moves a watermark, because it arrives too late for any window."""
-    return [time.alias("event_ts"), F.timestamp_seconds(F.lit(_NEVER)).alias("received_at")]
-
-
-def _resumed(events: DataFrame, checkpoint: str) -> DataFrame:
-    """The events, with beats that bring event time back to the newest window in a stopped query's state."""
-    spark = events.sparkSession
-    if not list_folder(spark, f"{checkpoint}/commits"):
-        return events
-    state = spark.read.format("statestore").load(checkpoint)
-    (start,) = state.agg(F.unix_seconds(F.max("key.window.start"))).first()
-    reached = F.timestamp_seconds(F.lit(start).cast("long"))
-    itself = F.struct("event_ts", "received_at")
-    times = F.when(F.col("event_ts") < reached, F.array(itself, F.struct(*_beat(reached)))).otherwise(F.array(itself))
-    return events.select(*events.drop("event_ts", "received_at").columns, F.inline(times))
-
-
-def timely_windows(
-    events: DataFrame,
-    windowing: Windowing,
-    checkpoint: str,
-    arrivals: DataFrame | None = None,
-    last_arrival: Column | None = None,
-) -> DataFrame:
-    """Assign a stream in arrival order to the windows for which each event's received_at is in time.
-
-    A watermark on event_ts alone would let one event dated in the future close every open window, and
-    the result would depend on where batches happen to end. So the arrival times of `arrivals`, by default
-    the events themselves, form a second watermark. Spark follows the slower of the two: a window closes
-    only when no event that counts can still arrive. It also stores only the slower, so on a restart event
-    time is taken up from the state in the query's `checkpoint`.
-
-    A finite input names its `last_arrival`, after which only event time holds windows open.
+    The one row of `losses` tells what the watermark has cost so far: `late_events` missed at least one window, and
+    `missed_windows` counts each miss. Spark's own metric would count groups of rows.
     """
-    arrival = F.col("received_at")
-    if last_arrival is not None:
-        arrival = F.when(arrival >= last_arrival, F.timestamp_seconds(F.lit(_END_OF_TIME))).otherwise(arrival)
-    arrival_beats = (events if arrivals is None else arrivals).select(*_beat(arrival))
-    clocks = [_resumed(events, checkpoint), arrival_beats]
-    delay = f"{windowing.lateness_seconds} seconds"
-    return windowing.assign_in_time(union_all(clock.withWatermark("event_ts", delay) for clock in clocks))
-
-
-def watermarked_window_stats(events: DataFrame, windowing: Windowing = SLIDING) -> DataFrame:
-    """Window figures for a source without arrival times. Events behind the watermark may be dropped."""
-    delay = f"{windowing.lateness_seconds} seconds"
-    return window_stats(windowing.assign(events.withWatermark("event_ts", delay)))
-
-
-class LateRows:
-    """Adds up and logs the rows that a watermark drops.
-
-    Spark counts them after partial aggregation: one for each window that late events missed in a batch.
-    """
-
-    def __init__(self) -> None:
-        self.total = 0
-        self._last_batch = -1
 
-    def note(self, query: StreamingQuery) -> None:
-        """Take in the batches that the query has finished since the last call."""
-        for progress in query.recentProgress:
-            dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-            if dropped and progress.batchId > self._last_batch:
-                self.total += dropped
-                self._last_batch = progress.batchId
-                log.warning("batch %d dropped %d late rows from windows", progress.batchId, dropped)
+    name = "watermarked_windows"
+    WINDOW = T.StructType([field for field in SWING_FLAG if field.name != "rule"])
+    LOSSES = columns(n_events=LONG, late_events=LONG, missed_windows=LONG, watermark=INSTANT, closed_until=INSTANT)
+
+    def __init__(self, lake: Lake, windowing: Windowing = SLIDING) -> None:
+        self.lake, self.windowing = lake, windowing
+        self.windows = Table(lake, "windows", self.WINDOW, Partitioning.by_date("window_date", of="window_start"))
+        self.losses = Table(lake, "window_losses", self.LOSSES)
+
+    def transform(self, stream: DataFrame, clock: Clock) -> DataFrame:
+        watermarked = stream.withWatermark("event_ts", f"{self.windowing.lateness_seconds} seconds")
+        figures = window_stats(self.windowing.assign(watermarked)).select(F.struct("*").alias("figures"))
+        return union_all([stream.select(*EVENT_FIELDS), figures])
+
+    def absorb(self, rows: DataFrame, batch: Batch) -> None:
+        is_window = F.col("figures").isNotNull()
+        with cached(rows):
+            events, closed = rows.where(~is_window), rows.where(is_window).select("figures.*")
+            change = Change(self.lake).replace({self.losses: self._losses_after(events)})
+            change.add({self.lake.valid: events, self.windows: closed}).commit(batch)
+
+    def _losses_after(self, events: DataFrame) -> DataFrame:
+        """A batch closes the windows up to the watermark that it starts with, and those refuse later batches."""
+        in_numbers = self.losses.read().select(*(F.col(name).cast("long") for name in self.LOSSES.names))
+        *totals, watermark, closed_until = in_numbers.first() or [0] * len(self.LOSSES)
+        missed, newest = self.windowing.n_ending_by(closed_until), F.unix_seconds(F.max("event_ts"))
+        figures = F.count("*"), F.count_if(missed > 0), F.sum(missed), newest - self.windowing.lateness_seconds
+        *counts, reached = (figure or 0 for figure in events.agg(*figures).first())
+        if counts[1]:
+            log.warning("of %d events, %d came too late, for %d windows in all", *counts)
+        sums = (F.lit(total + count) for total, count in zip(totals, counts, strict=True))
+        times = (F.timestamp_seconds(F.lit(seconds)) for seconds in (max(watermark, reached), watermark))
+        return events.sparkSession.range(0, 1, 1, 1).select(*sums, *times).toDF(*self.LOSSES.names)

@@ -66,6 +66,12 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return _in_order(_tuples(run_sql(sql, data_dir)))
 
 
+def seen_from_outside(path: str, columns: str = "*") -> list[tuple]:
+    """What another tool finds in all Parquet files at or under a path."""
+    with duckdb.connect() as connection:
+        return _in_order(_tuples(pa.table(connection.sql(f"SELECT {columns} FROM '{path}/**/*.parquet'"))))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     spark_types = {"int32": "int", "int64": "bigint", "bool": "boolean", "date32": "date"}

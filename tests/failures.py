@@ -2,27 +2,28 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 
-from oddsguard.sources.table import Table
+from oddsguard.sources.files import Folder
+
+# A change's first move commits it, and the following ones put its files in place.
+BEFORE_COMMIT, AFTER_COMMIT, AMONG_MOVES = range(3)
 
 _MESSAGE = "stopped on purpose"
 
 
 @contextmanager
-def stopped_at_commit(table: Table, after: bool = False) -> Iterator[None]:
-    """Expect the block to die just before, or just `after`, its first commit that adds data to the table."""
-    commit = Table.commit
-
-    def commit_or_stop(self: Table, add=(), **others) -> None:
-        add = list(add)
-        stops = self.path == table.path and add
-        if after or not stops:
-            commit(self, add, **others)
-        if stops:
+def stopped(folder: Folder, after_moves: int = BEFORE_COMMIT) -> Iterator[None]:
+    """Expect the block to die once it has made so many moves in the folder."""
+    move, made = Folder.move, count()
+
+    def move_or_stop(self: Folder, source: str, target: str) -> bool:
+        if self.path == folder.path and next(made) >= after_moves:
             raise OSError(_MESSAGE)
+        return move(self, source, target)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
-        patch.setattr(Table, "commit", commit_or_stop)
+        patch.setattr(Folder, "move", move_or_stop)
         yield

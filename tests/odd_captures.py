@@ -7,7 +7,7 @@ values exactly on a window's edge or a threshold are the rule.
 import json
 import math
 import random
-from datetime import UTC
+from datetime import UTC, timedelta
 from pathlib import Path
 
 from oddsguard.schemas import CAPTURES
@@ -49,6 +49,13 @@ def odd_events(chance: random.Random, count: int = 2500) -> list[dict]:
     return rows
 
 
+def _odd_standby_events(chance: random.Random) -> list[dict]:
+    """Events of feeds whose clocks run ahead, some by exactly the two minutes that are allowed."""
+    leads = [0] * 20 + [120, 120.000001, 180, 210, 600]
+    rows = odd_events(chance, 300)
+    return [row | {"event_ts": row["received_at"] + timedelta(seconds=chance.choice(leads))} for row in rows]
+
+
 def _odd_records(chance: random.Random, events: list[dict]) -> list[dict]:
     faults = [
         {"event_id": "short"},
@@ -80,17 +87,19 @@ def _odd_records(chance: random.Random, events: list[dict]) -> list[dict]:
 
 def _odd_message(chance: random.Random, row: dict) -> object:
     millis = round(row["event_ts"].replace(tzinfo=UTC).timestamp() * 1000)
+    odd_times = [millis, "", None, "soon", "2026-03-08T02:30:00", "2026-03-08"]
     envelope = {
         chance.choice(["market", "condition_id"]): row["market_id"],
-        "timestamp": chance.choice([str(millis)] * 9 + [millis, "", None, "soon", "2026-03-08T02:30:00"]),
+        "timestamp": chance.choice([str(millis)] * 9 + odd_times),
     }
     tick = {
         "asset_id": row["asset_id"],
         "price": chance.choice([str(row["price"])] * 9 + [row["price"], " 5e-1 ", "NaN", "0,5"]),
-        "size": chance.choice(["2", "-1", 3, None]),
+        "size": chance.choice(["2", "0", "-1", 3, None]),
         "side": row["side"],
     }
-    levels = [{"price": price} for price in chance.sample(["0.4", "0.45", "0.6", "n/a"], chance.randrange(4))]
+    prices = chance.choices(["0.4", "0.45", "0.5", "0.50", "0.6", "n/a"], k=chance.randrange(5))
+    levels = [{"price": price, "size": chance.choice(["1", "2.5", 4, "0", "-1", None])} for price in prices]
     return chance.choice(
         [
             {"event_type": "last_trade_price", **envelope, **tick},
@@ -134,6 +143,7 @@ def write_odd_captures(folder: Path, seed: int = 7) -> str:
         "market_events": events,
         "event_topic": _odd_records(chance, events[:300] + odd_events(chance, 1200)),
         "venue_frames": _odd_frames(chance, events[:600]),
+        "standby_events": _odd_standby_events(chance),
         "market_listings": _odd_listings(),
         "mart_uploads": [(n, f"mart-{seconds > DAY}", at(seconds), 10) for n, seconds in enumerate(upload_times)],
     }

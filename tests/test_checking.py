@@ -107,8 +107,8 @@ def test_another_schema_document_can_be_enforced(spark):
         (1, "n", "type"),
         (2, "n", "required"),
     ]
-    with pytest.raises(ValueError, match="pattern"):
-        validation.schema_violations(records, {"properties": {"n": {"pattern": "x"}}})
+    with pytest.raises(ValueError, match=r"\['allOf', 'multipleOf'\]"):
+        validation.schema_violations(records, {"properties": {"n": {"multipleOf": 2}}, "allOf": []})
 
 
 def test_nulls_fail_only_the_not_null_check(spark):

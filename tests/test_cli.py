@@ -7,8 +7,8 @@ import pytest
 from oddsguard.cli import main
 from oddsguard.plans.definitions import plain_sql
 from oddsguard.sources.lake import Marts
-from tests.builders import event, events_table
-from tests.comparison import assert_matches_sql
+from tests.builders import deliver, event, events_table, records_for, trade
+from tests.comparison import assert_matches_sql, seen_from_outside
 
 
 @pytest.fixture
@@ -35,7 +35,52 @@ def test_from_frames_to_the_dashboard(spark, run, odd_dir, tmp_path):
     run(f"freshness {serving}")
     assert "ingest_summary is" in run(f"freshness {serving} --as-of 2999-01-01", status=1)
     assert json.loads(run(f"prune {lake} --as-of 2026-03-08"))["valid"][0] == "2026-02-28"
-    assert "event_date=2026-02-28" in run(f"unused {lake} {serving} --min-age-seconds 0")
+    assert json.loads(run(f"maintain {lake} --as-of 2026-03-08")) == {"valid": [], "dlq": []}
+
+
+def test_a_topic_is_checked_against_schema_files(run, tmp_path):
+    current, proposed, topic = tmp_path / "current.json", tmp_path / "proposed.json", tmp_path / "topic"
+    deliver(topic, "event_topic", records_for([trade(size=5.0), trade(size=50.0), trade(size=50.0, side="both")]))
+    run(f"write-schema --schema {current}")
+    document = json.loads(current.read_text())
+    assert document == json.loads(run("print-schema")) and "2020-12" in document["$schema"]
+    with pytest.raises(FileExistsError):
+        run(f"write-schema --schema {current}")
+    assert "|side |enum   |1 " in run(f"check-schema --topic {topic} --schema {current}")
+
+    document["properties"] |= {"size": {"exclusiveMinimum": 5}, "side": {"pattern": "^b", "maxLength": 4}}
+    proposed.write_text(json.dumps(document))
+    run(f"check-schema --topic {topic} --schema {current} --proposed {proposed} --output {tmp_path}/impact")
+    assert seen_from_outside(f"{tmp_path}/impact") == [("feed", 3, 1, 1, 1, 0)]
+
+
+@pytest.mark.parametrize(
+    ("line", "findings"),
+    [
+        ("stream --topic {inbox} --lake {out}", "flagged"),
+        ("watch-swings --events {inbox} --lake {out}", "flagged"),
+        ("watch-volume --events {inbox} --store {out}", "flags"),
+    ],
+)
+def test_complete_input_closes_the_windows_that_waited_for_arrivals(run, tmp_path, line, findings):
+    # The last minute swings and bursts. Only an event dated an hour ahead says that it is over.
+    calm = [trade(60 * minute, 1.0 + minute % 2) for minute in range(6)]
+    files = [[trade(380, 50.0, price=0.9)], [event(3600, delay=-3215, asset_id="early")], [*calm, trade(365, 50.0)]]
+    if "--topic" in line:
+        deliver(tmp_path / "inbox", "event_topic", *map(records_for, files))
+    else:
+        deliver(tmp_path / "inbox", "market_events", *files)
+
+    def n_findings(name: str, options: str) -> int:
+        out = tmp_path / name
+        run(f"{line.format(inbox=tmp_path / 'inbox', out=out)} --checkpoints {out}-checkpoints {options}")
+        return sum(pq.read_metadata(file).num_rows for file in (out / findings).rglob("*.parquet"))
+
+    expected = 2 if findings == "flagged" else 1
+    assert n_findings("resumed", "--once") == 0
+    assert n_findings("resumed", "--input-complete") == expected
+    assert n_findings("limited", "--input-complete --max-per-trigger 1") == expected
+    assert len(list(tmp_path.glob("limited-checkpoints/*/commits/[0-9]*"))) > len(files)
 
 
 @pytest.mark.parametrize(
@@ -44,7 +89,7 @@ def test_from_frames_to_the_dashboard(spark, run, odd_dir, tmp_path):
         "tail --topic {records} --copy {out}/copy {once}",
         "deduplicate --events {events} --lake {out} {once}",
         "watch-swings --events {events} --lake {out} {once}",
-        "watch-windows --events {events} --lake {out}/lake --store {out}/store {once}",
+        "watch-windows --events {events} --lake {out} {once}",
         "watch-volume --events {events} --store {out} {once}",
         "watch-coherence --events {events} --store {out} {once}",
         "watch-rejects --topic {records} --store {out} {once}",
@@ -54,6 +99,10 @@ def test_from_frames_to_the_dashboard(spark, run, odd_dir, tmp_path):
         "backfill --records {records} --lake {lake}; redrive --lake {lake}; replay --lake {lake} --topic {out}",
         "land --records {records} --lake {lake} --name one; summarize --lake {lake} --store {out}",
         "backfill-frames --frames {frames} --lake {lake} --name one; publish --lake {lake} --serving {out}",
+        "collect --frames {frames} --listings {listings} --topic {lake}/topic --dead-letters {lake}/dead "
+        "--lake {lake} --serving {out} {once}",
+        "check-clocks --events {events} --store {out}",
+        "merge-summaries --events {events} --store {out} --load 1",
         "merge-bars --events {events} --store {out} --load 1",
         "merge-resolutions --listings {listings} --store {out}",
         "query --name minute_bars --data {data} --output {out}",
@@ -80,7 +129,8 @@ def test_models_are_trained_on_a_lake_and_used_later(spark, run, odd_dir, tmp_pa
     run(f"resolve --listings {odd_dir}/market_listings.parquet {lake}")
     run(f"build {lake}")
     assert "peer_group" in run(f"learn-peers {lake} --model {tmp_path}/peers")
-    assert "main_signal" in run(f"learn-minutes {lake} --model {tmp_path}/minutes")
+    assert "swing_threshold" in run(f"learn-thresholds {lake} --model {tmp_path}/peers --alert-rate 0.05")
+    assert "main_signal" in run(f"learn-minutes {lake} --model {tmp_path}/minutes --top 500")
 
     run(f"learn-swings {lake} --model {tmp_path}/swings --as-of 2026-03-08")
     stored = json.loads(next((tmp_path / "swings").glob("*.json")).read_text())

@@ -157,7 +157,8 @@ def test_every_disagreement_of_stream_and_batch_gets_its_cause(spark):
     rows += [event(1805, 0.5), event(1820, 0.7)]
     events = events_table(spark, rows)
     reconciled = reconciliation.reconcile(replayed_flags(events), minute_bars(events))
-    assert rows_of(reconciliation.disagreement_causes(reconciled, events)) == [
+    assert_rows(reconciliation.reconcile_events(events), reconciled)
+    assert rows_of(reconciliation.disagreement_causes(events)) == [
         ("yes", at(-60), "STREAM_ONLY", "next_minute", 0),
         ("yes", at(600), "STREAM_ONLY", "across_boundary", 0),
         ("yes", at(1200), "BATCH_ONLY", "late_data", 1),

@@ -4,12 +4,14 @@ import bisect
 import itertools
 import math
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from oddsguard.jobs.incremental import SummaryStore
+from oddsguard.jobs.upkeep import prune_lake
 from oddsguard.operators import sketches
 from oddsguard.operators.bootstrap import brier_interval
 from oddsguard.plans.monitoring import queries
@@ -68,11 +70,12 @@ def test_distinct_counts_are_close(spark, folder):
         assert estimates == pytest.approx(exact, rel=0.03, abs=1)
 
 
-def test_daily_summaries_outlive_their_events(spark, tmp_path):
+def test_each_load_counts_once_in_the_daily_summaries(spark, tmp_path):
     store = SummaryStore(spark, str(tmp_path))
     assert rows_of(store.distinct_counts()) == [("all", 0, 0, 0, 0)]
-    store.refresh(events_table(spark, [event(0), event(86_400)]))
-    store.refresh(events_table(spark, [event(86_400), event(86_401, asset_id="no")]))
+    store.merge(events_table(spark, [event(0), event(86_400)]), load=1)
+    for _ in range(2):
+        store.merge(events_table(spark, [event(86_401, asset_id="no")]), load=2)
     assert rows_of(store.distinct_counts(), "period", "n_events", "assets") == [
         ("2026-03-07", 1, 1),
         ("2026-03-08", 2, 2),
@@ -80,6 +83,22 @@ def test_daily_summaries_outlive_their_events(spark, tmp_path):
     ]
 
 
+def test_a_late_event_adds_to_the_summary_of_a_pruned_date(spark, lake, sample_dir, tmp_path):
+    def summarized():
+        store.follow(lake)
+        return dict(rows_of(store.distinct_counts(), "period", "n_events"))
+
+    store = SummaryStore(spark, str(tmp_path / "store"))
+    lake.valid.append(Captures(spark, sample_dir).events())
+    before = summarized()
+    assert "2026-03-02" in prune_lake(lake, date(2026, 3, 9))["valid"]
+    lake.valid.append(events_table(spark, [event(-5 * 86_400)]))
+    expected = before | {period: before[period] + 1 for period in ("2026-03-02", "all")}
+    assert summarized() == expected
+    prune_lake(lake, date(2026, 3, 9))
+    assert summarized() == expected
+
+
 def test_busiest_keys_are_found_among_far_more_keys_than_are_tracked(spark):
     slot = F.col("id") % 1000
     frequent = F.when(slot < 333, "").when(slot < 338, "borderline").when(slot < 341, "small")

@@ -74,6 +74,12 @@ def test_iso_times_are_read_in_utc_unless_they_name_an_offset(spark):
     assert_maps(spark, times.from_iso, {value: in_utc(value) for value in readable} | dict.fromkeys(unreadable))
 
 
+def test_second_60_is_real_only_at_the_end_of_a_utc_month(spark):
+    real = ["2016-12-31T23:59:60Z", "1990-12-31T15:59:60.5-08:00", "2016-12-31T23:59:59Z"]
+    unreal = ["2016-12-30T23:59:60Z", "2016-12-31T23:59:60+01:00", "2016-12-31T23:59:61Z", "2016-11-31T23:59:60Z", "60"]
+    assert_maps(spark, times.is_rfc3339, dict.fromkeys(real, True) | dict.fromkeys(unreal, False))
+
+
 def test_epoch_counts_must_be_integers_within_years_1_to_9999(spark):
     expected = {
         "1500": datetime(1970, 1, 1, 0, 0, 1, 500_000),

@@ -30,8 +30,8 @@ from tests.builders import (
     topic_table,
     trade,
 )
-from tests.comparison import assert_rows, rows_of
-from tests.failures import stopped_at_commit
+from tests.comparison import assert_rows, rows_of, seen_from_outside
+from tests.failures import AFTER_COMMIT, AMONG_MOVES, BEFORE_COMMIT, stopped
 
 DAY = 86_400
 SWING = [event(5, 0.5), event(20, 0.7), event(21, 0.4, asset_id="no"), event(900, 0.8)]
@@ -45,8 +45,7 @@ def serving(spark, tmp_path) -> Marts:
 def test_marts_of_an_empty_lake_keep_their_columns(spark, lake):
     assert [result.passed for result in marts.build_marts(lake)] == [True] * 9
     for name, schema in MARTS.items():
-        (folder,) = lake.marts[name].current().folders
-        written = spark.read.parquet(f"{lake.marts[name].path}/{folder}")
+        written = spark.read.parquet(lake.marts[name].path)
         assert written.schema == schema
         assert rows_of(written) == ([(0, 0, 0.0)] if name == "ingest_summary" else [])
     assert spark.table(marts.STAGING_VIEW).columns[0] == "event_id"
@@ -80,6 +79,15 @@ def test_a_build_uses_its_thresholds(spark, lake):
     assert rows_of(lake.marts["market_coherence"].read(), "outcome_sum", "is_incoherent") == [(1.1, False)]
 
 
+def test_outside_readers_see_exactly_the_newest_publication(spark, lake, serving):
+    for counts in [(49, 1, 0.02), (99, 1, 0.01)]:
+        lake.marts["ingest_summary"].replace(table(spark, [counts], MARTS["ingest_summary"]))
+        marts.publish_marts(lake.marts, serving)
+        path = f"{serving.path}/ingest_summary"
+        assert rows_of(spark.read.parquet(path)) == seen_from_outside(path) == [counts]
+    assert serving.names() == ["ingest_summary"]
+
+
 def test_an_unbuilt_mart_leaves_its_earlier_copy_in_place(spark, lake, serving):
     assert rows_of(marts.served_health(serving)) == [(0, 0, 0.0, 0, None, "good", "good", "warn")]
     serving["ingest_summary"].replace(table(spark, [(49, 1, 0.02)], MARTS["ingest_summary"]))
@@ -99,7 +107,7 @@ def test_a_backfill_adds_one_copy_of_what_is_missing_however_often_it_runs(spark
     lake.valid.append(events_table(spark, [held, held]))
     # The last two payloads are deliberately broken.
     replay = check_events(topic_table(spark, [payload(held), payload(same_id), payload(same_id), "{", "{"]))
-    with stopped_at_commit(lake.dlq):
+    with stopped(lake, AMONG_MOVES):
         landing.backfill_topic(lake, replay)
     for _ in range(2):
         landing.backfill_topic(lake, replay)
@@ -110,7 +118,7 @@ def test_a_backfill_adds_one_copy_of_what_is_missing_however_often_it_runs(spark
 def test_a_backfill_of_frames_keeps_both_kinds_of_dead_letters_apart(spark, lake):
     changes = [{"asset_id": asset, "price": price} for asset, price in [("a", "0.6"), ("b", "0.6"), ("c", "7")]]
     frames = frames_table(spark, [json_of(event_type="price_change", market="m", price_changes=changes), "PONG"])
-    with stopped_at_commit(lake.valid):
+    with stopped(lake, after_moves=4):
         landing.backfill_frames(lake, frames, "capture")
     for _ in range(2):
         landing.backfill_frames(lake, frames, "capture")
@@ -121,14 +129,12 @@ def test_a_backfill_of_frames_keeps_both_kinds_of_dead_letters_apart(spark, lake
     assert rows_of(lake.marts["market_coherence"].read()) == [("m", at(0), 2, 1.2, 0.2, True)]
 
 
-@pytest.mark.parametrize("zone", ["dlq", "valid"])
-def test_after_a_stopped_redrive_every_record_ends_up_in_exactly_one_zone(spark, lake, zone):
+@pytest.mark.parametrize("moment", [BEFORE_COMMIT, AFTER_COMMIT, AMONG_MOVES])
+def test_after_a_stopped_redrive_every_record_ends_up_in_exactly_one_zone(spark, lake, moment):
     texts = [payload(), payload(price="0.25"), payload(price="0.25"), payload(event_type="BOOK", size=-1)]
     landing.land_checked(lake, check_events(topic_table(spark, texts)), Batch("stream", 0))
-    with stopped_at_commit(lake.dated_zones[zone]):
+    with stopped(lake, moment):
         redrive_dead_letters(lake)
-    abandoned = [path for path in upkeep.unused_paths(lake, min_age_seconds=0) if "valid/data" in path]
-    assert len(abandoned) == (zone == "dlq")
     landing.land_checked(lake, check_events(topic_table(spark, [payload(price="0.75")])), Batch("stream", 1))
     for _ in range(2):
         redrive_dead_letters(lake)
@@ -136,19 +142,34 @@ def test_after_a_stopped_redrive_every_record_ends_up_in_exactly_one_zone(spark,
         assert rows_of(lake.dlq.read(), "raw_json", "reject_reason") == [(texts[3], "negative size")]
 
 
+def test_a_backfill_does_not_quarantine_again_what_a_redrive_has_judged(spark, lake):
+    texts = [payload(price="0.25"), payload(event_type="BOOK", size=-1)]
+    for _ in range(2):
+        landing.backfill_topic(lake, check_events(topic_table(spark, texts)))
+        assert lake.valid.read().count() + lake.dlq.read().count() == 2
+        redrive_dead_letters(lake)
+        assert rows_of(lake.valid.read(), "price") == [(0.25,)]
+        assert rows_of(lake.dlq.read(), "reject_reason") == [("negative size",)]
+
+    another_record_with_the_same_payload = topic_table(spark, [*texts, texts[0]])
+    landing.backfill_topic(lake, check_events(another_record_with_the_same_payload))
+    redrive_dead_letters(lake)
+    assert rows_of(lake.valid.read(), "price") == [(0.25,), (0.25,)]
+
+
 def test_late_loads_correct_bars_and_leave_other_dates_alone(spark, tmp_path):
     store = BarStore(spark, str(tmp_path))
     first = [event(-DAY), trade(10, None, price=0.4, event_id="bbbbbb"), trade(70, None)]
     late = [trade(10, 3.0, price=0.6, event_id="aaaaaa"), trade(75, None), event(600)]
     store.merge(events_table(spark, first), 1)
-    untouched = store.table.current().folders[0]
-    with stopped_at_commit(store.table):
+    untouched = store.table.files()[0]
+    with stopped(store.table.store, AMONG_MOVES):
         store.merge(events_table(spark, late), 2)
     for number, load in [(2, late), (2, late), (1, first)]:
         store.merge(events_table(spark, load), number)
     assert_rows(store.read().drop("last_load"), minute_bars(events_table(spark, first + late)))
     assert [load for _, load in rows_of(store.read(), "minute", "last_load")] == [1, 2, 2, 2]
-    assert untouched in store.table.current().folders
+    assert untouched in store.table.files()
 
 
 def test_resolutions_accumulate_in_any_order(spark, tmp_path):
@@ -169,6 +190,7 @@ def test_retention_keeps_five_days_and_the_future(spark, lake):
     assert upkeep.prune_lake(lake, date(2026, 3, 7)) == {"valid": ["2026-03-01"], "dlq": []}
     assert upkeep.prune_lake(lake, date(2026, 3, 7)) == {"valid": [], "dlq": []}
     assert rows_of(lake.valid.read(), "event_ts") == [(at(-5 * DAY),), (at(0),), (at(400 * DAY),)]
+    assert seen_from_outside(lake.valid.path, "count(*)") == [(3,)]
     assert lake.flagged.read().count() == 2
 
 
@@ -177,13 +199,24 @@ def test_compaction_keeps_every_row_and_aims_at_the_target_size(spark, lake):
     zone.append(events_table(spark, [event(-DAY)]))
     for _ in range(6):
         zone.append(events_table(spark, [event(second) for second in range(50)]).coalesce(1))
-    rows, (_, (_, _, size)) = rows_of(zone.read()), rows_of(upkeep.partition_sizes(zone))
-    with stopped_at_commit(zone):
+    rows, size = rows_of(zone.read()), sum(file.n_bytes for file in zone.files(zone.parts()[1]))
+    with stopped(lake):
         upkeep.compact(zone)
     for target, n_files in [(1, 6), (size // 2 + 1, 2), (upkeep.TARGET_FILE_BYTES, 1)]:
         upkeep.compact(zone, target)
-        assert [row[1] for row in rows_of(upkeep.partition_sizes(zone))] == [1, n_files]
-        assert rows_of(zone.read()) == rows
-    version = zone.current()
+        assert [len(zone.files(partition)) for partition in zone.parts()] == [1, n_files]
+        assert rows_of(zone.read()) == rows_of(spark.read.parquet(zone.path)) == rows
+    files = zone.files()
     upkeep.compact(zone)
-    assert zone.current() == version
+    assert zone.files() == files
+
+
+@pytest.mark.parametrize("after_moves", [2, 6])
+def test_stopped_upkeep_loses_and_doubles_no_kept_row(spark, lake, after_moves):
+    for second in range(3):
+        lake.valid.append(events_table(spark, [event(second), event(-9 * DAY)]))
+    with stopped(lake, after_moves):
+        upkeep.run_upkeep(lake, date(2026, 3, 7))
+    upkeep.run_upkeep(lake, date(2026, 3, 7))
+    assert seen_from_outside(lake.valid.path, "event_ts") == [(at(0),), (at(1),), (at(2),)]
+    assert len(lake.valid.files()) == 1 and rows_of(lake.expired.read(), "n_events") == [(3,)]

@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from oddsguard.operators import linking
 from oddsguard.operators.components import connected_components
 from oddsguard.operators.linking import linked_market_groups
 from tests.builders import at, table
@@ -43,6 +44,16 @@ def test_news_that_moves_every_market_does_not_pair_them_all(spark):
     assert rows_of(found) == [(4, count - 1, "m00000", count)]
 
 
+def test_long_profiles_are_not_paired_with_short_ones(spark, monkeypatch):
+    short = {f"s{number:04d}": {0, 1, 2, 100 + number // 2} for number in range(4000)}
+    long = {f"l{number:02d}": {*range(12), 20 + number // 2} for number in range(60)}
+    stored = []
+    monkeypatch.setattr(linking, "connected_components", lambda ties: stored.append(ties) or connected_components(ties))
+    found = linked_market_groups(swing_bars(spark, short | long)).drop("market_id").distinct()
+    assert rows_of(found) == [(4, 4059, "l00", 4060), (13, 4059, "l00", 4060)]
+    assert stored[0].count() < 2030 + 30 * 30
+
+
 def test_a_long_chain_is_one_component(spark):
     length = 20_000
     chain = [(node, node + 1) for node in range(length)]

@@ -1,11 +1,10 @@
 """The shape of physical plans: what has to hold for a query to work on a large cluster."""
 
-import contextlib
-import io
 import re
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from oddsguard.operators.relational import narrowed_to, salted_join, with_positions
@@ -18,9 +17,7 @@ ANALYSES = [name for name, query in QUERIES.items() if re.search("checking|detec
 
 
 def plan_of(rows) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def operators_of(rows) -> list[str]:
@@ -34,10 +31,55 @@ def nothing_is_small(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def plans_run_by(spark, odd_dir, monkeypatch):
+    """The text of all plans of a query: those behind its checkpoints and intermediate tables, and the last."""
+    session, plans = spark.newSession(), []
+    # Adaptive execution would reveal a reused shuffle only after running it.
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+
+    def recorded(action, rows_of):
+        def record_and_run(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self)))
+            return action(self, *arguments, **options)
+
+        return record_and_run
+
+    frame = type(session.range(0))
+    monkeypatch.setattr(frame, "checkpoint", recorded(frame.checkpoint, lambda rows: rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded(DataFrameWriter.parquet, lambda writer: writer._df))
+
+    def run(name: str) -> str:
+        last = plan_of(QUERIES[name](session, odd_dir))
+        return "\n".join([*plans, last])
+
+    return run
+
+
 @pytest.mark.parametrize("name", ANALYSES)
-def test_no_analysis_needs_python_or_a_product(spark, odd_dir, name):
-    unwanted = re.compile("Python|Pandas|Cartesian|NestedLoop")
-    assert not list(filter(unwanted.search, operators_of(QUERIES[name](spark, odd_dir))))
+def test_no_analysis_needs_python_or_a_product(plans_run_by, name):
+    assert not re.findall(r"^\(\d+\) \w*(?:Python|Pandas|Arrow|Cartesian|NestedLoop)", plans_run_by(name), re.MULTILINE)
+
+
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("volume_anomalies", "market_events.parquet"),
+        ("reconcile_stream_batch", "market_events.parquet"),
+        ("reconciliation_causes", "market_events.parquet"),
+        ("multi_rule_alerts", "market_events.parquet"),
+        ("threshold_sweep", "market_events.parquet"),
+        ("watermark_loss_sweep", "market_events.parquet"),
+        ("detector_blind_spots", "market_events.parquet"),
+        ("peer_group_thresholds", "market_events.parquet"),
+        ("rebuild_order_books", "venue_frames.parquet"),
+        ("schema_change_impact", "event_topic.parquet"),
+        ("merge_resolutions", "market_listings.parquet"),
+        ("build_marts", "valid"),
+    ],
+)
+def test_the_large_input_is_scanned_once(plans_run_by, name, source):
+    assert len(re.findall(rf"^Location: .*/{source}\]", plans_run_by(name), re.MULTILINE)) == 1
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,8 @@
 """Streams over several batches, with a crash and a restart, end where one batch over everything ends."""
 
+from dataclasses import replace
+from functools import partial
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
@@ -9,63 +12,70 @@ from oddsguard.jobs.landing import land_capture
 from oddsguard.operators.encoding import decode_events
 from oddsguard.operators.frames import dead_letters_of, decode
 from oddsguard.plans.definitions import plain_sql
-from oddsguard.plans.live.queries import stream_price_flags, stream_watermark_windows
+from oddsguard.plans.live.queries import stream_watermark_windows
 from oddsguard.sources.captures import Captures, stream_capture
+from oddsguard.sources.files import Folder
 from oddsguard.sources.lake import Lake
 from oddsguard.sources.topics import FolderTopic, KafkaTopic, from_broker, open_topic, to_broker
 from oddsguard.streaming import landing, monitors
-from oddsguard.streaming.ingest import start_ingest
-from oddsguard.streaming.replay import day_by_day, deliveries_of, last_arrival
-from oddsguard.streaming.runner import Runner, await_all, state_partitions
-from oddsguard.streaming.windows import LateRows
-from tests.builders import NOON, at, deliver, event, events_table, records_for, table
-from tests.comparison import assert_matches_sql, assert_rows, records_of, rows_of, sql_rows
-from tests.failures import stopped_at_commit
+from oddsguard.streaming.ingest import Ingest
+from oddsguard.streaming.replay import Replay, daily_loads, last_days_apart
+from oddsguard.streaming.runner import Runner
+from oddsguard.streaming.windows import WatermarkedWindows
+from tests.builders import NOON, at, deliver, event, events_table, records_for, table, trade
+from tests.comparison import assert_matches_sql, assert_rows, records_of, rows_of, seen_from_outside, sql_rows
+from tests.failures import AFTER_COMMIT, AMONG_MOVES, BEFORE_COMMIT, stopped
 
+DAY = 86_400
 
-class Replay:
-    """One of the odd captures, cut into three deliveries in arrival order."""
 
-    def __init__(self, spark, folder, inbox, name):
-        captured = Captures(spark, folder).read(name)
-        rows = sorted(records_of(captured), key=lambda row: row["received_at"])
-        first, second = 2 * len(rows) // 5, 3 * len(rows) // 5
-        self.parts = [rows[:first], rows[first:second], rows[second:]]
-        self.end = last_arrival(captured)
-        self.inbox, self.name = inbox, name
-        inbox.mkdir()
-        self.stream = stream_capture(spark, str(inbox), name, files_per_batch=1)
-
-    def play(self, start, crash_in=None):
-        """Run the job on the first delivery until it dies just after a commit, then again on all."""
-        deliver(self.inbox, self.name, self.parts[0])
-        if crash_in:
-            with stopped_at_commit(crash_in, after=True):
-                await_all(start())
-        else:
-            await_all(start())
-        deliver(self.inbox, self.name, *self.parts[1:])
-        queries = start()
-        await_all(queries)
-        return queries
+class Feed:
+    """A folder that a job reads as a stream, one file per micro-batch."""
+
+    def __init__(self, spark, folder, runner, name="market_events"):
+        self.inbox, self.runner, self.name = folder / "inbox", runner, name
+        self.inbox.mkdir()
+        self.stream = stream_capture(spark, str(self.inbox), name, max_per_trigger=1)
+
+    def send(self, job, *batches, input_complete=False):
+        deliver(self.inbox, self.name, *batches)
+        return replace(self.runner, input_complete=input_complete).run(job, self.stream)
+
+    def send_with_crash(self, job, parts, store, moment=AFTER_COMMIT):
+        """Run the job on the first part until it dies, then again on all."""
+        with stopped(store, moment):
+            self.send(job, parts[0])
+        self.send(job, parts[1])
+        return self.send(job, parts[2], input_complete=True)
 
 
 @pytest.fixture
-def replay_of(spark, odd_dir, tmp_path):
-    return lambda name: Replay(spark, odd_dir, tmp_path / "inbox", name)
+def feed_of(spark, tmp_path, runner):
+    return partial(Feed, spark, tmp_path, runner)
 
 
-def test_ingest_resumes(spark, replay_of, runner, odd_dir, tmp_path):
-    replay = replay_of("venue_frames")
+@pytest.fixture
+def parts_of(spark, odd_dir):
+    """One of the odd captures, cut into three deliveries in arrival order."""
+
+    def parts(name="market_events"):
+        rows = sorted(records_of(Captures(spark, odd_dir).read(name)), key=lambda row: row["received_at"])
+        first, second = 2 * len(rows) // 5, 3 * len(rows) // 5
+        return [rows[:first], rows[first:second], rows[second:]]
+
+    return parts
+
+
+def test_ingest_resumes(spark, feed_of, parts_of, odd_dir, tmp_path):
     events, letters = FolderTopic(str(tmp_path / "events")), FolderTopic(str(tmp_path / "letters"))
-    replay.play(lambda: start_ingest(replay.stream, events, letters, runner))
+    job, parts = Ingest(events, letters), parts_of("venue_frames")
+    feed_of("venue_frames").send_with_crash(job, parts, Folder(spark, letters.path), BEFORE_COMMIT)
     assert_matches_sql(decode_events(events.read(spark)), plain_sql("ingest_venue_feed"), odd_dir)
     assert letters.read(spark).count() == dead_letters_of(decode(Captures(spark, odd_dir).frames())).count()
 
 
-def test_the_main_stream_fills_the_zones_as_one_batch_does(spark, replay_of, lake, runner, odd_dir, tmp_path):
-    replay = replay_of("event_topic")
-    replay.play(lambda: landing.start_lake_stream(replay.stream, lake, runner, last_arrival=replay.end), lake.valid)
+def test_the_main_stream_fills_the_zones_as_one_batch_does(spark, feed_of, parts_of, lake, odd_dir, tmp_path):
+    feed_of("event_topic").send_with_crash(landing.LakeStream(lake), parts_of("event_topic"), lake, AMONG_MOVES)
     at_once = Lake(spark, str(tmp_path / "at-once"))
     land_capture(at_once, Captures(spark, odd_dir).topic(), "everything")
     for zone in ("valid", "dlq", "flagged"):
@@ -73,15 +83,24 @@ def test_the_main_stream_fills_the_zones_as_one_batch_does(spark, replay_of, lak
         assert_rows(lake.dated_zones[zone].read(), at_once.dated_zones[zone].read())
 
 
+def test_the_main_stream_reads_and_parses_each_record_once(spark, feed_of, lake):
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        query = feed_of("event_topic").send(landing.LakeStream(lake), records_for(map(event, range(7))))
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+    plan = query._jsq.explainInternal(False)
+    assert (query.lastProgress.numInputRows, plan.count("FileScan parquet"), plan.count("ReusedExchange")) == (7, 1, 2)
+
+
 def test_a_running_stream_carries_on_through_compaction_and_retention(spark, lake, tmp_path):
     inbox = tmp_path / "topic"
     runner = Runner(str(tmp_path / "checkpoints"), trigger_seconds=1)
-    queries = landing.start_lake_stream(FolderTopic(str(inbox)).subscribe(spark), lake, runner)
+    query = runner.start(landing.LakeStream(lake), FolderTopic(str(inbox)).subscribe(spark))
 
     def send(*events):
         deliver(inbox, "event_topic", records_for(events))
-        for query in queries:
-            query.processAllAvailable()
+        query.processAllAvailable()
 
     try:
         send(event(-10 * 86_400), event(5, 0.5))
@@ -91,69 +110,110 @@ def test_a_running_stream_carries_on_through_compaction_and_retention(spark, lak
         upkeep.prune_lake(lake, NOON.date())
         send(event(150))
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
     assert rows_of(lake.valid.read(), "event_ts") == [(at(5),), (at(20),), (at(150),)]
     assert rows_of(lake.flagged.read(), "window_end") == [(at(30),)]
 
 
-def test_price_flags_survive_an_event_dated_far_ahead_and_keep_no_closed_state(replay_of, lake, runner, odd_dir):
-    replay = replay_of("market_events")
-    assert any(row["asset_id"] == "early" for row in replay.parts[0])
-    (query,) = replay.play(
-        lambda: [landing.start_price_flags(replay.stream, lake, runner, last_arrival=replay.end)], lake.flagged
-    )
+def test_price_flags_survive_an_event_dated_far_ahead_and_keep_no_closed_state(feed_of, parts_of, lake, odd_dir):
+    parts = parts_of()
+    assert any(row["asset_id"] == "early" for row in parts[0])
+    query = feed_of().send_with_crash(landing.PriceFlags(lake), parts, lake)
     assert_matches_sql(lake.flagged.read(), plain_sql("stream_price_flags"), odd_dir)
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-@pytest.mark.parametrize("crash_in", ["flags", "history"])
-def test_volume_bursts_keep_their_baseline(spark, replay_of, runner, odd_dir, tmp_path, crash_in):
-    replay, monitor = replay_of("market_events"), monitors.VolumeBursts(spark, str(tmp_path / "store"))
-    replay.play(lambda: [monitor.start(replay.stream, runner, replay.end)], getattr(monitor, crash_in))
+def test_windows_wait_for_input_that_may_be_out_of_order(spark, lake, runner, tmp_path):
+    feed = Feed(spark, tmp_path, replace(runner, disorder_seconds=300))
+    feed.send(landing.PriceFlags(lake), [event(5, 0.5), event(310)], [event(311)], [event(20, 0.9)], [event(600)])
+    assert rows_of(lake.flagged.read(), "window_start") == [(at(-30),), (at(0),)]
+
+
+@pytest.mark.parametrize("moment", [BEFORE_COMMIT, AFTER_COMMIT])
+def test_volume_bursts_keep_their_baseline(spark, feed_of, parts_of, odd_dir, tmp_path, moment):
+    feed, parts, monitor = feed_of(), parts_of(), monitors.VolumeBursts(spark, str(tmp_path / "store"))
+    feed.send(monitor, parts[0][:400])
+    feed.send_with_crash(monitor, [parts[0][400:], *parts[1:]], monitor.flags.store, moment)
     assert_matches_sql(monitor.flags.rows(), plain_sql("stream_volume_bursts"), odd_dir)
 
 
-def test_deduplication_recognises_everything_that_was_ever_landed(replay_of, lake, runner, odd_dir):
-    replay = replay_of("market_events")
-    replay.parts[2] += replay.parts[0] + replay.parts[1]
-    replay.play(lambda: [landing.start_deduplication(replay.stream, lake, runner)], lake.valid)
-    assert_matches_sql(lake.valid.rows(), plain_sql("stream_dedup_events"), odd_dir)
+def test_a_batch_of_volume_bursts_updates_only_its_own_assets(spark, feed_of, tmp_path):
+    feed, monitor = feed_of(), monitors.VolumeBursts(spark, str(tmp_path / "store"))
+    in_the_year_9000 = trade(event_ts=NOON.replace(year=9000))
+    feed.send(monitor, [*(trade(asset_id=f"a{number}") for number in range(200)), in_the_year_9000, trade(600)])
+    query = feed.send(monitor, [trade(601, asset_id="a7")])
+    states = [progress.stateOperators[0] for progress in query.recentProgress]
+    assert (sum(state.numRowsUpdated for state in states), states[-1].numRowsTotal) == (1, 201)
 
 
-def test_live_coherence_takes_ticks_in_any_order(spark, replay_of, runner, odd_dir, tmp_path):
-    replay, monitor = replay_of("market_events"), monitors.LiveCoherence(spark, str(tmp_path / "store"))
-    replay.parts = [replay.parts[2], replay.parts[0] + replay.parts[1][1:], replay.parts[1][:1]]
-    replay.play(lambda: [monitor.start(replay.stream, runner)], monitor.ticks)
-    assert_matches_sql(monitor.markets.rows(), plain_sql("stream_live_coherence"), odd_dir)
+def test_deduplication_recognises_everything_that_was_ever_landed(feed_of, parts_of, lake, odd_dir):
+    parts = parts_of()
+    parts[2] += parts[0] + parts[1]
+    feed_of().send_with_crash(landing.Deduplication(lake), parts, lake, AMONG_MOVES)
+    assert_matches_sql(lake.valid.rows(), plain_sql("stream_dedup_events"), odd_dir)
 
 
-def test_the_reject_rate_counts_each_record_once(spark, replay_of, runner, odd_dir, tmp_path):
-    replay, monitor = replay_of("event_topic"), monitors.RejectRate(spark, str(tmp_path / "store"))
-    replay.play(lambda: [monitor.start(replay.stream, runner)], monitor.hours)
+def test_a_day_old_repeat_is_removed_without_reading_the_zone_or_the_hours_between(spark, feed_of, lake):
+    lake.valid.append(events_table(spark, [event(seconds, size=0.0) for seconds in range(-DAY, 0, 1800)]))
+    feed, job = feed_of(), landing.Deduplication(lake)
+    feed.send(job, [event(0)])
+    hours_between = (Path(job.seen.path, hour) for hour in job.seen.parts()[1:-1])
+    earlier_files = [file for folder in (Path(lake.valid.path), *hours_between) for file in folder.rglob("*.parquet")]
+    for file in earlier_files:
+        # Deliberately corrupted: reading any of these would fail.
+        file.write_text("not parquet")
+    feed.send(job, [event(-DAY, size=-0.0), event(-DAY, size=1.0), event(0), event(1)])
+    added = {file.name for file in lake.valid.files() if Path(lake.valid.path, file.name) not in earlier_files}
+    assert rows_of(lake.valid.read(added), "event_ts", "size") == [(at(-DAY), 1.0), (at(1), None)]
+
+
+def test_live_coherence_takes_ticks_in_any_order(spark, feed_of, parts_of, odd_dir, tmp_path):
+    (first, second, third), monitor = parts_of(), monitors.LiveCoherence(spark, str(tmp_path / "store"))
+    feed_of().send_with_crash(monitor, [third, first + second[1:], second[:1]], monitor.markets.store)
+    assert_matches_sql(monitor.current(), plain_sql("stream_live_coherence"), odd_dir)
+
+
+def test_live_coherence_writes_only_changed_markets_and_folds_old_revisions_away(spark, feed_of, tmp_path):
+    feed, monitor = feed_of(), monitors.LiveCoherence(spark, str(tmp_path / "store"), batches_per_fold=3)
+    feed.send(monitor, [event(market_id=f"m{number}", asset_id=asset) for number in range(100) for asset in "ab"])
+    older_tick = event(-1, 0.9, market_id="m8", asset_id="a")
+    feed.send(monitor, [event(1, 0.75, market_id="m7", asset_id="a"), older_tick])
+    assert seen_from_outside(monitor.markets.store.path, "count(*)") == [(101,)]
+    feed.send(monitor, [older_tick])
+    assert monitor.markets.read().count() == 100
+    assert rows_of(monitor.current().where("is_incoherent")) == [("m7", 2, at(1), 1.25, 0.25, True)]
+
+
+def test_the_reject_rate_counts_each_record_once(spark, feed_of, parts_of, odd_dir, tmp_path):
+    monitor = monitors.RejectRate(spark, str(tmp_path / "store"))
+    feed_of("event_topic").send_with_crash(monitor, parts_of("event_topic"), monitor.hours.store)
     assert_matches_sql(monitor.hours.rows(), plain_sql("stream_reject_rate"), odd_dir)
 
 
-def test_each_trade_after_close_is_reported_once(spark, replay_of, runner, odd_dir, tmp_path):
-    replay, monitor = replay_of("market_events"), monitors.TradesAfterClose(spark, str(tmp_path / "store"))
-    replay.parts.reverse()
+def test_each_trade_after_close_is_reported_once(spark, feed_of, parts_of, odd_dir, tmp_path):
+    monitor = monitors.TradesAfterClose(spark, str(tmp_path / "store"))
     monitor.refresh_catalogue(Captures(spark, odd_dir).listings())
-    replay.play(lambda: [monitor.start(replay.stream, runner)], monitor.alerts)
+    feed_of().send_with_crash(monitor, parts_of()[::-1], monitor.alerts.store)
     assert_matches_sql(monitor.alerts.rows(), plain_sql("stream_trades_after_close"), odd_dir)
 
 
-def test_an_overdue_event_misses_its_windows_but_is_landed_and_counted(spark, lake, runner, tmp_path):
-    inbox, windows = tmp_path / "inbox", landing.window_table(spark, str(tmp_path / "windows"))
-    late_rows = LateRows()
-    for batch in ([event(5, 0.5), event(600)], [event(20, 0.9), event(610)]):
-        deliver(inbox, "market_events", batch)
-        events = stream_capture(spark, str(inbox), "market_events")
-        queries = landing.start_watermarked_windows(events, lake, windows, runner)
-        await_all(queries)
-        late_rows.note(queries[0])
-        late_rows.note(queries[0])
-    assert rows_of(windows.read(), "window_start", "tick_count") == [(at(-30), 1), (at(0), 1)]
-    assert (lake.valid.read().count(), late_rows.total) == (4, 2)
+def test_overdue_events_miss_their_windows_but_are_landed_and_each_is_counted(feed_of, lake):
+    feed, job = feed_of(), WatermarkedWindows(lake)
+    feed.send(job, [event(5, 0.5), event(600)])
+    with stopped(lake, AMONG_MOVES):
+        feed.send(job, [*[event(20, 0.9)] * 50, event(610)])
+    feed.send(job)
+    assert rows_of(job.windows.read(), "window_start", "tick_count") == [(at(-30), 1), (at(0), 1)]
+    assert rows_of(job.losses.read(), "n_events", "late_events", "missed_windows") == [(53, 50, 100)]
+    assert lake.valid.read().count() == 53
+
+
+def test_every_window_of_an_event_is_either_counted_or_reported_as_missed(feed_of, lake):
+    job, steps = WatermarkedWindows(lake), range(0, 1200, 300)
+    batches = [[event(now - age) for age in range(0, 900, 10)] for now in steps]
+    feed_of().send(job, *batches, [event(DAY)])
+    ((n_events, missed),) = rows_of(job.losses.read(), "n_events", "missed_windows")
+    assert missed > 0 and seen_from_outside(job.windows.path, "sum(tick_count)") == [(2 * (n_events - 1) - missed,)]
 
 
 @pytest.mark.parametrize("captures", ["sample_dir", "odd_dir"])
@@ -178,32 +238,38 @@ def test_watermarked_windows_miss_only_overdue_events(spark, request, captures):
             assert row[4:] == pytest.approx(complete[tuple(window)][4:])
 
 
-def test_a_capture_too_large_for_one_batch_is_delivered_in_parts(spark, odd_dir, monkeypatch):
-    captures = Captures(spark, odd_dir)
-    three_batches = captures.size("market_events") / state_partitions(spark) / 2.5
-    monkeypatch.setattr("oddsguard.streaming.replay._BYTES_PER_PARTITION", three_batches)
-    assert len(list(deliveries_of(captures, "market_events"))) == 3
-    assert_matches_sql(stream_price_flags(spark, odd_dir), plain_sql("stream_price_flags"), odd_dir)
+def test_what_a_replay_drops_does_not_depend_on_files_or_partitions(spark, odd_dir, tmp_path):
+    other_cluster = spark.newSession()
+    other_cluster.conf.set("spark.sql.shuffle.partitions", "5")
+    other_cluster.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    events = Captures(spark, odd_dir).events().repartition(7)
+    events.write.parquet(f"{tmp_path}/market_events.parquet", compression="none")
+    assert_rows(stream_watermark_windows(other_cluster, str(tmp_path)), stream_watermark_windows(spark, odd_dir))
+
+
+def test_a_replay_is_one_query_with_one_batch_per_period_that_has_arrivals(spark, lake, tmp_path):
+    events = events_table(spark, [event(seconds) for seconds in (400 * DAY, 0, 3599, 3600, -1, 1)])
+    hourly = Replay(spark, str(tmp_path / "replay"), period_seconds=3600)
+    query = hourly.play(monitors.LiveCoherence(spark, lake.path), events)
+    assert [progress.numInputRows for progress in query.recentProgress if progress.numInputRows] == [1, 3, 1, 1]
 
 
 def test_without_a_chosen_number_a_stream_keeps_one_state_partition_per_core(spark, odd_dir, runner, tmp_path):
     session = spark.newSession()
     session.conf.unset("spark.sql.shuffle.partitions")
     monitor = monitors.RejectRate(session, str(tmp_path / "store"))
-    query = monitor.start(Captures(session, odd_dir).stream("event_topic"), runner)
-    await_all([query])
+    query = runner.run(monitor, Captures(session, odd_dir).stream("event_topic"))
     assert query.lastProgress.stateOperators[0].numShufflePartitions == spark.sparkContext.defaultParallelism
     assert session.conf.get("spark.sql.shuffle.partitions", None) is None
 
 
-def test_loads_by_day_are_padded_at_the_front(spark):
-    def sizes(days, last=None):
-        events = events_table(spark, [event(day * 86_400) for day in days])
-        return [load.count() for load in day_by_day(events, "received_at", last)]
+def test_loads_are_cut_by_date_and_padded_at_the_front(spark):
+    def sizes(cut, days, *arguments):
+        return [load.count() for load in cut(events_table(spark, [event(day * DAY) for day in days]), *arguments)]
 
-    assert sizes([0, 0, 5]) == [2, 1]
-    assert sizes([3], last=2) == [0, 0, 1]
-    assert sizes([0, 1, 2, 7, 9, 9], last=2) == [3, 1, 2]
+    assert sizes(daily_loads, [0, 0, 5], "received_at") == [2, 1]
+    assert sizes(last_days_apart, [3], 2) == [0, 0, 1]
+    assert sizes(last_days_apart, [0, 1, 2, 7, 9, 9], 2) == [3, 1, 2]
 
 
 def test_topics_are_named_by_location():
@@ -215,12 +281,13 @@ def test_topics_are_named_by_location():
 
 def test_a_new_subscription_asks_the_broker_for_its_newest_offsets(spark):
     session = MagicMock()
-    open_topic("kafka://broker:9092/events").subscribe(session)
+    open_topic("kafka://broker:9092/events").subscribe(session, max_per_trigger=5000)
     session.readStream.format.assert_called_once_with("kafka")
     assert session.readStream.format().options.call_args.kwargs == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "events",
         "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": "5000",
     }
 
 

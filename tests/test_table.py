@@ -1,4 +1,3 @@
-import os
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -6,112 +5,132 @@ from pathlib import Path
 import pytest
 
 from oddsguard.schemas import INSTANT, LONG, columns
-from oddsguard.sources.table import Batch, ConcurrentChange, Partitioning, Table
+from oddsguard.sources.files import Folder
+from oddsguard.sources.table import Batch, Change, ConcurrentChange, Partitioning, Store, Table
 from oddsguard.sources.workspace import run_together
 from tests.builders import at, table
-from tests.comparison import rows_of
+from tests.comparison import rows_of, seen_from_outside
+from tests.failures import stopped
 
 DAY = 86_400
 SCHEMA = columns(n=LONG, at=INSTANT)
 
 
 @pytest.fixture
-def stored(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "a table"), SCHEMA, Partitioning.by_date("day", of="at"))
+def store(spark, tmp_path) -> Store:
+    return Store(spark, str(tmp_path / "a store"))
 
 
-def days(spark, *numbers: int):
-    return table(spark, [(number, at(number * DAY)) for number in numbers], SCHEMA)
-
-
-def numbers_in(stored: Table) -> list[int]:
-    return [number for (number,) in rows_of(stored.read(), "n")]
+@pytest.fixture
+def dated(store) -> Table:
+    return Table(store, "dated", SCHEMA, Partitioning.by_date("day", of="at"))
 
 
-def test_an_absent_or_empty_table_has_its_columns_and_no_rows(spark, stored):
-    assert not stored.exists()
-    absent = stored.read()
-    stored.replace(days(spark))
-    assert stored.exists()
-    for rows in (absent, stored.read()):
-        assert rows.dtypes == [("n", "bigint"), ("at", "timestamp"), ("day", "date")] and rows.isEmpty()
+def days(spark, *numbers: int):
+    return table(spark, [(number, at(number * DAY)) for number in numbers], SCHEMA).coalesce(1)
 
 
-def test_staged_rows_are_invisible_and_readers_keep_their_version(spark, stored):
-    stored.append(days(spark, 0))
-    reader = stored.read()
-    folders = stored.stage(days(spark, 1))
-    assert numbers_in(stored) == [0]
-    stored.commit(add=folders, retire=stored.current().folders)
-    assert numbers_in(stored) == [1]
-    assert rows_of(reader) == [(0, at(0), date(2026, 3, 7))]
+def numbers_in(stored: Table) -> list[int]:
+    rows = rows_of(stored.read(), "n")
+    assert rows == seen_from_outside(stored.path, "n") == rows_of(stored.store.spark.read.parquet(stored.path), "n")
+    return [number for (number,) in rows]
 
 
-def test_a_batch_is_applied_once_per_writer(spark, stored):
-    for number, batch in enumerate([Batch("a", 0), Batch("a", 0), Batch("b", 0), Batch("a", 1), Batch("a", 0)]):
-        stored.append(days(spark, number), batch)
-    assert numbers_in(stored) == [0, 2, 3]
+def names_in(stored: Table) -> list[str]:
+    return [file.name for file in stored.files()]
 
 
-def test_concurrent_appends_all_arrive(spark, stored):
-    run_together(spark, [partial(stored.append, days(spark, number)) for number in range(8)])
-    assert numbers_in(stored) == list(range(8))
+def test_an_absent_or_empty_table_has_its_columns_and_no_rows(spark, dated):
+    assert not dated.exists()
+    absent = dated.read()
+    dated.replace(days(spark))
+    for rows in (absent, dated.read()):
+        assert rows.dtypes == [("n", "bigint"), ("at", "timestamp"), ("day", "date")] and rows.isEmpty()
 
 
-def test_a_rewrite_keeps_concurrent_appends_and_refuses_concurrent_rewrites(spark, stored):
-    stored.append(days(spark, 0))
-    seen = stored.current().folders
-    stored.append(days(spark, 1))
-    stored.commit(add=stored.stage(days(spark, 2)), retire=seen)
+def test_a_draft_is_invisible_and_what_it_replaces_is_kept_aside(spark, store, dated):
+    dated.append(days(spark, 0))
+    change = Change(store).replace({dated: days(spark, 1)})
+    assert numbers_in(dated) == [0]
+    assert rows_of(change.draft(dated).read()) == [(1, at(DAY), date(2026, 3, 8))]
+    change.commit()
+    assert numbers_in(dated) == [1]
+    assert seen_from_outside(f"{store.path}/_replaced", "n") == [(0,)]
+
+
+def test_a_reader_whose_files_were_replaced_fails_loudly(spark, dated):
+    dated.append(days(spark, 0))
+    reader = dated.read()
+    dated.replace(days(spark, 1))
+    with pytest.raises(Exception, match="FILE_NOT_EXIST"):
+        reader.collect()
+
+
+@pytest.mark.parametrize("after_moves", range(7))
+def test_a_change_to_two_tables_takes_effect_whole_wherever_it_stops(spark, store, dated, after_moves):
+    plain = Table(store, "plain", SCHEMA)
+    Change(store).add({dated: days(spark, 0, 1), plain: days(spark, 5)}).commit()
+    change = Change(store).add({dated: days(spark, 2, 3)}).replace({plain: days(spark, 6)})
+    with stopped(store, after_moves):
+        change.retire(dated, dated.parts()[:1]).commit(Batch("job"))
+    assert store.has(Batch("job")) == (after_moves > 0)
+    assert (numbers_in(dated), numbers_in(plain)) == (([1, 2, 3], [6]) if after_moves else ([0, 1], [5]))
+
+
+def test_a_batch_is_applied_once(spark, dated):
+    for number, batch in enumerate([Batch("a", 0), Batch("a", 0), Batch("_b:/", 0), Batch("a", 1), Batch("a", 0)]):
+        dated.append(days(spark, number), batch)
+    assert numbers_in(dated) == [0, 2, 3]
+
+
+def test_the_500th_commit_writes_and_lists_no_more_than_an_early_one(store, dated, monkeypatch):
+    entries, listed, log_bytes = Folder._entries, [], {}
+    monkeypatch.setattr(Folder, "_entries", lambda *arguments: listed.append(entries(*arguments)) or listed[-1])
+    for number in range(100, 600):
+        change = Change(store)
+        # An empty file stands in for what Spark would write.
+        file = Path(change.draft(dated).path, "day=2026-03-07", f"part-{number}.parquet")
+        file.parent.mkdir(parents=True)
+        file.touch()
+        change._extended.append(dated.name)
+        change.commit(Batch("stream", number))
+        if number in (199, 599):
+            log_bytes[number] = sum(path.stat().st_size for path in Path(store.path).rglob("*") if path.is_file())
+    assert log_bytes[599] == 5 * log_bytes[199]
+    assert max(map(len, listed)) == 1
+    assert len(dated.files()) == 500
+
+
+def test_concurrent_appends_all_arrive(spark, dated):
+    run_together(spark, [partial(dated.append, days(spark, number)) for number in range(8)])
+    assert numbers_in(dated) == list(range(8))
+
+
+def test_a_rewrite_keeps_concurrent_appends_and_refuses_concurrent_rewrites(spark, store, dated):
+    dated.append(days(spark, 0))
+    seen = names_in(dated)
+    dated.append(days(spark, 0, 1))
+    Change(store).add({dated: days(spark, 2)}).retire(dated, seen).commit()
     with pytest.raises(ConcurrentChange):
-        stored.commit(add=stored.stage(days(spark, 3)), retire=seen)
-    assert numbers_in(stored) == [1, 2]
+        Change(store).add({dated: days(spark, 3)}).retire(dated, seen).commit()
+    assert numbers_in(dated) == [0, 1, 2]
 
 
-def test_an_upsert_rewrites_only_its_buckets_and_follows_a_change_in_their_number(spark, tmp_path):
-    before, after = (Table(spark, str(tmp_path), SCHEMA, Partitioning.by_hash("n", buckets)) for buckets in (4, 3))
-    before.append(days(spark, *range(20)))
-    folders = set(before.current().folders)
-    before.upsert(days(spark, 7), "n")
-    assert len(folders - set(before.current().folders)) == 1
-    for keys in [(3, 20), (5, 21)]:
-        after.upsert(days(spark, *keys), "n")
-    assert numbers_in(after) == list(range(22))
-    assert rows_of(after.lookup(days(spark, 11, 11, 99), "n")) == [(11, at(11 * DAY))]
+def test_a_folder_that_another_tool_wrote_is_read_by_column_name(spark, dated):
+    table(spark, [("extra", 7)], "other string, n long").write.parquet(f"{dated.path}/day=2026-03-07")
+    dated.append(days(spark, 1))
+    assert rows_of(dated.rows()) == [(1, at(DAY)), (7, None)]
 
 
-def test_a_plain_parquet_folder_is_read_by_column_name_and_taken_over(spark, stored):
-    table(spark, [("extra", 7)], "other string, n long").write.parquet(f"{stored.path}/day=2026-03-07")
-    stored.append(days(spark, 1))
-    assert rows_of(stored.rows()) == [(1, at(DAY)), (7, None)]
+def test_files_outside_the_partitions_are_an_error(spark, dated):
+    days(spark, 0).write.parquet(dated.path)
+    with pytest.raises(ValueError, match="day="):
+        dated.read()
 
 
-def test_files_outside_the_partitions_are_an_error(spark, stored):
-    days(spark, 0).write.parquet(stored.path)
-    with pytest.raises(ValueError, match="day="):
-        stored.read()
-
-
-def test_a_date_filter_reads_only_that_dates_files(spark, stored):
-    stored.append(days(spark, 0, 1))
-    for file in Path(stored.path).glob("data/*/day=2026-03-07/*.parquet"):
-        # Deliberately corrupted: reading this partition would fail.
-        file.write_text("not parquet")
-    assert rows_of(stored.read().where("day = '2026-03-08'"), "n") == [(1,)]
-
-
-def test_a_path_is_unused_only_once_no_recent_version_needs_it(spark, stored):
-    def let_time_pass():
-        for path in Path(stored.path).rglob("*"):
-            os.utime(path, (1e9, 1e9))
-
-    stored.append(days(spark, 0, 1))
-    retired, abandoned = stored.current().folders[0], os.path.dirname(stored.stage(days(spark, 2))[0])
-    assert stored.unused_paths(3600) == []
-    let_time_pass()
-    stored.commit(retire=[retired])
-    assert stored.unused_paths(3600) == [f"{stored.path}/{abandoned}"]
-    let_time_pass()
-    unused = {f"{stored.path}/{path}" for path in (retired, abandoned, "_commits/000000000001.json")}
-    assert set(stored.unused_paths(3600)) == unused
-    assert all(map(os.path.exists, unused))
+def test_a_date_filter_reads_only_that_dates_files(spark, dated):
+    dated.append(days(spark, 0, 1))
+    (file,) = Path(dated.path).glob("day=2026-03-07/*.parquet")
+    # Deliberately corrupted: reading this partition would fail.
+    file.write_text("not parquet")
+    assert rows_of(dated.read().where("day = '2026-03-08'"), "n") == [(1,)]
