@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oddsguard.operators.relational import salted_join
-from oddsguard.sources.workspace import write_aside
+from oddsguard.sources.workspace import one_file_per_core, write_aside
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one, two = edges.columns
     pointing_down = edges.select(F.greatest(one, two).alias("node"), F.least(one, two).alias("other"))
-    forest = write_aside(pointing_down.where(F.col("node") != F.col("other")).distinct())
+    forest = write_aside(one_file_per_core(pointing_down.where(F.col("node") != F.col("other")).distinct()))
     while not _is_star_forest(forest):
-        forest = write_aside(_small_star(_large_star(forest)))
+        forest = write_aside(one_file_per_core(_small_star(_large_star(forest))))
     return forest.withColumnRenamed("other", "root")

@@ -50,6 +50,11 @@ def write_aside(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def one_file_per_core(rows: DataFrame) -> DataFrame:
+    """For narrow rows out of a shuffle that was sized for wide ones, which would be written as many tiny files."""
+    return rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def cached(rows: DataFrame, needed: bool = True) -> Iterator[DataFrame]:
     """Keep the rows for several actions, if `needed`. Lost blocks are recomputed from their lineage."""
