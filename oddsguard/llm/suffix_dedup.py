@@ -3,47 +3,29 @@
 1. Every text is cut into segments of suffixes that share an anchor (`suffix_segments`).
 2. Each task sorts what it has read (`suffix_sort`) and passes on only the first copy of every string, so a
    passage that fills a third of the corpus crosses the network once per few megabytes.
-3. Spark deals the rest to shards by anchor, where the same sort finds the copies between tasks. Suffixes under a
-   very frequent anchor are dealt by a hash of their whole string instead, so no shard grows with the corpus.
-4. The sorts' verdicts are gathered per document into spans, and joined back to the texts.
+3. Spark deals the rest to shards by anchor (`suffix_shuffle`), where the same sort finds the copies between tasks.
+4. The sorts' verdicts are gathered per document into spans (`suffix_verdicts`), and joined back to the texts.
 
 Hashes only choose where a suffix is sorted. Whether two strings are equal is always decided on their bytes.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsguard.functions.binding import let
-from oddsguard.llm.arrays import changes, runs
 from oddsguard.llm.corpus import id_of, stored, text_of, unwrapped, wrapped
-from oddsguard.llm.suffix_segments import ANCHOR_BYTES, MAX_LENGTH, Segments, cut, pack, unpack
-from oddsguard.llm.suffix_sort import sort_suffixes
-
-# Eight bytes each: the bound of the only broadcast.
-MAX_FREQUENT_ANCHORS = 1_000_000
+from oddsguard.llm.suffix_segments import ANCHOR_BYTES, MAX_LENGTH
+from oddsguard.llm.suffix_shuffle import DEFAULT_SIZING, Sizing, verdicts_on
+from oddsguard.llm.suffix_verdicts import SPANS, covered_spans
 
-# A verdict holds for the suffixes from `start` to before `stop`. A positive fate is the distance back to the same
-# string in the same document, whose fate it shares.
-_REMOVED, _UNDECIDED, _REPEATED_ROW = 0, -1, -2
-_VERDICTS = "doc_id long, variant long, start long, stop long, fate long"
-_PARCELS = "shard long, n_segments long, parcel binary"
-_VERDICT_COLUMNS = ("doc_id", "variant", "start", "stop", "fate")
-_SPANS = "array<struct<start: int, stop: int>>"
-_SUFFIXES_PER_SORT = 2**17
 _LAST_ID = 2**63 - 1
 
 
-def repeated_spans(docs: DataFrame, length: int = 50, segments_per_shard: int = 250_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 50, sizing: Sizing = DEFAULT_SIZING) -> DataFrame:
     """Add `spans`: the byte ranges of `text` that a `length`-byte string of a smaller doc_id covers.
 
     Spans are maximal and in order, from `start` to before `stop` in the UTF-8 bytes. Strings never cross
     documents, and all are judged on the input. Repeats within one document are no reason for removal.
-    `segments_per_shard` sets the memory of a task, about 600 bytes each, and never the result.
 
     Every row is returned. Null texts and those shorter than `length` have no spans. Rows with the same doc_id
     take nothing from each other, and a null doc_id comes after all others. A column `spans` is replaced.
@@ -52,13 +34,13 @@ def repeated_spans(docs: DataFrame, length: int = 50, segments_per_shard: int =
         raise ValueError(f"length must be between {ANCHOR_BYTES} and {MAX_LENGTH}")
     rows = _identified(docs)
     texts = rows.select("doc_id", "variant", text_of("row.text").cast("binary").alias("text"))
-    verdicts = _verdicts(texts, length, segments_per_shard)
+    verdicts = verdicts_on(texts, length, sizing)
     per_document = verdicts.groupBy("doc_id", "variant").agg(
-        F.collect_list(F.struct("start", "stop", "fate")).alias("verdicts")
+        F.collect_set(F.struct("start", "stop", "fate")).alias("verdicts")
     )
-    spans = stored(per_document.select("doc_id", "variant", _covered(F.col("verdicts"), length).alias("spans")))
+    spans = stored(per_document.select("doc_id", "variant", covered_spans(F.col("verdicts"), length).alias("spans")))
     joined = rows.join(spans, ["doc_id", "variant"], "left")
-    return unwrapped(joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS))), "spans")
+    return unwrapped(joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS))), "spans")
 
 
 def kept_bytes(text: Column, spans: Column) -> Column:
@@ -101,170 +83,3 @@ def _identified(docs: DataFrame) -> DataFrame:
     shared_ids = stored(rows.groupBy("doc_id").count().where(F.col("count") > 1))
     variant = F.when(F.col("count").isNull(), F.lit(0)).otherwise(F.xxhash64(text_of("row.text")))
     return rows.join(shared_ids, "doc_id", "left").select("row", "doc_id", variant.alias("variant"))
-
-
-def _layout(texts: DataFrame, length: int, segments_per_shard: int) -> tuple[int, np.ndarray]:
-    """The number of shards, and the anchors that would fill over a quarter of one. Both only balance the work."""
-    stride = max(segments_per_shard // 256, 1)
-
-    def every_nth_anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            picked = [table.take(np.arange(0, len(table), stride)) for table in cut(batch, length)]
-            if picked:
-                yield pa.record_batch({"anchor": Segments(pa.concat_tables(picked)).anchor_hashes()})
-
-    anchors = stored(texts.mapInArrow(every_nth_anchor, "anchor long"))
-    n_segments = anchors.count() * stride
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = anchors.groupBy("anchor").count().where(F.col("count") * stride > segments_per_shard / 4)
-    most_frequent = frequent.orderBy(F.desc("count"), "anchor").limit(MAX_FREQUENT_ANCHORS)
-    return max(n_segments // segments_per_shard + 1, partitions), most_frequent.toArrow()["anchor"].to_numpy()
-
-
-def _verdicts(texts: DataFrame, length: int, segments_per_shard: int) -> DataFrame:
-    n_shards, frequent_anchors = _layout(texts, length, segments_per_shard)
-    frequent = texts.sparkSession.sparkContext.broadcast(frequent_anchors)
-
-    def sort_and_deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _gathered((table for batch in batches for table in cut(batch, length)), segments_per_shard):
-            verdicts, undecided = _sift(table, length)
-            yield from _verdict_parcels(verdicts, n_shards)
-            anchors = Segments(undecided).anchor_hashes()
-            crowded = np.isin(anchors, frequent.value)
-            yield _segment_parcels(undecided, np.flatnonzero(~crowded), anchors % n_shards)
-            for single in Segments(undecided.filter(crowded)).singly(length):
-                yield _segment_parcels(single, np.arange(len(single)), Segments(single).hashes(0, length) % n_shards)
-
-    def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held, limit = [], 0, 2 * segments_per_shard
-        for batch in batches:
-            for n_segments, parcel in zip(batch["n_segments"].to_pylist(), batch["parcel"], strict=True):
-                if not n_segments:
-                    yield from pa.ipc.open_stream(parcel.as_py())
-                    continue
-                held.append(unpack(parcel.as_py(), n_segments, length))
-                n_held += n_segments
-                if n_held > limit:
-                    verdicts, undecided = _sift(pa.concat_tables(held), length)
-                    held, n_held, limit = [undecided], len(undecided), max(limit, 2 * len(undecided))
-                    yield verdicts
-        if held:
-            yield _sift(pa.concat_tables(held), length)[0]
-
-    return texts.mapInArrow(sort_and_deal, _PARCELS).groupBy("shard").applyInArrow(sort_shard, _VERDICTS)
-
-
-def _gathered(tables: Iterable[pa.Table], n_rows: int) -> Iterator[pa.Table]:
-    held = []
-    for table in tables:
-        held.append(table)
-        if sum(map(len, held)) >= n_rows:
-            gathered, held = pa.concat_tables(held).combine_chunks(), []
-            yield gathered
-    if held:
-        yield pa.concat_tables(held).combine_chunks()
-
-
-def _parcels(shards: Iterable[int], sizes: Iterable[int], parcels: Iterable[bytes]) -> pa.RecordBatch:
-    columns = pa.array(shards, pa.int64()), pa.array(sizes, pa.int64()), pa.array(parcels, pa.binary())
-    return pa.record_batch(list(columns), ["shard", "n_segments", "parcel"])
-
-
-def _segment_parcels(table: pa.Table, rows: np.ndarray, shard_of: np.ndarray) -> pa.RecordBatch:
-    rows = rows[np.argsort(shard_of[rows], kind="stable")]
-    table, (first, size) = table.take(rows), runs(changes(shard_of[rows]))
-    return _parcels(shard_of[rows[first]], size, [pack(table.slice(*run)) for run in zip(first, size, strict=True)])
-
-
-def _verdict_parcels(verdicts: pa.RecordBatch, n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Verdicts reached before the shuffle ride along, as a parcel without segments."""
-    if len(verdicts):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, verdicts.schema) as writer:
-            writer.write_batch(verdicts)
-        yield _parcels([verdicts["doc_id"][0].as_py() % n_shards], [0], [sink.getvalue().to_pybytes()])
-
-
-def _sift(table: pa.Table, length: int) -> tuple[pa.RecordBatch, pa.Table]:
-    """Verdicts on the suffixes that repeat another one in the table, and segments of those that do not."""
-    anchors = Segments(table).anchor_hashes()
-    by_anchor = np.argsort(anchors)
-    _, size = runs(changes(anchors[by_anchor]))
-    # A segment that shares its anchor with no other has each suffix alone in a bucket, which is sorted as it is.
-    alone = np.empty(len(table), bool)
-    alone[by_anchor] = np.repeat(size == 1, size)
-    shared = table.append_column("bucket", pa.array(anchors)).filter(~alone)
-    shared = shared.sort_by([(name, "ascending") for name in ("bucket", "doc_id", "variant", "start")])
-    segments = Segments(shared)
-
-    fates = _fates(segments, shared["bucket"].to_numpy(), length)
-    first_suffix = np.cumsum(segments.n_suffixes) - segments.n_suffixes
-    opens = changes(fates)
-    opens[first_suffix] = True
-    first, count = runs(opens)
-    segment = np.searchsorted(first_suffix, first, "right") - 1
-    skip, fate = first - first_suffix[segment], fates[first].astype(np.int64)
-
-    start, left = segments.start[segment] + skip, fate == _UNDECIDED
-    decided = (segments.doc_id[segment], segments.variant[segment], start, start + count, fate)
-    undecided = segments.parts(segment[left], skip[left], count[left], length)
-    verdicts = _merged(*(column[fate >= _REMOVED] for column in decided))
-    return verdicts, pa.concat_tables([table.filter(alone), undecided])
-
-
-def _fates(segments: Segments, anchors: np.ndarray, length: int) -> np.ndarray:
-    """The fate of every suffix, read off the suffix array. The segments are ordered by anchor, then by place."""
-    fates = np.empty(segments.n_suffixes.sum(), np.int32)
-    first_suffix = np.cumsum(segments.n_suffixes) - segments.n_suffixes
-    nearest = segments.anchor - segments.n_suffixes + 1
-    distances = np.arange(length - ANCHOR_BYTES + 1)
-    for band in np.array_split(distances, min(len(fates) // _SUFFIXES_PER_SORT + 1, len(distances))):
-        step, segment = np.nonzero((nearest <= band[:, None]) & (band[:, None] <= segments.anchor))
-        skip = segments.anchor[segment] - band[step]
-        opens_bucket = changes(step, anchors[segment])
-        order, is_new = sort_suffixes(segments.text, segments.at[segment] + skip, opens_bucket, length)
-        segment, skip = segment[order], skip[order]
-
-        doc_id, back = segments.doc_id[segment], np.diff(segments.start[segment] + skip, prepend=0)
-        first, size = runs(is_new)
-        fate = np.where(back > 0, back, _REPEATED_ROW)
-        fate[is_new | changes(doc_id, segments.variant[segment]) | (back < 0)] = _UNDECIDED
-        fate[doc_id > np.repeat(doc_id[first], size)] = _REMOVED
-        fates[first_suffix[segment] + skip] = fate
-    return fates
-
-
-def _merged(
-    doc_id: np.ndarray, variant: np.ndarray, start: np.ndarray, stop: np.ndarray, fate: np.ndarray
-) -> pa.RecordBatch:
-    """The verdicts, with each stretch of adjoining equal ones as a single row."""
-    order = np.lexsort((start, variant, doc_id))
-    opens = changes(doc_id[order], variant[order], fate[order])
-    opens[1:] |= start[order[1:]] != stop[order[:-1]]
-    first, size = runs(opens)
-    head, tail = order[first], order[first + size - 1]
-    return pa.record_batch([doc_id[head], variant[head], start[head], stop[tail], fate[head]], list(_VERDICT_COLUMNS))
-
-
-def _covered(verdicts: Column, length: int) -> Column:
-    """The maximal byte ranges under the removed suffixes' strings, from all verdicts on one document."""
-
-    def spans(starts: np.ndarray, stops: np.ndarray, fates: np.ndarray) -> list[tuple[int, int]]:
-        removed, in_order = np.zeros(stops.max(), bool), np.argsort(starts)
-        for start, stop, fate in zip(*(column[in_order].tolist() for column in (starts, stops, fates)), strict=True):
-            if fate == _REMOVED:
-                removed[start:stop] = True
-            elif (earlier := removed[start - fate : min(start, stop - fate)]).any():
-                removed[start:stop] = np.tile(earlier, -((start - stop) // len(earlier)))[: stop - start]
-        edges = np.flatnonzero(np.diff(removed, prepend=False, append=False))
-        begins, ends = edges[::2], edges[1::2] + length - 1
-        touching = np.flatnonzero(begins[1:] <= ends[:-1])
-        return list(zip(np.delete(begins, touching + 1).tolist(), np.delete(ends, touching).tolist(), strict=True))
-
-    @F.arrow_udf(_SPANS)
-    def covered(documents: pa.Array) -> pa.Array:
-        columns = [column.to_numpy() for column in documents.values.flatten()]
-        found = [spans(*(column[a:b] for column in columns)) for a, b in pairwise(documents.offsets.to_pylist())]
-        return pa.array(found, pa.list_(pa.struct({"start": pa.int32(), "stop": pa.int32()})))
-
-    return covered(verdicts)

@@ -7,6 +7,7 @@ They travel as one *segment*, which costs under four bytes per suffix instead of
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -128,17 +129,20 @@ class Segments:
             yield self.parts(segment, ranges(np.zeros_like(count), count), np.ones_like(segment), length)
 
 
-def pack(table: pa.Table) -> bytes:
-    """The segments as one compressed value. Each column gets its own blocks, and so its own entropy tables."""
-    columns = [table[name].to_numpy() for name in _FIELDS] + [flat_bytes(part)[0] for part in table["text"].chunks]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(column.nbytes for column in columns))
-    blocks = [stream.compress(column.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for column in columns]
-    return b"".join([*blocks, stream.flush()])
+def pack(table: pa.Table, first: np.ndarray) -> tuple[list[bytes], list[bytes]]:
+    """Compressed fields and texts of the segments from each `first` to the next. Like bytes of a field lie together."""
+    planes = np.vstack([table[name].to_numpy()[:, None].view(np.uint8).T for name in _FIELDS])
+    data, offsets = flat_bytes(table["text"].combine_chunks())
+    bounds, compress = np.append(first, len(table)), zstandard.ZstdCompressor(level=1).compress
+    fields = [compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(bounds.tolist())]
+    return fields, [compress(data[start:stop]) for start, stop in pairwise(offsets[bounds].tolist())]
 
 
-def unpack(parcel: bytes, n_segments: int, length: int) -> pa.Table:
-    data, fields, at = zstandard.decompress(parcel), {}, 0
-    for name, kind in _FIELDS.items():
-        fields[name] = np.frombuffer(data, kind, n_segments, at)
-        at += fields[name].nbytes
-    return _table(binary_array(data[at:], fields["n_suffixes"].astype(np.int64) + length - 1), **fields)
+def unpack(fields: Iterable[bytes], texts: Iterable[bytes], length: int) -> pa.Table:
+    """The segments of one or more `pack`ed runs."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    record = np.dtype(list(_FIELDS.items()))
+    planes = np.hstack([np.frombuffer(decompress(some), np.uint8).reshape(record.itemsize, -1) for some in fields])
+    records = np.frombuffer(planes.T.tobytes(), record)
+    text = binary_array(b"".join(map(decompress, texts)), records["n_suffixes"].astype(np.int64) + length - 1)
+    return _table(text, **{name: records[name] for name in _FIELDS})

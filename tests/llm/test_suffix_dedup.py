@@ -13,6 +13,7 @@ from oddsguard.llm import queries
 from oddsguard.llm.arrays import changes
 from oddsguard.llm.corpus import read_table, text_of
 from oddsguard.llm.suffix_dedup import kept_bytes, remove_repeats, repeated_spans
+from oddsguard.llm.suffix_shuffle import Sizing
 from oddsguard.llm.suffix_sort import PADDING, sort_suffixes
 from tests.llm.corpora import assert_clashing_columns_kept, bag, documents, odd_rows, prose, with_clashing_columns
 
@@ -64,12 +65,12 @@ def test_deep_shallow_sort_is_a_stable_sort_of_each_bucket(pieces, depth):
 
 
 @pytest.mark.parametrize(
-    ("length", "segments_per_shard", "partitions"), [(50, 250_000, 1), (50, 60, 5), (16, 5000, 2), (256, 300, 3)]
+    ("length", "sizing", "partitions"),
+    [(50, Sizing(), 1), (50, Sizing(60), 5), (50, Sizing(60, 4), 3), (16, Sizing(5000), 2), (256, Sizing(300), 3)],
 )
-def test_spans_equal_brute_force_however_the_work_is_dealt(spark, length, segments_per_shard, partitions):
+def test_spans_equal_brute_force_however_the_work_is_dealt(spark, length, sizing, partitions):
     rows = patchwork(length)
-    result = found(documents(spark, rows, partitions), length=length, segments_per_shard=segments_per_shard)
-    assert result == Counter(brute_force(rows, length))
+    assert found(documents(spark, rows, partitions), length=length, sizing=sizing) == Counter(brute_force(rows, length))
 
 
 def test_odd_rows_and_very_long_repeats(spark):
@@ -81,7 +82,7 @@ def test_odd_rows_and_very_long_repeats(spark):
 
 def test_a_match_needs_fifty_bytes_of_one_earlier_document(spark):
     text = "".join(f"{number:02d}" for number in range(25))
-    rows = [(1, text[:25]), (2, text[25:]), (3, text), (4, f"<{text[:49]}>"), (5, f"<{text}{text}>")]
+    rows = [(1, text[:25]), (2, text[25:]), (3, text), (4, f"[{text[:49]}]"), (5, f"<{text}{text}>")]
     assert {doc_id: spans for doc_id, spans, _ in found(documents(spark, rows)) if spans} == {5: ((1, 101),)}
 
 
