@@ -9,8 +9,8 @@ A text stays as it was written unless the parser would misread it. Then a backsl
 
 import hashlib
 import re
-from collections.abc import Collection, Iterable, Iterator
-from itertools import groupby, islice
+from collections.abc import Callable, Collection, Iterable, Iterator
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -21,14 +21,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from oddsguard.llm.corpus import id_of, text_of
+from oddsguard.operators.relational import union_all
 
 _ESCAPE = "\\"
-_PARTS = (
-    "conv_id long, block long, part int, text string, loss_spans array<struct<start: int, stop: int>>, n_escaped int"
-)
-_DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_PARTS = "conv_id long, block long, part int, text string, loss_spans array<struct<start: int, stop: int>>"
+_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 _CHARS_AT_ONCE = 2**22
-_DIGESTS_AT_ONCE = 2**12
+# What a row weighs in a batch besides its text.
+_ROW_CHARS = 256
 
 
 class Turn(NamedTuple):
@@ -103,17 +103,17 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text` as training text with a loss mask.
 
-    Returns `conv_id`, `block`, `part`, `text`, `loss_spans` and `n_escaped`, the number of texts that needed
-    escaping. The spans are the code points of the texts of `loss_roles`, without markers.
+    Returns `conv_id`, `block`, `part`, `text`, `loss_spans`, `is_whole` and `n_escaped`, the number of texts that
+    needed escaping. The spans are the code points of the texts of `loss_roles`, without markers.
 
-    An ordinary conversation gives one row. A huge one is spread over tasks in blocks of `turns_per_block` turn
-    numbers, and cut between turns after `part_chars` characters. Its parts, ordered by block and part, concatenate
-    to the whole. A single turn is never cut.
+    An ordinary conversation gives one row, which `is_whole`. A huge one is spread over tasks in blocks of
+    `turns_per_block` turn numbers, and cut between turns after `part_chars` characters. Its parts, ordered by block
+    and part, concatenate to the whole. A single turn is never cut.
 
     A null text or role is empty. Null turns come last, in a null block, and ties are ordered by role, then text.
     Repeated rows are repeated turns. Rows with a null conv_id are one conversation. Other columns are ignored.
     """
-    template, schema = template or Template(), StructType.fromDDL(_PARTS)
+    template = template or Template()
 
     def part(source: list[tuple[str, str]]) -> dict:
         text = "".join(template.render(*turn) for turn in source)
@@ -123,13 +123,15 @@ def format_conversations(
         spans = [(turn.start, turn.stop) for turn in recovered if turn.role in loss_roles]
         return {"text": text, "loss_spans": spans, "n_escaped": sum(len(t.text) < t.stop - t.start for t in recovered)}
 
-    def render(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
-            {"conv_id": conv_id, "block": block, "part": number, **part([(row["role"], row["text"]) for row in some])}
-            for (conv_id, block), rows in groupby(_rows(batches), itemgetter("conv_id", "block"))
-            for number, some in enumerate(_in_lots(rows, part_chars))
-        )
-        return (pa.RecordBatch.from_pylist(some, to_arrow_schema(schema)) for some in _in_lots(parts, _CHARS_AT_ONCE))
+    def render(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, block), own in groupby(rows, itemgetter("conv_id", "block")):
+            first = next(own)
+            has_notice = first["role"] is None
+            lots = _in_lots(own if has_notice else chain([first], own), part_chars)
+            for number, (lot, following) in enumerate(pairwise(chain(lots, [None]))):
+                is_whole = block == number == 0 and not has_notice and following is None
+                place = {"conv_id": conv_id, "block": block, "part": number, "is_whole": is_whole}
+                yield place | part([(row["role"], row["text"]) for row in lot])
 
     rows = turns.select(
         id_of("conv_id").alias("conv_id"),
@@ -138,8 +140,10 @@ def format_conversations(
         text_of("role").alias("role"),
         text_of().alias("text"),
     )
-    blocks = rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns)
-    return blocks.mapInArrow(render, schema)
+    # A row without a role, which sorts first, is a notice to block 0 that its conversation has other blocks.
+    notices = rows.where(~F.col("block").eqNullSafe(0)).select("conv_id", F.lit(0).alias("block")).distinct()
+    blocks = union_all([rows, notices]).repartition("conv_id", "block").sortWithinPartitions(*rows.columns)
+    return _map_rows(blocks, render, f"{_PARTS}, is_whole boolean, n_escaped int")
 
 
 def read_back(formatted: DataFrame, template: Template | None = None) -> DataFrame:
@@ -147,9 +151,11 @@ def read_back(formatted: DataFrame, template: Template | None = None) -> DataFra
 
     `turns_sha256` covers role, line break, text and line break of each of the `n_turns`. `loss_chars` and
     `loss_sha256` cover the unescaped text under the loss mask. `formatted_chars` counts all rendered code points.
-    SHA-256 is serial, so the parts of a conversation stream through one task, a few at a time.
+
+    Whole conversations are digested where they lie. SHA-256 is serial, so the parts of any other one are brought
+    together and stream through one task, a few at a time.
     """
-    template, schema = template or Template(), StructType.fromDDL(_DIGESTS)
+    template, names = template or Template(), StructType.fromDDL(_DIGESTS).names
 
     def digests(conv_id: int | None, parts: Iterable[dict]) -> dict:
         of_turns, of_loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
@@ -162,28 +168,39 @@ def read_back(formatted: DataFrame, template: Template | None = None) -> DataFra
             n_turns += len(turns)
             loss_chars += len(masked)
             formatted_chars += len(text)
-        values = conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
-        return dict(zip(schema.names, values, strict=True))
+        values = n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), formatted_chars
+        return dict(zip(names, values, strict=True), conv_id=conv_id)
+
+    def digest_whole(rows: Iterator[dict]) -> Iterator[dict]:
+        return (digests(row["conv_id"], [row]) if row["is_whole"] else row for row in rows)
+
+    def digest_rest(rows: Iterator[dict]) -> Iterator[dict]:
+        for (conv_id, is_done), own in groupby(rows, lambda row: (row["conv_id"], row["text"] is None)):
+            yield from own if is_done else [digests(conv_id, own)]
+
+    parts = formatted.select(*StructType.fromDDL(_PARTS).names, "is_whole")
+    rest = _map_rows(parts, digest_whole, f"{_PARTS}, {_DIGESTS}").repartition("conv_id")
+    in_order = rest.sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
+    return _map_rows(in_order, digest_rest, f"conv_id long, {_DIGESTS}")
 
-    def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (digests(*conversation) for conversation in groupby(_rows(batches), itemgetter("conv_id")))
-        while some := list(islice(rows, _DIGESTS_AT_ONCE)):
-            yield pa.RecordBatch.from_pylist(some, to_arrow_schema(schema))
 
-    parts = formatted.select("conv_id", "block", "part", "text", "loss_spans").repartition("conv_id")
-    return parts.sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part").mapInArrow(summarize, schema)
+def _map_rows(rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+    """Stream each partition's rows through `convert`, in Arrow batches of a few megabytes."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = convert(row for batch in batches for row in batch.to_pylist())
+        return (pa.RecordBatch.from_pylist(lot, arrow_schema) for lot in _in_lots(results, _CHARS_AT_ONCE, _ROW_CHARS))
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+    return rows.mapInArrow(run, schema)
 
 
-def _in_lots(rows: Iterable[dict], n_chars: int) -> Iterator[list[dict]]:
-    """Lists of consecutive rows, each closed once its texts reach `n_chars`. An empty text counts as one."""
+def _in_lots(rows: Iterable[dict], n_chars: int, row_chars: int = 1) -> Iterator[list[dict]]:
+    """Lists of consecutive rows, each closed once its texts, and `row_chars` for every row, reach `n_chars`."""
     lot, size = [], 0
     for row in rows:
         lot.append(row)
-        size += len(row["text"]) or 1
+        size += len(row.get("text") or "") + row_chars
         if size >= n_chars:
             yield lot
             lot, size = [], 0

@@ -83,6 +83,7 @@ def test_odd_rows_read_back_alike_however_conversations_are_cut(spark):
     assert digests(whole) == Counter(expected_digests(ODD_TURNS))
     assert bag(read_back(cut)) == bag(read_back(whole))
     assert (whole.where("conv_id = 5").count(), cut.where("conv_id = 5").count() > 400) == (5, True)
+    assert sorted(bag(whole.where("is_whole"), "conv_id")) == [(1,), (2,), (4,)]
 
 
 def test_an_empty_table_has_no_conversations(spark):
