@@ -1,6 +1,6 @@
 """Near-duplicate groups by SimHash (Charikar, 2002), found with a range join on segment popcounts.
 
-A 64-bit fingerprint is embedded as a point: the number of ones in each of its 16 segments. Flipping a bit moves
+A 64-bit fingerprint is embedded as a point: the number of ones in each of its 32 segments. Flipping a bit moves
 the point by one step, so the Manhattan distance of two points never exceeds their bit distance.
 
 For bit distance d, the space is cut by d + 1 grids with cells d + 1 wide, each shifted by one step from the last.
@@ -22,10 +22,12 @@ from pyspark.sql import functions as F
 from oddsguard.llm.corpus import id_of, stored, text_of, unwrapped, wrapped
 from oddsguard.operators.components import connected_components
 from oddsguard.operators.relational import union_all
+from oddsguard.sources.workspace import one_file_per_core
 
 HASH_SEED = 42
 
-_SEGMENT_BITS = 4
+# Short segments make the bound tight and the cells many, so that few cells have to be cut again.
+_SEGMENT_BITS = 2
 _EMBEDDINGS = 5
 _SHINGLES_AT_ONCE = 2**16
 _POINTS_AT_ONCE = 64
@@ -67,8 +69,8 @@ def near_duplicate_groups(
     Null and empty texts link like any others. Rows link by their texts alone, so repeated rows share a group, and
     rows that share only a doc_id need not. A group with nothing but null ids has a null component_id.
     """
-    members = _members(docs, shingle_words, max_distance, cell_size)
-    smallest = stored(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
+    members = _stored_narrow(_members(docs, shingle_words, max_distance, cell_size))
+    smallest = _stored_narrow(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
     in_hex = F.lower(F.lpad(F.hex("bits"), 16, "0"))
     return members.join(smallest, "root").select("doc_id", in_hex.alias("fingerprint"), "component_id")
 
@@ -112,9 +114,13 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int, cell_size:
     """Each row's doc_id, text hash and fingerprint `bits`, with `root`, the fingerprint that names its group."""
     bits = simhash(text_of(), shingle_words).alias("bits")
     rows = stored(docs.select(id_of().alias("doc_id"), F.xxhash64(text_of()).alias("text_hash"), bits))
-    links = spanning_links(stored(rows.select("bits").distinct()), max_distance, cell_size)
+    links = spanning_links(_stored_narrow(rows.select("bits").distinct()), max_distance, cell_size)
     roots = connected_components(links).withColumnRenamed("node", "bits")
-    return stored(rows.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits")))
+    return rows.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))
+
+
+def _stored_narrow(rows: DataFrame) -> DataFrame:
+    return stored(one_file_per_core(rows))
 
 
 def segment_counts(bits: Column, embedding: int = 0) -> list[Column]:

@@ -85,7 +85,7 @@ def test_no_link_is_lost_when_crowded_cells_are_cut_and_tiled(spark, distance, c
 
 def test_segment_counts_cover_each_bit_once(spark):
     counts = [F.array(*simhash.segment_counts(F.lit(bits).cast("long"), n)) for bits, n in ((0x7F1, 0), (-1, 2))]
-    assert spark.range(1).select(*counts).first() == ([1, 4, 3] + [0] * 13, [4] * 16)
+    assert spark.range(1).select(*counts).first() == ([1, 0, 2, 2, 2, 1] + [0] * 26, [2] * 32)
 
 
 def test_one_whole_row_of_each_group_stays(spark):
