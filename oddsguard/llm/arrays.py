@@ -55,3 +55,9 @@ def windows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
 def words_at(data: np.ndarray, byte_order: str) -> np.ndarray:
     """A view of the eight bytes from every position as one unsigned integer."""
     return np.ndarray(len(data) - 7, f"{byte_order}u8", data, strides=(1,))
+
+
+def release_memory() -> None:
+    """Hand freed pages back to the system. A Python worker outlives its task, and would keep them from later ones."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

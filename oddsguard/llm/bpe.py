@@ -18,17 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from oddsguard.llm.arrays import binary_array, flat_bytes, portions
-from oddsguard.llm.corpus import statement, text_of
+from oddsguard.llm.arrays import binary_array, flat_bytes, portions, release_memory
+from oddsguard.llm.corpus import in_small_batches, statement, text_of
 
 # The word pattern of the GPT-2 tokenizer.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Every task holds the vocabulary, so its size is checked.
 MAX_TOKENS = 2**20
 
-_BYTES_AT_ONCE = 2**21
+_BYTES_AT_ONCE = 2**20
 _IDS_AT_ONCE = 2**17
-_REMEMBERED_WORDS = 2**19
+# A partition remembers the words that it meets first, which include all frequent ones.
+_REMEMBERED_WORDS = 2**18
 _LONG_WORD_BYTES = 64
 
 
@@ -72,13 +73,12 @@ class _Codec:
             database.execute(f"CREATE TABLE {name} AS FROM arriving")
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        is_full = len(self._known) >= _REMEMBERED_WORDS
         split = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
         new = {word: word.encode() for word in set(filterfalse(self._known.__contains__, chain.from_iterable(split)))}
         self._known.update(zip(new, self._encode_words(list(new.values())), strict=True))
         packed = pa.array([b"".join(map(self._known.__getitem__, words)) for words in split], pa.binary())
-        for word in [word for word, data in new.items() if len(data) > _LONG_WORD_BYTES]:
+        for word in [word for word, data in new.items() if is_full or len(data) > _LONG_WORD_BYTES]:
             del self._known[word]
         return packed
 
@@ -160,8 +160,9 @@ def _per_partition(
                 for portion in portions(sizes.fill_null(0).to_numpy(), _BYTES_AT_ONCE):
                     columns = [column[portion] for column in kept] + convert(codec, values[portion])
                     yield pa.record_batch(columns, schema.names)
+                release_memory()
 
-    return inputs.mapInArrow(run, schema)
+    return in_small_batches(inputs).mapInArrow(run, schema)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

@@ -12,6 +12,7 @@ from oddsguard.sources.workspace import write_aside
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,6 +52,16 @@ def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in own), *results)
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Unless the session has chosen a size, have it hand rows to Python 4 MB at a time from now on.
+
+    Texts fill Spark's default of 64 MB, which the JVM and Python then each hold outside the executor's heap.
+    """
+    settings = texts.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, "4m"))
+    return texts
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each write as soon as it ends, not at some later garbage collection."""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oddsguard.functions.binding import once
-from oddsguard.llm.corpus import agreed_labels, id_of, text_of, unwrapped, wrapped
+from oddsguard.llm.corpus import agreed_labels, id_of, in_small_batches, text_of, unwrapped, wrapped
 
 # Sizes enter as logarithms, and shares as the arcsine of their root, which evens out their variance.
 SIZES = ("words", "characters_per_word", "words_per_line")
@@ -139,7 +139,7 @@ def fit_quality_model(
         raise ValueError("pooling must be in [0, 1] and shrinkage in (0, 1]")
     used = agreed_labels(labels, label_column).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
     examples = docs.select(id_of().alias("doc_id"), text_of().alias("text")).join(F.broadcast(used), "doc_id")
-    moments = _moments(examples.select("label", document_statistics(F.col("text")).alias("x")))
+    moments = _moments(in_small_batches(examples).select("label", document_statistics(F.col("text")).alias("x")))
     total = moments.sum(axis=0)
     _, overall = _mean_and_covariance(total)
     diagonal = np.diag(np.maximum(overall.diagonal(), MIN_VARIANCE))
@@ -164,7 +164,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.scores(_statistics(texts, kinds)))
 
-    scored = wrapped(docs, text=text_of()).select("row", once(score=score("text")))
+    scored = wrapped(in_small_batches(docs), text=text_of()).select("row", once(score=score("text")))
     return unwrapped(scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int")), "score", "predicted")
 
 

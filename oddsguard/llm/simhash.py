@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oddsguard.llm.corpus import id_of, stored, text_of, unwrapped, wrapped
+from oddsguard.llm.corpus import id_of, in_small_batches, stored, text_of, unwrapped, wrapped
 from oddsguard.operators.components import connected_components
 from oddsguard.operators.relational import union_all
 from oddsguard.sources.workspace import one_file_per_core
@@ -113,7 +113,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int = 3, cell_size: in
 def _members(docs: DataFrame, shingle_words: int, max_distance: int, cell_size: int) -> DataFrame:
     """Each row's doc_id, text hash and fingerprint `bits`, with `root`, the fingerprint that names its group."""
     bits = simhash(text_of(), shingle_words).alias("bits")
-    rows = stored(docs.select(id_of().alias("doc_id"), F.xxhash64(text_of()).alias("text_hash"), bits))
+    identity = id_of().alias("doc_id"), F.xxhash64(text_of()).alias("text_hash")
+    rows = stored(in_small_batches(docs).select(*identity, bits))
     links = spanning_links(_stored_narrow(rows.select("bits").distinct()), max_distance, cell_size)
     roots = connected_components(links).withColumnRenamed("node", "bits")
     return rows.join(roots, "bits", "left").withColumn("root", F.coalesce("root", "bits"))

@@ -21,6 +21,7 @@ MAX_LENGTH = 256
 # `start` is the first suffix's offset in its document, and `anchor` the anchor's offset in `text`.
 _FIELDS = {"doc_id": np.int64, "variant": np.int64, "start": np.int32, "anchor": np.uint8, "n_suffixes": np.uint8}
 _PIECE_SUFFIXES = 2**17
+_EXCERPT_BYTES_AT_ONCE = 2**20
 _POSITION_MASK = np.uint64(2**20 - 1)
 # The two multipliers of the SplitMix64 finalizer.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -39,9 +40,11 @@ def _table(text: pa.BinaryArray, **fields: np.ndarray) -> pa.Table:
 
 
 def _excerpts(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
-    width = int(sizes.max(initial=1))
-    wanted = np.arange(width, dtype=np.int16) < sizes.astype(np.int16)[:, None]
-    return binary_array(windows(text, starts, width)[wanted], sizes)
+    width, data = int(sizes.max(initial=1)), [text[:0]]
+    for some in portions(sizes, _EXCERPT_BYTES_AT_ONCE):
+        wanted = np.arange(width, dtype=np.int16) < sizes[some].astype(np.int16)[:, None]
+        data.append(windows(text, starts[some], width)[wanted])
+    return binary_array(np.concatenate(data), sizes)
 
 
 def _padded(parts: Iterable[np.ndarray]) -> np.ndarray:

@@ -18,8 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from oddsguard.llm.arrays import changes, portions
-from oddsguard.llm.corpus import stored
+from oddsguard.llm.arrays import changes, portions, release_memory
+from oddsguard.llm.corpus import in_small_batches, stored
 from oddsguard.llm.suffix_segments import Segments, cut, pack, unpack
 from oddsguard.llm.suffix_verdicts import VERDICT_COLUMNS, sift
 
@@ -50,7 +50,7 @@ DEFAULT_SIZING = Sizing()
 def verdicts_on(texts: DataFrame, length: int, sizing: Sizing) -> DataFrame:
     """The verdicts of all sorts on rows of `doc_id`, `variant` and binary `text`."""
     per_shard, spark = sizing.segments_per_shard, texts.sparkSession
-    n_segments, frequent_anchors = _census(texts, length, per_shard)
+    n_segments, frequent_anchors = _census(in_small_batches(texts), length, per_shard)
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_shards = n_tasks * (n_segments // (n_tasks * per_shard) + 1)
     frequent = spark.sparkContext.broadcast(frequent_anchors)
@@ -69,6 +69,7 @@ def verdicts_on(texts: DataFrame, length: int, sizing: Sizing) -> DataFrame:
             verdicts, table = sift(table, length)
             yield _verdict_parcel(verdicts, salt % n_shards)
             yield from deal(table, width, salt)
+            release_memory()
 
     def passing_on(width: int):
         def pass_on(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
@@ -80,16 +81,10 @@ def verdicts_on(texts: DataFrame, length: int, sizing: Sizing) -> DataFrame:
         return pass_on
 
     def sort_shard(batches: Batches) -> Batches:
-        early, held, limit = [], [], 2 * per_shard
-        for table in _opened(batches, length, early):
-            held.append(table)
-            if sum(map(len, held)) > limit:
-                verdicts, undecided = sift(pa.concat_tables(held), length)
-                held, limit = [undecided], max(limit, 2 * len(undecided))
-                yield verdicts
-        if held:
-            yield sift(pa.concat_tables(held), length)[0]
+        early: list[pa.RecordBatch] = []
+        yield from _sifted(_opened(batches, length, early), length, limit=2 * per_shard)
         yield from early
+        release_memory()
 
     def by_shard(parcels: DataFrame) -> GroupedData:
         with_task = parcels.withColumn("task", (F.col("shard") % n_tasks).cast("int"))
@@ -139,6 +134,19 @@ def _gathered(tables: Iterable[pa.Table], n_rows: int) -> Iterator[pa.Table]:
         yield pa.concat_tables(held).combine_chunks()
 
 
+def _sifted(tables: Iterable[pa.Table], length: int, limit: int) -> Batches:
+    """The verdicts on a whole shard. One that copies have swollen beyond `limit` is sifted as it comes in."""
+    held = []
+    for table in tables:
+        held.append(table)
+        if sum(map(len, held)) > limit:
+            verdicts, undecided = sift(pa.concat_tables(held), length)
+            held, limit = [undecided], max(limit, 2 * len(undecided))
+            yield verdicts
+    if held:
+        yield sift(pa.concat_tables(held), length)[0]
+
+
 def _parcels(shards: Iterable[int], fields: Iterable[bytes], texts: Iterable[bytes | None]) -> pa.RecordBatch:
     columns = pa.array(shards, pa.int64()), pa.array(fields, pa.binary()), pa.array(texts, pa.binary())
     return pa.record_batch(list(columns), ["shard", "fields", "text"])

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from oddsguard.llm.arrays import changes, runs
+from oddsguard.llm.arrays import changes, release_memory, runs
 from oddsguard.llm.suffix_segments import ANCHOR_BYTES, Segments
 from oddsguard.llm.suffix_sort import sort_suffixes
 
@@ -30,11 +30,13 @@ def sift(table: pa.Table, length: int) -> tuple[pa.RecordBatch, pa.Table]:
     # A segment that shares its anchor with no other has each suffix alone in a bucket, which is sorted as it is.
     alone = np.empty(len(table), bool)
     alone[by_anchor] = np.repeat(size == 1, size)
-    shared = table.append_column("bucket", pa.array(anchors)).filter(~alone)
-    shared = shared.sort_by([(name, "ascending") for name in ("bucket", "doc_id", "variant", "start")])
-    segments = Segments(shared)
+    shared = np.flatnonzero(~alone)
+    places = (table[name].to_numpy()[shared] for name in ("start", "variant", "doc_id"))
+    shared = shared[np.lexsort((*places, anchors[shared]))]
+    segments = Segments(table.take(shared))
+    release_memory()
 
-    fates = _fates(segments, shared["bucket"].to_numpy(), length)
+    fates = _fates(segments, anchors[shared], length)
     first_suffix = np.cumsum(segments.n_suffixes) - segments.n_suffixes
     opens = changes(fates)
     opens[first_suffix] = True
