@@ -26,6 +26,17 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Every task holds the vocabulary, so its size is checked.
 MAX_TOKENS = 2**20
 
+# Code points that became letters or digits after Unicode 16. To tiktoken's pattern they are still unassigned.
+_NEWER_LETTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_LETTER = "[" + regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), _NEWER_LETTERS) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 _BYTES_AT_ONCE = 2**20
 _IDS_AT_ONCE = 2**17
 # A partition remembers the words that it meets first, which include all frequent ones.
@@ -74,7 +85,7 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         is_full = len(self._known) >= _REMEMBERED_WORDS
-        split = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
+        split = list(map(self._words, texts.to_pylist(), pc.match_substring_regex(texts, _NEWER_LETTER).to_pylist()))
         new = {word: word.encode() for word in set(filterfalse(self._known.__contains__, chain.from_iterable(split)))}
         self._known.update(zip(new, self._encode_words(list(new.values())), strict=True))
         packed = pa.array([b"".join(map(self._known.__getitem__, words)) for words in split], pa.binary())
@@ -97,6 +108,12 @@ class _Codec:
             sizes[decoded["text"].to_numpy()] += np.diff(offsets[parts.offsets.to_numpy()])
         return binary_array(b"".join(data), sizes)
 
+    def _words(self, text: str, has_newer_letters: bool) -> list[str]:
+        if not has_newer_letters:
+            return self._pattern.findall(text, concurrent=False)
+        stand_in = regex.sub(_NEWER_LETTER, _NEVER_ASSIGNED, text)
+        return [text[word.start() : word.end()] for word in self._pattern.finditer(stand_in)]
+
     def _encode_words(self, words: Sequence[bytes]) -> list[bytes]:
         ranks = self._vocabulary.ranks
         # As in tiktoken, a word that is itself a token is not built up from pairs.
@@ -168,8 +185,9 @@ def _per_partition(
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns in `keep`, and `ids`: the tokens of the whole `text`, without special tokens.
 
-    Each row gives one row, also a repeated one or one with a null id. A null or empty text has no ids. Texts and
-    words may have any length. Other columns are dropped, and a kept one that is named like a result is replaced.
+    Each row gives one row, also a repeated one or one with a null id, and an empty table gives none. A null or empty
+    text has no ids. Texts and words may have any length, and the leftmost of equal pairs is merged first. Other
+    columns are dropped, and a kept one that is named like a result is replaced.
     """
 
     def convert(codec: _Codec, texts: pa.Array) -> list[pa.Array]:
