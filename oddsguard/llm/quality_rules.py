@@ -58,8 +58,8 @@ def measure(docs: DataFrame) -> DataFrame:
     - `n_repeat_words`: words in five-word windows that occur twice or more, the first time included
     - `base_failed`: fewer than 10 words, or over 20% of them in such windows
 
-    Every row is returned. A null or empty text measures zero throughout and fails. Columns with these names are
-    replaced.
+    Every row is returned and measured on its own, at any length, and an empty table stays empty. A null or empty text
+    measures zero throughout and fails. Columns with these names are replaced, and all others are kept.
     """
 
     def measures(words: Column, characters: Column, lines: Column) -> Column:
@@ -96,7 +96,8 @@ def calibrate(
     The holdout is every labelled document that passes the base rules. With probability `1 - error_probability`,
     in all strata at once, the cutoffs reject at most `max_false_rejection` of such documents that are good. The
     strata share that probability equally (Bonferroni). Within one, the steps are tested in their fixed order,
-    which needs no further correction. Of the certified steps, the mildest with the fewest mistakes is chosen.
+    which needs no further correction. Of the certified steps with the fewest mistakes the middle one is chosen, for
+    a margin on both sides.
 
     A stratum with too few good labels to certify any step gets no row. Null is a stratum of its own. Null and
     contradictory labels are ignored. The rows of one doc_id are one trial, which fails if any of them is rejected.
@@ -126,8 +127,11 @@ def calibrate(
     )
     # Rejections only grow with the step, so the steps that pass are exactly those before the first that fails.
     certified = outcomes.where(F.col("p_value") <= error_probability / n_strata)
-    best_first = Window.partitionBy("stratum").orderBy(F.col("good_rejected") + F.col("bad_kept"), "step")
-    chosen = certified.withColumn("place", F.row_number().over(best_first)).where(F.col("place") == 1).drop("place")
+    mistakes = F.col("good_rejected") + F.col("bad_kept")
+    off_centre = F.abs(F.col("step") - F.avg("step").over(Window.partitionBy("stratum", mistakes)))
+    place = F.row_number().over(Window.partitionBy("stratum").orderBy(mistakes, "off_centre", "step"))
+    ranked = certified.withColumn("off_centre", off_centre).withColumn("place", place)
+    chosen = ranked.where(F.col("place") == 1).drop("off_centre", "place")
     return stored(chosen.withColumns({rule.name: rule.cutoff(F.col("step")) for rule in rules}))
 
 
