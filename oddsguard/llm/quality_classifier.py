@@ -91,32 +91,29 @@ def document_statistics(text: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class Gaussian:
-    """One class: its mean, the lower Cholesky factor of its covariance, and its share of the documents."""
-
-    mean: np.ndarray
-    cholesky: np.ndarray
-    prior: float
+class QualityModel:
+    """Of the bad and then the good class: its share, its mean, and the lower Cholesky factor of its covariance.
 
-    def log_density(self, statistics: np.ndarray) -> np.ndarray:
-        """Of each row, weighted by the prior, and up to a constant that all classes share."""
-        whitened = statistics - self.mean
-        for axis, row in enumerate(self.cholesky):
-            whitened[:, axis] = (whitened[:, axis] - (whitened[:, :axis] * row[:axis]).sum(axis=1)) / row[axis]
-        squared_mahalanobis = np.square(whitened).sum(axis=1)
-        return math.log(self.prior) - np.log(self.cholesky.diagonal()).sum() - squared_mahalanobis / 2
+    These are plain values, which `models.store` can keep for later scoring jobs.
+    """
 
-
-@dataclass(frozen=True)
-class QualityModel:
-    bad: Gaussian
-    good: Gaussian
+    priors: list[float]
+    means: list[list[float]]
+    factors: list[list[list[float]]]
 
     def scores(self, statistics: np.ndarray) -> np.ndarray:
         """The probability that each row is good."""
-        log_odds = self.good.log_density(statistics) - self.bad.log_density(statistics)
+        log_odds = self._log_density(1, statistics) - self._log_density(0, statistics)
         return np.exp(-np.logaddexp(0, -log_odds))
 
+    def _log_density(self, label: int, statistics: np.ndarray) -> np.ndarray:
+        """Of each row, weighted by the prior, and up to a constant that both classes share."""
+        factor, whitened = np.array(self.factors[label]), statistics - self.means[label]
+        for axis, row in enumerate(factor):
+            whitened[:, axis] = (whitened[:, axis] - (whitened[:, :axis] * row[:axis]).sum(axis=1)) / row[axis]
+        squared_mahalanobis = np.square(whitened).sum(axis=1)
+        return math.log(self.priors[label]) - np.log(factor.diagonal()).sum() - squared_mahalanobis / 2
+
 
 def fit_quality_model(
     docs: DataFrame,
@@ -144,19 +141,20 @@ def fit_quality_model(
     _, overall = _mean_and_covariance(total)
     diagonal = np.diag(np.maximum(overall.diagonal(), MIN_VARIANCE))
 
-    def gaussian(own: np.ndarray) -> Gaussian:
+    def gaussian(own: np.ndarray) -> tuple[float, list, list]:
         mean, covariance = _mean_and_covariance(own if moments[:, 0, 0].all() else total)
         covariance = (1 - shrinkage) * ((1 - pooling) * covariance + pooling * overall) + shrinkage * diagonal
-        return Gaussian(mean, np.linalg.cholesky(covariance), (own[0, 0] + 1) / (total[0, 0] + 2))
+        return float((own[0, 0] + 1) / (total[0, 0] + 2)), mean.tolist(), np.linalg.cholesky(covariance).tolist()
 
-    return QualityModel(*map(gaussian, moments))
+    return QualityModel(*map(list, zip(*map(gaussian, moments), strict=True)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add `score`, the probability that the whole `text` is good, and `predicted`, which is 1 from 0.5 up.
 
-    Nothing but the text enters a score, and nothing is shuffled. Every row is scored. A null text is scored as an
-    empty one, whose statistics are all zero. Columns with the two names are replaced.
+    Nothing but the text, of any length, enters a score, and nothing is shuffled. Every row is scored, repeated ones
+    alike, and an empty table stays empty. A null text is scored as an empty one, whose statistics are all zero.
+    Columns with the two names are replaced, and all others are kept.
     """
     kinds = _character_kinds()
 

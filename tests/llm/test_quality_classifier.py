@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from oddsguard.llm import queries
 from oddsguard.llm.corpus import read_table
 from oddsguard.llm.quality_classifier import MIN_VARIANCE, document_statistics, fit_quality_model, score_quality
+from oddsguard.models.store import load_model, save_model
 from tests.llm.corpora import (
     assert_clashing_columns_kept,
     bag,
@@ -49,6 +50,11 @@ def test_scores_equal_the_textbook_formula_and_separate_unseen_documents(spark,
     assert np.mean([row.predicted for row in rows[200:]] == y[200:]) >= 0.98
 
 
+def test_a_stored_model_is_the_same_model(spark, model, tmp_path):
+    save_model(spark, str(tmp_path), model)
+    assert load_model(spark, str(tmp_path), type(model)) == model
+
+
 def test_every_odd_row_gets_a_score(spark, model):
     rows = odd_rows()
     scored = score_quality(with_clashing_columns(documents(spark, rows), "Score", "predicted"), model)
@@ -63,7 +69,7 @@ def test_null_repeated_and_contradictory_labels_change_nothing(spark, model):
     noisy = [*LABELS[:200], *LABELS[:9], (0, None), (None, 1), (300, 0), (300, 1), (301, 7), (99_999, 0)]
     docs = with_clashing_columns(documents(spark, ROWS + odd_rows()), "quality")
     other = fit_quality_model(docs, with_clashing_columns(labels_of(spark, noisy), "text"), pooling=0.2, shrinkage=0.1)
-    assert np.allclose(other.good.cholesky, model.good.cholesky) and np.allclose(other.bad.mean, model.bad.mean)
+    assert np.allclose(other.factors, model.factors) and np.allclose(other.means, model.means)
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(0, 0)], 1 / 3)])
