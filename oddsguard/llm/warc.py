@@ -3,14 +3,19 @@
 An archive is a folder of two Parquet tables. `payloads` holds each distinct payload once, under its SHA-256.
 `heads` holds, for each record, the exact bytes that come before its payload, and the payload's address. A join
 gives the original records back, byte for byte, and verifies every payload on the way.
+
+Records are added in named *loads*, one at a time. A load stores only the payloads that the archive lacks. One that
+was stopped can be run again, and one that is complete is not added twice.
 """
 
 import gzip
 import io
 import re
+import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from itertools import islice
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 
 from oddsguard.functions.binding import once
 from oddsguard.llm.corpus import id_of, releasing_shuffles, stored, text_of
+from oddsguard.sources.files import Folder
 
 PAGE_ID = "Page-ID"
 REFERS_TO_PAGE_ID = "Refers-To-Page-ID"
@@ -31,15 +37,16 @@ _RECORDS_AT_ONCE = 256
 
 
 def archive_pages(
-    pages: DataFrame, path: str, min_revisit_bytes: int = 1000, captured_at: datetime | None = None
+    pages: DataFrame, path: str, load: str = "first", min_revisit_bytes: int = 1000, captured_at: datetime | None = None
 ) -> None:
-    """Write one record for each row of `page_id`, `url` and `html` to a new archive. The payload is UTF-8.
+    """Add one record for each row of `page_id`, `url` and `html` to an archive. The payload is the whole html as UTF-8.
 
-    Of pages with the same payload of `min_revisit_bytes` or more, the largest page_id is the response, and the
-    others are revisit records that refer to it. Smaller payloads are all responses, and still stored once.
+    Of a load's pages with the same payload of `min_revisit_bytes` or more, the largest page_id is the response, and
+    the others are revisit records that refer to it. Smaller payloads are all responses, and still stored once.
 
     A null html is empty, and a null url is `about:blank`. A null page_id is smaller than any other. Rows that tie
-    for the largest are all responses, and repeated rows give repeated records. Other columns are ignored.
+    for the largest are all responses, and repeated rows give repeated records. Other columns are ignored, and an
+    empty table adds no record.
     """
     payload = text_of("html").cast("binary")
     rows = pages.select(id_of("page_id").alias("page_id"), text_of("url").alias("url"), payload.alias("payload"))
@@ -51,11 +58,12 @@ def archive_pages(
     refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original"))
     records = described.join(stored(originals), "address", "left").withColumn("refers_to", refers_to)
     head = _page_head((captured_at or datetime.now(UTC)).astimezone(UTC)).cast("binary").alias("head")
-    _write(records.select(head, F.col("refers_to").isNull().alias("holds_payload"), "address", "checksum"), rows, path)
+    heads = records.select(head, F.col("refers_to").isNull().alias("holds_payload"), "address", "checksum")
+    _add_load(heads, rows, path, load)
 
 
-def archive_records(records: DataFrame, path: str) -> None:
-    """Write whole WARC records of any type, from the binary column `record`, to a new archive. Nulls are skipped.
+def archive_records(records: DataFrame, path: str, load: str = "first") -> None:
+    """Add whole WARC records of any type, from the binary column `record`, to an archive. Nulls are skipped.
 
     The payload is what follows the HTTP header, or the whole block of a record that holds no HTTP message.
     """
@@ -71,7 +79,7 @@ def archive_records(records: DataFrame, path: str) -> None:
         F.substring("content", 1, F.col("n")).alias("head"),
         F.substring("content", F.col("n") + 1, F.length("content")).alias("payload"),
     )
-    _write(rows.select("head", F.lit(True).alias("holds_payload"), *_identity()), rows, path)
+    _add_load(rows.select("head", F.lit(True).alias("holds_payload"), *_identity()), rows, path, load)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -137,12 +145,23 @@ def _identity() -> list[Column]:
     return [F.sha2("payload", 256).alias("address"), F.xxhash64("payload").alias("checksum")]
 
 
-def _write(heads: DataFrame, payloads: DataFrame, path: str) -> None:
+def _add_load(heads: DataFrame, payloads: DataFrame, path: str, load: str) -> None:
     """Payloads go first, so no head is ever visible without its payload. Copies collapse before the shuffle."""
-    distinct = payloads.select(*_identity(), "payload").groupBy("address").agg(F.first("payload").alias("payload"))
-    with releasing_shuffles(heads.sparkSession):
-        distinct.write.parquet(f"{path}/payloads", compression="zstd")
-        heads.write.parquet(f"{path}/heads", compression="zstd")
+    spark, draft = heads.sparkSession, f"drafts/{uuid.uuid4().hex}"
+    archive, target = Folder(spark, path), f"heads/load={quote(load, safe='')}"
+    if archive.exists(target):
+        return
+    collision = F.raise_error(F.concat(F.lit("different payloads have the address "), F.col("address")))
+    verified = F.when(F.min("checksum") == F.max("checksum"), F.first("payload")).otherwise(collision)
+    new = payloads.select(*_identity(), "payload").groupBy("address").agg(verified.alias("payload"))
+    if archive.names("payloads"):
+        held = spark.read.schema(_PAYLOADS).parquet(f"{path}/payloads").select("address", F.lit(True).alias("is_held"))
+        # An anti-join would be pushed beneath the aggregation, and shuffle every copy.
+        new = new.join(held, "address", "left").where(F.col("is_held").isNull()).drop("is_held")
+    with releasing_shuffles(spark):
+        new.write.mode("append").parquet(f"{path}/payloads", compression="zstd")
+        heads.write.parquet(f"{path}/{draft}", compression="zstd")
+    archive.move(draft, target)
 
 
 def _record_id(page_id: Column) -> Column:

@@ -60,6 +60,25 @@ def test_rebuilt_records_are_well_formed_and_each_payload_is_stored_once(spark,
     assert stored == Counter((hashlib.sha256(payload).hexdigest(), payload) for payload in distinct)
 
 
+def test_a_later_load_counts_once_and_stores_only_new_payloads(spark, archive):
+    def n_payloads():
+        return spark.read.parquet(f"{archive}/payloads").count()
+
+    before, later = n_payloads(), [(20, "http://example.com/again", "y" * 1000), (21, "http://example.com/new", "new")]
+    for _ in range(2):
+        warc.archive_pages(table(spark, later, PAGES), archive, load="next week")
+    assert n_payloads() == before + 1
+    payloads = bag(warc.read_archive(spark, archive), "payload")
+    assert payloads == Counter(((html or "").encode(),) for _, _, html in ODD_PAGES + later)
+
+
+def test_payloads_that_share_an_address_are_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "sha2", lambda payload, bits: F.length(payload).cast("string"))
+    with pytest.raises(Exception, match="different payloads have the address 1000"):
+        warc.archive_pages(table(spark, ODD_PAGES, PAGES), str(tmp_path))
+    assert not (tmp_path / "heads").exists()
+
+
 def test_foreign_records_pass_through_files_and_an_archive_byte_for_byte(spark, tmp_path):
     body = bytes(range(256)) + b"\r\n\r\nWARC/1.0\r\n"
     records = [
