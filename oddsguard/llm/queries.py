@@ -85,7 +85,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     grown = sharding.shard_of(F.col("doc_id"), sharding.uniform_layout(N_SHARDS + 1))
-    sharded = sharding.assign_shards(docs, sharding.uniform_layout(N_SHARDS))
+    sharded = sharding.assign_shards(stored(docs), sharding.uniform_layout(N_SHARDS))
     return sharded.select(*docs.columns, "shard", "slot", grown.alias("grown_shard"), "region", "rack")
 
 

@@ -120,20 +120,20 @@ def shard_of(key: Column, layout: Sequence[Shard]) -> Column:
 def assign_shards(rows: DataFrame, layout: Sequence[Shard], key: str = "doc_id") -> DataFrame:
     """Add or replace `region`, `rack`, `shard`, and `slot`, which numbers the rows of a shard from 0 without gaps.
 
-    Slots follow a hash of the key, which shuffles the shard. They are counted in many buckets per shard, so no task
-    sorts a whole one. Rows with equal keys, null included, share a shard and get slots in the order of a hash of
-    all their columns.
+    Slots follow a hash of the whole row, which shuffles the shard. They are counted in many buckets per shard, so no
+    task sorts a whole shard, nor all rows of a frequent key. The rows are read twice and shuffled once.
+
+    Every row is returned, whatever the length of its texts, and an empty table stays empty. Rows with equal keys,
+    null included, share a shard. Repeated rows get neighbouring slots.
     """
     n_buckets = max(SLOT_BUCKETS // max(len(layout), 1), 1)
-    keyed = wrapped(rows, key=F.col(key).cast("string"))
-    placed = keyed.select("*", once(place=_Tree(layout, F.col("key")).descend())).select(
-        "row", "key", "place.region", "place.rack", "place.shard", F.pmod(F.xxhash64("key"), n_buckets).alias("bucket")
-    )
+    place, draw = _Tree(layout, F.col("key")).descend(), F.xxhash64(F.col("row").cast("string"))
+    drawn = wrapped(rows, key=F.col(key).cast("string")).select("*", once(place=place, draw=draw))
+    bucket = F.pmod("draw", F.lit(n_buckets)).alias("bucket")
+    placed = drawn.select("row", "key", "draw", "place.region", "place.rack", "place.shard", bucket)
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("count")
     offsets = placed.groupBy("shard", "bucket").count().select("shard", "bucket", before.alias("offset"))
-    in_bucket = Window.partitionBy("shard", "bucket").orderBy(
-        F.xxhash64("key"), "key", F.xxhash64(F.col("row").cast("string"))
-    )
+    in_bucket = Window.partitionBy("shard", "bucket").orderBy("draw", "key")
     numbered = placed.join(F.broadcast(offsets), ["shard", "bucket"])
     numbered = numbered.withColumn("slot", F.col("offset") + F.row_number().over(in_bucket) - 1)
     return unwrapped(numbered, "region", "rack", "shard", "slot")

@@ -72,6 +72,15 @@ def test_odd_rows_get_gapless_slots_that_do_not_depend_on_partitioning(spark):
     assert_clashing_columns_kept(one)
 
 
+def test_the_rows_of_one_key_are_numbered_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(3000).withColumn("host", F.lit("example.com"))
+    found = bag(assign_shards(rows, UNEVEN, key="host"), "shard", "slot", F.spark_partition_id())
+    assert_gapless(row[:2] for row in found.elements())
+    assert len({shard for shard, _, _ in found}) == 1 < len({task for _, _, task in found})
+
+
 def test_written_shards_hold_all_rows(spark, tmp_path):
     write_shards(documents(spark, odd_rows()), uniform_layout(5), str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards"))
