@@ -123,7 +123,7 @@ class TradesAfterClose(StreamJob):
         self.alerts = Table(store, "alerts", self.ALERT, Partitioning.by_date("event_date", of="event_ts"))
 
     def refresh_catalogue(self, listings: DataFrame) -> None:
-        """Store when each token closed. A running monitor uses this from its next batch on."""
+        """Store when each token closed. Called between two batches of a running monitor, it counts from the next."""
         self.closings.replace(closings(listings))
 
     def transform(self, stream: DataFrame, clock: Clock) -> DataFrame:
