@@ -18,6 +18,7 @@ from oddsguard.sources.captures import stream_capture
 from oddsguard.sources.lake import Lake, Marts
 from oddsguard.sources.table import ConcurrentChange
 from oddsguard.sources.topics import open_topic
+from oddsguard.streaming.clock import ANY_ORDER
 from oddsguard.streaming.runner import Runner
 
 
@@ -111,7 +112,7 @@ def _argument(name: str, options: argparse.Namespace) -> Any:
             option, capture = _STREAMS[name]
             return stream_capture(build_session(), getattr(options, option), capture, options.max_per_trigger)
         case "runner" if options.input_complete:
-            return Runner(options.checkpoints, input_complete=True, disorder_seconds=None)
+            return Runner(options.checkpoints, input_complete=True, disorder_seconds=ANY_ORDER)
         case "runner":
             trigger_seconds = None if options.once else options.trigger_seconds
             return Runner(options.checkpoints, trigger_seconds, disorder_seconds=options.disorder_seconds)

@@ -10,6 +10,9 @@ from oddsguard.operators.relational import union_all
 from oddsguard.operators.windows import Windowing
 from oddsguard.sources.files import Folder
 
+# A disorder of arrivals that no calendar holds.
+ANY_ORDER = 10**12
+
 # Epoch seconds beyond any event, and still further, near the end of Spark's range of timestamps.
 _END_OF_TIME = 8 * 10**12
 _NEVER = 9 * 10**12
@@ -21,11 +24,10 @@ class Clock:
     A watermark on event_ts alone would let one event dated in the future close every open window, and the result
     would depend on where batches happen to end. So arrival times form a second one, and Spark follows the slower.
 
-    The input may be out of arrival order by `disorder_seconds`. With None it may come in any order, and windows
-    stay open until `end_input`.
+    The input may be out of arrival order by `disorder_seconds`. With ANY_ORDER, windows stay open until `end_input`.
     """
 
-    def __init__(self, spark: SparkSession, checkpoint: str, disorder_seconds: int | None = 0) -> None:
+    def __init__(self, spark: SparkSession, checkpoint: str, disorder_seconds: int = 0) -> None:
         self._spark, self._disorder_seconds = spark, disorder_seconds
         self._checkpoint, self._signals = Folder(spark, checkpoint), Folder(spark, f"{checkpoint}-clock")
         self._awaits_end = False
@@ -44,9 +46,8 @@ class Clock:
         self._resume(F.unix_seconds("key.window.start") if newest_open is None else newest_open)
         signals = self._spark.readStream.json(self._signals.path, "event_time long, arrival_time long")
         event_clock = [events, _beats(signals, F.timestamp_seconds("event_time"))]
-        arrival_clock = [_beats(signals, F.timestamp_seconds("arrival_time"))]
-        if self._disorder_seconds is not None:
-            arrival_clock.append(_beats(arrivals, shifted("received_at", -self._disorder_seconds)))
+        surely_reached = shifted("received_at", -self._disorder_seconds)
+        arrival_clock = [_beats(arrivals, surely_reached), _beats(signals, F.timestamp_seconds("arrival_time"))]
         delay = f"{windowing.lateness_seconds} seconds"
         clocks = (union_all(parts).withWatermark("event_ts", delay) for parts in (event_clock, arrival_clock))
         return windowing.assign_in_time(union_all(clocks))

@@ -38,8 +38,8 @@ class PriceFlags(StreamJob):
 class LakeStream(StreamJob):
     """The main stream: checks every topic record and fills the zones valid, dlq and flagged.
 
-    A record is parsed once. The windows and the zones both read the checked records from one shuffle, which also
-    evens out a topic partition that a busy asset has overloaded. Late and repeated events stay in valid.
+    A record from a folder is parsed once: the windows and the zones read the checked records from one shuffle. With
+    a broker, Spark gives each of the two a subscription of its own. Late and repeated events stay in valid.
     """
 
     lake: Lake
@@ -48,7 +48,7 @@ class LakeStream(StreamJob):
 
     def transform(self, stream: DataFrame, clock: Clock) -> DataFrame:
         checked = reusable(slim(check_events(stream)).repartition("record_id", "event_id", "received_at"))
-        flags = swing_flags(window_stats(clock.timely_windows(accepted(checked), SLIDING, checked)), self.threshold)
+        flags = swing_flags(window_stats(clock.timely_windows(accepted(checked), SLIDING, stream)), self.threshold)
         return union_all([checked, flags.select(F.struct("*").alias("flag"))])
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:

@@ -1,17 +1,18 @@
 """What a streaming job is, and how it is run."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from oddsguard.session import setting
 from oddsguard.settings import TRIGGER_SECONDS
 from oddsguard.sources.table import Batch
 from oddsguard.streaming.clock import Clock
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -44,7 +45,7 @@ class Runner:
     checkpoints: str
     trigger_seconds: int | None = TRIGGER_SECONDS
     input_complete: bool = False
-    disorder_seconds: int | None = 0
+    disorder_seconds: int = 0
 
     def start(self, job: StreamJob, stream: DataFrame) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint, without waiting for it."""
@@ -84,26 +85,15 @@ class Runner:
         def absorb(rows: DataFrame, number: int) -> None:
             # The id lives in the checkpoint, so a query that counts from 0 again is not mistaken for an older one.
             query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            job.absorb(rows, Batch(f"{job.name}-{query_id}", number))
+            # Spark turns adaptive execution off for a query with state, and with it for the writes of its batches.
+            with setting(rows.sparkSession, _ADAPTIVE, spark.conf.get(_ADAPTIVE)):
+                job.absorb(rows, Batch(f"{job.name}-{query_id}", number))
             after_batch()
 
+        spark = stream.sparkSession
         trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
-        with _sized_for_state(stream.sparkSession):
+        # Every partition commits its state in every batch, so Spark's default of 200 would cripple a small cluster.
+        partitions = spark.conf.get(_SHUFFLE_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
+        with setting(spark, _SHUFFLE_PARTITIONS, partitions):
             writer = job.transform(stream, clock).writeStream.outputMode(job.output_mode).foreachBatch(absorb)
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{job.name}")
-
-
-@contextmanager
-def _sized_for_state(spark: SparkSession) -> Iterator[None]:
-    """Unless a number of shuffle partitions was chosen, take one per core while a query copies the settings.
-
-    Every partition commits its state in every batch, so Spark's default of 200 cripples a small cluster.
-    """
-    if spark.conf.get(_SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_PARTITIONS)

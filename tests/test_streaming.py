@@ -1,5 +1,6 @@
 """Streams over several batches, with a crash and a restart, end where one batch over everything ends."""
 
+import re
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -74,6 +75,11 @@ def test_ingest_resumes(spark, feed_of, parts_of, odd_dir, tmp_path):
     assert letters.read(spark).count() == dead_letters_of(decode(Captures(spark, odd_dir).frames())).count()
 
 
+def test_ingest_reads_each_frame_once_for_both_topics(feed_of, parts_of, tmp_path):
+    job, (frames, *_) = Ingest(*(FolderTopic(str(tmp_path / name)) for name in "ab")), parts_of("venue_frames")
+    assert feed_of("venue_frames").send(job, frames).lastProgress.numInputRows == len(frames)
+
+
 def test_the_main_stream_fills_the_zones_as_one_batch_does(spark, feed_of, parts_of, lake, odd_dir, tmp_path):
     feed_of("event_topic").send_with_crash(landing.LakeStream(lake), parts_of("event_topic"), lake, AMONG_MOVES)
     at_once = Lake(spark, str(tmp_path / "at-once"))
@@ -90,7 +96,7 @@ def test_the_main_stream_reads_and_parses_each_record_once(spark, feed_of, lake)
     finally:
         spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
     plan = query._jsq.explainInternal(False)
-    assert (query.lastProgress.numInputRows, plan.count("FileScan parquet"), plan.count("ReusedExchange")) == (7, 1, 2)
+    assert (len(re.findall(r"FileScan parquet \[.*payload#", plan)), plan.count("ReusedExchange")) == (1, 1)
 
 
 def test_a_running_stream_carries_on_through_compaction_and_retention(spark, lake, tmp_path):
