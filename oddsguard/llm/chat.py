@@ -111,7 +111,8 @@ def format_conversations(
     and part, concatenate to the whole. A single turn is never cut.
 
     A null text or role is empty. Null turns come last, in a null block, and ties are ordered by role, then text.
-    Repeated rows are repeated turns. Rows with a null conv_id are one conversation. Other columns are ignored.
+    Repeated rows are repeated turns. Rows with a null conv_id are one conversation. Other columns are ignored, and
+    an empty table gives no rows.
     """
     template = template or Template()
 

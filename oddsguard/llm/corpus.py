@@ -1,12 +1,12 @@
 """What the corpus operators share: tables, the meaning of a word, and care for the caller's own columns."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oddsguard.session import setting
 from oddsguard.sources.workspace import write_aside
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,15 +62,9 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
     return texts
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark free the shuffle files of each write as soon as it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -56,7 +56,8 @@ def merkle_tree(text: Column) -> Column:
 def fingerprint(docs: DataFrame) -> DataFrame:
     """Add or replace `tree`, the Merkle tree of the whole `text`, and `fingerprint`, its root.
 
-    Each row stands alone, whatever its other columns hold, and nothing is shuffled. Null counts as the empty text.
+    Each row stands alone and nothing is shuffled, so repeated rows get equal trees and an empty table stays empty.
+    Null counts as the empty text, and a text may have any length. Other columns are kept, whatever they hold.
     """
     rows = wrapped(docs, text=text_of()).select("row", once(tree=merkle_tree(F.col("text"))))
     return unwrapped(rows.withColumn("fingerprint", F.col("tree.root")), "tree", "fingerprint")

@@ -83,7 +83,11 @@ def apply_mix(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_repeats: float = 3.0, seed: int = 0) -> DataFrame:
-    """The mixed corpus of `plan_mix`: each row unchanged, as often as it is taken. Reruns give the same rows."""
+    """The mixed corpus of `plan_mix`: each row with all its columns, as often as it is taken. Reruns agree.
+
+    Texts are taken whole, however long. A null or empty one has no words, and is drawn like any other. Null is a
+    source and an id of its own. Repeated rows are taken equally often, and an empty table stays empty.
+    """
     rows = sized(wrapped(docs, doc_id=id_of(), text=text_of(), source=F.col("source").cast("string")), seed)
     plan = plan_mix(stored(rows.select("source", "size", "draw")), weights, [budget], max_repeats)
     each_copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))

@@ -27,8 +27,9 @@ def repeated_spans(docs: DataFrame, length: int = 50, sizing: Sizing = DEFAULT_S
     Spans are maximal and in order, from `start` to before `stop` in the UTF-8 bytes. Strings never cross
     documents, and all are judged on the input. Repeats within one document are no reason for removal.
 
-    Every row is returned. Null texts and those shorter than `length` have no spans. Rows with the same doc_id
-    take nothing from each other, and a null doc_id comes after all others. A column `spans` is replaced.
+    Every row is returned, and an empty table stays empty. Null texts and those shorter than `length` have no spans,
+    and long ones are searched whole. Rows with the same doc_id, repeated ones included, take nothing from each other.
+    A null doc_id comes after all others. A column `spans` is replaced, and all others are kept.
     """
     if not ANCHOR_BYTES <= length <= MAX_LENGTH:
         raise ValueError(f"length must be between {ANCHOR_BYTES} and {MAX_LENGTH}")
