@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter, drop near copies, cut repeated passages, mix the sources, encode.
 
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the tables `documents` and `labels`. All but
-the last return the columns that they were given, extra ones included. An empty table gives an empty table.
+the last return the columns that they were given, extra ones of any name included. Every stage reads whole texts,
+however long, and makes an empty table of an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
