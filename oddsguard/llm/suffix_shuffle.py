@@ -29,6 +29,8 @@ MAX_FREQUENT_ANCHORS = 1_000_000
 # A parcel without text holds verdicts that were reached before the shuffle.
 _PARCELS = "shard long, fields binary, text binary"
 _PARCEL_BYTES_AT_ONCE = 2**20
+# Segments take almost four times the room of the texts, for which the session's shuffle partitions are sized.
+_TASKS_PER_PARTITION = 4
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -51,8 +53,9 @@ def verdicts_on(texts: DataFrame, length: int, sizing: Sizing) -> DataFrame:
     """The verdicts of all sorts on rows of `doc_id`, `variant` and binary `text`."""
     per_shard, spark = sizing.segments_per_shard, texts.sparkSession
     n_segments, frequent_anchors = _census(in_small_batches(texts), length, per_shard)
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = n_tasks * (n_segments // (n_tasks * per_shard) + 1)
+    needed, partitions = n_segments // per_shard + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(max(needed, partitions), _TASKS_PER_PARTITION * partitions)
+    n_shards = n_tasks * math.ceil(needed / n_tasks)
     frequent = spark.sparkContext.broadcast(frequent_anchors)
 
     def deal(table: pa.Table, width: int, salt: int) -> Batches:
@@ -103,7 +106,7 @@ def _in_fixed_order(texts: DataFrame) -> DataFrame:
 
 
 def _census(texts: DataFrame, length: int, per_shard: int) -> tuple[int, np.ndarray]:
-    """About how many segments there are, and the anchors that would fill over a quarter of a shard."""
+    """About how many segments there are, and which anchors would fill a quarter of a shard. Both only balance work."""
     stride = max(per_shard // 256, 1)
 
     def every_nth_anchor(batches: Batches) -> Batches:
