@@ -66,8 +66,9 @@ def near_duplicate_groups(
     Fingerprints link if they differ in at most `max_distance` bits. Copies are searched as one point, and no task
     compares more than about `cell_size` points with each other, whatever the size of a group.
 
-    Null and empty texts link like any others. Rows link by their texts alone, so repeated rows share a group, and
-    rows that share only a doc_id need not. A group with nothing but null ids has a null component_id.
+    Null, empty and very long texts link like any others. Rows link by their texts alone, so repeated rows share a
+    group, and rows that share only a doc_id need not. A group with nothing but null ids has a null component_id.
+    Other columns are ignored, and an empty table gives no rows.
     """
     members = _stored_narrow(_members(docs, shingle_words, max_distance, cell_size))
     smallest = _stored_narrow(members.groupBy("root").agg(F.min("doc_id").alias("component_id")))
@@ -85,10 +86,11 @@ def keep_one_per_group(
     members = _members(docs, shingle_words, max_distance, cell_size)
     first = F.min(F.struct(F.col("doc_id").isNull(), F.struct("doc_id", "text_hash").alias("key")))
     keepers = members.groupBy("root").agg(first["key"].alias("key")).select("key")
-    rows = wrapped(docs, key=F.struct(id_of().alias("doc_id"), F.xxhash64(text_of()).alias("text_hash")))
+    # The join reuses the window's shuffle of the texts only if both keys have exactly the same type.
+    rows = wrapped(docs, key=F.struct(id_of(), F.xxhash64(text_of())).cast(keepers.schema["key"].dataType))
     copies = Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string")))
     single = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") == 1)
-    return unwrapped(single.join(keepers, "key", "left_semi"))
+    return unwrapped(single.join(keepers, "key"))
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int = 3, cell_size: int = 4096) -> DataFrame:

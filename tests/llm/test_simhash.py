@@ -98,6 +98,14 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert_clashing_columns_kept(kept)
 
 
+def test_the_texts_are_shuffled_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    kept = simhash.keep_one_per_group(read_table(session, sample_dir, "documents"))
+    plan = session._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"Exchange\nInput .*row#", plan)) == 1
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(documents(spark, [])).isEmpty()
 
