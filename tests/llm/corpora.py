@@ -7,6 +7,8 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SYLLABLES = "ka lo mi ne su ta ri vo be da é ß ñu pe go ha".split()
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "two words", "\x00 \x1f \x85 \xa0 \u2028", "😀 日本語 İǅ e\u0301\r\n\n"]
@@ -39,8 +41,7 @@ def junk(rng: random.Random, n_words: int) -> str:
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str, partitions: int = 3) -> DataFrame:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "binary": pa.binary()}
-    fields = pa.schema((name, kinds[kind]) for name, kind in map(str.split, schema.split(",")))
+    fields = to_arrow_schema(StructType.fromDDL(schema))
     data = pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
     return spark.createDataFrame(data).repartition(partitions)
 

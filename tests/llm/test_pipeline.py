@@ -12,7 +12,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def full_rows(rows):
-    return [(doc_id, text, None, ["a", "b", None][n % 3], text and len(text) or 0) for n, (doc_id, text) in enumerate(rows)]
+    return [(doc_id, text, None, ["a", "b", None][n % 3], len(text or "")) for n, (doc_id, text) in enumerate(rows)]
 
 
 @pytest.fixture(scope="module")

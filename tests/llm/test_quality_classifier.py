@@ -94,6 +94,6 @@ def test_the_query_is_accurate_on_held_out_labels_that_it_never_reads(spark, lar
     assert [row[2] for row in misled] == pytest.approx([row[2] for row in scores])
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, held_out, _, _ in scores)
     truth = dict(labels.select("doc_id", "quality").collect())
+    unseen = [(truth.get(doc_id), predicted) for doc_id, held_out, _, predicted in scores if held_out]
     for label in (0, 1):
-        hits = [predicted == label for doc_id, held_out, _, predicted in scores if held_out and truth.get(doc_id) == label]
-        assert np.mean(hits) >= 0.95
+        assert np.mean([predicted == label for true, predicted in unseen if true == label]) >= 0.95

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from oddsguard.llm import queries
 from oddsguard.llm.corpus import read_table
 from oddsguard.llm.sharding import Shard, assign_shards, shard_of, uniform_layout, write_shards
-from tests.llm.corpora import assert_clashing_columns_kept, assert_native, bag, documents, odd_rows, with_clashing_columns
+from tests.llm.corpora import (
+    assert_clashing_columns_kept,
+    assert_native,
+    bag,
+    documents,
+    odd_rows,
+    with_clashing_columns,
+)
 
 N_KEYS = 100_000
 UNEVEN = [

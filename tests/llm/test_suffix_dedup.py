@@ -17,6 +17,8 @@ from oddsguard.llm.suffix_shuffle import Sizing
 from oddsguard.llm.suffix_sort import PADDING, sort_suffixes
 from tests.llm.corpora import assert_clashing_columns_kept, bag, documents, odd_rows, prose, with_clashing_columns
 
+PIECES = st.sampled_from([b"\0" * 19, b"\0", b"\1", b"\xff", b"ab" * 9, b"\x80"])
+
 
 def brute_force(rows, length=50):
     """For each row: doc_id, its spans and its kept bytes, from a dictionary of all strings."""
@@ -53,7 +55,7 @@ def patchwork(seed):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from([b"\0" * 19, b"\0", b"\1", b"\xff", b"ab" * 9, b"\x80"]), max_size=60), st.integers(1, 70))
+@given(st.lists(PIECES, max_size=60), st.integers(1, 70))
 def test_deep_shallow_sort_is_a_stable_sort_of_each_bucket(pieces, depth):
     data = b"".join(pieces) + bytes(depth)
     starts = np.arange(len(data) - depth + 1)
@@ -101,8 +103,9 @@ def test_an_empty_table_has_no_spans(spark):
 
 def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
     rows = read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    sizes = (len(row.text.encode()) for row in rows)
     expected = Counter(
-        (doc_id, len(row.text.encode()), len(row.text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for row, (doc_id, spans, kept) in zip(rows, brute_force(rows), strict=True)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for size, (doc_id, spans, kept) in zip(sizes, brute_force(rows), strict=True)
     )
     assert bag(queries.repeated_passages(spark, sample_dir)) == expected

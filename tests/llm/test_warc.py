@@ -54,7 +54,8 @@ def test_rebuilt_records_are_well_formed_and_each_payload_is_stored_once(spark,
             assert body == payload
         else:
             revisits.append((fields.get("Page-ID"), fields["WARC-Refers-To"], body))
-    assert {(page_id, responses[to], body) for page_id, to, body in revisits} == {(n, "9", b"") for n in ("3", "-1", None)}
+    referring = {(page_id, responses[to], body) for page_id, to, body in revisits}
+    assert referring == {(page_id, "9", b"") for page_id in ("3", "-1", None)}
     distinct = {(html or "").encode() for _, _, html in ODD_PAGES}
     stored = bag(spark.read.parquet(f"{archive}/payloads"))
     assert stored == Counter((hashlib.sha256(payload).hexdigest(), payload) for payload in distinct)
@@ -103,7 +104,8 @@ def test_foreign_records_pass_through_files_and_an_archive_byte_for_byte(spark,
 def test_a_damaged_archive_fails_loudly(spark, archive, tmp_path, damage):
     payloads = spark.read.parquet(f"{archive}/payloads")
     changed = payloads.withColumn("payload", F.substring("payload", 1, 2000))
-    (changed if damage == "changed" else payloads.where("length(payload) > 0")).write.parquet(str(tmp_path / "payloads"))
+    damaged = changed if damage == "changed" else payloads.where("length(payload) > 0")
+    damaged.write.parquet(str(tmp_path / "payloads"))
     (tmp_path / "heads").symlink_to(f"{archive}/heads")
     with pytest.raises(SparkRuntimeException, match="missing or damaged payload"):
         warc.read_archive(spark, str(tmp_path)).select("record").collect()
