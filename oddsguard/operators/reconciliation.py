@@ -134,5 +134,5 @@ def disagreement_causes(events: DataFrame, threshold: float = SWING_RANGE) -> Da
         .when(next_bar == shifted("minute", MINUTE), "next_minute")
         .otherwise("across_boundary")
     )
-    explained = both_sides(events, threshold).select(*_KEY, "reconciliation_status", cause.alias("cause"), "late_events")
-    return explained.where(F.col("reconciliation_status") != BOTH)
+    explained = both_sides(events, threshold).withColumn("cause", cause).where(F.col("reconciliation_status") != BOTH)
+    return explained.select(*_KEY, "reconciliation_status", "cause", "late_events")

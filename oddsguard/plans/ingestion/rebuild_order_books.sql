@@ -9,17 +9,22 @@ WITH events AS (
 ), sides AS (
     SELECT asset_id, snapshot, place, unnest(['buy', 'sell']) AS side,
            unnest([if(json_array_length(message, '$.bids') > 0, message -> '$.bids[*]', message -> '$.buys[*]'),
-                   if(json_array_length(message, '$.asks') > 0, message -> '$.asks[*]', message -> '$.sells[*]')]) AS list
+                   if(json_array_length(message, '$.asks') > 0, message -> '$.asks[*]', message -> '$.sells[*]')
+           ]) AS list
     FROM events
     WHERE event_type = 'book'
 ), settings AS (
     SELECT asset_id, snapshot, place, generate_subscripts(list, 1) AS position, side,
-           try_cast(unnest(list) ->> '$.price' AS DOUBLE) AS price, try_cast(unnest(list) ->> '$.size' AS DOUBLE) AS size
+           try_cast(unnest(list) ->> '$.price' AS DOUBLE) AS price,
+           try_cast(unnest(list) ->> '$.size' AS DOUBLE) AS size
     FROM sides
     UNION ALL
     SELECT asset_id, snapshot, place, 0, side, price, size FROM events WHERE event_type = 'quote'
 ), minutes AS (
-    SELECT asset_id, minute, max(snapshot) AS snapshot, max(place) AS last_place FROM events WHERE snapshot > 0 GROUP BY ALL
+    SELECT asset_id, minute, max(snapshot) AS snapshot, max(place) AS last_place
+    FROM events
+    WHERE snapshot > 0
+    GROUP BY ALL
 ), levels AS (
     SELECT asset_id, minute, side, price, last(size ORDER BY place, position) AS standing
     FROM minutes JOIN settings USING (asset_id, snapshot)

@@ -5,6 +5,9 @@ FROM feed, upkeep
 WHERE zone_date >= as_of - 5 OR received_at >= as_of
 GROUP BY ALL
 UNION ALL
-SELECT 'dlq', rejected_at::DATE, count(*), NULL FROM rejected_records, upkeep WHERE rejected_at >= as_of - 5 GROUP BY ALL
+SELECT 'dlq', rejected_at::DATE, count(*), NULL
+FROM rejected_records, upkeep
+WHERE rejected_at >= as_of - 5
+GROUP BY ALL
 UNION ALL
 SELECT 'flagged', window_date, count(*), sum(price_range) FROM stream_price_flags GROUP BY ALL

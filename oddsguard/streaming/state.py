@@ -24,7 +24,7 @@ from oddsguard.operators.windows import Windowing
 from oddsguard.schemas import DOUBLE, LONG, TEXT, columns
 from oddsguard.streaming.clock import Clock
 
-_OPEN_MINUTES = columns(MOMENTS, minutes=T.ArrayType(LONG), volumes=T.ArrayType(DOUBLE))
+_HISTORY = columns(MOMENTS, minutes=T.ArrayType(LONG), volumes=T.ArrayType(DOUBLE))
 _CLOSED_MINUTE = columns(MOMENTS, asset_id=TEXT, minute=LONG, volume=DOUBLE)
 _CURRENT_TICKS = "revision long, assets array<string>, orders array<long>, ids array<string>, prices array<double>"
 _MARKET_TOTAL = columns(market_id=TEXT, revision=LONG, n_outcomes=LONG, newest=LONG, total=DOUBLE)
@@ -72,9 +72,11 @@ def closed_minutes(events: DataFrame, clock: Clock) -> DataFrame:
         "volume",
         end.alias("end", metadata=timely.schema["event_ts"].metadata),
     ).groupBy("asset_id")
-    return keyed.applyInPandasWithState(
-        advance, _CLOSED_MINUTE, _OPEN_MINUTES, "append", GroupStateTimeout.EventTimeTimeout
-    ).select("asset_id", F.timestamp_seconds("minute").alias("minute"), "volume", F.struct(*MOMENTS.names).alias("past"))
+    return (
+        keyed.applyInPandasWithState(advance, _CLOSED_MINUTE, _HISTORY, "append", GroupStateTimeout.EventTimeTimeout)
+        .withColumn("minute", F.timestamp_seconds("minute"))
+        .select("asset_id", "minute", "volume", F.struct(*MOMENTS.names).alias("past"))
+    )
 
 
 def changed_markets(events: DataFrame) -> DataFrame:
