@@ -1,10 +1,11 @@
 """What a streaming job is, and how it is run."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from oddsguard.session import setting
@@ -14,6 +15,7 @@ from oddsguard.streaming.clock import Clock
 
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -92,8 +94,14 @@ class Runner:
 
         spark = stream.sparkSession
         trigger = {"availableNow": True} if seconds is None else {"processingTime": f"{seconds} seconds"}
-        # Every partition commits its state in every batch, so Spark's default of 200 would cripple a small cluster.
-        partitions = spark.conf.get(_SHUFFLE_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
-        with setting(spark, _SHUFFLE_PARTITIONS, partitions):
-            writer = job.transform(stream, clock).writeStream.outputMode(job.output_mode).foreachBatch(absorb)
+        writer = job.transform(stream, clock).writeStream.outputMode(job.output_mode).foreachBatch(absorb)
+        with _STARTING, setting(spark, _SHUFFLE_PARTITIONS, _state_partitions(spark)):
             return writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoints}/{job.name}")
+
+
+def _state_partitions(spark: SparkSession) -> str:
+    """The session's number of shuffle partitions if one was chosen, and otherwise one per core.
+
+    Every partition commits its state in every batch, so Spark's default of 200 cripples a small cluster.
+    """
+    return spark.conf.get(_SHUFFLE_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
