@@ -6,7 +6,7 @@ distance, so anchor and distance are the buckets of the suffix array. Neighbouri
 They travel as one *segment*, which costs under four bytes per suffix instead of `length`.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +35,14 @@ def _mix(state: np.ndarray, word: np.ndarray) -> np.ndarray:
     return state
 
 
+def _hashes(text: np.ndarray, starts: np.ndarray, n_bytes: int) -> np.ndarray:
+    words = words_at(text, "<")
+    state = words[starts + n_bytes - 8]
+    for step in range(0, n_bytes - 8, 8):
+        state = _mix(state, words[starts + step])
+    return (state ^ (state >> np.uint64(32))).view(np.int64)
+
+
 def _table(text: pa.BinaryArray, **fields: np.ndarray) -> pa.Table:
     return pa.table({**{name: fields[name].astype(kind) for name, kind in _FIELDS.items()}, "text": text})
 
@@ -51,8 +59,11 @@ def _padded(parts: Iterable[np.ndarray]) -> np.ndarray:
     return np.concatenate([*parts, np.zeros(2 * MAX_LENGTH, np.uint8)])
 
 
-def cut(documents: pa.RecordBatch, length: int) -> Iterator[pa.Table]:
-    """Segments for every suffix with `length` bytes or more. Long texts are read in overlapping pieces."""
+def cut(documents: pa.RecordBatch, length: int, is_wanted: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.Table]:
+    """Of the segments for all suffixes with `length` bytes or more, those whose anchor's hash `is_wanted`.
+
+    Long texts are read in overlapping pieces.
+    """
     data, offsets = flat_bytes(documents["text"])
     n_suffixes = np.maximum(np.diff(offsets) - length + 1, 0)
     n_pieces = -(-n_suffixes // _PIECE_SUFFIXES)
@@ -67,6 +78,9 @@ def cut(documents: pa.RecordBatch, length: int) -> Iterator[pa.Table]:
         suffixes = ranges(piece_at, size[block] - length + 1)
         anchors = _anchor_positions(text, length)[suffixes]
         first, count = runs(changes(anchors))
+        if not (wanted := is_wanted(_hashes(text, anchors[first], ANCHOR_BYTES))).any():
+            continue
+        first, count = first[wanted], count[wanted]
         at = suffixes[first]
         piece = np.searchsorted(piece_at, at, "right") - 1
         yield _table(
@@ -104,11 +118,7 @@ class Segments:
 
     def hashes(self, offset: np.ndarray | int, n_bytes: int) -> np.ndarray:
         """A hash of the bytes from this offset in each segment."""
-        words, at = words_at(self.text, "<"), self.at + offset
-        state = words[at + n_bytes - 8]
-        for step in range(0, n_bytes - 8, 8):
-            state = _mix(state, words[at + step])
-        return (state ^ (state >> np.uint64(32))).view(np.int64)
+        return _hashes(self.text, self.at + offset, n_bytes)
 
     def anchor_hashes(self) -> np.ndarray:
         return self.hashes(self.anchor, ANCHOR_BYTES)

@@ -7,7 +7,7 @@ groups of shards, any of which passes them on.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from oddsguard.llm.arrays import changes, portions, release_memory
 from oddsguard.llm.corpus import in_small_batches, stored
 from oddsguard.llm.suffix_segments import Segments, cut, pack, unpack
 from oddsguard.llm.suffix_verdicts import VERDICT_COLUMNS, sift
+from oddsguard.operators.relational import union_all
 
 # Eight bytes each: the bound of the only broadcast.
 MAX_FREQUENT_ANCHORS = 1_000_000
@@ -39,24 +41,41 @@ class Sizing(NamedTuple):
     """How the work is cut up, which never changes the result.
 
     A task sorts about `segments_per_shard` at a time, with some 600 bytes of memory for each, and deals them to at
-    most `fan_out` parcels.
+    most `fan_out` parcels. The anchors are worked off in `waves`. Each wave reads the texts again, and needs only its
+    share of the shuffle space, which in all is over three times that of the compressed texts.
     """
 
     segments_per_shard: int = 250_000
     fan_out: int = 2**14
+    waves: int = 2
 
 
 DEFAULT_SIZING = Sizing()
 
 
+class _Layout(NamedTuple):
+    n_tasks: int
+    n_shards: int
+    frequent_anchors: Broadcast
+
+
 def verdicts_on(texts: DataFrame, length: int, sizing: Sizing) -> DataFrame:
     """The verdicts of all sorts on rows of `doc_id`, `variant` and binary `text`."""
     per_shard, spark = sizing.segments_per_shard, texts.sparkSession
     n_segments, frequent_anchors = _census(in_small_batches(texts), length, per_shard)
-    needed, partitions = n_segments // per_shard + 1, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = n_segments // (per_shard * sizing.waves) + 1
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_tasks = min(max(needed, partitions), _TASKS_PER_PARTITION * partitions)
-    n_shards = n_tasks * math.ceil(needed / n_tasks)
-    frequent = spark.sparkContext.broadcast(frequent_anchors)
+    layout = _Layout(n_tasks, n_tasks * math.ceil(needed / n_tasks), spark.sparkContext.broadcast(frequent_anchors))
+    *earlier, last = (_verdicts_of_wave(texts, length, sizing, layout, wave) for wave in range(sizing.waves))
+    return union_all([*map(stored, earlier), last])
+
+
+def _verdicts_of_wave(texts: DataFrame, length: int, sizing: Sizing, layout: _Layout, wave: int) -> DataFrame:
+    per_shard, (n_tasks, n_shards, frequent) = sizing.segments_per_shard, layout
+
+    def is_due(anchors: np.ndarray) -> np.ndarray:
+        return (anchors >> 40) % sizing.waves == wave
 
     def deal(table: pa.Table, width: int, salt: int) -> Batches:
         anchors = Segments(table).anchor_hashes()
@@ -67,14 +86,14 @@ def verdicts_on(texts: DataFrame, length: int, sizing: Sizing) -> DataFrame:
             yield _segment_parcels(single, np.arange(len(single)), hashes % n_shards, width, salt)
 
     def sort_and_deal(width: int, batches: Batches) -> Batches:
-        for table in _gathered((table for batch in batches for table in cut(batch, length)), per_shard):
+        for table in _gathered((table for batch in batches for table in cut(batch, length, is_due)), per_shard):
             salt = hash((table["doc_id"][0].as_py(), table["start"][0].as_py()))
             verdicts, table = sift(table, length)
             yield _verdict_parcel(verdicts, salt % n_shards)
             yield from deal(table, width, salt)
             release_memory()
 
-    def passing_on(width: int):
+    def passing_on(width: int) -> Callable:
         def pass_on(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
             early: list[pa.RecordBatch] = []
             for table in _gathered(_opened(batches, length, early), 2 * per_shard):
@@ -111,7 +130,7 @@ def _census(texts: DataFrame, length: int, per_shard: int) -> tuple[int, np.ndar
 
     def every_nth_anchor(batches: Batches) -> Batches:
         for batch in batches:
-            if picked := [table.take(np.arange(0, len(table), stride)) for table in cut(batch, length)]:
+            if picked := list(cut(batch, length, lambda anchors: np.arange(len(anchors)) % stride == 0)):
                 yield pa.record_batch({"anchor": Segments(pa.concat_tables(picked)).anchor_hashes()})
 
     anchors = stored(texts.mapInArrow(every_nth_anchor, "anchor long"))

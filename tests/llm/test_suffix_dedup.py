@@ -68,7 +68,13 @@ def test_deep_shallow_sort_is_a_stable_sort_of_each_bucket(pieces, depth):
 
 @pytest.mark.parametrize(
     ("length", "sizing", "partitions"),
-    [(50, Sizing(), 1), (50, Sizing(60), 5), (50, Sizing(60, 4), 3), (16, Sizing(5000), 2), (256, Sizing(300), 3)],
+    [
+        (50, Sizing(), 1),
+        (50, Sizing(segments_per_shard=60), 5),
+        (50, Sizing(segments_per_shard=60, fan_out=4, waves=1), 3),
+        (16, Sizing(segments_per_shard=5000, waves=3), 2),
+        (256, Sizing(segments_per_shard=300), 3),
+    ],
 )
 def test_spans_equal_brute_force_however_the_work_is_dealt(spark, length, sizing, partitions):
     rows = patchwork(length)
