@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from oddsguard.functions.times import HOUR, MINUTE
 from oddsguard.jobs.landing import in_few_files, routed, slim
 from oddsguard.operators.checking import accepted, check_events
-from oddsguard.operators.relational import narrowed_to, reusable, union_all
+from oddsguard.operators.relational import reusable, union_all
+from oddsguard.operators.sifting import sift
 from oddsguard.operators.windows import SLIDING, swing_flags, window_stats
 from oddsguard.schemas import BINARY, EVENT_FIELDS, LONG, columns
 from oddsguard.settings import SWING_RANGE
@@ -65,6 +66,8 @@ class Deduplication(StreamJob):
     Its memory is the narrow table `seen`: per event, its minute and a SHA-256 over all ten fields. A batch looks up
     only the minutes of its own events, so a straggler costs one old minute, and the zone is not read. Events that
     the zone held before the job's first start count as seen; those that other jobs add later do not.
+
+    Only events that may be repeats are shuffled whole. The others are written by the task that read them.
     """
 
     name = "distinct_events"
@@ -79,10 +82,11 @@ class Deduplication(StreamJob):
         return stream.select(*EVENT_FIELDS)
 
     def absorb(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(_with_digest(rows.distinct())) as offered:
-            known = narrowed_to(self.seen_around(offered), offered, ["digest"])
-            with cached(offered.join(known, "digest", "left_anti")) as new:
-                if new.count():
+        with cached(_with_digest(rows)) as offered:
+            unique, doubtful, known = sift(offered, self.seen_around(offered), ["digest"])
+            with cached(doubtful.distinct().join(known, "digest", "left_anti")) as cleared:
+                if cleared.count() or not unique.isEmpty():
+                    new = union_all([unique, cleared])
                     Change(self.lake).add({self.lake.valid: new, self.seen: _by_minute(new)}).commit(batch)
 
     def seen_around(self, offered: DataFrame) -> DataFrame:
