@@ -49,15 +49,15 @@ def prune_lake(
 def compact(zone: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite each partition that has more files than its size calls for.
 
-    Files are merged without a shuffle, and each partition is swapped in by a commit of its own. Rows that a
-    stream appends in the meantime are kept.
+    Files are merged without a shuffle or a sort, and each partition is swapped in by a commit of its own. Rows that
+    a stream appends in the meantime are kept.
     """
 
     def rewrite(partition: str) -> None:
         files = dict(zone.files(partition))
         needed = max(1, ceil(sum(files.values()) / target_file_bytes))
         if needed < len(files):
-            Change(zone.store).add({zone: zone.read(files).coalesce(needed)}).retire(zone, files).commit()
+            Change(zone.store).merge_files(zone, partition, files, needed).commit()
 
     run_together(zone.store.spark, [partial(rewrite, partition) for partition in zone.parts()])
 

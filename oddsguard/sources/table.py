@@ -159,6 +159,16 @@ class Change:
         self._extended += [table.name for table in rows]
         return self
 
+    def merge_files(self, table: Table, partition: str, files: Collection[str], n_files: int) -> "Change":
+        """Swap files of one partition folder for at most `n_files` with the same rows.
+
+        The rows stream straight into that folder. A partitioned write would first sort all rows of each task.
+        """
+        table.rows(files).coalesce(n_files).write.parquet(f"{self.draft(table).path}/{partition}")
+        if table.name not in self._extended:
+            self._extended.append(table.name)
+        return self.retire(table, files)
+
     def replace(self, rows: Mapping[Table, DataFrame]) -> "Change":
         """Have the tables hold just these rows. Their folders are swapped whole, so nobody reads a mixture."""
         self._write(rows)

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from oddsguard.functions.times import instant_of
@@ -211,6 +212,16 @@ def test_compaction_keeps_every_row_and_aims_at_the_target_size(spark, lake):
     assert zone.files() == files
 
 
+def test_compaction_avoids_the_partitioned_write_that_sorts_a_whole_file_in_memory(spark, lake, monkeypatch):
+    for second in range(3):
+        lake.valid.append(events_table(spark, [event(second), event(-DAY)]))
+    rows = rows_of(lake.valid.read())
+    monkeypatch.delattr(DataFrameWriter, "partitionBy")
+    upkeep.compact(lake.valid)
+    assert [len(lake.valid.files(partition)) for partition in lake.valid.parts()] == [1, 1]
+    assert rows_of(spark.read.parquet(lake.valid.path)) == rows
+
+
 @pytest.mark.parametrize("after_moves", [2, 6])
 def test_stopped_upkeep_loses_and_doubles_no_kept_row(spark, lake, after_moves):
     for second in range(3):
