@@ -103,11 +103,15 @@ def wash_trade_share(events: DataFrame, anomalies: DataFrame, within_seconds: in
 
 
 def trades_after_close(events: DataFrame, closings: DataFrame) -> DataFrame:
-    """Trades dated after their token was first listed as closed. `events` may be a stream."""
+    """Trades dated after their token was first listed as closed. `events` may be a stream.
+
+    The two meet in a shuffle. Spark would judge `closings` by its size before salting, and a stream would then
+    collect and broadcast all copies of the catalogue anew for every batch.
+    """
     # Copies of one trade differ only in the input split that they come from.
     spread_by = ["event_ts", F.spark_partition_id()]
     return (
-        salted_join(events.where(is_trade()).select(*_TRADE), closings, "asset_id", spread_by)
+        salted_join(events.where(is_trade()).select(*_TRADE), closings.hint("merge"), "asset_id", spread_by)
         .where(F.col("event_ts") > F.col("closed_at"))
         .select(*_TRADE, "closed_at", "won")
     )

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from oddsguard.operators.relational import narrowed_to, salted_join, with_positions
+from oddsguard.operators.trades import trades_after_close
 from oddsguard.plans.directory import all_queries
 from oddsguard.sources.workspace import materialize, new_folder, shared_folder
+from oddsguard.streaming.monitors import TradesAfterClose
+from tests.builders import at, events_table, listing, listings_table, trade
 from tests.comparison import rows_of
 
 QUERIES = all_queries()
@@ -126,6 +129,15 @@ def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, nothing_is_s
     assert rows_of(joined.groupBy("count").agg(F.count("*"))) == [(1, 2000), (1000, 1000)]
 
 
+def test_no_batch_of_trades_broadcasts_the_catalogue(spark, tmp_path):
+    monitor = TradesAfterClose(spark, str(tmp_path))
+    monitor.refresh_catalogue(listings_table(spark, [listing(1)]))
+    trades = events_table(spark, [trade(0), trade(1), trade(1), trade(1, asset_id="unlisted")])
+    alerts = trades_after_close(trades, monitor.closings.read())
+    assert len(alerts.collect()) == 2 and "BroadcastExchange" not in operators_of(alerts)
+    assert rows_of(alerts, "asset_id", "event_ts", "closed_at", "won") == [("yes", at(1), at(0), 1)] * 2
+
+
 @pytest.mark.parametrize(("limit", "is_broadcast"), [(10, True), (9, False)])
 def test_keys_are_broadcast_only_up_to_a_counted_limit(spark, nothing_is_small, limit, is_broadcast):
     narrowed = narrowed_to(spark.range(100), spark.range(10), ["id"], max_broadcast_keys=limit)
