@@ -1,6 +1,6 @@
 """Running figures per asset and per market, kept in Spark's state store.
 
-A batch touches only the state of the keys that it holds. Rows are first combined where they are read, so a key
+A batch touches only the state rows of the keys that it holds. Rows are first combined where they are read, so a key
 with a third of all events sends its task only a few of them. The functions that tasks run are nested, which makes
 Spark ship them to executors that lack this package.
 """
@@ -24,7 +24,17 @@ from oddsguard.operators.windows import Windowing
 from oddsguard.schemas import DOUBLE, LONG, TEXT, columns
 from oddsguard.streaming.clock import Clock
 
-_HISTORY = columns(MOMENTS, minutes=T.ArrayType(LONG), volumes=T.ArrayType(DOUBLE))
+# A call into Python costs milliseconds for each state row, so assets share rows. Checkpoints depend on this number.
+ASSET_GROUPS = 2**12
+
+# Two sets of parallel lists: each asset with its MOMENTS, and each open minute with its asset and volume.
+_HISTORIES = columns(
+    assets=T.ArrayType(TEXT),
+    **{field.name: T.ArrayType(field.dataType) for field in MOMENTS},
+    open_assets=T.ArrayType(TEXT),
+    minutes=T.ArrayType(LONG),
+    volumes=T.ArrayType(DOUBLE),
+)
 _CLOSED_MINUTE = columns(MOMENTS, asset_id=TEXT, minute=LONG, volume=DOUBLE)
 _CURRENT_TICKS = "revision long, assets array<string>, orders array<long>, ids array<string>, prices array<double>"
 _MARKET_TOTAL = columns(market_id=TEXT, revision=LONG, n_outcomes=LONG, newest=LONG, total=DOUBLE)
@@ -33,7 +43,8 @@ _MARKET_TOTAL = columns(market_id=TEXT, revision=LONG, n_outcomes=LONG, newest=L
 def closed_minutes(events: DataFrame, clock: Clock) -> DataFrame:
     """Each asset's minute of known `volume` as it closes, with `past`, the MOMENTS of the asset's earlier ones.
 
-    An asset's state is those five numbers and the volumes of its open minutes. For append mode.
+    An asset's state is those five numbers and the volumes of its open minutes. Assets are dealt among ASSET_GROUPS
+    state rows, which bounds the Python calls of a batch however many assets it holds. For append mode.
     """
     names = _CLOSED_MINUTE.names
 
@@ -41,22 +52,32 @@ def closed_minutes(events: DataFrame, clock: Clock) -> DataFrame:
         keys = ticks.column_names[:-1]
         return ticks.group_by(keys).aggregate([("volume", "sum")]).select([*keys, "volume_sum"])
 
+    def as_lists(rows: list[tuple], width: int) -> list[list]:
+        return [[row[place] for row in rows] for place in range(width)]
+
     def advance(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        n, mu, variance, low, high, *lists = state.getOption or (0, 0.0, 0.0, math.inf, -math.inf, [], [])
-        volumes, closed = dict(zip(*lists, strict=True)), []
+        no_past, lists = (0, 0.0, 0.0, math.inf, -math.inf), tuple(state.getOption or ())
+        pasts = {asset: past for asset, *past in zip(*lists[:-3], strict=True)}
+        volumes = {(asset, minute): volume for asset, minute, volume in zip(*lists[-3:], strict=True)}
         for part in parts:
-            for minute, volume in zip(part["minute"].tolist(), part["volume"].tolist(), strict=True):
-                so_far = volumes.get(minute)
-                volumes[minute] = so_far if pd.isna(volume) else (so_far or 0.0) + volume
-        for minute in sorted(volumes):
-            if (minute + MINUTE) * 1000 <= state.getCurrentWatermarkMs() and (new := volumes.pop(minute)) is not None:
-                closed.append((n, mu, variance, low, high, *key, minute, new))
+            arrived = (part[name].tolist() for name in ("asset_id", "minute", "volume"))
+            for asset, minute, volume in zip(*arrived, strict=True):
+                so_far = volumes.get((asset, minute))
+                volumes[asset, minute] = so_far if pd.isna(volume) else (so_far or 0.0) + volume
+        watermark, closed, still_open = state.getCurrentWatermarkMs(), [], []
+        for (asset, minute), new in sorted(volumes.items(), key=lambda entry: entry[0][1]):
+            if (minute + MINUTE) * 1000 > watermark:
+                still_open.append((asset, minute, new))
+            elif new is not None:
+                n, mu, variance, low, high = pasts.get(asset, no_past)
+                closed.append((n, mu, variance, low, high, asset, minute, new))
                 n, step = n + 1, new - mu
                 mu, variance = mu + step / n, (n - 1) / n * (variance + step * step / n)
-                low, high = min(low, new), max(high, new)
-        state.update((n, mu, variance, low, high, list(volumes), list(volumes.values())))
-        if volumes:
-            state.setTimeoutTimestamp((min(volumes) + MINUTE) * 1000 - 1)
+                pasts[asset] = n, mu, variance, min(low, new), max(high, new)
+        baselines = [(asset, *past) for asset, past in pasts.items()]
+        state.update((*as_lists(baselines, 1 + len(no_past)), *as_lists(still_open, 3)))
+        if still_open:
+            state.setTimeoutTimestamp((min(minute for _, minute, _ in still_open) + MINUTE) * 1000 - 1)
         if closed:
             yield pd.DataFrame(closed, columns=names)
 
@@ -67,13 +88,14 @@ def closed_minutes(events: DataFrame, clock: Clock) -> DataFrame:
     # Timeouts need a column that carries the watermark, and pandas cannot hold a time beyond the year 2262.
     end = F.least("window.end", F.timestamp_micros(F.lit(pd.Timestamp.max.value // 1000 - MICROS)))
     keyed = timely.select(
+        F.coalesce(F.crc32("asset_id") % ASSET_GROUPS, F.lit(0)).alias("asset_group"),
         "asset_id",
         F.unix_seconds("window.start").alias("minute"),
         "volume",
         end.alias("end", metadata=timely.schema["event_ts"].metadata),
-    ).groupBy("asset_id")
+    ).groupBy("asset_group")
     return (
-        keyed.applyInPandasWithState(advance, _CLOSED_MINUTE, _HISTORY, "append", GroupStateTimeout.EventTimeTimeout)
+        keyed.applyInPandasWithState(advance, _CLOSED_MINUTE, _HISTORIES, "append", GroupStateTimeout.EventTimeTimeout)
         .withColumn("minute", F.timestamp_seconds("minute"))
         .select("asset_id", "minute", "volume", F.struct(*MOMENTS.names).alias("past"))
     )

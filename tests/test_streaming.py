@@ -152,6 +152,22 @@ def test_a_batch_of_volume_bursts_updates_only_its_own_assets(spark, feed_of, tm
     assert (sum(state.numRowsUpdated for state in states), states[-1].numRowsTotal) == (1, 201)
 
 
+def test_assets_share_state_rows_and_still_keep_their_own_baselines(spark, feed_of, tmp_path, monkeypatch):
+    monkeypatch.setattr("oddsguard.streaming.state.ASSET_GROUPS", 4, raising=False)
+    feed, monitor = feed_of(), monitors.VolumeBursts(spark, str(tmp_path / "store"))
+    scales = {f"a{scale:02d}": float(scale) for scale in range(1, 41)}
+    trades = [
+        trade(60 * minute, size * scale, asset_id=asset)
+        for minute, size in enumerate([1, 3, 1, 3, 1, 3, 9])
+        for asset, scale in scales.items()
+    ]
+    feed.send(monitor, trades[:210])
+    query = feed.send(monitor, [*trades[210:], event(600)], input_complete=True)
+    flags = rows_of(monitor.flags.read(), "asset_id", "minute", "volume", "n_history", "z")
+    assert flags == [(asset, at(360), 9 * scale, 6, pytest.approx(7)) for asset, scale in scales.items()]
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+
+
 def test_deduplication_recognises_everything_that_was_ever_landed(feed_of, parts_of, lake, odd_dir):
     parts = parts_of()
     parts[2] += parts[0] + parts[1]
