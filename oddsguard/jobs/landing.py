@@ -13,7 +13,8 @@ from oddsguard.operators.checking import accepted, check_events, reject_reason,
 from oddsguard.operators.coherence import market_coherence
 from oddsguard.operators.encoding import encode_events
 from oddsguard.operators.frames import DEFAULT_SOURCE, dead_letters_of, decode, events_of
-from oddsguard.operators.relational import narrowed_to, union_all
+from oddsguard.operators.relational import union_all
+from oddsguard.operators.sifting import sift
 from oddsguard.operators.windows import replayed_flags
 from oddsguard.schemas import DEAD_LETTER_KEY, EVENT_FIELDS
 from oddsguard.settings import COHERENCE_TOLERANCE, SWING_RANGE
@@ -68,9 +69,10 @@ def _stored_around(zone: Table, offered: DataFrame, time: str) -> DataFrame:
 
 def _missing(offered: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One copy of each offered row whose keys no stored row has. Only look-alikes reach the exact comparison."""
-    alike = narrowed_to(stored, offered, keys).select(*(F.col(key).alias(f"stored_{key}") for key in keys))
+    unique, doubtful, alike = sift(offered, stored, keys)
+    alike = alike.select(*(F.col(key).alias(f"stored_{key}") for key in keys))
     same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"stored_{key}")) for key in keys))
-    return offered.distinct().join(alike.distinct(), same, "left_anti")
+    return union_all([unique, doubtful.distinct().join(alike.distinct(), same, "left_anti")])
 
 
 def _missing_events(lake: Lake, events: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def _missing_events(lake: Lake, events: DataFrame) -> DataFrame:
 def _missing_rejects(lake: Lake, letters: DataFrame) -> DataFrame:
     quarantined, recovered = (_stored_around(zone, letters, "rejected_at") for zone in (lake.dlq, lake.recovered))
     known = union_all([with_raw_digest(quarantined), recovered])
-    return _missing(with_raw_digest(letters), known, DEAD_LETTER_KEY.names)
+    return in_few_files(_missing(with_raw_digest(letters), known, DEAD_LETTER_KEY.names))
 
 
 def backfill_topic(lake: Lake, checked: DataFrame) -> None:

@@ -6,11 +6,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from oddsguard.operators.sifting import KeyFilter
 from oddsguard.sources.workspace import materialize
 
 SALTS = 2**3
 # This many 64-bit hashes make a broadcast table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+# A Bloom filter with fewer words is not worth the jobs that build it.
+_MIN_FILTER_WORDS = 64
 
 # Neighbouring bands of values differ by a fortieth of a percent.
 _BANDS_PER_LOG = 4096
@@ -53,11 +56,13 @@ def narrowed_to(
 
     Keys are compared by a 64-bit hash, so counting them bounds their size. Few enough are broadcast, and
     `rows` is then filtered where it is read. More are joined through a shuffle, where adaptive execution
-    splits hot keys.
+    splits hot keys. A Bloom filter, no larger than that broadcast, keeps most other rows out of the shuffle.
     """
     hashes = materialize(wanted.select(F.xxhash64(*keys).alias("wanted_hash")).distinct())
     if hashes.count() <= max_broadcast_keys:
         hashes = F.broadcast(hashes)
+    elif max_broadcast_keys >= _MIN_FILTER_WORDS:
+        rows = KeyFilter(hashes, keys, max_broadcast_keys).matching(rows)
     return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
 
 

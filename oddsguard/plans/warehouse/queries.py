@@ -17,7 +17,7 @@ from oddsguard.sources.captures import Captures
 from oddsguard.sources.lake import Lake, Marts
 from oddsguard.sources.table import Batch, Change
 from oddsguard.sources.topics import FolderTopic
-from oddsguard.sources.workspace import materialize, new_folder, run_together
+from oddsguard.sources.workspace import materialize, new_folder, run_together, write_aside
 from oddsguard.streaming.ingest import Ingest
 from oddsguard.streaming.replay import last_days_apart
 from oddsguard.streaming.runner import Runner
@@ -136,7 +136,8 @@ def backfill_valid_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a replay of the topic into a valid zone of the captured events, and count the rows by date."""
     captures = Captures(spark, data_dir)
     lake = _new_lake(spark)
-    prepare = [partial(lake.valid.append, captures.events()), partial(materialize, check_events(captures.topic()))]
+    checked = landing.slim(check_events(captures.topic()))
+    prepare = [partial(lake.valid.append, captures.events()), partial(write_aside, checked)]
     _, replay = run_together(spark, prepare)
     before = {file.name for file in lake.valid.files()}
     landing.backfill_topic(lake, replay)
