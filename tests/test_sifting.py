@@ -25,10 +25,10 @@ def test_a_filter_of_any_size_matches_all_of_its_keys_and_loses_no_row(spark, ma
 def test_events_that_repeat_nothing_are_landed_as_they_were_read(spark, lake):
     job, events = Deduplication(lake), [event(second, size=-0.0, event_id=f"e{second:05d}") for second in range(1000)]
     job.absorb(events_table(spark, events[:5]).drop("received_at"), Batch("stream", 0))
-    job.absorb(events_table(spark, events + events[-5:]).drop("received_at").coalesce(1), Batch("stream", 1))
+    job.absorb(events_table(spark, events + events[-5:]).drop("received_at").coalesce(2), Batch("stream", 1))
     landed = rows_of(lake.valid.read(), "event_id", "size")
     assert [(name, str(size)) for name, size in landed] == [(row["event_id"], "0.0") for row in events]
     files = (pq.ParquetFile(file).read()["event_id"].to_pylist() for file in Path(lake.valid.path).rglob("*.parquet"))
-    # A shuffle would have mixed up their order. The few that the filter mistook for repeats may come after them.
-    leading = max(files, key=len)[:970]
-    assert len(leading) == 970 and leading == sorted(leading)
+    # A shuffle would have mixed up their order. The few that the filter mistook for repeats are in another file.
+    halves = sorted(files, key=len)[-2:]
+    assert sum(map(len, halves)) >= 970 and all(half == sorted(half) for half in halves)
